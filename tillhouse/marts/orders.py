@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import says
 from tillhouse.marts.carts import cart_lines, carts_by_session
 from tillhouse.marts.conventions import ORDER_REFUND_WORDS
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, restrict
 from tillhouse.operators.picking import first_per_key
 from tillhouse.staging.shop import Shop, open_shop, with_text_ids
 
@@ -60,6 +60,13 @@ def order_facts(
     return _priced(chosen.join(refunds_by_order(returns, refund_words), "order_id", "left"))
 
 
+def some_order_facts(versions: DataFrame, sessions: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """``order_facts`` for all versions of a few orders. The other inputs are cut down before they are aggregated."""
+    their_sessions = versions.select("session_id").distinct()
+    their_returns = restrict(returns, with_text_ids(versions.select("order_id")).distinct())
+    return order_facts(versions, restrict(sessions, their_sessions), restrict(lines, their_sessions), their_returns)
+
+
 def order_table(shop: Shop, refund_words: Sequence[str] = ORDER_REFUND_WORDS) -> DataFrame:
     return order_facts(shop.orders, shop.sessions, cart_lines(shop.cart_rows), shop.returns, refund_words)
 

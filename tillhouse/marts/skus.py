@@ -17,6 +17,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import Shop, open_shop, with_text_ids
 
+SALES_CARRIED = ("price_sum", "priced_rows", "kept_value")
+
 
 def version_weights(orders: DataFrame, returns: DataFrame, refund_words: Sequence[str] = SKU_REFUND_WORDS) -> DataFrame:
     """For each distinct order row: how many ``times`` it counts its session's cart, and how many of them as refunded."""
@@ -45,8 +47,11 @@ def sales_by_item(sales: DataFrame) -> DataFrame:
     return totals_by(sales.drop("session_id"), "item_name")
 
 
-def sku_facts(totals: DataFrame) -> DataFrame:
-    """The rows of the item table. Revenue is unknown, not 0, for an item that was never priced and never refunded."""
+def with_sku_figures(totals: DataFrame) -> DataFrame:
+    """The columns of the item table, followed by the sums behind them.
+
+    Revenue is unknown, not 0, for an item that was never priced and never refunded.
+    """
     return totals.select(
         "item_name",
         "gross_units_sold",
@@ -54,12 +59,13 @@ def sku_facts(totals: DataFrame) -> DataFrame:
         F.expr("gross_units_sold - returned_units AS net_units_sold"),
         ratio("price_sum", "priced_rows").alias("avg_price_per_unit"),
         F.when(F.expr("priced_rows > 0 OR returned_units > 0"), money("kept_value")).alias("net_revenue"),
+        *SALES_CARRIED,
     )
 
 
 def sku_table(shop: Shop, refund_words: Sequence[str] = SKU_REFUND_WORDS) -> DataFrame:
     weights = version_weights(shop.orders, shop.returns, refund_words)
-    return sku_facts(sales_by_item(sales_lines(cart_lines(shop.cart_rows), weights)))
+    return with_sku_figures(sales_by_item(sales_lines(cart_lines(shop.cart_rows), weights))).drop(*SALES_CARRIED)
 
 
 def sku_item_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,6 +60,12 @@ def running(
     return stack([rows, carried]).withColumns(results).filter("_carried IS NULL").drop("_slice", "_carried")
 
 
+def with_following(rows: DataFrame, keys: Sequence[str], time: str, values: Values) -> DataFrame:
+    """Add the first non-null ``values`` after each row in time. A key has at most one row per time."""
+    backwards = rows.withColumn("_backwards", moment(date.max) - F.col(time))
+    return running(backwards, keys, ["_backwards"], -time_slot(time, HOUR), previous=values).drop("_backwards")
+
+
 def credit_to_next(events: DataFrame, marks: DataFrame, key: str, time: str, mark: str) -> DataFrame:
     """An as-of join with a sum: each event's amounts go to the first mark of its key at or after its time.
 
@@ -72,9 +78,8 @@ def credit_to_next(events: DataFrame, marks: DataFrame, key: str, time: str, mar
         .dropna(subset=[key, time])
         .groupBy(key, time)
         .agg(F.min(mark).alias(mark), *[F.sum(name).alias(name) for name in amounts])
-        .withColumn("_backwards", moment(date.max) - F.col(time))
     )
-    walked = running(moments, [key], ["_backwards"], -time_slot(time, HOUR), previous={"_next": mark})
+    walked = with_following(moments, [key], time, {"_next": mark})
     return totals_by(walked.select(F.coalesce(mark, "_next").alias(mark), *amounts).dropna(subset=[mark]), mark)
 
 
