@@ -40,3 +40,8 @@ def broken(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "broken", "empty"])
+def any_shop(request):
+    return request.getfixturevalue(request.param)

@@ -155,3 +155,10 @@ def messy_tables(seed: int, load_errors: bool = False) -> dict[str, list[dict]]:
         "gd_hr_joins": table(110, hire),
         "gd_hr_quits": table(50, leaver),
     }
+
+
+def split_at_random(tables: dict[str, list[dict]], parts: int) -> list[dict[str, list[dict]]]:
+    """Deal the rows into deliveries that pay no heed to any time or key."""
+    draw = random.Random(0)
+    shuffled = {table: draw.sample(rows, len(rows)) for table, rows in tables.items()}
+    return [{table: rows[part::parts] for table, rows in shuffled.items()} for part in range(parts)]

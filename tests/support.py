@@ -9,6 +9,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -16,8 +17,6 @@ from pyspark.sql import DataFrame
 from tillhouse.plain_sql import plain_sql
 from tillhouse.sources.declared import SOURCE_COLUMNS, SYNCED
 
-Tables = Mapping[str, Sequence[dict]]
-
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -101,3 +100,27 @@ def assert_matches_sql(rows: DataFrame, name: str, source_dir: str, where: str =
     expected = database(source_dir, where).sql(plain_sql(name))
     assert rows.columns == expected.columns, f"found columns {rows.columns}, expected {expected.columns}"
     assert_same_rows(rows.collect(), expected.fetchall())
+
+
+def components_of(links: Iterable[tuple]) -> dict:
+    """The smallest node that each node is connected to, by merging sets."""
+    groups: dict = {}
+    for a, b in links:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def walk_shares(nodes: Iterable, moves: Mapping[tuple, int]) -> dict:
+    """PageRank, by solving its linear system."""
+    place = {node: index for index, node in enumerate(nodes)}
+    flow = np.zeros((len(place), len(place)))
+    for (source, target), count in moves.items():
+        flow[place[target], place[source]] = count
+    visits = np.linalg.solve(np.eye(len(place)) - 0.85 * flow / np.maximum(flow.sum(axis=0), 1), np.ones(len(place)))
+    return dict(zip(place, visits / visits.sum()))
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every data file in a folder, with the time it was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}

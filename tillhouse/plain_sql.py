@@ -1,13 +1,17 @@
-"""Plain DuckDB statements of what the jobs return.
+"""Plain DuckDB statements of what the jobs return with their default parameters.
 
 Each ``.sql`` file beside a job says the same thing in the most direct way, with no regard for scale, and the tests
-compare the two. A file names the other files that it builds on in a ``-- uses:`` line.
+compare the two. A file names the other files that it builds on in a ``-- uses:`` line. With a suffix such as
+``_as_of_2024_11_30``, a name stands for that result over the rows delivered through that day, taken as today.
 """
 
 import re
 from pathlib import Path
 
-_FILES = {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
+from tillhouse.dates import TODAY
+from tillhouse.sources.declared import SOURCE_COLUMNS, SYNCED
+
+SQL_FILES = {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
 
 
 def plain_sql(name: str) -> str:
@@ -17,9 +21,15 @@ def plain_sql(name: str) -> str:
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    if name in SQL_FILES:
+        return SQL_FILES[name].read_text(encoding="utf-8")
+    result, day = name.split("_as_of_")
+    day = day.replace("_", "-")
+    delivered = ", ".join(f"{table} AS (FROM {table} WHERE {SYNCED}::DATE <= '{day}')" for table in SOURCE_COLUMNS)
+    return f"WITH {delivered}\nFROM ({plain_sql(result).replace(str(TODAY), day)})\n"
 
 
 def _steps(name: str) -> list[str]:
-    used = " ".join(re.findall(r"^-- uses:(.*)$", _text(name), re.MULTILINE)).replace(",", " ").split()
+    lines = re.findall(r"^-- uses:(.*)$", _text(name), re.MULTILINE) if name in SQL_FILES else []
+    used = re.findall(r"\w+", " ".join(lines))
     return list(dict.fromkeys([step for other in used for step in _steps(other)] + [name]))

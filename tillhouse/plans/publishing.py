@@ -1,7 +1,8 @@
 """Jobs that publish the six tables, together or one by one.
 
-Each job for a single table returns the table's rows. If a load error holds the table back, the error is logged and
-recorded with the run, the stored table keeps its earlier contents, and the unpublished rows are returned.
+Each job for a single table returns the table's rows. If a load error holds the table back, the caller gets a
+``LoadErrorWarning``, the run is recorded as failed, the stored table keeps its earlier contents, and the unpublished
+rows are returned.
 """
 
 import logging

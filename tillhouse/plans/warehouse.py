@@ -18,7 +18,7 @@ from tillhouse.marts.documentation import DOCUMENTED_COLUMNS
 from tillhouse.marts.finance import finance_table
 from tillhouse.session import side_by_side
 from tillhouse.sources.parquet import source_path
-from tillhouse.staging.load_errors import LoadError, find_load_errors
+from tillhouse.staging.load_errors import LoadError, report_load_errors
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.catalog import create_schema, register_table
 from tillhouse.storage.folders import Folder, Journal
@@ -83,7 +83,7 @@ class Warehouse:
         self.runs.add(run, {"source_dir": str(source_dir), "today": str(today), "tables": list(names)})
         create_schema(self.spark, "analytics", self.target)
 
-        errors = find_load_errors(shop, sources)
+        errors = report_load_errors(shop, sources)
         broken = set() if despite_load_errors else {error.table for error in errors}
         held_back = [name for name in names if broken.intersection(MARTS[name].sources)]
         results: dict[str, DataFrame] = {}

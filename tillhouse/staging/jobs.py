@@ -1,24 +1,18 @@
 """Jobs that show the base layer."""
 
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
 from tillhouse.sources.parquet import source_path
 from tillhouse.staging import base
-from tillhouse.staging.load_errors import find_load_errors
+from tillhouse.staging.load_errors import report_load_errors
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.catalog import create_schema
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import target_or_scratch
 
 
-class LoadErrorWarning(UserWarning):
-    """The returned rows rest on broken raw values. Filter it as an error to stop instead."""
-
-
 def register_base_views(spark: SparkSession, source_dir: str, target: str) -> None:
     """Register the eight views in schema ``base``. They read the raw files and store nothing."""
     create_schema(spark, "base", target)
@@ -48,8 +42,7 @@ def base_layer_views(spark: SparkSession, source_dir: str, target: str | None =
 
 def _staged(spark: SparkSession, source_dir: str, view: base.BaseView) -> DataFrame:
     shop = open_shop(spark, source_dir)
-    for error in find_load_errors(shop, [view.source]):
-        warnings.warn(str(error), LoadErrorWarning, stacklevel=3)
+    report_load_errors(shop, [view.source])
     return shop.base(view)
 
 

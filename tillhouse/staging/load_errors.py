@@ -4,6 +4,7 @@ Most unreadable text is expected and simply becomes null. These four are not, be
 """
 
 import logging
+import warnings
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -27,6 +28,10 @@ IS_BROKEN = {
 }
 
 
+class LoadErrorWarning(UserWarning):
+    """A job has met broken raw values. Filter this warning as an error to stop the job instead."""
+
+
 @dataclass(frozen=True)
 class LoadError:
     table: str
@@ -47,8 +52,8 @@ def broken_values(raw: DataFrame, table: str) -> DataFrame:
     return values.filter("value IS NOT NULL")
 
 
-def find_load_errors(shop: Shop, tables: Iterable[str]) -> list[LoadError]:
-    """Scan the raw tables, and log and return one entry for each column that holds broken values."""
+def report_load_errors(shop: Shop, tables: Iterable[str]) -> list[LoadError]:
+    """Scan the raw tables, and log, warn of and return one entry for each column that holds broken values."""
     broken = [broken_values(shop.raw(table), table) for table in tables if table in IS_BROKEN]
     if not broken:
         return []
@@ -56,4 +61,5 @@ def find_load_errors(shop: Shop, tables: Iterable[str]) -> list[LoadError]:
     errors = [LoadError(*row) for row in sorted(summary.collect())]
     for error in errors:
         log.error("load error: %s", error)
+        warnings.warn(str(error), LoadErrorWarning, stacklevel=2)
     return errors
