@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from tillhouse.learning.propensity import client_repurchase_model, order_return_
 from tillhouse.learning.recommendations import item_recommendations
 from tillhouse.learning.segments import client_segments
 from tillhouse.plain_sql import plain_sql
-from tillhouse.session import side_by_side
+from tillhouse.session import concurrently
 from tillhouse.sources.declared import SOURCE_COLUMNS
 
 SESSION_LABELS = f"""
@@ -80,6 +81,21 @@ def test_the_return_model_does_not_overfit_few_orders(spark, sample):
     assert log_loss(rows.label, rows.score) <= 1.05 * log_loss(rows.label, share)
 
 
+def test_the_words_of_a_giant_cart_are_not_repeated_on_each_of_its_orders(spark, tmp_path):
+    """That would give the orders of this one session 200 million words."""
+    names = ["".join(letters) for letters in product("abcdefghijklmnopq", repeat=3)]
+    days = ("2025-01-01", "2025-04-01")
+    sources = deliver(
+        tmp_path,
+        web_item_views=[{"session_id": 1, "item_name": name, "add_to_cart_quantity": 1} for name in names],
+        web_orders=[{"order_id": key, "session_id": 1, "order_at": days[key % 2]} for key in range(40_000)],
+        gd_returns=[{"order_id": str(key)} for key in range(10_000)],
+    )
+    assert [score for (score,) in tuples(order_return_model(spark, sources), "score")] == pytest.approx(
+        [0.25] * 20_000, abs=0.01
+    )
+
+
 def test_the_repurchase_model_keeps_up_with_recency(spark, sample):
     rows, _ = scored_with_truth(client_repurchase_model(spark, sample), sample, BUYER_LABELS)
     assert area_under_curve(rows.label, rows.score) >= area_under_curve(rows.label, -rows.recency_days) - 0.03
@@ -92,7 +108,7 @@ def test_the_repurchase_model_keeps_up_with_recency(spark, sample):
     ids=["sessions", "orders", "buyers"],
 )
 def test_models_score_the_right_rows_of_hostile_and_empty_input(spark, broken, empty, job, labels):
-    results = side_by_side(spark, [lambda: job(spark, broken), lambda: job(spark, empty)])
+    results = concurrently(spark, [lambda: job(spark, broken), lambda: job(spark, empty)])
     scored_with_truth(results[0], broken, labels)
     assert results[1].isEmpty()
 
@@ -127,7 +143,7 @@ def test_models_score_the_right_rows_of_hostile_and_empty_input(spark, broken, e
 )
 def test_nothing_after_the_cutoff_moves_a_prediction(spark, sample, tmp_path, job, columns, later):
     blind = without(sample, tmp_path, **later)
-    one, other = side_by_side(spark, [lambda: tuples(job(spark, sample), *columns), lambda: tuples(job(spark, blind), *columns)])
+    one, other = concurrently(spark, [lambda: tuples(job(spark, sample), *columns), lambda: tuples(job(spark, blind), *columns)])
     assert [row[:-1] for row in one] == [row[:-1] for row in other]
     assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], abs=1e-6)
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import components_of, in_order, tuples, walk_shares
 from tillhouse.operators.calendar import fill_calendar
 from tillhouse.operators.graphs import connected_components, page_rank
-from tillhouse.operators.joins import lookup, restrict, salted_join
-from tillhouse.operators.ordered import interpolated_at, running, value_ranks
+from tillhouse.operators.joins import lookup, salted_join, semi_join
+from tillhouse.operators.ordered import interpolated_at, running, value_ranks, with_neighbour
 from tillhouse.operators.overlaps import Groups
 
 
@@ -22,7 +22,7 @@ def test_null_keys_match_only_when_asked(spark):
     table = spark.createDataFrame([(1, "one"), (None, "none")], "key int, name string")
     assert tuples(lookup(rows, table, "key"), "value", "name") == [("a", "one"), ("b", None), ("c", None)]
     assert tuples(lookup(rows, table, "key", "inner", nulls_match=True)) == [(None, "b", "none"), (1, "a", "one")]
-    assert tuples(restrict(rows, table.select("key"))) == [(1, "a")]
+    assert tuples(semi_join(rows, table.select("key"))) == [(1, "a")]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -55,6 +55,19 @@ def test_running_values_do_not_depend_on_the_slicing(spark, slices):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_neighbour_is_found_within_and_across_hours(spark, step):
+    draw = random.Random(6)
+    rows, expected = [], []
+    for key, count in ((None, 3), ("busy", 150), ("quiet", 12), ("alone", 1)):
+        times = [datetime(2024, 3, 10) + timedelta(minutes=minute) for minute in sorted(draw.sample(range(600), count))]
+        values = {place: draw.choice([None, place]) for place in range(count)}
+        rows += [(key, at, values[place]) for place, at in enumerate(times)]
+        expected += [(key, at, values[place], values.get(place + step)) for place, at in enumerate(times)]
+    frame = spark.createDataFrame(rows, "key string, at timestamp_ntz, value int")
+    assert tuples(with_neighbour(frame, ["key"], "at", "beside", "value", step)) == in_order(expected)
+
+
 def test_value_ranks_give_exact_ranks_and_percentiles(spark):
     draw = random.Random(3)
     values = [draw.choice([0, 7, draw.randrange(-(10**6), 10**6), 10**9 + draw.randrange(9)]) for _ in range(500)]

@@ -1,3 +1,4 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.errors import PySparkException
 from tests.support import files_under, in_order, tuples
 from tillhouse.storage.folders import Folder, Journal
 from tillhouse.storage.scratch import materialize, shared_root
-from tillhouse.storage.tables import MAX_PARTS, Table
+from tillhouse.storage.tables import MAX_PARTS, MonthlyTable, Table
 
 
 @pytest.fixture
@@ -64,6 +65,36 @@ def test_compaction_bounds_the_parts_and_keeps_the_rows(spark, tmp_path, rows):
     assert tuples(table.read()) == in_order(expected.items())
 
 
+def test_a_draft_stays_unseen_until_it_is_committed(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(spark.range(1))
+    (first,) = table.version().parts
+    draft = table.draft(spark.range(5))
+    assert (draft.rows.count(), table.read().count()) == (5, 1)
+    assert table.unused_parts() == [f"{tmp_path}/{draft.part}"]
+    table.replace_with(draft)
+    assert table.read().count() == 5
+    assert table.unused_parts() == [f"{tmp_path}/{first}"]
+
+
+def test_months_are_replaced_whole_and_read_without_a_join(spark, tmp_path, capsys):
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), "value string, month date")
+
+    may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
+    table = MonthlyTable(spark, tmp_path, "month")
+    table.replace(frame(("a", may), ("b", june), ("c", july), ("d", None)))
+    table.replace_months(frame(("e", may), ("f", None)), [may, None])
+    assert tuples(table.read()) == [("b", june), ("c", july), ("e", may), ("f", None)]
+    table.replace_months(frame(("g", may)), [may, june])
+    assert tuples(table.read()) == [("c", july), ("f", None), ("g", may)]
+    table.replace_months(frame(), [None])
+    assert tuples(table.read()) == [("c", july), ("g", may)]
+    assert len(table.unused_parts()) == 1
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_a_journal_entry_cannot_be_written_twice(spark, tmp_path):
     for number in range(1, 12):
         journal = Journal(Folder(spark, tmp_path))

@@ -1,5 +1,5 @@
 import json
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -105,9 +105,9 @@ def test_a_missing_column_stops_the_run_before_anything_is_written(spark, tmp_pa
 
 def test_a_stopped_refresh_resumes_with_the_missing_tables(spark, tmp_path):
     class Stopping(Warehouse):
-        def publish(self, name, rows, notes):
+        def write(self, name, rows):
             stopped = rows.filter("client_id <> '500' OR raise_error('power cut')") if name == "dim_client" else rows
-            super().publish(name, stopped, notes)
+            return super().write(name, stopped)
 
     sources, target = deliver(tmp_path / "in", **messy_tables(4)), tmp_path / "out"
     with pytest.raises(PySparkException, match="power cut"):

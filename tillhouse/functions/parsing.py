@@ -57,17 +57,26 @@ def strip_currency(text: str) -> str:
 def whole_units(number: str) -> str:
     """A double rounded to decimal(38,0), halves away from zero; null if it is not finite or too large.
 
-    Spark turns a double into a decimal by printing it. Nearly every quantity is already whole and skips that. Beyond
-    15 digits the JVM may print noise (2e23 as 1.9999999999999998E23), so the shortest spelling is searched for.
+    Spark turns a double into a decimal by printing it. Nearly every quantity is already whole and skips that.
     """
-    spellings = [f"format_string('%.{decimals}e', {number})" for decimals in (14, 15, 16)]
-    shortest = " ".join(f"WHEN try_cast({text} AS double) = {number} THEN {text}" for text in spellings)
     return f"""CASE
-        WHEN abs({number}) >= 1E15 THEN try_cast(CASE {shortest} END AS decimal(38,0))
+        WHEN abs({number}) >= 1E15 THEN try_cast({_shortest_spelling(number)} AS decimal(38,0))
         WHEN {number} = rint({number}) THEN cast(cast({number} AS bigint) AS decimal(38,0))
         ELSE try_cast({number} AS decimal(38,0)) END"""
 
 
+def _shortest_spelling(number: str) -> str:
+    """Beyond 15 digits the JVM may print noise (2e23 as 1.9999999999999998E23), so shorter spellings are tried first.
+
+    It also rounds from its own printed digits, so a final 5 that was itself rounded up is dropped, not rounded again.
+    """
+    fifteen, sixteen, seventeen = [f"format_string('%.{decimals}e', {number})" for decimals in (14, 15, 16)]
+    was_rounded_up = f"try_cast(abs({number}) AS bigint) < abs(try_cast({seventeen} AS decimal(38,0)))"
+    sixteen = f"if({was_rounded_up} AND {seventeen} LIKE '%5e%', replace({seventeen}, '5e', 'e'), {sixteen})"
+    tests = " ".join(f"WHEN try_cast({text} AS double) = {number} THEN {text}" for text in (fifteen, sixteen))
+    return f"CASE {tests} ELSE {seventeen} END"
+
+
 def whole_cents(number: str) -> str:
     """A double rounded to decimal(18,2) as it is spelled (1.005 gives 1.01); null if it is not finite or too large.
 

@@ -14,6 +14,8 @@ from tillhouse.functions.amounts import as_column
 HOUR = 3600
 DAY = 24 * HOUR
 
+_MICROS_PER_SECOND = 1_000_000
+
 
 def moment(value: date | datetime) -> Column:
     """A literal time; a date stands for its midnight."""
@@ -35,6 +37,17 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The seconds from one time to another, rounded toward minus infinity."""
+    micros = _count_of(as_column(end) - as_column(start), "1 MICROSECOND")
+    return F.call_function("div", micros - F.pmod(micros, _MICROS_PER_SECOND), F.lit(_MICROS_PER_SECOND))
+
+
 def time_slot(time: Column | str, seconds: int) -> Column:
     """The number of the slot that holds a time, when all time is cut into slots of so many seconds."""
-    return F.floor((as_column(time) - moment(date.min)).cast("bigint") / seconds)
+    return _count_of(as_column(time) - moment(date.min), f"{seconds} SECONDS")
+
+
+def _count_of(span: Column, unit: str) -> Column:
+    """How many whole units fit into an interval. This stays in 64-bit integers, which decimals would not."""
+    return F.call_function("div", span, F.expr(f"INTERVAL {unit}"))

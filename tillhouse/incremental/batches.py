@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.declared import SYNCED
 from tillhouse.staging.shop import Shop
 from tillhouse.storage.folders import Journal
@@ -19,7 +19,7 @@ def delivery_batches(shop: Shop, sources: Sequence[str], journal: Journal, cuts:
     Where a batch ends is written to the journal before it is used, so its number means the same rows in every later
     run. It never ends past a source's latest row, so a feed that lags behind the others loses nothing.
     """
-    newest = stack(shop.raw(source).selectExpr(f"'{source}' AS source", f"max({SYNCED}) AS stamp") for source in sources)
+    newest = union_all(shop.raw(source).selectExpr(f"'{source}' AS source", f"max({SYNCED}) AS stamp") for source in sources)
     present = {source: stamp + timedelta(microseconds=1) if stamp else datetime.min for source, stamp in newest.collect()}
 
     ends: list[Marks] = [dict.fromkeys(sources, datetime.min)]

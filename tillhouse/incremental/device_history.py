@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import LOAD_CUTS
-from tillhouse.functions.times import HOUR, time_slot
 from tillhouse.incremental.merging import Digest, MergedTable
-from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.ordered import running, with_following
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.ordered import with_neighbour
 from tillhouse.operators.picking import greatest_row
 from tillhouse.staging.shop import Shop, with_text_ids
 from tillhouse.storage.scratch import materialize
@@ -28,15 +27,10 @@ def one_per_moment(sessions: DataFrame) -> DataFrame:
 def device_versions(sightings: DataFrame) -> DataFrame:
     """A version begins wherever the device differs from the sighting before, and lasts until the next begins."""
     device = "struct(ip, os)"
-    walked = running(
-        sightings.selectExpr("client_id", "session_at_ts AS valid_from", "ip", "os"),
-        ["client_id"],
-        ["valid_from"],
-        time_slot("valid_from", HOUR),
-        previous={"before": device},
-    )
-    starts = materialize(walked.filter(f"before IS DISTINCT FROM {device}").drop("before"))
-    versions = with_following(starts, ["client_id"], "valid_from", {"valid_to": "valid_from"})
+    seen = sightings.selectExpr("client_id", "session_at_ts AS valid_from", "ip", "os")
+    walked = with_neighbour(seen, ["client_id"], "valid_from", "before", device, step=-1)
+    starts = walked.filter(f"before IS DISTINCT FROM {device}").drop("before")
+    versions = with_neighbour(starts, ["client_id"], "valid_from", "valid_to", "valid_from", step=1)
     return versions.selectExpr("client_id", "valid_from", "valid_to", "ip", "os", "valid_to IS NULL AS is_current")
 
 
@@ -55,7 +49,7 @@ class DeviceHistory(MergedTable):
         earliest = sightings.new.groupBy("client_id").agg(F.min("session_at_ts").alias("since"))
         reached = lookup(self.table.read(), earliest, "client_id", "inner").filter("is_current OR valid_to >= since")
         reopened = materialize(reached.select(*self.key))
-        redo = stack([earliest, reopened.toDF("client_id", "since")]).groupBy("client_id").agg(F.min("since").alias("since"))
+        redo = union_all([earliest, reopened.toDF("client_id", "since")]).groupBy("client_id").agg(F.min("since").alias("since"))
         to_walk = lookup(sightings.all, redo, "client_id", "inner").filter("session_at_ts >= since")
         self.table.add(device_versions(one_per_moment(to_walk)), batch=number, clear=reopened)
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import LOAD_CUTS
-from tillhouse.incremental.merging import Digest, MergedTable, keys_in
+from tillhouse.incremental.merging import Digest, MergedTable, affected_keys, keys_in
 from tillhouse.marts.carts import cart_lines, fold_cart_lines
 from tillhouse.marts.clients import client_facts
 from tillhouse.marts.definitions import MARTS
 from tillhouse.marts.orders import order_facts, session_clients, some_order_facts
 from tillhouse.marts.sessions import folded_item_tallies, item_tallies, page_tallies, session_details, session_facts
 from tillhouse.marts.skus import SALES_CARRIED, sales_by_item, sales_lines, version_weights, with_sku_figures
-from tillhouse.operators.joins import restrict, stack
+from tillhouse.operators.joins import semi_join, union_all
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import Shop, with_text_ids
 from tillhouse.storage.scratch import materialize
@@ -34,11 +34,11 @@ class OrderMerge(MergedTable):
     def merge(self, number: int, orders: Digest, clients: Digest, carts: Digest, returns: Digest) -> None:
         if not self.table.exists():
             return self.upsert_changed(order_facts(orders.new, clients.new, carts.new, returns.new), number)
-        in_touched_sessions = restrict(orders.old, keys_in("session_id", clients.new, carts.new))
-        affected = keys_in("order_id", orders.new, returns.new, in_touched_sessions)
-        versions = materialize(restrict(orders.all, affected, nulls_match=True))
+        in_touched_sessions = semi_join(orders.old, keys_in("session_id", clients.new, carts.new))
+        affected = affected_keys("order_id", orders.new, returns.new, in_touched_sessions)
+        versions = materialize(semi_join(orders.all, affected, nulls_match=True))
         rows = some_order_facts(versions, clients.all, carts.all, returns.all)
-        self.upsert_changed(rows, number, keys_in("order_id", versions))
+        self.upsert_changed(rows, number, affected)
 
 
 class SessionMerge(MergedTable):
@@ -56,10 +56,9 @@ class SessionMerge(MergedTable):
     def merge(self, number: int, details: Digest, pages: Digest, items: Digest) -> None:
         if not self.table.exists():
             return self.upsert_changed(session_facts(details.new, pages.new, items.new), number)
-        affected = materialize(keys_in("session_id", details.new, pages.new, items.new))
-        rows = session_facts(
-            restrict(details.all, affected, nulls_match=True), restrict(pages.all, affected), restrict(items.all, affected)
-        )
+        affected = affected_keys("session_id", details.new, pages.new, items.new)
+        sessions = semi_join(details.all, affected, nulls_match=True)
+        rows = session_facts(sessions, semi_join(pages.all, affected), semi_join(items.all, affected))
         self.upsert_changed(rows, number, with_text_ids(affected))
 
 
@@ -77,10 +76,11 @@ class ClientMerge(MergedTable):
     def merge(self, number: int, sessions: Digest, orders: Digest) -> None:
         if not self.table.exists():
             return self.upsert_changed(client_facts(sessions.new, orders.new), number)
-        affected = keys_in("client_id", sessions.new, restrict(sessions.old, keys_in("session_id", orders.new)))
-        their_sessions = materialize(restrict(sessions.all, affected, nulls_match=True))
-        their_orders = materialize(restrict(orders.all, keys_in("session_id", their_sessions)))
-        self.upsert_changed(client_facts(their_sessions, their_orders), number, keys_in("client_id", their_sessions))
+        with_new_orders = semi_join(sessions.old, keys_in("session_id", orders.new))
+        affected = affected_keys("client_id", sessions.new, with_new_orders)
+        their_sessions = materialize(semi_join(sessions.all, affected, nulls_match=True))
+        their_orders = materialize(semi_join(orders.all, keys_in("session_id", their_sessions)))
+        self.upsert_changed(client_facts(their_sessions, their_orders), number, affected)
 
 
 class SkuMerge(MergedTable):
@@ -96,18 +96,22 @@ class SkuMerge(MergedTable):
         return _sales_digest(batch)
 
     def merge(self, number: int, orders: Digest, carts: Digest, returns: Digest) -> None:
-        if self.table.exists():
-            returned = restrict(orders.old, keys_in("order_id", returns.new))
-            affected = materialize(keys_in("session_id", orders.new, carts.new, returned))
-            now = _sales(restrict(orders.all, affected), restrict(carts.all, affected), returns.all)
-            before = _sales(restrict(orders.old, affected), restrict(carts.old, affected), returns.old)
-            taken_back = before.withColumns({name: -F.col(name) for name in before.columns if name != "item_name"})
-            changes = totals_by(stack([now, taken_back]), "item_name")
-            changes = materialize(changes.filter("gross_units_sold <> 0 OR returned_units <> 0"))
-            stored = restrict(self.table.read(), changes.select("item_name"), nulls_match=True)
-            totals = totals_by(stack([stored.select(*changes.columns), changes]), "item_name")
-        else:
-            totals = _sales(orders.new, carts.new, returns.new)
+        if not self.table.exists():
+            return self.upsert_changed(with_sku_figures(_sales(orders.new, carts.new, returns.new)), number)
+        newly_returned = semi_join(orders.old, keys_in("order_id", returns.new))
+        sessions = affected_keys("session_id", orders.new, carts.new, newly_returned)
+        order_ids = affected_keys("order_id", semi_join(orders.all, sessions))
+
+        def contribution(versions: DataFrame, lines: DataFrame, parcels: DataFrame) -> DataFrame:
+            return _sales(semi_join(versions, sessions), semi_join(lines, sessions), semi_join(parcels, order_ids))
+
+        now, before = contribution(orders.all, carts.all, returns.all), contribution(orders.old, carts.old, returns.old)
+        taken_back = before.withColumns({name: -F.col(name) for name in before.columns if name != "item_name"})
+        changes = totals_by(union_all([now, taken_back]), "item_name")
+        # Lines are only ever added or become refunded, so if neither count moves, nothing has.
+        changes = materialize(changes.filter("gross_units_sold <> 0 OR returned_units <> 0"))
+        stored = semi_join(self.table.read(), changes.select("item_name"), nulls_match=True)
+        totals = totals_by(union_all([stored.select(*changes.columns), changes]), "item_name")
         self.upsert_changed(with_sku_figures(totals), number)
 
     def read(self) -> DataFrame:

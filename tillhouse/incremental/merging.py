@@ -1,5 +1,6 @@
 """What all incrementally kept tables have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,21 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.batches import delivery_batches
-from tillhouse.operators.joins import lookup, restrict, stack
-from tillhouse.session import side_by_side
+from tillhouse.operators.joins import semi_join, union_all
+from tillhouse.session import concurrently
 from tillhouse.staging.shop import Shop, open_shop
 from tillhouse.storage.folders import Folder, Journal
-from tillhouse.storage.scratch import target_or_scratch
+from tillhouse.storage.scratch import materialize, target_or_scratch
 from tillhouse.storage.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Digest:
-    """What a table remembers of one source: from the batch at hand, from earlier batches, and from both."""
+    """What a table remembers of one source: from the batch at hand and from the batches before it.
+
+    ``new`` reads the batch's own files only. Spark therefore knows its size, and for a small batch broadcasts its keys
+    instead of shuffling the history.
+    """
 
     new: DataFrame
     old: DataFrame
-    all: DataFrame
+
+    @property
+    def all(self) -> DataFrame:
+        return self.old.unionByName(self.new)
 
 
 class MergedTable(ABC):
@@ -56,19 +66,14 @@ class MergedTable(ABC):
         return self.table.read()
 
     def apply(self, batch: Shop, number: int) -> None:
+        """Merge one batch into the table, unless its number is already recorded there."""
         applied = self.table.version().batches
         if number in applied:
             return
-
-        def remember(name: str, rows: DataFrame) -> tuple[str, Digest]:
-            kept = Table(self.spark, f"{self.folder.path}/{name}")
-            kept.add(rows.withColumn("_batch", F.lit(number)), batch=number)
-            stored = kept.read()
-            choices = ([number], applied, [*applied, number])
-            return name, Digest(*[stored.filter(F.col("_batch").isin(batches)).drop("_batch") for batches in choices])
-
-        digests = side_by_side(self.spark, [partial(remember, *named) for named in self.digest(batch).items()])
-        self.merge(number, **dict(digests))
+        rows = self.digest(batch)
+        digests = concurrently(self.spark, [partial(self._remember, *named, number, applied) for named in rows.items()])
+        self.merge(number, **dict(zip(rows, digests)))
+        log.info("merged batch %d into %s", number, self.name)
 
     def batches(self, source_dir: str, cuts: Sequence[datetime] = ()) -> dict[int, Shop]:
         return delivery_batches(open_shop(self.spark, source_dir), self.sources, Journal(self.folder / "batches"), cuts)
@@ -84,11 +89,25 @@ class MergedTable(ABC):
     def upsert_changed(self, rows: DataFrame, number: int, keys: DataFrame | None = None) -> None:
         """Write the recomputed rows of ``keys`` that differ from the stored ones, stamped with ``changed_in``."""
         if keys is not None:
-            stored = restrict(self.table.read(), keys, nulls_match=True)
-            rows = lookup(rows, stored, rows.columns, "left_anti", nulls_match=True)
+            stored = semi_join(self.table.read(), keys, nulls_match=True).select(F.struct(*rows.columns).alias("_row"))
+            rows = rows.join(stored, F.struct(*rows.columns) == F.col("_row"), "left_anti")
         self.table.add(rows.withColumn("changed_in", F.lit(number)), batch=number)
 
+    def _remember(self, name: str, rows: DataFrame, number: int, applied: Sequence[int]) -> Digest:
+        kept = Table(self.spark, f"{self.folder.path}/{name}")
+        draft = kept.draft(rows.withColumn("_batch", F.lit(number)))
+        # A stopped run may have stored the digest of a batch that it never merged.
+        unmerged = set(kept.version().batches) - set(applied)
+        old = kept.read().filter(~F.col("_batch").isin(unmerged)) if kept.exists() else draft.rows.limit(0)
+        kept.add_draft(draft, number)
+        return Digest(draft.rows.drop("_batch"), old.drop("_batch"))
+
 
 def keys_in(column: str, *frames: DataFrame) -> DataFrame:
     """The distinct values of a column across frames."""
-    return stack(frame.select(column) for frame in frames).distinct()
+    return union_all(frame.select(column) for frame in frames).distinct()
+
+
+def affected_keys(column: str, *frames: DataFrame) -> DataFrame:
+    """``keys_in``, written out. Spark would otherwise take keys found in the history to be as large as the history."""
+    return materialize(keys_in(column, *frames))

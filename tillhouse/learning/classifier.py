@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.storage.folders import Folder, Journal
 from tillhouse.storage.scratch import materialize, target_or_scratch
 
@@ -30,32 +30,46 @@ class Classifier:
         self.folder = Folder(spark, f"{target_or_scratch(spark, target)}/models/{name}")
         self._fits = Journal(self.folder / "_journal")
 
-    def fit(self, examples: DataFrame, features: Sequence[str], words: str | None = None) -> None:
-        """Fit and save. ``features`` are numbers or categories; ``words`` names an array of text."""
-        examples = materialize(examples.select("label", *features, *filter(None, [words])))
-        count = examples.count()
-        # Laplace's rule: one blank example of each label keeps the fit defined when the examples lack a label.
-        blanks = self.spark.range(2, numPartitions=1).selectExpr("int(id) AS label")
+    def fit(self, examples: DataFrame, features: Sequence[str], words: str | None = None, weight: str = "1L") -> None:
+        """Fit and save. ``features`` are numbers or categories, and ``words`` names an array of text.
 
-        stages = [FeatureHasher(inputCols=list(features), outputCol="_hashed", numFeatures=HASHED_FEATURES)]
+        ``weight`` says how many examples a row stands for. Equal examples are merged first, so the many passes of the fit
+        run over the distinct combinations of features, which are far fewer than the rows.
+        """
+        inputs = [*features, words] if words else features
+        distinct = materialize(examples.groupBy("label", *inputs).agg(F.expr(f"sum({weight}) AS _weight")))
+        count = distinct.agg(F.sum("_weight")).first()[0] or 0
+        # Laplace's rule: one blank example of each label keeps the fit defined when the examples lack a label.
+        blanks = self.spark.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS _weight")
         if words:
             blanks = blanks.withColumn(words, F.array().cast("array<string>"))
-            stages += [
-                HashingTF(inputCol=words, outputCol="_words", numFeatures=HASHED_FEATURES, binary=True),
-                Normalizer(inputCol="_words", outputCol="_weighted"),
-                VectorAssembler(inputCols=["_hashed", "_weighted"], outputCol="_features"),
-            ]
+
+        encoders = _encoders(features, words)
         regression = LogisticRegression(
-            featuresCol=stages[-1].getOutputCol(),
+            featuresCol=encoders[-1].getOutputCol(),
+            weightCol="_weight",
             regParam=1 / (PRIOR_SPREAD**2 * (count + 2)),
             standardization=False,
             tol=1e-5,
         )
         fit = f"fit-{uuid4().hex}"
-        Pipeline(stages=[*stages, regression]).fit(stack([examples, blanks])).save((self.folder / fit).path)
+        Pipeline(stages=[*encoders, regression]).fit(union_all([distinct, blanks])).save((self.folder / fit).path)
         self._fits.add(len(self._fits) + 1, {"folder": fit, "examples": count})
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add a ``score`` with the latest saved fit."""
         model = PipelineModel.load((self.folder / self._fits.read(len(self._fits))["folder"]).path)
         return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def _encoders(features: Sequence[str], words: str | None) -> list[Transformer]:
+    """The stages that turn the features into one vector. A row's words have unit length, however many they are."""
+    hasher = FeatureHasher(inputCols=list(features), outputCol="_hashed", numFeatures=HASHED_FEATURES)
+    if not words:
+        return [hasher]
+    return [
+        hasher,
+        HashingTF(inputCol=words, outputCol="_words", numFeatures=HASHED_FEATURES, binary=True),
+        Normalizer(inputCol="_words", outputCol="_weighted"),
+        VectorAssembler(inputCols=["_hashed", "_weighted"], outputCol="_features"),
+    ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import label
 from tillhouse.functions.times import moment
 from tillhouse.learning.classifier import HASHED_FEATURES, Classifier
-from tillhouse.marts.orders import order_table
+from tillhouse.marts.orders import order_revenues, order_table
 from tillhouse.marts.sessions import ITEM_COUNTS, PAGE_COUNTS, session_table
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.clients import client_orders
@@ -16,10 +16,12 @@ from tillhouse.staging.shop import Shop, open_shop, with_text_ids
 from tillhouse.storage.scratch import materialize
 
 SESSION_FEATURES = ("os", "has_add_to_cart", "has_removal", "pages_with_cart", *PAGE_COUNTS, *ITEM_COUNTS)
-ORDER_FEATURES = ("payment_method", "items", "units", "value")
+ORDER_FEATURES = ("payment", "items", "units", "value")
 BUYER_FEATURES = ("order_age", "order_days", "tenure", "visit_age", "visit_days", "recent_visit_days")
 
 RECENT_DAYS = 90
+PAYMENT_CODES = 256
+WORD_CODES = 4 * HASHED_FEATURES
 
 
 def session_examples(shop: Shop) -> DataFrame:
@@ -39,34 +41,39 @@ def session_examples(shop: Shop) -> DataFrame:
 
 
 def order_examples(shop: Shop) -> DataFrame:
-    """What is known when an order is placed. The words of its item names tell the kind of goods, also for new items.
-
-    Words are reduced to a fixed number of codes first, which bounds the set that even an endless session collects.
-    """
-    word = F.explode(F.regexp_extract_all(F.lower("item_name"), F.lit(r"(?U)\b\p{L}+\b"), 0))
-    goods = (
-        with_text_ids(shop.cart_rows)
-        .select("session_id", word.alias("word"))
-        .groupBy("session_id")
-        .agg(F.expr(f"collect_set(string(pmod(xxhash64(word), {4 * HASHED_FEATURES}))) AS words"))
-    )
+    """Each order with what is known when it is placed, and whether it came back. Payments are one of a few codes."""
     orders = order_table(shop).filter("order_id IS NOT NULL AND order_at_ts IS NOT NULL")
-    labelled = orders.join(shop.returns.selectExpr("order_id", "1 AS label").distinct(), "order_id", "left")
-    return lookup(labelled, goods, "session_id").select(
+    returned = shop.returns.selectExpr("order_id", "1 AS label").distinct()
+    return orders.join(returned, "order_id", "left").select(
         "order_id",
-        "order_at_ts",
+        "session_id",
+        F.to_date("order_at_ts").alias("day"),
         F.expr("zeroifnull(label) AS label"),
-        label("payment_method").alias("payment_method"),
+        F.pmod(F.xxhash64(label("payment_method")), PAYMENT_CODES).cast("string").alias("payment"),
         F.expr("log1p(unique_items_ordered) AS items"),
         F.expr("log1p(total_units_ordered) AS units"),
         F.expr("log10(1 + greatest(gross_item_revenue, 0)) AS value"),
-        F.expr("coalesce(words, array()) AS words"),
     )
 
 
+def with_cart_words(rows: DataFrame, cart_rows: DataFrame) -> DataFrame:
+    """Add the ``words`` of the item names in each session's cart, which tell the kind of goods, also for new items.
+
+    Words are reduced to a fixed number of codes first, which bounds the set that even an endless session collects.
+    """
+    word = F.explode(F.regexp_extract_all(F.lower("item_name"), F.lit(r"(?U)\b\p{L}+\b"), 0))
+    goods = (
+        cart_rows.select("session_id", word.alias("word"))
+        .groupBy("session_id")
+        .agg(F.collect_set(F.pmod(F.xxhash64("word"), WORD_CODES)).alias("words"))
+    )
+    spelled = F.expr("coalesce(cast(sort_array(words) AS array<string>), array())")
+    return lookup(rows, with_text_ids(goods), "session_id").withColumn("words", spelled)
+
+
 def client_days(shop: Shop) -> DataFrame:
     """One row per client and ``day`` with a session or an order, and whether they ``ordered``."""
-    orders = client_orders(order_table(shop)).selectExpr("client_id", "date(order_at_ts) AS day", "true AS ordered")
+    orders = client_orders(order_revenues(shop)).selectExpr("client_id", "date(order_at_ts) AS day", "true AS ordered")
     visits = shop.sessions.filter("client_id IS NOT NULL").selectExpr("client_id", "date(session_at_ts)", "false")
     return orders.union(visits).groupBy("client_id", "day").agg(F.max("ordered").alias("ordered"))
 
@@ -110,11 +117,19 @@ def order_return_model(
 
     Orders after ``through`` are left out, as they are too young to be judged.
     """
-    examples = materialize(order_examples(open_shop(spark, source_dir)))
-    day = F.to_date("order_at_ts")
+    shop = open_shop(spark, source_dir)
+    judged = order_examples(shop).withColumn("is_scored", F.col("day") >= cutoff)
+    orders = materialize(judged.filter(~F.col("is_scored") | (F.col("day") <= through)))
+    # A session's orders share its cart. They are merged before its words are added, or a session with very many
+    # orders and a very large cart would repeat all those words on every order.
+    alike = orders.groupBy("session_id", *ORDER_FEATURES, "is_scored", "label").agg(F.count("*").alias("orders"))
+    examples = materialize(with_cart_words(alike, shop.cart_rows))
+
     model = Classifier(spark, "order_return", target)
-    model.fit(examples.filter(day < cutoff), ORDER_FEATURES, words="words")
-    return model.score(examples.filter(day.between(cutoff, through))).select("order_id", "label", "score")
+    model.fit(examples.filter("NOT is_scored"), ORDER_FEATURES, words="words", weight="orders")
+    scores = model.score(examples.filter("is_scored")).select("session_id", "payment", "score").distinct()
+    scored = lookup(orders.filter("is_scored"), scores, ["session_id", "payment"], nulls_match=True)
+    return scored.select("order_id", "label", "score")
 
 
 def client_repurchase_model(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import moment
 from tillhouse.marts.orders import session_clients
 from tillhouse.mining.browse_rank import arrivals
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordered import running
 from tillhouse.operators.picking import top_per_key
 from tillhouse.operators.totals import totals_by
@@ -73,7 +73,7 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
         .hint("rebalance")
         .selectExpr("client_id", f"explode(sequence(start, least(reach, start + {_RUN - 1}))) AS item", "0L AS strength")
     )
-    unseen = totals_by(stack([linked, popular, seen.withColumn("seen", F.lit(1))]), "client_id", "item").filter("seen IS NULL")
+    unseen = totals_by(union_all([linked, popular, seen.withColumn("seen", F.lit(1))]), "client_id", "item").filter("seen IS NULL")
     scored = lookup(unseen, items.drop("item_name"), "item", "inner").selectExpr(
         "client_id", "item", f"strength / 1E6 + {POPULARITY_WEIGHT} * popularity AS score"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import TODAY
-from tillhouse.marts.orders import order_table
+from tillhouse.marts.orders import order_revenues
 from tillhouse.reports.clients import buyers
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import materialize
@@ -31,4 +31,4 @@ def segments(clients: DataFrame, count: int, seed: int = 0) -> DataFrame:
 
 def client_segments(spark: SparkSession, source_dir: str, today: date = TODAY, count: int = 5) -> DataFrame:
     """Every buyer with their recency, order count, revenue and segment."""
-    return segments(materialize(buyers(order_table(open_shop(spark, source_dir)), today)), count)
+    return segments(materialize(buyers(order_revenues(open_shop(spark, source_dir)), today)), count)

@@ -37,8 +37,10 @@ MARTS = {
 }
 
 
-def mart_rows(name: str, shop: Shop, today: date, conventions: Conventions = Conventions()) -> DataFrame:
-    """The rows of one table, computed from the sources."""
+def mart_rows(
+    name: str, shop: Shop, today: date, conventions: Conventions = Conventions(), orders: DataFrame | None = None
+) -> DataFrame:
+    """The rows of one table, computed from the sources. The finance table reads the stored ``orders`` if given."""
     match name:
         case "dim_employee":
             return employee_table(shop)
@@ -51,5 +53,6 @@ def mart_rows(name: str, shop: Shop, today: date, conventions: Conventions = Con
         case "dim_sku":
             return sku_table(shop, conventions.sku_refund_words)
         case "dim_finance":
-            return finance_table(shop, today, mart_rows("fact_order", shop, today, conventions), conventions.clean_hr)
+            orders = order_table(shop, conventions.order_refund_words) if orders is None else orders
+            return finance_table(shop, today, orders, conventions.clean_hr)
     raise KeyError(f"{name} is not a published table")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
 from tillhouse.functions.amounts import ratio
-from tillhouse.operators.joins import lookup, salted_join, stack
+from tillhouse.operators.joins import lookup, salted_join, union_all
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging import rules
 from tillhouse.staging.shop import Shop
@@ -42,7 +42,7 @@ def staff_moves(shop: Shop, today: date, by: Sequence[str] = (), clean_hr: bool
     quits = lookup(
         sheet.select(*person).distinct(), totals_by(quit_lines, "employee_id", "finance_date"), "employee_id", "inner"
     )
-    days = totals_by(stack([hires.filter("finance_date IS NOT NULL"), quits]), *person, "finance_date")
+    days = totals_by(union_all([hires.filter("finance_date IS NOT NULL"), quits]), *person, "finance_date")
     days = days.fillna(0, ["hires", "quits", "salary"])
 
     career = Window.partitionBy(*person).orderBy(F.asc_nulls_last("finance_date"))

@@ -15,7 +15,7 @@ from tillhouse.functions.text import folded
 from tillhouse.marts.employees import staff_moves, with_payroll
 from tillhouse.marts.orders import order_table
 from tillhouse.operators.calendar import fill_calendar
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import Shop, open_shop
 
@@ -56,7 +56,7 @@ def expenses_by_day(expenses: DataFrame) -> DataFrame:
 def ledger(shop: Shop, orders: DataFrame, today: date, clean_hr: bool = False) -> DataFrame:
     """One row per day with an order, an expense, a hire or a past quit. What did not happen that day is null."""
     entries = [sales_by_day(orders), expenses_by_day(shop.expenses), staff_moves(shop, today, clean_hr=clean_hr)]
-    return totals_by(stack(entries).filter("finance_date IS NOT NULL"), "finance_date")
+    return totals_by(union_all(entries).filter("finance_date IS NOT NULL"), "finance_date")
 
 
 def last_calendar_day(first: Column, last: Column, today: date) -> Column:

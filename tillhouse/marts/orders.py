@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import says
 from tillhouse.marts.carts import cart_lines, carts_by_session
 from tillhouse.marts.conventions import ORDER_REFUND_WORDS
-from tillhouse.operators.joins import lookup, restrict
+from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.operators.picking import first_per_key
 from tillhouse.staging.shop import Shop, open_shop, with_text_ids
 
@@ -44,7 +44,7 @@ def session_clients(sessions: DataFrame) -> DataFrame:
 
 def chosen_versions(versions: DataFrame) -> DataFrame:
     """One version of each order, preferring one with a known client. Every column breaks ties, so runs agree."""
-    order = [F.asc_nulls_last(name) for name in ("client_id", "session_id", "order_at_ts", *TYPED_IN)]
+    order = [F.asc_nulls_last(name) for name in ("client_id", "session_id", "order_at_ts", *_typed_in(versions))]
     return first_per_key(versions, ["order_id"], order)
 
 
@@ -63,14 +63,27 @@ def order_facts(
 def some_order_facts(versions: DataFrame, sessions: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
     """``order_facts`` for all versions of a few orders. The other inputs are cut down before they are aggregated."""
     their_sessions = versions.select("session_id").distinct()
-    their_returns = restrict(returns, with_text_ids(versions.select("order_id")).distinct())
-    return order_facts(versions, restrict(sessions, their_sessions), restrict(lines, their_sessions), their_returns)
+    their_returns = semi_join(returns, with_text_ids(versions.select("order_id")).distinct())
+    return order_facts(versions, semi_join(sessions, their_sessions), semi_join(lines, their_sessions), their_returns)
 
 
 def order_table(shop: Shop, refund_words: Sequence[str] = ORDER_REFUND_WORDS) -> DataFrame:
     return order_facts(shop.orders, shop.sessions, cart_lines(shop.cart_rows), shop.returns, refund_words)
 
 
+def order_revenues(shop: Shop) -> DataFrame:
+    """The order table without what the buyer typed in, for jobs that need only who ordered, when and for how much.
+
+    Those wide columns only break ties between versions that agree on all the rest, so leaving them out changes no
+    value. Spark cannot see that, and would read, parse and shuffle them for the sort.
+    """
+    return order_facts(shop.orders.drop(*TYPED_IN), shop.sessions, cart_lines(shop.cart_rows), shop.returns)
+
+
+def _typed_in(orders: DataFrame) -> list[str]:
+    return [name for name in TYPED_IN if name in orders.columns]
+
+
 def _with_session(orders: DataFrame, sessions: DataFrame, lines: DataFrame) -> DataFrame:
     # Both sides are already partitioned by session, so merging them spares the wide order rows a shuffle.
     known = session_clients(sessions).join(carts_by_session(lines), "session_id", "full")
@@ -83,7 +96,7 @@ def _priced(orders: DataFrame) -> DataFrame:
         "session_id",
         "client_id",
         "order_at_ts",
-        *TYPED_IN,
+        *_typed_in(orders),
         "zeroifnull(unique_items_ordered) AS unique_items_ordered",
         "zeroifnull(total_units_ordered) AS total_units_ordered",
         "avg_price_per_unit",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.mining.item_numbers import common_items, named_pairs, session_items, sessions_as_groups
-from tillhouse.operators.joins import lookup, restrict, stack
+from tillhouse.operators.joins import lookup, semi_join, union_all
 from tillhouse.staging.shop import Shop, open_shop
 from tillhouse.storage.scratch import materialize
 
@@ -14,7 +14,7 @@ MAX_SET_SIZE = 4
 
 
 def basket_items(shop: Shop) -> DataFrame:
-    return materialize(restrict(session_items(shop.cart_rows), shop.ordering_sessions))
+    return materialize(semi_join(session_items(shop.cart_rows), shop.ordering_sessions))
 
 
 def association_rules(baskets: DataFrame, least: int = MIN_BASKETS) -> DataFrame:
@@ -36,7 +36,7 @@ def frequent_sets(baskets: DataFrame) -> DataFrame:
     items = common_items(baskets, least)
     groups = sessions_as_groups(baskets, items)
     pairs = materialize(groups.pairs(items.selectExpr("member", f"{least} AS least")))
-    sets = stack(
+    sets = union_all(
         [
             items.selectExpr("array(member) AS members", "sessions AS together"),
             pairs.selectExpr("array(a, b) AS members", "together"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.marts.orders import session_clients
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup, restrict
+from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.operators.picking import first_per_key
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import materialize
@@ -60,12 +60,13 @@ def lookalike_pairs(accounts: DataFrame, min_score: float = MIN_SCORE) -> DataFr
         )
     )
     shared = addressed.groupBy("place").agg(F.expr("min(client_id) < max(client_id) AS is_shared")).filter("is_shared")
-    spelled = restrict(addressed, shared.select("place")).selectExpr("*", f"explode({_NAME_SPELLINGS}) AS spelling")
+    spelled = semi_join(addressed, shared.select("place")).selectExpr("*", f"explode({_NAME_SPELLINGS}) AS spelling")
     smallest = spelled.groupBy("place", "spelling").agg(F.expr("min(struct(client_id, name, address)) AS other"))
     met = lookup(spelled, smallest, ["place", "spelling"]).filter("client_id <> other.client_id")
 
     def similarity(text: str) -> str:
-        return f"1 - levenshtein({text}, other.{text}) / greatest(length({text}), length(other.{text}))"
+        edits = f"if({text} = other.{text}, 0, levenshtein({text}, other.{text}))"
+        return f"1 - {edits} / greatest(length({text}), length(other.{text}))"
 
     scored = met.drop("place", "spelling").distinct().selectExpr(
         "client_id",

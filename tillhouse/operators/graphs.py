@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.storage.scratch import materialize
 
 _STEPS_PER_PASS = 4
@@ -50,7 +50,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     longest_walk = math.log((1 - damping) / size, damping) + 1 / (1 - damping) + 1
     # An edge of no chance from each node to itself keeps the node in the result and hands on its last score.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS chance")
-    edges = materialize(stack([edges.select("source", "target", "chance"), loops]))
+    edges = materialize(union_all([edges.select("source", "target", "chance"), loops]))
 
     scores = nodes.selectExpr("node", "double(guess) AS score")
     jump = (1 - damping) * scores.agg(F.avg("score")).first()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
@@ -33,7 +33,7 @@ def lookup(
     return rows.withColumn("_key", derived).join(table, [*shared, "_key"], how).drop("_key")
 
 
-def restrict(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
+def semi_join(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows whose key is among ``keys``, a frame of distinct key values."""
     return lookup(rows, keys, keys.columns, "left_semi", nulls_match).select(*rows.columns)
 
@@ -50,6 +50,6 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return spread(salted).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over all tasks, however small they are, ahead of a step that multiplies them."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all tasks, evenly or by keys, ahead of a step that costs far more than their size suggests."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

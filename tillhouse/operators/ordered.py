@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import as_column
 from tillhouse.functions.times import HOUR, moment, time_slot
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.totals import totals_by
 from tillhouse.storage.scratch import materialize
 
@@ -57,7 +57,23 @@ def running(
     so_far, before = (in_slice.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
     results = {name: F.sum(name).over(so_far) for name in sums}
     results |= {name: F.last(name, ignorenulls=True).over(before) for name in previous}
-    return stack([rows, carried]).withColumns(results).filter("_carried IS NULL").drop("_slice", "_carried")
+    return union_all([rows, carried]).withColumns(results).filter("_carried IS NULL").drop("_slice", "_carried")
+
+
+def with_neighbour(rows: DataFrame, keys: Sequence[str], time: str, name: str, value: str, step: int) -> DataFrame:
+    """Add the ``value`` of the key's next row in time (``step`` 1) or of its previous row (-1) under a new name.
+
+    A key has at most one row per time. Most rows find their neighbour within their own hour. Only the first and last
+    row of each hour meet the rest of their key, so the rows that do are bounded by the calendar.
+    """
+    sliced = rows.withColumn("_slice", time_slot(time, HOUR))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
+    neighbour = F.lead(as_column(value), step).over(in_slice)
+    is_found, has_opposite = (F.lead(time, offset).over(in_slice).isNotNull() for offset in (step, -step))
+    inside = sliced.withColumns({name: neighbour, "_found": is_found, "_inner": is_found & has_opposite})
+    regrouped = inside.withColumn("_slice", F.when(F.col("_inner"), F.col("_slice")))
+    settled = F.when(F.col("_found"), F.col(name)).otherwise(neighbour)
+    return regrouped.withColumn(name, settled).drop("_slice", "_found", "_inner")
 
 
 def with_following(rows: DataFrame, keys: Sequence[str], time: str, values: Values) -> DataFrame:
@@ -73,8 +89,8 @@ def credit_to_next(events: DataFrame, marks: DataFrame, key: str, time: str, mar
     smallest wins. Events without a key, a time or a later mark go to none. Returns the amounts per mark.
     """
     amounts = [name for name in events.columns if name not in (key, time)]
-    moments = (
-        stack([events, marks])
+    moments = materialize(
+        union_all([events, marks])
         .dropna(subset=[key, time])
         .groupBy(key, time)
         .agg(F.min(mark).alias(mark), *[F.sum(name).alias(name) for name in amounts])
@@ -87,11 +103,11 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact distribution of a non-null number per key.
 
     One row per key and distinct value: of the key's ``total`` rows, ``ties`` have that value and ``below`` a smaller
-    one. In ascending order the value therefore fills the positions ``below + 1`` to ``below + ties``. The values are
-    sliced by magnitude, about 1% to a slice, so a key has at most some thousand slices however many rows it has.
+    one. In ascending order the value therefore fills the positions ``below + 1`` to ``below + ties``. A slice spans 100
+    units plus 1% of its values' magnitude, so a key has at most some thousand slices however many rows it has.
     """
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
-    counted = counted.withColumn("_slice", F.expr(f"floor(100 * signum({value}) * log1p(abs({value})))"))
+    counted = counted.withColumn("_slice", F.expr(f"floor(100 * signum({value}) * log1p(abs({value}) / 1E4))"))
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
     offsets = (
         counted.groupBy(*keys, "_slice")
@@ -104,9 +120,9 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         )
     )
     # The offset row has no value, so it sorts first in its slice.
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(value)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     below = F.max("_offset").over(in_slice) + F.sum("ties").over(in_slice) - F.col("ties")
-    ranked = stack([counted, offsets]).withColumns({"below": below, "total": F.max("total").over(in_slice)})
+    ranked = union_all([counted, offsets]).withColumns({"below": below, "total": F.max("total").over(in_slice)})
     return ranked.filter("ties IS NOT NULL").select(*keys, value, "ties", "below", "total")
 
 

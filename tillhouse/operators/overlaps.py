@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, restrict, salted_join, stack
+from tillhouse.operators.joins import lookup, salted_join, semi_join, union_all
 from tillhouse.operators.picking import top_per_key
 from tillhouse.operators.totals import totals_by
 from tillhouse.storage.scratch import materialize
@@ -46,12 +46,12 @@ class Groups:
 
         in_wide = self.wide.groupBy("member").agg(F.count("*").alias("wide"))
         members = materialize(needs.join(in_wide, "member", "left").fillna({"wide": 0}))
-        proposed = totals_by(stack([in_narrow, self._only_in_wide(members)]), "a", "b")
+        proposed = totals_by(union_all([in_narrow, self._only_in_wide(members)]), "a", "b")
         candidates = materialize(_both(proposed, members).filter(f"together + least(a_wide, b_wide) >= {_NEEDED}"))
         asked = candidates.filter("a_wide > 0 AND b_wide > 0").selectExpr("a", "b", "if(a_wide < b_wide, a, b) AS member")
         holding_one = salted_join(asked, self.wide, "member").selectExpr("a", "b", "group", "if(member = a, b, a) AS member")
-        holding_both = restrict(holding_one, self.wide.drop("size")).selectExpr("a", "b", "1L AS together")
-        counted = stack([candidates.selectExpr("a", "b", "together", f"{_NEEDED} AS needed"), holding_both])
+        holding_both = semi_join(holding_one, self.wide.drop("size")).selectExpr("a", "b", "1L AS together")
+        counted = union_all([candidates.selectExpr("a", "b", "together", f"{_NEEDED} AS needed"), holding_both])
         return totals_by(counted, "a", "b").filter("together >= needed").drop("needed")
 
     def larger_sets(self, pairs: DataFrame, least: int, max_size: int) -> Iterator[DataFrame]:
@@ -66,10 +66,10 @@ class Groups:
         for _ in range(3, max_size + 1):
             if frequent.isEmpty():
                 return
-            narrow = _grow(restrict(narrow.filter("size(rest) > 0"), frequent.select("members")))
+            narrow = _grow(semi_join(narrow.filter("size(rest) > 0"), frequent.select("members")))
             occurrences = narrow.selectExpr("members", "count AS together")
             if wide is not None:
-                wide = self._grow_wide(restrict(wide, frequent.select("members")), pairs)
+                wide = self._grow_wide(semi_join(wide, frequent.select("members")), pairs)
                 occurrences = occurrences.union(wide.selectExpr("members", "1L"))
             frequent = materialize(totals_by(occurrences, "members").filter(f"together >= {least}"))
             yield frequent
@@ -89,7 +89,7 @@ class Groups:
     def _grow_wide(self, held: DataFrame, pairs: DataFrame) -> DataFrame:
         last = held.withColumn("a", F.element_at("members", -1))
         offered = salted_join(last, pairs.selectExpr("a", "b AS member"), "a")
-        grown = restrict(offered, self.wide.drop("size"))
+        grown = semi_join(offered, self.wide.drop("size"))
         return materialize(grown.selectExpr("group", "array_append(members, member) AS members"))
 
 

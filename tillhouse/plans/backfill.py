@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import moment, month_of
 from tillhouse.marts.carts import cart_lines
 from tillhouse.marts.orders import order_table, some_order_facts
-from tillhouse.operators.joins import restrict
+from tillhouse.operators.joins import semi_join
 from tillhouse.staging.shop import Shop, open_shop
 from tillhouse.storage.scratch import materialize, target_or_scratch
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import MonthlyTable
 
 
 class MonthlyOrders:
-    """The table in ``<target>/monthly/fact_order``, with one folder per order month and one for orders without a time."""
+    """The order table in ``<target>/monthly/fact_order``: one folder per order month, and one for untimed orders."""
 
     def __init__(self, spark: SparkSession, target: str | None = None):
-        path = f"{target_or_scratch(spark, target)}/monthly/fact_order"
-        self.table = Table(spark, path, key=["order_month"], partition_by=["order_month"])
+        self.table = MonthlyTable(spark, f"{target_or_scratch(spark, target)}/monthly/fact_order", "order_month")
 
     def store(self, shop: Shop) -> None:
-        self.table.replace(order_table(shop).withColumn("order_month", month_of("order_at_ts")))
+        """Replace all months."""
+        self.table.replace(_by_month(order_table(shop)))
 
     def backfill(self, shop: Shop, month: date) -> None:
         """Replace one month, even by nothing, and leave the files of all others untouched.
@@ -32,11 +32,15 @@ class MonthlyOrders:
         first_day = month.replace(day=1)
         start = moment(first_day)
         in_month = (F.col("order_at_ts") >= start) & (F.col("order_at_ts") < start + F.expr("INTERVAL 1 MONTH"))
-        candidates = shop.orders.filter(in_month).select("order_id").distinct()
-        versions = materialize(restrict(shop.orders, candidates, nulls_match=True))
+        candidates = materialize(shop.orders.filter(in_month).select("order_id").distinct())
+        versions = materialize(semi_join(shop.orders, candidates, nulls_match=True))
         rows = some_order_facts(versions, shop.sessions, cart_lines(shop.cart_rows), shop.returns).filter(in_month)
-        division = F.lit(first_day).alias("order_month")
-        self.table.add(rows.select("*", division), clear=self.table.spark.range(1).select(division))
+        self.table.replace_months(_by_month(rows), [first_day])
+
+
+def _by_month(orders: DataFrame) -> DataFrame:
+    # Unlike a repartition, a rebalance splits a month that is too large for one task.
+    return orders.withColumn("order_month", month_of("order_at_ts")).hint("rebalance", F.col("order_month"))
 
 
 def fact_order_month_backfill(

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.totals import totals_by
-from tillhouse.session import side_by_side
+from tillhouse.session import concurrently
 from tillhouse.sources.declared import WEB_TABLES
 from tillhouse.sources.parquet import read_source, source_path
 from tillhouse.staging.shop import with_text_ids
@@ -35,5 +35,5 @@ def session_sample_extract(
         read_source(spark, source_dir, table).filter(is_drawn(share, seed)).write.parquet(source_path(extract, table))
         return read_source(spark, extract, table).selectExpr("session_id", f"1L AS {_ROW_COUNTS[table]}")
 
-    copied = side_by_side(spark, [partial(copy, table) for table in WEB_TABLES])
-    return with_text_ids(totals_by(stack(copied), "session_id").fillna(0))
+    copied = concurrently(spark, [partial(copy, table) for table in WEB_TABLES])
+    return with_text_ids(totals_by(union_all(copied), "session_id").fillna(0))

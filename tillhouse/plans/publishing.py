@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import TODAY
+from tillhouse.marts.conventions import Conventions
 from tillhouse.marts.definitions import MARTS, mart_rows
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.keys import key_profile, key_tests
-from tillhouse.session import side_by_side
+from tillhouse.session import concurrently
 from tillhouse.staging.jobs import register_base_views
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.catalog import register_view
@@ -32,14 +33,20 @@ def expose_layers(warehouse: Warehouse, source_dir: str, today: date) -> None:
     register_base_views(warehouse.spark, source_dir, warehouse.target)
 
 
-def warehouse_build(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    today: date = TODAY,
+    conventions: Conventions = Conventions(),
+) -> DataFrame:
     """The whole refresh: expose the views, publish the six tables and test their keys.
 
     One row per table, with its key counts and whether it was published. Failed key tests are logged and stored in
     ``audit/key_profile``, but do not stop publishing.
     """
-    warehouse = Warehouse(spark, target)
-    refresh, _ = side_by_side(
+    warehouse = Warehouse(spark, target, conventions)
+    refresh, _ = concurrently(
         spark, [lambda: warehouse.refresh(source_dir, today), lambda: expose_layers(warehouse, source_dir, today)]
     )
     audit = warehouse.audit("key_profile")
@@ -52,13 +59,18 @@ def warehouse_build(spark: SparkSession, source_dir: str, target: str | None = N
 
 
 def resume_build(
-    spark: SparkSession, source_dir: str, target: str, today: date = TODAY, despite_load_errors: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    target: str,
+    today: date = TODAY,
+    conventions: Conventions = Conventions(),
+    despite_load_errors: bool = False,
 ) -> DataFrame:
     """Finish a refresh that was stopped. One row per table, with the run that wrote it and its row count."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, conventions)
     warehouse.refresh(source_dir, today, resume=True, despite_load_errors=despite_load_errors)
     tables = {name: warehouse.table(name) for name in MARTS}
-    return stack(
+    return union_all(
         table.read().selectExpr(
             f"'{name}' AS table_name", f"{table.version().notes['run']} AS built_in_run", "count(*) AS row_count"
         )

@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.marts.conventions import Conventions
 from tillhouse.marts.definitions import MARTS, mart_rows
 from tillhouse.marts.documentation import DOCUMENTED_COLUMNS
-from tillhouse.marts.finance import finance_table
-from tillhouse.session import side_by_side
+from tillhouse.session import background, concurrently
 from tillhouse.sources.parquet import source_path
 from tillhouse.staging.load_errors import LoadError, report_load_errors
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.catalog import create_schema, register_table
 from tillhouse.storage.folders import Folder, Journal
 from tillhouse.storage.scratch import target_or_scratch
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import Draft, Table
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +44,8 @@ class Refresh:
 
 
 class Warehouse:
+    """The published tables under one target folder, built by one set of conventions."""
+
     def __init__(self, spark: SparkSession, target: str | None = None, conventions: Conventions = Conventions()):
         self.spark = spark
         self.target = target_or_scratch(spark, target)
@@ -57,9 +58,9 @@ class Warehouse:
     def audit(self, name: str) -> Table:
         return Table(self.spark, f"{self.target}/audit/{name}")
 
-    def publish(self, name: str, rows: DataFrame, notes: dict) -> None:
-        """Replace a table in full. Until the last step, readers see the earlier one."""
-        self.table(name).replace(rows, notes)
+    def write(self, name: str, rows: DataFrame) -> Draft:
+        """Write the next contents of a table beside the current ones, which readers go on seeing."""
+        return self.table(name).draft(rows)
 
     def refresh(
         self,
@@ -72,52 +73,66 @@ class Warehouse:
     ) -> Refresh:
         """Rebuild tables from the sources and register them as ``analytics.<table>``.
 
-        A source that lacks a column stops the run before anything is written. A load error holds back the tables
-        that read its source, unless ``despite_load_errors``. With ``resume``, tables that an earlier run finished
-        from the same input are left as they are.
+        A source that lacks a column stops the run before anything is written. The sources are searched for load errors
+        while the tables are being written, and a table is published only if its sources have none, or
+        ``despite_load_errors``. With ``resume``, tables that an earlier run finished from the same input are left as
+        they are. Independent tables are built at the same time unless ``one_at_a_time``.
         """
         shop = open_shop(self.spark, source_dir)
         sources = list(dict.fromkeys(source for name in names for source in MARTS[name].sources))
-        side_by_side(self.spark, [partial(shop.raw, source) for source in sources])
-        run = len(self.runs) + 1
-        self.runs.add(run, {"source_dir": str(source_dir), "today": str(today), "tables": list(names)})
-        create_schema(self.spark, "analytics", self.target)
-
-        errors = report_load_errors(shop, sources)
-        broken = set() if despite_load_errors else {error.table for error in errors}
-        held_back = [name for name in names if broken.intersection(MARTS[name].sources)]
-        results: dict[str, DataFrame] = {}
+        concurrently(self.spark, [partial(shop.raw, source) for source in sources])
+        run = self._begin(source_dir, today, names)
+        rows: dict[str, DataFrame] = {}
 
-        def computed(name: str) -> DataFrame:
-            if name == "dim_finance" and "fact_order" in results:
-                return finance_table(shop, today, results["fact_order"], self.conventions.clean_hr)
-            return mart_rows(name, shop, today, self.conventions)
+        def is_held_back(name: str) -> bool:
+            return not despite_load_errors and any(error.table in MARTS[name].sources for error in errors.result())
 
         def build(name: str) -> None:
             table, built_from = self.table(name), self._fingerprint(name, source_dir, today)
-            if name not in held_back and not (resume and table.version().notes.get("built_from") == built_from):
-                self.publish(name, computed(name), {"run": run, "built_from": built_from})
+            if resume and table.version().notes.get("built_from") == built_from:
+                rows[name] = table.read()
+            else:
+                draft = self.write(name, mart_rows(name, shop, today, self.conventions, rows.get("fact_order")))
+                rows[name] = draft.rows
+                if not is_held_back(name):
+                    table.replace_with(draft, {"run": run, "built_from": built_from})
+                    log.info("run %d published %s", run, name)
             if table.exists():
                 register_table(f"analytics.{name}", table, DOCUMENTED_COLUMNS[name])
-            results[name] = computed(name) if name in held_back else table.read()
 
         def build_in_turn(chain: Sequence[str]) -> None:
             for name in chain:
-                if name in names:
-                    build(name)
+                build(name)
 
-        dependent = ["fact_order", "dim_finance"]
-        chains = [list(MARTS)] if one_at_a_time else [dependent, *[[name] for name in names if name not in dependent]]
-        side_by_side(self.spark, [partial(build_in_turn, chain) for chain in chains])
+        with background(self.spark) as start:
+            errors = start(partial(report_load_errors, shop, sources))
+            concurrently(self.spark, [partial(build_in_turn, chain) for chain in _chains(names, one_at_a_time)])
+        held_back = [name for name in names if is_held_back(name)]
+        return self._finish(Refresh(run, errors.result(), held_back, {name: rows[name] for name in names}))
 
-        outcome = {"failed": bool(held_back), "held_back": held_back, "load_errors": list(map(asdict, errors))}
-        self.runs.folder.add_record(f"{run:08d}-outcome.json", outcome)
-        if held_back:
-            log.error("run %d failed: load errors held back %s", run, ", ".join(held_back))
-        return Refresh(run, errors, held_back, {name: results[name] for name in names})
+    def _begin(self, source_dir: str, today: date, names: Sequence[str]) -> int:
+        run = len(self.runs) + 1
+        self.runs.add(run, {"source_dir": str(source_dir), "today": str(today), "tables": list(names)})
+        create_schema(self.spark, "analytics", self.target)
+        return run
+
+    def _finish(self, refresh: Refresh) -> Refresh:
+        errors = [asdict(error) for error in refresh.load_errors]
+        outcome = {"failed": refresh.failed, "held_back": refresh.held_back, "load_errors": errors}
+        self.runs.folder.add_record(f"{refresh.run:08d}-outcome.json", outcome)
+        if refresh.failed:
+            log.error("run %d failed: load errors held back %s", refresh.run, ", ".join(refresh.held_back))
+        return refresh
 
     def _fingerprint(self, name: str, source_dir: str, today: date) -> str:
         """Tells one input from another without reading it: the loader only adds files, which changes their size."""
         folders = [Folder(self.spark, source_path(source_dir, source)) for source in MARTS[name].sources]
         files = [f"{folder.uri()} {folder.size()} {folder.modified()}" for folder in folders]
         return "; ".join([str(today), repr(self.conventions), *files])
+
+
+def _chains(names: Sequence[str], one_at_a_time: bool) -> list[list[str]]:
+    """The tables in groups that are each built in turn. The finance table waits for the order table, and reads it."""
+    in_order = [name for name in MARTS if name in names]
+    waiting = [name for name in in_order if one_at_a_time or name in ("fact_order", "dim_finance")]
+    return [waiting, *[[name] for name in in_order if name not in waiting]]

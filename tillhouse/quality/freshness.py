@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import CHECKED_AT
 from tillhouse.functions.amounts import ratio
-from tillhouse.functions.times import HOUR, moment, seconds_between
-from tillhouse.operators.joins import stack
+from tillhouse.functions.times import HOUR, moment, seconds_between, whole_seconds_between
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.ordered import value_at, value_ranks
 from tillhouse.sources.declared import SYNCED, WEB_TABLES
 from tillhouse.staging import rules
@@ -45,7 +45,7 @@ _EVENT_TIMES = {"web_sessions": rules.SESSION_TIME, "web_item_views": "item_view
 
 def freshness(shop: Shop, now: datetime, limits: Mapping[str, Limits]) -> DataFrame:
     age = seconds_between("max_loaded_at", moment(now))
-    return stack(
+    return union_all(
         shop.raw(table)
         .selectExpr(f"'{table}' AS table_name", f"max({SYNCED}) AS max_loaded_at")
         .withColumns({"age_hours": ratio(age, F.lit(HOUR)), "status": limit.status(age)})
@@ -55,13 +55,13 @@ def freshness(shop: Shop, now: datetime, limits: Mapping[str, Limits]) -> DataFr
 
 def daily_lags(shop: Shop) -> DataFrame:
     """Exact percentiles of the loading lag. Rows are counted per whole second of lag first, so none is sorted."""
-    events = stack(
+    events = union_all(
         shop.raw(table).selectExpr(f"'{table}' AS table_name", f"{time} AS event_at", SYNCED)
         for table, time in _EVENT_TIMES.items()
     )
     day = ["table_name", "event_date"]
     lags = events.filter("event_at IS NOT NULL").select(
-        "table_name", F.to_date("event_at").alias("event_date"), F.floor(seconds_between("event_at", SYNCED)).cast("bigint").alias("lag")
+        "table_name", F.to_date("event_at").alias("event_date"), whole_seconds_between("event_at", SYNCED).alias("lag")
     )
 
     def slower_than(limit: timedelta) -> Column:

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.marts.definitions import MARTS
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 
 
 def key_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, even an empty one, with all counts that the tests need. Each table is grouped once."""
-    return stack(
+    return union_all(
         _key_counts(name, rows).selectExpr(
             f"'{name}' AS table_name",
             f"'{MARTS[name].key}' AS key_column",
@@ -35,7 +35,7 @@ def key_tests(profile: DataFrame) -> DataFrame:
 
 def failing_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every key value that fails a test, with the number of rows that carry it."""
-    return stack(
+    return union_all(
         _key_counts(name, rows)
         .filter("key IS NULL OR count > 1")
         .selectExpr(

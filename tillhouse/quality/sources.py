@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.declared import SYNCED
 from tillhouse.staging.shop import open_shop
 
@@ -82,7 +82,7 @@ def parse_audit(rows: DataFrame, column: str, is_readable: Callable[[str], str])
 def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, repeated and contradicting keys per source, before they multiply rows downstream."""
     shop = open_shop(spark, source_dir)
-    return stack(
+    return union_all(
         key_audit(shop.raw(table).drop(SYNCED), key).selectExpr(f"'{table}' AS table_name", "*")
         for table, key in SOURCE_KEYS.items()
     )
@@ -91,7 +91,7 @@ def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source whose session, order or employee is unknown."""
     shop = open_shop(spark, source_dir)
-    return stack(
+    return union_all(
         orphan_audit(shop.raw(child), shop.raw(parent), SOURCE_KEYS[parent]).selectExpr(
             f"'{child}' AS child_table", f"'{parent}' AS parent_table", "*"
         )
@@ -102,7 +102,7 @@ def source_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many raw values cannot be read as the times, dates and numbers they stand for, and the commonest of them."""
     shop = open_shop(spark, source_dir)
-    return stack(
+    return union_all(
         parse_audit(shop.raw(table), column, test).selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
         for (table, column), test in IS_READABLE.items()
     )

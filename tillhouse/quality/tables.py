@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dates import TODAY
 from tillhouse.marts.definitions import MARTS, mart_rows
 from tillhouse.marts.documentation import DOCUMENTED_COLUMNS
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.keys import failing_keys, key_profile, key_tests
 from tillhouse.staging.shop import open_shop
@@ -45,7 +45,7 @@ def dq_failing_keys(spark: SparkSession, source_dir: str, target: str | None = N
 def schema_drift(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
     """Compare the documented columns with those really built, and show how well each is filled."""
     tables = _tables(spark, source_dir, target, today)
-    return stack(column_drift(name, rows, DOCUMENTED_COLUMNS[name]) for name, rows in tables.items())
+    return union_all(column_drift(name, rows, DOCUMENTED_COLUMNS[name]) for name, rows in tables.items())
 
 
 def _tables(spark: SparkSession, source_dir: str, target: str | None, today: date) -> Mapping[str, DataFrame]:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import money_sum, ratio
 from tillhouse.functions.text import label
-from tillhouse.functions.times import DAY, hour_of, seconds_between, time_slot
-from tillhouse.operators.joins import lookup, restrict
+from tillhouse.functions.times import DAY, hour_of, seconds_between, time_slot, whole_seconds_between
+from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import Shop, open_shop, with_text_ids
+from tillhouse.storage.scratch import materialize
 
 VISIT_GAP_SECONDS = 30 * 60
 MAX_HUMAN_VIEWS_PER_MINUTE = 29
@@ -41,22 +42,33 @@ def funnel(shop: Shop) -> DataFrame:
 
 
 def conversion_by_page(page_views: DataFrame, ordering_sessions: DataFrame) -> DataFrame:
-    seen = page_views.filter("session_id IS NOT NULL").groupBy("session_id", label("page_name").alias("page_name")).count()
+    """One row per page name with its audience and how much of it ordered.
+
+    Each session is also credited to the first of its pages by name. Summed over all pages, that counts every session
+    once, so the overall rate needs no further pass over the views.
+    """
+    views = page_views.filter("session_id IS NOT NULL")
+    seen = views.groupBy("session_id", label("page_name").alias("page_name")).agg(F.count("*").alias("views"))
     sessions = (
         seen.groupBy("session_id")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.sum("views").alias("session_views"), F.min("page_name").alias("first_page"))
         .join(ordering_sessions.withColumn("ordered", F.lit(True)), "session_id", "left")
     )
-    overall_rate = sessions.select(ratio("count(ordered)", "count(*)")).scalar()
-    return (
+    pages = materialize(
         lookup(seen, sessions, "session_id")
         .groupBy("page_name")
         .agg(
-            F.expr("sum(count) AS page_views"),
+            F.expr("sum(views) AS page_views"),
             F.expr("count(*) AS session_count"),
-            F.expr("count_if(pages = 1) AS only_page_sessions"),
+            F.expr("count_if(views = session_views) AS only_page_sessions"),
             F.expr("count(ordered) AS ordering_sessions"),
+            F.expr("count_if(page_name = first_page) AS credited"),
+            F.expr("count_if(page_name = first_page AND ordered) AS credited_ordering"),
         )
+    )
+    overall_rate = pages.select(ratio("sum(credited_ordering)", "sum(credited)")).scalar()
+    return (
+        pages.drop("credited", "credited_ordering")
         .withColumn("conversion_rate", ratio("ordering_sessions", "session_count"))
         .withColumn("lift", ratio("conversion_rate", overall_rate))
     )
@@ -80,8 +92,10 @@ def visits(item_views: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataF
         .withColumn("begins", F.when(continues, 0).otherwise(1))
         .select("session_id", "slot", F.sum("begins").over(in_order).alias("visit_number"))
     )
+    # Most sessions are one visit. Written out, the slots of the later visits are usually small enough to broadcast.
+    later_slots = materialize(slots.filter("visit_number > 1"))
     cut = (
-        lookup(views, slots.filter("visit_number > 1"), ["session_id", "slot"])
+        lookup(views, later_slots, ["session_id", "slot"])
         .fillna({"visit_number": 1})
         .groupBy("session_id", "visit_number")
         .agg(
@@ -113,13 +127,13 @@ def peak_minutes(views: DataFrame) -> DataFrame:
 def crawlers(item_views: DataFrame) -> DataFrame:
     """Only sessions that are long, or have enough views to be too fast, are looked at closely."""
     views = item_views.filter(_IS_TIMED)
-    span = F.floor(seconds_between("min(item_view_at)", "max(item_view_at)")).cast("bigint")
-    suspects = (
+    span = whole_seconds_between("min(item_view_at)", "max(item_view_at)")
+    suspects = materialize(
         views.groupBy("session_id")
         .agg(F.count("*").alias("item_views"), span.alias("span_seconds"))
         .filter(f"item_views > {MAX_HUMAN_VIEWS_PER_MINUTE} OR span_seconds > {MAX_HUMAN_SESSION_SECONDS}")
     )
-    their_views = restrict(views, suspects.select("session_id"))
+    their_views = semi_join(views, suspects.select("session_id"))
     variety = their_views.groupBy("session_id").agg(F.count_distinct("item_name").alias("distinct_items"))
     judged = suspects.join(variety, "session_id").join(peak_minutes(their_views), "session_id")
     return (

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import TODAY
 from tillhouse.functions.amounts import MONEY, money_sum, ratio
-from tillhouse.functions.times import HOUR, month_of, time_slot
-from tillhouse.marts.orders import order_table
+from tillhouse.functions.times import month_of
+from tillhouse.marts.orders import order_revenues
 from tillhouse.operators.calendar import fill_calendar
 from tillhouse.operators.ordered import credit_to_next, running, value_ranks
 from tillhouse.staging.shop import open_shop
@@ -85,13 +85,16 @@ def cohorts(orders: DataFrame, today: date) -> DataFrame:
 
 
 def order_sequence(orders: DataFrame, sessions: DataFrame) -> DataFrame:
-    """A shared account may hold a large part of all orders, so each client is walked hour by hour."""
-    placed = materialize(client_orders(orders).selectExpr("order_id", "client_id", "order_at_ts AS at", "net_item_revenue"))
+    """Number each client's orders in time, and count the sessions that led up to each.
+
+    A shared account may hold a large part of all orders, even at one instant, so they are walked in equal ranges.
+    """
+    columns = ("order_id", "client_id", "order_at_ts AS at", "net_item_revenue")
+    placed = materialize(client_orders(orders).selectExpr(*columns))
     numbered = running(
         placed,
         ["client_id"],
         ["at", "order_id"],
-        time_slot("at", HOUR),
         sums={"order_number": "1L", "running_net_revenue": "net_item_revenue"},
         previous={"before": "struct(order_id, at)"},
     )
@@ -115,15 +118,15 @@ def order_sequence(orders: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def client_rfm_scores(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and money. Equal values get equal scores."""
-    return rfm_scores(materialize(buyers(order_table(open_shop(spark, source_dir)), today)))
+    return rfm_scores(materialize(buyers(order_revenues(open_shop(spark, source_dir)), today)))
 
 
 def client_cohort_retention(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
     """For each month's first-time buyers: how many order in each later month, and what a client is worth so far."""
-    return cohorts(order_table(open_shop(spark, source_dir)), today)
+    return cohorts(order_revenues(open_shop(spark, source_dir)), today)
 
 
 def client_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each client's orders numbered in time, with the days and the sessions since the order before."""
     shop = open_shop(spark, source_dir)
-    return order_sequence(order_table(shop), shop.sessions)
+    return order_sequence(order_revenues(shop), shop.sessions)

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dates import TODAY
 from tillhouse.functions.amounts import money_sum, ratio
 from tillhouse.functions.text import folded
 from tillhouse.functions.times import month_of
-from tillhouse.marts.finance import EXPENSE_COLUMNS, finance_table, sales_by_day
-from tillhouse.marts.orders import order_table
+from tillhouse.marts.finance import EXPENSE_COLUMNS, finance_table
+from tillhouse.marts.orders import order_revenues
 from tillhouse.operators.calendar import fill_calendar
 from tillhouse.operators.joins import lookup
 from tillhouse.staging.shop import open_shop
@@ -38,11 +38,12 @@ def monthly_results(finance: DataFrame) -> DataFrame:
 
 
 def revenue_trend(orders: DataFrame, today: date) -> DataFrame:
-    sales = sales_by_day(orders).selectExpr("finance_date AS order_date", "net_revenue")
+    by_day = orders.groupBy(F.to_date("order_at_ts").alias("order_date"))
+    sales = by_day.agg(money_sum("net_item_revenue").alias("net_revenue"))
     days = fill_calendar(sales.filter(F.col("order_date") <= today), "order_date")
     in_order = Window.orderBy("order_date")
 
-    def mean_over(span: int):
+    def mean_over(span: int) -> Column:
         window = in_order.rowsBetween(1 - span, 0)
         return ratio(F.sum("net_revenue").over(window), F.count("*").over(window)).alias(f"avg_{span}_days")
 
@@ -82,7 +83,7 @@ def pnl_monthly(spark: SparkSession, source_dir: str, today: date = TODAY) -> Da
 
 def revenue_trend_daily(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
     """Daily net revenue with moving means, flagged if over twice or under half the median of its last eight weekdays."""
-    return revenue_trend(order_table(open_shop(spark, source_dir)), today)
+    return revenue_trend(order_revenues(open_shop(spark, source_dir)), today)
 
 
 def expenses_by_type_monthly(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:

@@ -7,7 +7,7 @@ from tillhouse.functions.amounts import MONEY, money, money_sum, ratio
 from tillhouse.functions.text import label, says
 from tillhouse.functions.times import month_of
 from tillhouse.marts.conventions import ALL_REFUND_WORDS, ORDER_REFUND_WORDS, SKU_REFUND_WORDS
-from tillhouse.marts.orders import order_table
+from tillhouse.marts.orders import order_revenues, order_table
 from tillhouse.marts.skus import version_weights
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import credit_to_next
@@ -165,13 +165,13 @@ def order_refund_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose net revenue differs between the order and item tables, with the counts that explain why."""
     shop = open_shop(spark, source_dir)
-    return revenue_differences(shop, order_table(shop))
+    return revenue_differences(shop, order_revenues(shop))
 
 
 def order_revenue_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """A session's cart split among its orders by time, beside the whole cart that the order table credits to each."""
     shop = open_shop(spark, source_dir)
-    return allocated_revenue(order_table(shop), shop.cart_rows)
+    return allocated_revenue(order_revenues(shop), shop.cart_rows)
 
 
 def sales_by_state_and_payment(spark: SparkSession, source_dir: str) -> DataFrame:

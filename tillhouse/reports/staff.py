@@ -14,7 +14,7 @@ from tillhouse.functions.text import UNKNOWN, filled
 from tillhouse.functions.times import month_of
 from tillhouse.marts.employees import DAYS_PER_YEAR, staff_moves, with_levels, with_payroll
 from tillhouse.operators.calendar import fill_calendar
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordered import interpolated_at, value_ranks
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging import base
@@ -40,7 +40,7 @@ def spells_of(shop: Shop) -> DataFrame:
     ]
     career = Window.partitionBy("employee_id")
     return (
-        stack([hires, quits])
+        union_all([hires, quits])
         .dropna(subset=["employee_id", "day"])
         .groupBy("employee_id", "day")
         .agg(*merged)
@@ -66,7 +66,7 @@ def spells_of(shop: Shop) -> DataFrame:
 def payroll_comparison(spells: DataFrame, published_moves: DataFrame, today: date) -> DataFrame:
     starts = spells.selectExpr("hire_date AS finance_date", "1L AS spells_in", "annual_salary AS pay_in")
     ends = spells.selectExpr("end_date AS finance_date", "1L AS spells_out", "annual_salary AS pay_out")
-    moves = totals_by(stack([starts, ends, published_moves]).dropna(subset=["finance_date"]), "finance_date")
+    moves = totals_by(union_all([starts, ends, published_moves]).dropna(subset=["finance_date"]), "finance_date")
     days = with_levels(with_payroll(fill_calendar(moves, "finance_date", through=F.lit(today))), [], "spells", "pay")
     return (
         days.withColumn("spells_so_far", F.sum("spells_in").over(Window.orderBy("finance_date")))

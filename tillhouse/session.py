@@ -1,7 +1,8 @@
 """The Spark settings that the jobs are tuned for."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,8 +29,15 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, so that the tail of one job does not leave the cluster idle."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Give a function that starts a Spark action in its own thread. Leaving the block waits for all of them."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once, so that the tail of one job does not leave the cluster idle."""
+    with background(spark) as start:
+        running = [start(action) for action in actions]
         return [action.result() for action in running]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import TODAY
 from tillhouse.operators.calendar import fill_calendar
+from tillhouse.operators.joins import spread
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import target_or_scratch
 from tillhouse.storage.tables import Table
@@ -39,11 +40,17 @@ def clients_between(summaries: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def rolling_clients(summaries: DataFrame) -> DataFrame:
-    """The calendar is cut into blocks as long as the widest span, and each block also gets the sketches of the last."""
+    """Every day of a gap-free calendar with its estimated clients over each of the ``SPANS``.
+
+    The calendar is cut into blocks as long as the widest span, which are worked on in parallel. Each block also gets
+    the sketches of the block before it.
+    """
     width = max(SPANS.values())
-    days = fill_calendar(summaries.drop("clients"), "session_date").join(summaries.drop("session_rows"), "session_date", "left")
-    blocks = days.selectExpr("*", "unix_date(session_date) AS day", "explode(array(0, 1)) AS ahead")
-    in_block = Window.partitionBy(F.expr(f"floor(day / {width}) + ahead")).orderBy("day")
+    calendar = fill_calendar(summaries.drop("clients"), "session_date")
+    days = calendar.join(summaries.drop("session_rows"), "session_date", "left")
+    copies = days.selectExpr("*", "unix_date(session_date) AS day", "explode(array(0, 1)) AS ahead")
+    blocks = spread(copies.withColumn("block", F.expr(f"floor(day / {width}) + ahead")), "block")
+    in_block = Window.partitionBy("block").orderBy("day")
     estimates = {
         name: F.theta_sketch_estimate(_union().over(in_block.rangeBetween(1 - span, 0))) for name, span in SPANS.items()
     }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
-from tillhouse.marts.orders import order_table
+from tillhouse.marts.orders import order_revenues
 from tillhouse.staging.shop import open_shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -30,4 +30,4 @@ def value_quantiles(orders: DataFrame) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per month and, under a null month, overall."""
-    return value_quantiles(order_table(open_shop(spark, source_dir)))
+    return value_quantiles(order_revenues(open_shop(spark, source_dir)))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
-from tillhouse.operators.joins import stack
-from tillhouse.session import side_by_side
+from tillhouse.operators.joins import union_all
+from tillhouse.session import concurrently
 from tillhouse.sources.declared import SOURCE_COLUMNS, SYNCED
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import MonthlyTable
 
 SHEET_COLUMNS = {name: kind for name, kind in SOURCE_COLUMNS["gd_expenses"].items() if name != SYNCED}
 
@@ -36,30 +36,30 @@ class ExpenseSheets:
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
-        self.loaded = Table(spark, f"{target}/raw/expenses", key=["sheet_month"])
-        self.quarantine = Table(spark, f"{target}/quarantine/expenses", key=["sheet_month"])
+        self.loaded = MonthlyTable(spark, f"{target}/raw/expenses", "sheet_month")
+        self.quarantine = MonthlyTable(spark, f"{target}/quarantine/expenses", "sheet_month")
 
     def load(self, landing_dir: str) -> None:
         """Load every sheet under a folder. A sheet replaces whatever an earlier load stored for its month."""
         schema = ", ".join(f"{name} {kind}" for name, kind in {**SHEET_COLUMNS, "text": "string"}.items())
         files = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
         reader = self.spark.read.schema(schema).options(**SHEET_FORMAT, **files, columnNameOfCorruptRecord="text")
-        records = materialize(
-            reader.csv(landing_dir).selectExpr(_sheet_month("_metadata.file_path"), "*", "_metadata.file_path AS file_name")
-        )
+        parsed = reader.csv(landing_dir).selectExpr("*", "_metadata.file_path AS file_name")
+        # Written out so that each record is parsed once, in full: a pruned parse would overlook a broken field.
+        records = materialize(parsed.selectExpr("*", _sheet_month("file_name")))
         # Taken from the file names, so that a sheet which has lost all its records is cleared too.
         listing = self.spark.read.format("binaryFile").options(**files).load(landing_dir)
-        months = listing.selectExpr(_sheet_month("path")).distinct()
-        good = records.filter("text IS NULL").drop("text", "file_name")
-        broken = records.filter("text IS NOT NULL").drop(*SHEET_COLUMNS)
-        side_by_side(
-            self.spark, [partial(self.loaded.add, good, clear=months), partial(self.quarantine.add, broken, clear=months)]
-        )
+        months = [month for (month,) in listing.selectExpr(_sheet_month("path")).distinct().collect()]
+        writes = [
+            partial(self.loaded.replace_months, records.filter("text IS NULL").drop("text", "file_name"), months),
+            partial(self.quarantine.replace_months, records.filter("text IS NOT NULL").drop(*SHEET_COLUMNS), months),
+        ]
+        concurrently(self.spark, writes)
 
     def records(self) -> DataFrame:
         """Every stored record with its status. Quarantined records have no values."""
         loaded = self.loaded.read().select("sheet_month", F.lit("loaded").alias("status"), *SHEET_COLUMNS)
-        return stack([loaded, self.quarantine.read().select("sheet_month", F.lit("quarantined").alias("status"))])
+        return union_all([loaded, self.quarantine.read().select("sheet_month", F.lit("quarantined").alias("status"))])
 
 
 def load_expense_sheets(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

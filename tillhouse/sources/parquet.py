@@ -17,27 +17,28 @@ def source_path(source_dir: str, table: str) -> str:
     return f"{str(source_dir).rstrip('/')}/{table}.parquet"
 
 
-def check_columns(spark: SparkSession, source_dir: str, table: str) -> None:
-    """Stop if a declared column is absent; reading by the declared schema would silently fill it with nulls."""
-    found = {column.lower() for column in spark.read.parquet(source_path(source_dir, table)).columns}
-    missing = [column for column in SOURCE_COLUMNS[table] if column not in found]
-    if missing:
-        raise MissingColumnError(f"{table} lacks the declared columns {', '.join(missing)}")
-
-
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """A raw table with exactly its declared columns."""
-    check_columns(spark, source_dir, table)
-    rows = spark.read.schema(declared_schema(table)).parquet(source_path(source_dir, table))
-    return rows.select(*SOURCE_COLUMNS[table])
+    """A raw table with exactly its declared columns and types.
+
+    The files' own schema is looked at first, because reading by the declared one would silently fill an absent column
+    with nulls. If the two agree, the files need not be listed a second time.
+    """
+    path, declared = source_path(source_dir, table), SOURCE_COLUMNS[table]
+    rows = spark.read.parquet(path)
+    found = {column.lower() for column in rows.columns}
+    if missing := [column for column in declared if column not in found]:
+        raise MissingColumnError(f"{table} lacks the declared columns {', '.join(missing)}")
+    if rows.dtypes == list(declared.items()):
+        return rows
+    return spark.read.schema(declared_schema(table)).parquet(path).select(*declared)
 
 
 def stream_source(spark: SparkSession, source_dir: str, table: str, batch_bytes: int) -> DataFrame:
     """A raw table as a stream of its files, about ``batch_bytes`` of them in each micro-batch."""
-    check_columns(spark, source_dir, table)
+    columns = read_source(spark, source_dir, table).columns
     path = source_path(source_dir, table)
     # A file stream takes a folder or a pattern, but not the name of a single file.
     if Folder(spark, path).is_file():
         path = literal_glob(path.removesuffix("parquet")) + "{parquet}"
     reader = spark.readStream.schema(declared_schema(table)).options(maxBytesPerTrigger=batch_bytes, **EVERY_FILE)
-    return reader.parquet(path).select(*SOURCE_COLUMNS[table])
+    return reader.parquet(path).select(*columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.parquet import source_path
 from tillhouse.staging import base
 from tillhouse.staging.load_errors import report_load_errors
@@ -33,7 +33,7 @@ def base_layer_views(spark: SparkSession, source_dir: str, target: str | None =
     counts = [counted(view, raw, "source_rows") for view, raw in sources.items()]
     counts += [counted(view, spark.table(f"base.{view.name}"), "view_rows") for view in sources]
     return (
-        stack(counts)
+        union_all(counts)
         .groupBy("view_name", "source_table")
         .agg(F.max("source_rows").alias("source_rows"), F.max("view_rows").alias("view_rows"))
         .withColumn("dropped_rows", F.expr("source_rows - view_rows"))

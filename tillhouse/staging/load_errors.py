@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.staging import rules
 from tillhouse.staging.shop import Shop
 
@@ -57,7 +57,7 @@ def report_load_errors(shop: Shop, tables: Iterable[str]) -> list[LoadError]:
     broken = [broken_values(shop.raw(table), table) for table in tables if table in IS_BROKEN]
     if not broken:
         return []
-    summary = stack(broken).groupBy("table", "column").agg(F.count("*"), F.min("value"))
+    summary = union_all(broken).groupBy("table", "column").agg(F.count("*"), F.min("value"))
     errors = [LoadError(*row) for row in sorted(summary.collect())]
     for error in errors:
         log.error("load error: %s", error)

@@ -3,36 +3,35 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.tables import Table
 
 
 def create_schema(spark: SparkSession, name: str, target: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(Folder(spark, target) / name)}")
+    """Create a schema under the target folder, unless the catalog already has it."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted((Folder(spark, target) / name).uri())}")
 
 
 def register_table(name: str, table: Table, comments: Mapping[str, str]) -> None:
-    """Point an external table at the folder of a fully replaced table. Queries switch over in one step."""
+    """Point an external table at the folder of a fully replaced table. Queries switch over in one step.
+
+    Only if the columns have changed is the catalog entry dropped and made anew, which touches no files.
+    """
     spark, version = table.spark, table.version()
     (part,) = version.parts
-    folder = table.folder / part
-    schema = StructType(
-        [
-            StructField(column.name, column.dataType, metadata={"comment": comments.get(column.name, "")})
-            for column in StructType.fromJson(version.schema)
-        ]
-    )
+    location = _quoted((table.folder / part).uri())
+    columns = [(column.name, column.dataType.simpleString()) for column in StructType.fromJson(version.schema)]
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table, so it cannot be pointed at new files")
-        registered = [(column.col_name, column.data_type) for column in spark.sql(f"DESCRIBE {name}").collect()]
-        if registered == [(column.name, column.dataType.simpleString()) for column in schema]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+        if [(column.col_name, column.data_type) for column in spark.sql(f"DESCRIBE {name}").collect()] == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, folder.uri(), "parquet", schema)
+    declared = ", ".join(f"{column} {kind} COMMENT {_quoted(comments.get(column, ''))}" for column, kind in columns)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet LOCATION {location}")
 
 
 def register_view(name: str, rows: DataFrame) -> str:
@@ -44,5 +43,5 @@ def register_view(name: str, rows: DataFrame) -> str:
     return f"{rows.sparkSession.conf.get('spark.sql.globalTempDatabase')}.{name}"
 
 
-def _quoted(folder: Folder) -> str:
-    return "'" + folder.uri().replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

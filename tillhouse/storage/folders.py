@@ -40,6 +40,10 @@ class Folder:
     def modified(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def names(self) -> list[str]:
+        """What lies directly in the folder."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists() or not self._files.mkdirs(self._path):

@@ -1,19 +1,20 @@
 """Parquet tables whose readers never see half a write.
 
-Each write goes to a new folder. Only when it has succeeded does a journal entry name the folders that now make up
-the table, together with the batches applied so far. Nothing is overwritten or deleted, so a run can stop anywhere.
-A table has one writer at a time.
+Spark's own overwrite deletes a table before it writes the new one, so a failed run would leave nothing to read. Here
+each write goes to a new folder, a *part*. Only when it has succeeded does a journal entry name the parts that now
+make up the table. Nothing is overwritten or deleted, so a run can stop anywhere. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.storage.folders import Folder, Journal
 
 MAX_PARTS = 12
@@ -30,14 +31,21 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
-class Table:
-    """A table that is replaced in full or added to. With a ``key``, added rows replace the earlier rows of their keys."""
+@dataclass(frozen=True)
+class Draft:
+    """A part that is written but not committed. Its ``rows`` can be checked or built on before readers see them."""
+
+    part: str
+    schema: dict
+    rows: DataFrame
+
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+class Versioned:
+    """A folder of parts, and the journal that says which of them are current."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.key = list(key)
-        self.partition_by = list(partition_by)
         self._journal = Journal(self.folder / "_journal")
 
     def version(self) -> Version:
@@ -47,19 +55,45 @@ class Table:
     def exists(self) -> bool:
         return len(self._journal) > 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change what the returned frame reads."""
+    def unused_parts(self) -> list[str]:
+        """The paths of replaced parts and abandoned drafts, which may be deleted while nothing reads or writes."""
+        parts = {name for name in self.folder.names() if name.startswith("part-")}
+        return [f"{self.folder.path}/{part}" for part in sorted(parts - set(self.version().parts))]
+
+    def _stored_version(self) -> Version:
         version = self.version()
         if not version.parts:
             raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
-        rows = self._combine(version.parts, version.schema)
-        return rows.filter("NOT _removed").drop("_removed") if self.key else rows
+        return version
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        part = f"part-{uuid4().hex}"
+        rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=partition_by)
+        return part
+
+    def _read(self, part: str, schema: dict) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.folder.path}/{part}")
+
+    def _commit(self, before: Version, **changes) -> None:
+        after = replace(before, number=before.number + 1, **changes)
+        self._journal.add(after.number, asdict(after))
+
+
+class Table(Versioned):
+    """A table that is replaced in full or added to. With a ``key``, added rows replace the rows of their keys."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change what the returned frame reads."""
+        version = self._stored_version()
+        return self._live(self._combine(version.parts, version.schema))
 
     def replace(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        """Make the rows the whole table."""
-        before = self.version()
-        rows = self._marked(rows)
-        self._commit(before, parts=[self._write(rows)], schema=rows.schema.jsonValue(), notes=dict(notes or {}))
+        """Make the rows the whole table. The ``notes`` are kept with this version."""
+        self.replace_with(self.draft(rows), notes)
 
     def add(self, rows: DataFrame, batch: int | None = None, clear: DataFrame | None = None) -> None:
         """Append rows or, in a keyed table, upsert them. Only these rows are written.
@@ -67,44 +101,41 @@ class Table:
         The keys in ``clear`` lose their earlier rows even if they get no new ones. A ``batch`` number is recorded in
         the same journal entry as its rows, and adding it again does nothing.
         """
+        if batch is None or batch not in self.version().batches:
+            self.add_draft(self.draft(rows, clear), batch)
+
+    def draft(self, rows: DataFrame, clear: DataFrame | None = None) -> Draft:
+        """Write rows without changing the table. ``replace_with`` or ``add_draft`` commits them."""
+        if self.key:
+            rows = rows.withColumn("_removed", F.lit(False))
+        if clear is not None:
+            rows = union_all([rows, clear.select(*self.key, F.lit(True).alias("_removed"))])
+        part, schema = self._write(rows), rows.schema.jsonValue()
+        return Draft(part, schema, self._live(self._read(part, schema)))
+
+    def replace_with(self, draft: Draft, notes: Mapping[str, object] | None = None) -> None:
+        self._commit(self.version(), parts=[draft.part], schema=draft.schema, notes=dict(notes or {}))
+
+    def add_draft(self, draft: Draft, batch: int | None = None) -> None:
         before = self.version()
         if batch in before.batches:
             return
-        rows = self._marked(rows, clear)
-        schema = rows.schema.jsonValue()
-        parts = self._compacted([*before.parts, self._write(rows)], schema)
-        self._commit(before, parts=parts, schema=schema, batches=before.batches + ([] if batch is None else [batch]))
-
-    def _marked(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
-        if not self.key:
-            return rows
-        rows = rows.withColumn("_removed", F.lit(False))
-        return rows if clear is None else stack([rows, clear.select(*self.key, F.lit(True).alias("_removed"))])
-
-    def _write(self, rows: DataFrame) -> str:
-        part = f"part-{uuid4().hex}"
-        if self.partition_by:
-            # Unlike a repartition, a rebalance splits a division that is too large for one task.
-            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
-        rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=self.partition_by or None)
-        return part
+        parts = self._compacted([*before.parts, draft.part], draft.schema)
+        batches = before.batches if batch is None else [*before.batches, batch]
+        self._commit(before, parts=parts, schema=draft.schema, batches=batches)
 
-    def _commit(self, before: Version, **changes) -> None:
-        after = replace(before, number=before.number + 1, **changes)
-        self._journal.add(after.number, asdict(after))
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.filter("NOT _removed").drop("_removed") if self.key else rows
 
     def _combine(self, parts: list[str], schema: dict) -> DataFrame:
         """The rows of some parts, without those whose key a later part has written."""
-        columns = StructType.fromJson(schema)
-        frames = [
-            self.spark.read.schema(columns).parquet(f"{self.folder.path}/{part}").withColumn("_part", F.lit(place))
-            for place, part in enumerate(parts)
-        ]
-        rows = stack(frames)
-        if self.key and len(frames) > 1:
-            rewritten = stack(frames[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-            rows = lookup(rows, rewritten, self.key, nulls_match=True).filter("_part >= coalesce(_newest, 0)")
-        return rows.select(*columns.names)
+        frames = [self._read(part, schema) for part in parts]
+        if not self.key or len(frames) == 1:
+            return union_all(frames)
+        numbered = [frame.withColumn("_part", F.lit(place)) for place, frame in enumerate(frames)]
+        rewritten = union_all(numbered[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
+        rows = lookup(union_all(numbered), rewritten, self.key, nulls_match=True)
+        return rows.filter("_part >= coalesce(_newest, 0)").select(*frames[0].columns)
 
     def _compacted(self, parts: list[str], schema: dict) -> list[str]:
         """Once there are many parts, rewrite the latest as one. An older part joins when they reach half its size."""
@@ -115,3 +146,41 @@ class Table:
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
         return [*parts[:first], self._write(self._combine(parts[first:], schema))]
+
+
+class MonthlyTable(Versioned):
+    """A table partitioned by its ``month`` column, in which whole months are replaced. Null is a month of its own.
+
+    The journal notes which part holds each replaced month; the first part holds all others. Reading is therefore
+    partition pruning, with no join.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, month: str):
+        super().__init__(spark, path)
+        self.month = month
+
+    def read(self) -> DataFrame:
+        version = self._stored_version()
+        first, *later = version.parts
+        month = F.coalesce(F.col(self.month).cast("string"), F.lit(""))
+        frames = [self._read(first, version.schema).filter(~month.isin(list(version.notes)))]
+        for part in later:
+            held = [name for name, holder in version.notes.items() if holder == part]
+            frames.append(self._read(part, version.schema).filter(month.isin(held)))
+        return union_all(frames)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table."""
+        before = self.version()
+        self._commit(before, parts=[self._write(rows, self.month)], schema=rows.schema.jsonValue(), notes={})
+
+    def replace_months(self, rows: DataFrame, months: Iterable[date | None]) -> None:
+        """Make the rows, which must lie in these months, their whole contents. A month without rows is emptied."""
+        before = self.version()
+        if not before.parts:
+            self.replace(rows)
+            return
+        part = self._write(rows, self.month)
+        holders = before.notes | {str(month or ""): part for month in months}
+        parts = [before.parts[0], *dict.fromkeys(holders.values())]
+        self._commit(before, parts=parts, schema=rows.schema.jsonValue(), notes=holders)

@@ -7,7 +7,7 @@ from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.times import hour_of
 from tillhouse.marts.clients import RECENCY
 from tillhouse.marts.sessions import ITEM_COUNTS, ITEM_TIMES, folded_item_tallies, item_tallies
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.picking import greatest_row
 from tillhouse.sources.declared import SYNCED
 from tillhouse.staging.shop import with_text_ids
@@ -36,7 +36,7 @@ def live_item_activity(item_views: DataFrame) -> DataFrame:
     views = item_views.filter("session_id IS NOT NULL")
     new_names = first_seen(views.selectExpr("session_id", "item_name AS new_name"))
     sessions = (
-        stack([item_tallies(views), new_names])
+        union_all([item_tallies(views), new_names])
         .groupBy("session_id")
         .agg(F.count("new_name").alias("unique_items_viewed"), *folded_item_tallies())
     )

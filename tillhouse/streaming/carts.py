@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.dates import TODAY
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.times import HOUR, moment, time_slot
-from tillhouse.operators.joins import restrict, stack
+from tillhouse.operators.joins import semi_join, union_all
 from tillhouse.staging.shop import with_text_ids
 from tillhouse.streaming.running import Pace, StreamJob
 
@@ -26,7 +26,7 @@ def cart_activity(cart_rows: DataFrame, orders: DataFrame) -> DataFrame:
     added = cart_rows.selectExpr("session_id", "item_view_at AS at", "units_added", "cart_value")
     placed = orders.selectExpr("session_id", "order_at_ts AS at").withColumn("slot", time_slot("at", GRACE_SECONDS))
     activity = (
-        stack([added, placed])
+        union_all([added, placed])
         .filter("session_id IS NOT NULL AND at IS NOT NULL")
         .groupBy("session_id", "slot")
         .agg(
@@ -65,10 +65,10 @@ def stream_abandoned_carts(
     activity, carts = job.table("activity", ["session_id", "slot"]), job.table("table", ["session_id"])
 
     def store(changes: DataFrame) -> None:
-        activity.add(changes.persist())
-        touched = changes.select("session_id").distinct()
-        carts.add(unordered_carts(restrict(activity.read(), touched)), clear=touched)
-        changes.unpersist()
+        changed = activity.draft(changes)
+        activity.add_draft(changed)
+        touched = changed.rows.select("session_id").distinct()
+        carts.add(unordered_carts(semi_join(activity.read(), touched)), clear=touched)
 
     job.on_each_batch(cart_activity(job.shop.cart_rows, job.shop.orders), store)
     return carts.read().filter(F.expr(f"last_added_at + {_GRACE}") < moment(today + timedelta(days=1)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import says
 from tillhouse.marts.conventions import ORDER_REFUND_WORDS
 from tillhouse.marts.sessions import session_details
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.staging import base
 from tillhouse.staging.shop import open_shop, with_text_ids
 from tillhouse.storage.scratch import materialize
@@ -30,7 +30,7 @@ def refund_states(orders: DataFrame, returns: DataFrame) -> DataFrame:
     placed = with_text_ids(orders).selectExpr("order_id", "order_at_ts", "true AS is_placed")
     came_back = returns.select("order_id", "returned_date", says("is_refunded", ORDER_REFUND_WORDS).alias("refunded"))
     return (
-        stack([placed, came_back])
+        union_all([placed, came_back])
         .filter("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
@@ -60,7 +60,7 @@ def bursts(orders: DataFrame) -> DataFrame:
     key = ["session_id", "window_start"]
     novelties = first_seen(windowed.selectExpr(*key, "stack(2, order_id, NULL, NULL, payment_info) AS (new_id, new_payment)"))
     windows = (
-        stack([windowed.select(*key, "order_at_ts"), novelties])
+        union_all([windowed.select(*key, "order_at_ts"), novelties])
         .groupBy(*key)
         .agg(
             F.count("new_id").alias("order_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.dates import CHECKED_AT
 from tillhouse.functions.amounts import ratio
 from tillhouse.functions.times import HOUR, moment, seconds_between, time_slot
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import union_all
 from tillhouse.quality.freshness import WEB_LIMITS
 from tillhouse.sources.declared import SYNCED, WEB_TABLES
 from tillhouse.staging.shop import Shop
@@ -20,7 +20,7 @@ def delivery_spans(shop: Shop) -> DataFrame:
 
     A longer pause cannot lie inside a slot, so this is all the state there is: one row per feed and day.
     """
-    stamps = stack(shop.raw(table).selectExpr(f"'{table}' AS table_name", SYNCED) for table in WEB_TABLES)
+    stamps = union_all(shop.raw(table).selectExpr(f"'{table}' AS table_name", SYNCED) for table in WEB_TABLES)
     slot = time_slot(SYNCED, int(WEB_LIMITS.warn_after.total_seconds())).alias("slot")
     return stamps.groupBy("table_name", slot).agg(F.min(SYNCED).alias("first_at"), F.max(SYNCED).alias("last_at"))
 
