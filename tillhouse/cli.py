@@ -1,25 +1,31 @@
 """The command line: ``python -m tillhouse JOB SOURCE_DIR [options]``.
 
-A job's parameters are its options. The exit status is 1 if there was a load error or a check did not hold.
+A job's parameters are its options, and its docstring is its help.
 """
 
 import argparse
 import inspect
+import json
 import logging
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from tillhouse.jobs import Job, all_jobs
+from tillhouse.marts.conventions import Conventions
 from tillhouse.quality.freshness import source_freshness
 from tillhouse.quality.outcome import overall_status
-from tillhouse.quality.tables import dq_report
+from tillhouse.quality.tables import dq_consistency, dq_report
 from tillhouse.session import open_session
 from tillhouse.staging.load_errors import LoadErrorWarning
 from tillhouse.streaming.running import Pace
 
-_CHECKS = (dq_report, source_freshness)
+_DESCRIPTION = "Run one job of the shop's warehouse. The exit status is 1 after a load error or a failed check."
 
+# The jobs whose rows have a status that decides the exit status.
+_CHECKS = (dq_report, dq_consistency, source_freshness)
+
+# How a parameter of each type is read from the command line.
 _OPTIONS = {
     int: {"type": int},
     float: {"type": float},
@@ -30,17 +36,14 @@ _OPTIONS = {
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
     Pace: {"type": lambda interval: Pace(every=interval), "metavar": "INTERVAL"},
+    Conventions: {"type": lambda text: Conventions(**json.loads(text)), "metavar": "JSON"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, show or write its result, and return the exit status."""
     jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__.splitlines()[-1])
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs.items():
-        summary = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=summary.splitlines()[0].replace("%", "%%"), description=summary), job)
-    options = vars(parser.parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -51,8 +54,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
         rows.write.parquet(output)
     else:
         rows.show(truncate=40)
+
     has_load_errors = any(warning.category is LoadErrorWarning for warning in warned)
-    return int(has_load_errors or (job in _CHECKS and overall_status(rows) in ("fail", "error")))
+    has_failed_checks = job in _CHECKS and overall_status(rows) in ("fail", "error")
+    return int(has_load_errors or has_failed_checks)
+
+
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description=_DESCRIPTION)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_options(command, job)
+    return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
@@ -62,7 +82,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("source_dir", help="the folder that holds the input")
     command.add_argument("--output", help="write the result as Parquet to this new folder instead of showing its start")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        if parameter.annotation in _OPTIONS:
-            required = parameter.default is parameter.empty
-            default = {} if required else {"default": clock.get(name, parameter.default), "help": "default: %(default)s"}
-            command.add_argument(f"--{name.replace('_', '-')}", required=required, **default, **_OPTIONS[parameter.annotation])
+        if parameter.annotation not in _OPTIONS:
+            continue
+        if parameter.default is parameter.empty:
+            settings = {"required": True}
+        else:
+            settings = {"default": clock.get(name, parameter.default), "help": "default: %(default)s"}
+        command.add_argument(f"--{name.replace('_', '-')}", **settings, **_OPTIONS[parameter.annotation])

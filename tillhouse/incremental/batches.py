@@ -19,19 +19,27 @@ def delivery_batches(shop: Shop, sources: Sequence[str], journal: Journal, cuts:
     Where a batch ends is written to the journal before it is used, so its number means the same rows in every later
     run. It never ends past a source's latest row, so a feed that lags behind the others loses nothing.
     """
-    newest = union_all(shop.raw(source).selectExpr(f"'{source}' AS source", f"max({SYNCED}) AS stamp") for source in sources)
-    present = {source: stamp + timedelta(microseconds=1) if stamp else datetime.min for source, stamp in newest.collect()}
-
+    present = _just_after_latest(shop, sources)
     ends: list[Marks] = [dict.fromkeys(sources, datetime.min)]
     for number in range(1, len(journal) + 1):
         ends.append({source: datetime.fromisoformat(mark) for source, mark in journal.read(number).items()})
-    while len(ends) <= len(cuts) + 1 or any(present[source] > ends[-1][source] for source in sources):
-        number = len(ends)
-        cut = cuts[number - 1] if number <= len(cuts) else datetime.max
-        ends.append({source: max(ends[-1][source], min(cut, present[source])) for source in sources})
-        journal.add(number, {source: mark.isoformat() for source, mark in ends[-1].items()})
+
+    def close_batch(cut: datetime) -> None:
+        marks = {source: max(ends[-1][source], min(cut, present[source])) for source in sources}
+        journal.add(len(ends), {source: mark.isoformat() for source, mark in marks.items()})
+        ends.append(marks)
+
+    for cut in [*cuts, datetime.max][len(journal) :]:
+        close_batch(cut)
+    if any(present[source] > ends[-1][source] for source in sources):
+        close_batch(datetime.max)
     return {number: _between(shop, *marks) for number, marks in enumerate(pairwise(ends), start=1)}
 
 
+def _just_after_latest(shop: Shop, sources: Sequence[str]) -> Marks:
+    latest = union_all(shop.raw(name).selectExpr(f"'{name}' AS source", f"max({SYNCED}) AS stamp") for name in sources)
+    return {source: stamp + timedelta(microseconds=1) if stamp else datetime.min for source, stamp in latest.collect()}
+
+
 def _between(shop: Shop, since: Marks, before: Marks) -> Shop:
     return Shop(lambda source: shop.delivered(since[source], before[source]).raw(source))

@@ -49,7 +49,8 @@ class DeviceHistory(MergedTable):
         earliest = sightings.new.groupBy("client_id").agg(F.min("session_at_ts").alias("since"))
         reached = lookup(self.table.read(), earliest, "client_id", "inner").filter("is_current OR valid_to >= since")
         reopened = materialize(reached.select(*self.key))
-        redo = union_all([earliest, reopened.toDF("client_id", "since")]).groupBy("client_id").agg(F.min("since").alias("since"))
+        starts = union_all([earliest, reopened.withColumnRenamed("valid_from", "since")])
+        redo = starts.groupBy("client_id").agg(F.min("since").alias("since"))
         to_walk = lookup(sightings.all, redo, "client_id", "inner").filter("session_at_ts >= since")
         self.table.add(device_versions(one_per_moment(to_walk)), batch=number, clear=reopened)
 

@@ -36,7 +36,7 @@ class OrderMerge(MergedTable):
             return self.upsert_changed(order_facts(orders.new, clients.new, carts.new, returns.new), number)
         in_touched_sessions = semi_join(orders.old, keys_in("session_id", clients.new, carts.new))
         affected = affected_keys("order_id", orders.new, returns.new, in_touched_sessions)
-        versions = materialize(semi_join(orders.all, affected, nulls_match=True))
+        versions = materialize(orders.of(affected, nulls_match=True))
         rows = some_order_facts(versions, clients.all, carts.all, returns.all)
         self.upsert_changed(rows, number, affected)
 
@@ -57,8 +57,7 @@ class SessionMerge(MergedTable):
         if not self.table.exists():
             return self.upsert_changed(session_facts(details.new, pages.new, items.new), number)
         affected = affected_keys("session_id", details.new, pages.new, items.new)
-        sessions = semi_join(details.all, affected, nulls_match=True)
-        rows = session_facts(sessions, semi_join(pages.all, affected), semi_join(items.all, affected))
+        rows = session_facts(details.of(affected, nulls_match=True), pages.of(affected), items.of(affected))
         self.upsert_changed(rows, number, with_text_ids(affected))
 
 
@@ -78,7 +77,7 @@ class ClientMerge(MergedTable):
             return self.upsert_changed(client_facts(sessions.new, orders.new), number)
         with_new_orders = semi_join(sessions.old, keys_in("session_id", orders.new))
         affected = affected_keys("client_id", sessions.new, with_new_orders)
-        their_sessions = materialize(semi_join(sessions.all, affected, nulls_match=True))
+        their_sessions = materialize(sessions.of(affected, nulls_match=True))
         their_orders = materialize(semi_join(orders.all, keys_in("session_id", their_sessions)))
         self.upsert_changed(client_facts(their_sessions, their_orders), number, affected)
 
@@ -100,12 +99,9 @@ class SkuMerge(MergedTable):
             return self.upsert_changed(with_sku_figures(_sales(orders.new, carts.new, returns.new)), number)
         newly_returned = semi_join(orders.old, keys_in("order_id", returns.new))
         sessions = affected_keys("session_id", orders.new, carts.new, newly_returned)
-        order_ids = affected_keys("order_id", semi_join(orders.all, sessions))
-
-        def contribution(versions: DataFrame, lines: DataFrame, parcels: DataFrame) -> DataFrame:
-            return _sales(semi_join(versions, sessions), semi_join(lines, sessions), semi_join(parcels, order_ids))
-
-        now, before = contribution(orders.all, carts.all, returns.all), contribution(orders.old, carts.old, returns.old)
+        ids = affected_keys("order_id", orders.of(sessions))
+        now = _sales(orders.of(sessions), carts.of(sessions), semi_join(returns.all, ids))
+        before = _sales(semi_join(orders.old, sessions), semi_join(carts.old, sessions), semi_join(returns.old, ids))
         taken_back = before.withColumns({name: -F.col(name) for name in before.columns if name != "item_name"})
         changes = totals_by(union_all([now, taken_back]), "item_name")
         # Lines are only ever added or become refunded, so if neither count moves, nothing has.

@@ -36,6 +36,10 @@ class Digest:
     def all(self) -> DataFrame:
         return self.old.unionByName(self.new)
 
+    def of(self, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
+        """All rows of some keys. These must include every key of the new rows, which therefore need no join."""
+        return semi_join(self.old, keys, nulls_match).unionByName(self.new)
+
 
 class MergedTable(ABC):
     """A keyed table under ``<target>/incremental/<name>`` into which batches of source rows are merged.
@@ -89,8 +93,9 @@ class MergedTable(ABC):
     def upsert_changed(self, rows: DataFrame, number: int, keys: DataFrame | None = None) -> None:
         """Write the recomputed rows of ``keys`` that differ from the stored ones, stamped with ``changed_in``."""
         if keys is not None:
-            stored = semi_join(self.table.read(), keys, nulls_match=True).select(F.struct(*rows.columns).alias("_row"))
-            rows = rows.join(stored, F.struct(*rows.columns) == F.col("_row"), "left_anti")
+            stored = semi_join(self.table.read(), keys, nulls_match=True)
+            is_unchanged = " AND ".join(f"fresh.{name} <=> stored.{name}" for name in rows.columns)
+            rows = rows.alias("fresh").join(stored.alias("stored"), F.expr(is_unchanged), "left_anti")
         self.table.add(rows.withColumn("changed_in", F.lit(number)), batch=number)
 
     def _remember(self, name: str, rows: DataFrame, number: int, applied: Sequence[int]) -> Digest:

@@ -4,7 +4,7 @@ All four parts of the score are surprises in nats, so they can be added: 0 is or
 the likelihood. Clients are described by aggregates, so a shared account with countless orders costs no more per order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import filled
@@ -22,23 +22,29 @@ HABITS = ("timing", "payment", "address")
 
 
 def value_surprises(orders: DataFrame) -> DataFrame:
-    """How far the logarithm of an order's value lies above that of the client's other orders, as half a squared z-score.
+    """How far an order's value lies above the client's other orders, as half the squared z-score of its logarithm.
 
     An order is left out of its own yardstick. One without a client is measured against the shop.
     """
-    sized = orders.withColumn("x", F.expr("log1p(greatest(gross_item_revenue, 0))"))
-    shop = sized.filter("x > 0").selectExpr("struct(zeroifnull(avg(x)) AS mean, greatest(var_pop(x), 0.01) AS variance)")
-    clients = sized.groupBy("client_id").agg(*map(F.expr, ("count(x) AS n", "sum(x) AS total", "sum(x * x) AS squares")))
-    weight = f"(zeroifnull(n - 1) + {PRIOR_ORDERS})"
+    sized = orders.withColumn("size", F.expr("log1p(greatest(gross_item_revenue, 0))"))
+    shop = sized.filter("size > 0").selectExpr(
+        "struct(zeroifnull(avg(size)) AS mean, greatest(var_pop(size), 0.01) AS variance)"
+    )
+    clients = sized.groupBy("client_id").agg(
+        F.expr("count(size) AS orders"), F.expr("sum(size) AS total"), F.expr("sum(size * size) AS squares")
+    )
+
+    def blended(sum_of_others: str, shop_value: str) -> Column:
+        weight = F.expr("zeroifnull(orders - 1)") + PRIOR_ORDERS
+        return (F.zeroifnull(F.expr(sum_of_others)) + PRIOR_ORDERS * F.expr(shop_value)) / weight
+
+    usual = blended("total - size", "shop.mean")
+    variance = blended("squares - size * size", "shop.variance + shop.mean * shop.mean") - usual**2
+    excess = F.greatest(F.col("size") - usual, F.lit(0))
     return (
         lookup(sized, clients, "client_id")
         .withColumn("shop", shop.scalar())
-        .selectExpr(
-            "*",
-            f"(zeroifnull(total - x) + {PRIOR_ORDERS} * shop.mean) / {weight} AS usual",
-            f"(zeroifnull(squares - x * x) + {PRIOR_ORDERS} * (shop.variance + pow(shop.mean, 2))) / {weight} AS mean_square",
-        )
-        .selectExpr(*orders.columns, "pow(greatest(x - usual, 0), 2) / (mean_square - usual * usual) / 2 AS value_surprise")
+        .select(*orders.columns, (excess**2 / variance / 2).alias("value_surprise"))
     )
 
 

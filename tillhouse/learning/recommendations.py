@@ -29,7 +29,7 @@ DOUBT_MOVES = 30
 POPULARITY_WEIGHT = 3
 """Popularity counts as much as this many seen items."""
 
-_RUN = 1024
+_RUN_LENGTH = 1024
 
 
 def viewing_history(shop: Shop, cutoff: date) -> DataFrame:
@@ -42,40 +42,57 @@ def viewing_history(shop: Shop, cutoff: date) -> DataFrame:
 def by_popularity(history: DataFrame) -> DataFrame:
     """Each item name with its share of all audiences (``popularity``), numbered as ``item`` from the most popular."""
     audiences = materialize(history.groupBy("item_name").agg(F.count_distinct("client_id").alias("clients")))
-    ranked = running(audiences.selectExpr("*", "-clients AS descending"), [], ["descending", "item_name"], sums={"item": "1L"})
-    return ranked.select("item_name", "item", (F.col("clients") / audiences.agg(F.sum("clients")).scalar()).alias("popularity"))
+    sortable = audiences.withColumn("descending", -F.col("clients"))
+    ranked = running(sortable, [], ["descending", "item_name"], sums={"item": "1L"})
+    popularity = F.col("clients") / audiences.agg(F.sum("clients")).scalar()
+    return ranked.select("item_name", "item", popularity.alias("popularity"))
 
 
 def item_links(history: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``item`` its ``linked`` items. The ``strength`` is in millionths, so that its sums are exact."""
     moves = arrivals(history)
     for name, number in (("came_from", "a"), ("item_name", "b")):
         moves = lookup(moves, items.selectExpr(f"item_name AS {name}", f"item AS {number}"), name, "inner")
-    both_ways = materialize(totals_by(moves.selectExpr("stack(2, a, b, b, a) AS (item, linked)", "moves"), "item", "linked"))
-    all_moves = both_ways.groupBy("item").agg(F.sum("moves").alias("all_moves"))
-    shares = lookup(both_ways, all_moves, "item").selectExpr("item", "linked", f"moves / (all_moves + {DOUBT_MOVES}) AS share")
-    # In millionths, so that sums are exact and ties fall the same way on every run.
-    return shares.filter(f"share >= {MIN_LINK_SHARE}").selectExpr("item", "linked", "bigint(share * 1E6) AS strength")
+    both_ways = moves.selectExpr("stack(2, a, b, b, a) AS (item, linked)", "moves")
+    links = materialize(totals_by(both_ways, "item", "linked"))
+    return (
+        lookup(links, links.groupBy("item").agg(F.sum("moves").alias("all_moves")), "item")
+        .withColumn("share", F.col("moves") / (F.col("all_moves") + DOUBT_MOVES))
+        .filter(F.col("share") >= MIN_LINK_SHARE)
+        .selectExpr("item", "linked", "bigint(share * 1E6) AS strength")
+    )
+
+
+def popular_candidates(seen: DataFrame, count: int) -> DataFrame:
+    """For each client, enough of the most popular items to hold ``count`` unseen ones.
+
+    The list is made in runs that are dealt out before they are expanded, as a shared account may have seen most items.
+    """
+    return (
+        seen.groupBy("client_id")
+        .agg((F.count("*") + count).alias("reach"))
+        .selectExpr("*", f"explode(sequence(1L, reach, {_RUN_LENGTH}L)) AS start")
+        .hint("rebalance")
+        .selectExpr("client_id", f"explode(sequence(start, least(reach, start + {_RUN_LENGTH - 1}))) AS item")
+    )
 
 
 def recommend(history: DataFrame, count: int) -> DataFrame:
     """The exact top of each client's unseen items, without scoring every item for every client.
 
-    An item without a link scores by popularity alone, so besides the linked items only the most popular can win: as
-    many as the client has seen, plus ``count``.
+    An item without a link scores by popularity alone, so besides the linked items only the most popular can win.
     """
     items = materialize(by_popularity(history))
     seen = materialize(lookup(history, items, "item_name").select("client_id", "item").distinct())
-    linked = lookup(seen, item_links(history, items), "item", "inner").selectExpr("client_id", "linked AS item", "strength")
-    popular = (
-        seen.groupBy("client_id")
-        .agg(F.expr(f"count(*) + {count} AS reach"))
-        .selectExpr("*", f"explode(sequence(1L, reach, {_RUN}L)) AS start")
-        .hint("rebalance")
-        .selectExpr("client_id", f"explode(sequence(start, least(reach, start + {_RUN - 1}))) AS item", "0L AS strength")
-    )
-    unseen = totals_by(union_all([linked, popular, seen.withColumn("seen", F.lit(1))]), "client_id", "item").filter("seen IS NULL")
+    linked = lookup(seen, item_links(history, items), "item", "inner")
+    candidates = [
+        linked.selectExpr("client_id", "linked AS item", "strength"),
+        popular_candidates(seen, count),
+        seen.withColumn("seen", F.lit(1)),
+    ]
+    unseen = totals_by(union_all(candidates), "client_id", "item").filter("seen IS NULL")
     scored = lookup(unseen, items.drop("item_name"), "item", "inner").selectExpr(
-        "client_id", "item", f"strength / 1E6 + {POPULARITY_WEIGHT} * popularity AS score"
+        "client_id", "item", f"zeroifnull(strength) / 1E6 + {POPULARITY_WEIGHT} * popularity AS score"
     )
     best = top_per_key(scored, ["client_id"], [F.desc("score"), "item"], count)
     return lookup(best, items, "item").select("client_id", "place", "item_name", "score")

@@ -21,7 +21,7 @@ def segments(clients: DataFrame, count: int, seed: int = 0) -> DataFrame:
     scales = clients.selectExpr(*[f"struct(avg({measure}), stddev_pop({measure}))" for measure in _MEASURES]).first()
     if not any(spread for _, spread in scales):
         return clients.withColumn("segment", F.lit(0))
-    point = [(F.expr(measure) - mean) / spread if spread else F.lit(0.0) for measure, (mean, spread) in zip(_MEASURES, scales)]
+    point = [(F.expr(measure) - mean) / (spread or 1.0) for measure, (mean, spread) in zip(_MEASURES, scales)]
     points = clients.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-3).fit(points)
     spending = [tuple(centre[::-1]) for centre in model.clusterCenters()]

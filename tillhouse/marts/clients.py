@@ -18,7 +18,8 @@ RECENCY = ("session_at_ts", "session_id", "ip", "os")
 
 def held_sessions(sessions: DataFrame) -> DataFrame:
     """The distinct pairs of client and session."""
-    return sessions.select("client_id", "session_id").filter("client_id IS NOT NULL AND session_id IS NOT NULL").distinct()
+    known = sessions.filter("client_id IS NOT NULL AND session_id IS NOT NULL")
+    return known.select("client_id", "session_id").distinct()
 
 
 def client_devices(sessions: DataFrame, untimed_sessions_win: bool = True) -> DataFrame:
@@ -35,8 +36,8 @@ def client_devices(sessions: DataFrame, untimed_sessions_win: bool = True) -> Da
     )
 
 
-def client_histories(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per client with a session id: the number of sessions, and the name, times and number of their orders.
+def client_order_histories(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per client who holds a session with an order row: the name, times and number of their orders.
 
     The versions of one order can lie in several sessions, so counts per session cannot just be added. Each order is
     counted in its home, the busiest of its sessions. Only for its other sessions is it handed out client by client,
@@ -44,14 +45,33 @@ def client_histories(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """
     held = held_sessions(sessions)
     placed = orders.filter("session_id IS NOT NULL")
+    places = placed.select("order_id", "session_id").filter("order_id IS NOT NULL")
+    homes = _order_homes(places)
+
     summaries = placed.groupBy("session_id").agg(
         F.max("client_name").alias("client_name"),
         F.min("order_at_ts").alias("first_order_at"),
         F.max("order_at_ts").alias("last_order_at"),
     )
+    at_home = homes.groupBy(F.col("home").alias("session_id")).agg(F.count("has_moved").alias("orders_at_home"))
+    return (
+        lookup(held, summaries.join(at_home, "session_id", "left"), "session_id", "inner")
+        .groupBy("client_id")
+        .agg(
+            F.max("client_name").alias("client_name"),
+            F.min("first_order_at").alias("first_order_at"),
+            F.max("last_order_at").alias("last_order_at"),
+            F.sum("orders_at_home").alias("orders_at_home"),
+        )
+        .join(_orders_away(held, places, homes), "client_id", "left")
+        .withColumn("total_orders", F.expr("zeroifnull(orders_at_home) + zeroifnull(orders_away)"))
+        .drop("orders_at_home", "orders_away")
+    )
 
-    places = placed.select("order_id", "session_id").filter("order_id IS NOT NULL")
-    homes = (
+
+def _order_homes(places: DataFrame) -> DataFrame:
+    """Per order: the session with the most order rows among its own, and whether it has any other."""
+    return (
         lookup(places, places.groupBy("session_id").count(), "session_id", "inner")
         .groupBy("order_id")
         .agg(
@@ -59,9 +79,12 @@ def client_histories(sessions: DataFrame, orders: DataFrame) -> DataFrame:
             F.expr("min(session_id) < max(session_id) AS has_moved"),
         )
     )
-    at_home = homes.groupBy(F.col("home").alias("session_id")).agg(F.count("has_moved").alias("orders_at_home"))
+
+
+def _orders_away(held: DataFrame, places: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per client: the orders that lie in one of their sessions, but whose home is not theirs."""
     strays = lookup(places, homes.filter("has_moved"), "order_id", "inner").filter("session_id <> home").distinct()
-    away = (
+    return (
         lookup(held, strays, "session_id", "inner")
         .selectExpr("client_id", "home AS session_id", "order_id")
         .join(held, ["client_id", "session_id"], "left_anti")
@@ -69,25 +92,15 @@ def client_histories(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.count_distinct("order_id").alias("orders_away"))
     )
 
-    return (
-        lookup(held, summaries.join(at_home, "session_id", "left"), "session_id")
-        .groupBy("client_id")
-        .agg(
-            F.max("client_name").alias("client_name"),
-            F.count("*").alias("total_sessions"),
-            F.min("first_order_at").alias("first_order_at"),
-            F.max("last_order_at").alias("last_order_at"),
-            F.sum("orders_at_home").alias("orders_at_home"),
-        )
-        .join(away, "client_id", "left")
-        .withColumn("total_orders", F.expr("zeroifnull(orders_at_home) + zeroifnull(orders_away)"))
-        .drop("orders_at_home", "orders_away")
-    )
-
 
 def client_facts(sessions: DataFrame, orders: DataFrame, untimed_sessions_win: bool = True) -> DataFrame:
     """The rows of the client table. Visitors who never signed in share one row, which says nothing about them."""
-    joined = client_devices(sessions, untimed_sessions_win).join(client_histories(sessions, orders), "client_id", "left")
+    visits = held_sessions(sessions).groupBy("client_id").agg(F.count("*").alias("total_sessions"))
+    joined = (
+        client_devices(sessions, untimed_sessions_win)
+        .join(visits, "client_id", "left")
+        .join(client_order_histories(sessions, orders), "client_id", "left")
+    )
     return joined.selectExpr(
         "client_id",
         "client_name",
@@ -124,4 +137,4 @@ def client_latest_session(spark: SparkSession, source_dir: str, untimed_sessions
 def client_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The name and order history of each client who has ordered."""
     shop = open_shop(spark, source_dir)
-    return client_histories(shop.sessions, shop.orders).filter("total_orders > 0").drop("total_sessions")
+    return client_order_histories(shop.sessions, shop.orders).filter("total_orders > 0")

@@ -23,3 +23,7 @@ class Conventions:
 
     clean_hr: bool = False
     """Whether payroll also counts hires whose date stands inside other text."""
+
+
+CORRECTED = Conventions(ALL_REFUND_WORDS, ALL_REFUND_WORDS, untimed_sessions_win=False, clean_hr=True)
+"""The rules as a newcomer would expect them."""

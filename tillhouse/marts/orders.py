@@ -85,8 +85,14 @@ def _typed_in(orders: DataFrame) -> list[str]:
 
 
 def _with_session(orders: DataFrame, sessions: DataFrame, lines: DataFrame) -> DataFrame:
-    # Both sides are already partitioned by session, so merging them spares the wide order rows a shuffle.
-    known = session_clients(sessions).join(carts_by_session(lines), "session_id", "full")
+    # All three sides are aggregated by session, so they meet without a shuffle. Only the sessions that ordered then
+    # travel on to the wide order rows.
+    known = (
+        orders.select("session_id")
+        .distinct()
+        .join(session_clients(sessions), "session_id", "left")
+        .join(carts_by_session(lines), "session_id", "left")
+    )
     return with_text_ids(lookup(orders, known, "session_id"))
 
 

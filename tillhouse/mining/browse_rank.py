@@ -25,19 +25,23 @@ def arrivals(item_views: DataFrame) -> DataFrame:
     )
     order, slices = ["item_view_at", "item_name"], time_slot("item_view_at", HOUR)
     walked = running(views, ["session_id"], order, slices, previous={"before": "item_name"})
-    return walked.groupBy("item_name", F.expr("nullif(before, item_name) AS came_from")).agg(F.count("*").alias("moves"))
+    came_from = F.nullif("before", "item_name").alias("came_from")
+    return walked.groupBy("item_name", came_from).agg(F.count("*").alias("moves"))
 
 
 def browse_rank(item_views: DataFrame) -> DataFrame:
+    """Count each item's moves, and run PageRank over them with the items numbered."""
     reached = materialize(arrivals(item_views))
-    ends = reached.selectExpr(
-        "stack(2, item_name, nvl2(came_from, moves, 0), 0L, came_from, 0L, moves) AS (item_name, moves_in, moves_out)"
-    )
-    items = numbered(totals_by(ends.filter("item_name IS NOT NULL"), "item_name"), "node")
-    leaving = lookup(reached, items.selectExpr("item_name AS came_from", "node AS source", "moves_out"), "came_from", "inner")
-    edges = lookup(leaving, items.selectExpr("item_name", "node AS target"), "item_name")
-    scores = page_rank(items.selectExpr("node", "moves_in + 1 AS guess"), edges.withColumn("chance", F.expr("moves / moves_out")))
-    return items.join(scores, "node").drop("node")
+    moves = reached.filter("came_from IS NOT NULL")
+    incoming = reached.selectExpr("item_name", "nvl2(came_from, moves, 0) AS moves_in", "0L AS moves_out")
+    outgoing = moves.selectExpr("came_from AS item_name", "0L AS moves_in", "moves AS moves_out")
+    items = numbered(totals_by(incoming.union(outgoing), "item_name"), "node")
+
+    sources = items.selectExpr("item_name AS came_from", "node AS source", "moves_out")
+    targets = items.selectExpr("item_name", "node AS target")
+    edges = lookup(lookup(moves, sources, "came_from"), targets, "item_name")
+    nodes = items.selectExpr("node", "moves_in + 1 AS guess")
+    return items.join(page_rank(nodes, edges.withColumn("chance", F.expr("moves / moves_out"))), "node").drop("node")
 
 
 def item_browse_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tillhouse.storage.scratch import materialize
 
 def session_items(item_views: DataFrame) -> DataFrame:
     """The distinct pairs of session and item."""
-    return item_views.select("session_id", "item_name").filter("session_id IS NOT NULL AND item_name IS NOT NULL").distinct()
+    named = item_views.filter("session_id IS NOT NULL AND item_name IS NOT NULL")
+    return named.select("session_id", "item_name").distinct()
 
 
 def numbered(items: DataFrame, name: str) -> DataFrame:
@@ -20,7 +21,8 @@ def numbered(items: DataFrame, name: str) -> DataFrame:
 
 def common_items(pairs: DataFrame, least: int) -> DataFrame:
     """The items of ``session_items`` with at least so many ``sessions``, each numbered as a ``member``."""
-    return numbered(pairs.groupBy("item_name").agg(F.count("*").alias("sessions")).filter(f"sessions >= {least}"), "member")
+    audiences = pairs.groupBy("item_name").agg(F.count("*").alias("sessions"))
+    return numbered(audiences.filter(f"sessions >= {least}"), "member")
 
 
 def sessions_as_groups(pairs: DataFrame, items: DataFrame) -> Groups:
@@ -30,7 +32,8 @@ def sessions_as_groups(pairs: DataFrame, items: DataFrame) -> Groups:
 def named_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of members as ``item_a`` and ``item_b`` in name order, with ``sessions_a`` and ``sessions_b``."""
     for side in "ab":
-        pairs = lookup(pairs, items.selectExpr(f"member AS {side}", f"struct(item_name, sessions) AS {side}_item"), side)
+        names = items.selectExpr(f"member AS {side}", f"struct(item_name, sessions) AS {side}_item")
+        pairs = lookup(pairs, names, side)
     ordered = pairs.selectExpr("least(a_item, b_item) AS a", "greatest(a_item, b_item) AS b", "together")
     return ordered.selectExpr(
         "a.item_name AS item_a", "b.item_name AS item_b", "a.sessions AS sessions_a", "b.sessions AS sessions_b", "together"

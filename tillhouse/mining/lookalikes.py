@@ -32,7 +32,8 @@ _ADDRESS_SPELLINGS = """array_append(
     transform(filter(address_words, word -> size(address_words) > 2 AND word NOT RLIKE '[0-9]'),
               word -> address_hash ^ xxhash64(word)),
     address_hash)"""
-_NAME_SPELLINGS = "array_distinct(transform(sequence(0, length(name)), i -> xxhash64(left(name, i) || substr(name, i + 2))))"
+_NAME_SPELLINGS = """array_distinct(
+    transform(sequence(0, length(name)), i -> xxhash64(left(name, i) || substr(name, i + 2))))"""
 
 
 def plain_words(text: str) -> Column:

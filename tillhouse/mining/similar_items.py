@@ -18,7 +18,8 @@ def similar_items(item_views: DataFrame, min_audience: int = MIN_AUDIENCE, thres
     """
     viewed = materialize(session_items(item_views))
     items = common_items(viewed, min_audience)
-    pairs = sessions_as_groups(viewed, items).pairs(items.selectExpr("member", f"bigint(ceil({threshold} * sessions)) AS least"))
+    needs = items.selectExpr("member", f"bigint(ceil({threshold} * sessions)) AS least")
+    pairs = sessions_as_groups(viewed, items).pairs(needs)
     return (
         named_pairs(pairs, items)
         .selectExpr(

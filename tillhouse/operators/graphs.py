@@ -12,7 +12,7 @@ _STEPS_PER_PASS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` in the ``links`` (``a``, ``b``) between different nodes, the smallest node of its ``component``.
+    """For each ``node`` that ``links`` (``a``, ``b``) tie to another, the smallest node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
     least hash. Each pass removes a constant share of the nodes, so even a long chain takes few passes, and a hub's
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        merge = neighbours.groupBy("node").agg(F.expr(f"min(struct(xxhash64({len(merges)}, other), other)).other AS into"))
+        by_hash = F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other")
+        merge = neighbours.groupBy("node").agg(F.min(by_hash)["other"].alias("into"))
         merges.append(merge)
         for end in "ab":
             edges = lookup(edges, merge.toDF(end, "into"), end, "inner").drop(end).withColumnRenamed("into", end)
@@ -65,7 +66,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 )
             )
         scores = materialize(scores)
-        total, total_before, change = scores.selectExpr("sum(score)", "sum(before)", "max(abs(before / score - 1))").first()
+        progress = scores.selectExpr("sum(score)", "sum(before)", "max(abs(before / score - 1))")
+        total, total_before, change = progress.first()
         # Half the tolerance is kept for the error that dividing by the total adds.
         if change * longest_walk <= tolerance / 2:
             return scores.select("node", (F.col("score") / total).alias("score"))

@@ -25,12 +25,12 @@ def lookup(
     the other. Joining on a column derived from the key, and dropping it afterwards, meets both.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if nulls_match:
-        derived, shared, repeated = F.struct(*keys), [], keys
-    else:
-        derived, shared, repeated = F.hash(*keys), keys, []
-    table = table.withColumn("_key", derived).drop(*repeated)
-    return rows.withColumn("_key", derived).join(table, [*shared, "_key"], how).drop("_key")
+    rows, table = (side.withColumn("_key", F.hash(*keys)) for side in (rows, table))
+    if not nulls_match:
+        return rows.join(table, ["_key", *keys], how).drop("_key")
+    theirs = {name: f"_their_{name}" for name in ("_key", *keys)}
+    matches = " AND ".join(f"{name} <=> {their_name}" for name, their_name in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(matches), how).drop("_key", *theirs.values())
 
 
 def semi_join(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:

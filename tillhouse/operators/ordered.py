@@ -109,6 +109,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
     counted = counted.withColumn("_slice", F.expr(f"floor(100 * signum({value}) * log1p(abs({value}) / 1E4))"))
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    all_slices = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         counted.groupBy(*keys, "_slice")
         .agg(F.sum("ties").alias("ties"))
@@ -116,7 +117,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             *keys,
             "_slice",
             (F.sum("ties").over(by_slice) - F.col("ties")).alias("_offset"),
-            F.sum("ties").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+            F.sum("ties").over(all_slices).alias("total"),
         )
     )
     # The offset row has no value, so it sorts first in its slice.

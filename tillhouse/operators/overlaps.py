@@ -42,16 +42,15 @@ class Groups:
         """
         in_narrow = _grow(_grow(self.narrow)).selectExpr("members[0] AS a", "members[1] AS b", "1L AS together")
         if self.wide is None:
-            return _both(totals_by(in_narrow, "a", "b"), needs).filter(f"together >= {_NEEDED}").select("a", "b", "together")
+            counted = _with_both_members(totals_by(in_narrow, "a", "b"), needs)
+            return counted.filter("together >= needed").select("a", "b", "together")
 
-        in_wide = self.wide.groupBy("member").agg(F.count("*").alias("wide"))
-        members = materialize(needs.join(in_wide, "member", "left").fillna({"wide": 0}))
+        wide_counts = self.wide.groupBy("member").agg(F.count("*").alias("wide"))
+        members = materialize(needs.join(wide_counts, "member", "left").fillna({"wide": 0}))
         proposed = totals_by(union_all([in_narrow, self._only_in_wide(members)]), "a", "b")
-        candidates = materialize(_both(proposed, members).filter(f"together + least(a_wide, b_wide) >= {_NEEDED}"))
-        asked = candidates.filter("a_wide > 0 AND b_wide > 0").selectExpr("a", "b", "if(a_wide < b_wide, a, b) AS member")
-        holding_one = salted_join(asked, self.wide, "member").selectExpr("a", "b", "group", "if(member = a, b, a) AS member")
-        holding_both = semi_join(holding_one, self.wide.drop("size")).selectExpr("a", "b", "1L AS together")
-        counted = union_all([candidates.selectExpr("a", "b", "together", f"{_NEEDED} AS needed"), holding_both])
+        can_still_qualify = "together + least(a_wide, b_wide) >= needed"
+        candidates = materialize(_with_both_members(proposed, members).filter(can_still_qualify))
+        counted = union_all([candidates.select("a", "b", "together", "needed"), self._shared_wide(candidates)])
         return totals_by(counted, "a", "b").filter("together >= needed").drop("needed")
 
     def larger_sets(self, pairs: DataFrame, least: int, max_size: int) -> Iterator[DataFrame]:
@@ -86,6 +85,13 @@ class Groups:
         paired = salted_join(proposing.toDF("group", "a"), proposing.toDF("group", "b"), "group")
         return paired.filter("a < b").selectExpr("a", "b", "0L AS together")
 
+    def _shared_wide(self, candidates: DataFrame) -> DataFrame:
+        """One row for each wide group that holds both members. Only the groups of the one with fewer are asked."""
+        in_both = candidates.filter("a_wide > 0 AND b_wide > 0")
+        asking = in_both.selectExpr("a", "b", "if(a_wide < b_wide, a, b) AS member")
+        asked = salted_join(asking, self.wide, "member").withColumn("member", F.expr("if(member = a, b, a)"))
+        return semi_join(asked, self.wide.drop("size")).selectExpr("a", "b", "1L AS together")
+
     def _grow_wide(self, held: DataFrame, pairs: DataFrame) -> DataFrame:
         last = held.withColumn("a", F.element_at("members", -1))
         offered = salted_join(last, pairs.selectExpr("a", "b AS member"), "a")
@@ -93,9 +99,6 @@ class Groups:
         return materialize(grown.selectExpr("group", "array_append(members, member) AS members"))
 
 
-_NEEDED = "greatest(a_least, b_least)"
-
-
 def _grow(held: DataFrame) -> DataFrame:
     """Extend each set of ``members`` by each one in the ``rest`` of its group."""
     grown = held.selectExpr("*", "posexplode(rest) AS (position, next)")
@@ -103,9 +106,9 @@ def _grow(held: DataFrame) -> DataFrame:
     return grown.withColumns(later).drop("position", "next")
 
 
-def _both(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the columns of both members, prefixed with ``a_`` and ``b_``."""
+def _with_both_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the columns of both members, prefixed with ``a_`` and ``b_``, and the groups ``needed`` to satisfy both."""
     for side in "ab":
         columns = [f"{name} AS {side}_{name}" for name in members.columns if name != "member"]
         pairs = lookup(pairs, members.selectExpr(f"member AS {side}", *columns), side, "inner")
-    return pairs
+    return pairs.withColumn("needed", F.greatest("a_least", "b_least"))

@@ -42,4 +42,5 @@ def finance_restatement(
 ) -> DataFrame:
     """The closed days whose revenue, costs or headcount have changed because rows arrived after the close."""
     shop = open_shop(spark, source_dir)
-    return restated_days(closed_figures(spark, shop, target_or_scratch(spark, target), close), finance_table(shop, today))
+    closed = closed_figures(spark, shop, target_or_scratch(spark, target), close)
+    return restated_days(closed, finance_table(shop, today))

@@ -14,6 +14,7 @@ from tillhouse.marts.definitions import MARTS, mart_rows
 from tillhouse.marts.documentation import DOCUMENTED_COLUMNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.consistency import consistency_tests
 from tillhouse.quality.keys import failing_keys, key_profile, key_tests
 from tillhouse.staging.shop import open_shop
 
@@ -42,6 +43,15 @@ def dq_failing_keys(spark: SparkSession, source_dir: str, target: str | None = N
     return audit.read()
 
 
+def dq_consistency(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
+    """Test that the published tables agree: their references resolve, and daily sales equal the orders' sums.
+
+    Six rows. ``failures`` counts the distinct sessions or clients that the table they refer to lacks, or the days on
+    which the finance table differs from the order table. A session that was never loaded counts as a failure.
+    """
+    return consistency_tests(_tables(spark, source_dir, target, today))
+
+
 def schema_drift(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
     """Compare the documented columns with those really built, and show how well each is filled."""
     tables = _tables(spark, source_dir, target, today)

@@ -78,35 +78,39 @@ def visits(item_views: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataF
     """Cut sessions into visits at pauses longer than ``gap_seconds``.
 
     Time is cut into slots as long as the gap. No visit can end inside a slot, so visits are found among a session's
-    occupied slots, of which there are only so many per day, and the views then look up their slot's visit.
+    occupied slots, of which there are only so many per day. Only the distinct items need the views a second time.
     """
     views = item_views.filter(_IS_TIMED).withColumn("slot", time_slot("item_view_at", gap_seconds))
     in_order = Window.partitionBy("session_id").orderBy("slot")
     continues = seconds_between(F.lag("ended_at").over(in_order), "started_at") <= gap_seconds
-    slots = (
+    slots = materialize(
         views.groupBy("session_id", "slot")
         .agg(
             F.min("item_view_at").alias("started_at"),
             F.max("item_view_at").alias("ended_at"),
+            F.count("*").alias("item_views"),
+            F.sum("cart_value").alias("cart_value"),
         )
         .withColumn("begins", F.when(continues, 0).otherwise(1))
-        .select("session_id", "slot", F.sum("begins").over(in_order).alias("visit_number"))
+        .withColumn("visit_number", F.sum("begins").over(in_order))
+    )
+    visit = ["session_id", "visit_number"]
+    totals = slots.groupBy(*visit).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("item_views").alias("item_views"),
+        money_sum("cart_value").alias("cart_value"),
     )
-    # Most sessions are one visit. Written out, the slots of the later visits are usually small enough to broadcast.
-    later_slots = materialize(slots.filter("visit_number > 1"))
-    cut = (
+    # Most sessions are one visit. Written out, the slots of the later visits are often small enough to broadcast.
+    later_slots = materialize(slots.filter("visit_number > 1").select(*visit, "slot"))
+    variety = (
         lookup(views, later_slots, ["session_id", "slot"])
         .fillna({"visit_number": 1})
-        .groupBy("session_id", "visit_number")
-        .agg(
-            F.min("item_view_at").alias("started_at"),
-            F.max("item_view_at").alias("ended_at"),
-            F.count("*").alias("item_views"),
-            F.count_distinct("item_name").alias("distinct_items"),
-            money_sum("cart_value").alias("cart_value"),
-        )
+        .groupBy(*visit)
+        .agg(F.count_distinct("item_name").alias("distinct_items"))
     )
-    return with_text_ids(cut)
+    joined = with_text_ids(totals.join(variety, visit))
+    return joined.select(*visit, "started_at", "ended_at", "item_views", "distinct_items", "cart_value")
 
 
 def peak_minutes(views: DataFrame) -> DataFrame:

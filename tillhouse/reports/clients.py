@@ -53,10 +53,10 @@ def rfm_scores(clients: DataFrame) -> DataFrame:
         return f"array({', '.join(f'min(value) FILTER (WHERE {test})' for test in reached)}) AS {score}"
 
     steps = value_ranks(values, ["score"], "value").selectExpr(f"struct({', '.join(map(steps_of, _SCORED))})")
-    return clients.withColumn("steps", steps.scalar()).selectExpr(
-        *clients.columns,
-        *[f"1 + size(filter(steps.{score}, step -> step <= {measure})) AS {score}" for score, measure in _SCORED.items()],
-    )
+    scores = [
+        f"1 + size(filter(steps.{score}, step -> step <= {measure})) AS {score}" for score, measure in _SCORED.items()
+    ]
+    return clients.withColumn("steps", steps.scalar()).selectExpr(*clients.columns, *scores)
 
 
 def cohorts(orders: DataFrame, today: date) -> DataFrame:

@@ -22,9 +22,10 @@ MIN_PRICE_RANGE = "1.05"
 
 
 def sales_counted_once(shop: Shop) -> DataFrame:
-    refunds = shop.returns.filter(says(F.trim("is_refunded"), ALL_REFUND_WORDS)).selectExpr("order_id", "true AS refunded")
+    refund_lines = shop.returns.filter(says(F.trim("is_refunded"), ALL_REFUND_WORDS))
+    refunds = refund_lines.selectExpr("order_id", "true AS refunded").distinct()
     placed = shop.orders.selectExpr("session_id", "cast(order_id AS string) AS order_id")
-    buying = lookup(placed, refunds.distinct(), "order_id").groupBy("session_id").agg(F.expr("any(refunded) AS refunded"))
+    buying = lookup(placed, refunds, "order_id").groupBy("session_id").agg(F.expr("any(refunded) AS refunded"))
     kept = (
         shop.item_views.filter("item_name IS NOT NULL AND (is_cart_row OR units_removed > 0)")
         .groupBy("session_id", "item_name")

@@ -36,7 +36,8 @@ def daily_summaries(sessions: DataFrame) -> DataFrame:
 
 def clients_between(summaries: DataFrame, first: date, last: date) -> DataFrame:
     """One row with the estimated number of distinct ``clients`` from one day through another."""
-    return summaries.filter(F.col("session_date").between(first, last)).agg(F.theta_sketch_estimate(_union()).alias("clients"))
+    days = summaries.filter(F.col("session_date").between(first, last))
+    return days.agg(F.theta_sketch_estimate(_union()).alias("clients"))
 
 
 def rolling_clients(summaries: DataFrame) -> DataFrame:

@@ -18,10 +18,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_
     """
     possible = math.ceil(1 / (0.8 * share))
     sketches = [f"approx_top_k({name}, {possible + 1}, {50 * possible}) AS {name}" for name in columns]
-    entries = [
-        f"transform({name}, top -> struct('{name}' AS column_name, string(top.item) AS key_value, top.count AS estimated_rows))"
-        for name in columns
-    ]
+    found = "string(top.item) AS key_value, top.count AS estimated_rows"
+    entries = [f"transform({name}, top -> struct('{name}' AS column_name, {found}))" for name in columns]
     return (
         rows.selectExpr("count(*) AS total_rows", *sketches)
         .selectExpr(f"inline(concat({', '.join(entries)}))", "total_rows")

@@ -1,11 +1,14 @@
 """Landing order exports, which are files of JSON lines in any folders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.declared import SOURCE_COLUMNS, declared_schema
 from tillhouse.sources.parquet import EVERY_FILE
 from tillhouse.storage.folders import Folder, Journal
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.running import Pace, run_streams
 
@@ -29,25 +32,26 @@ class OrderExports:
         run = len(runs) + 1
         runs.add(run, {"landing_dir": str(landing_dir)})
 
-        def store(lines: DataFrame, batch: int | None) -> None:
-            schema = f"{declared_schema('web_orders')}, corrupt string"
-            parsed = lines.filter("trim(text) <> ''").withColumn(
-                "order", F.from_json("text", schema, {"columnNameOfCorruptRecord": "corrupt"})
-            )
-            # Cached so that each line is parsed once, in full: a pruned parse would overlook a mistyped field.
-            judged = parsed.selectExpr("order.*", "file_name", "if(order IS NULL, text, order.corrupt) AS text").persist()
-            try:
-                good = judged.filter("text IS NULL").select(*SOURCE_COLUMNS["web_orders"], F.lit(run).alias("load_run"))
-                self.loaded.add(good, batch)
-                self.quarantine.add(judged.filter("text IS NOT NULL").select("file_name", "text"), batch)
-            finally:
-                judged.unpersist()
-
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=pace.batch_bytes, **EVERY_FILE)
-        lines = reader.text(str(landing_dir)).selectExpr("value AS text", "_metadata.file_path AS file_name")
-        run_streams(self.spark, {(self._progress / "checkpoint").path: lines.writeStream.foreachBatch(store)}, pace)
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": pace.batch_bytes, **EVERY_FILE}
+        files = self.spark.readStream.options(**options).text(str(landing_dir))
+        lines = files.selectExpr("value AS text", "_metadata.file_path AS file_name")
+        writer = lines.writeStream.foreachBatch(partial(self._store, run))
+        run_streams(self.spark, {(self._progress / "checkpoint").path: writer}, pace)
+        # Without any file there is no batch, but the tables should still exist.
         if not self.quarantine.exists():
-            store(self.spark.createDataFrame([], lines.schema), None)
+            self._store(run, self.spark.createDataFrame([], lines.schema), None)
+
+    def _store(self, run: int, lines: DataFrame, batch: int | None) -> None:
+        schema = f"{declared_schema('web_orders')}, corrupt string"
+        # Written out so that each line is parsed once, in full: a pruned parse would overlook a mistyped field.
+        judged = materialize(
+            lines.filter("trim(text) <> ''")
+            .withColumn("order", F.from_json("text", schema, {"columnNameOfCorruptRecord": "corrupt"}))
+            .selectExpr("order.*", "file_name", "if(order IS NULL, text, order.corrupt) AS text")
+        )
+        good = judged.filter("text IS NULL").select(*SOURCE_COLUMNS["web_orders"], F.lit(run).alias("load_run"))
+        self.loaded.add(good, batch)
+        self.quarantine.add(judged.filter("text IS NOT NULL").select("file_name", "text"), batch)
 
 
 def load_order_exports(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

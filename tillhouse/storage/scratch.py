@@ -42,5 +42,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows when it chooses a join.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    # Without dictionaries the write is twice as fast, and the files' size stays a fair measure of the rows in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

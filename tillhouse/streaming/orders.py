@@ -58,9 +58,9 @@ def bursts(orders: DataFrame) -> DataFrame:
         .withColumn("window_start", F.col("window.start"))
     )
     key = ["session_id", "window_start"]
-    novelties = first_seen(windowed.selectExpr(*key, "stack(2, order_id, NULL, NULL, payment_info) AS (new_id, new_payment)"))
+    values = windowed.selectExpr(*key, "stack(2, order_id, NULL, NULL, payment_info) AS (new_id, new_payment)")
     windows = (
-        union_all([windowed.select(*key, "order_at_ts"), novelties])
+        union_all([windowed.select(*key, "order_at_ts"), first_seen(values)])
         .groupBy(*key)
         .agg(
             F.count("new_id").alias("order_count"),

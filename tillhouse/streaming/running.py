@@ -39,8 +39,9 @@ def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], pa
         with _unless_set(spark, STATE_SETTINGS):
             for checkpoint, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        unfinished = queries
+        while unfinished:
+            unfinished = [query for query in unfinished if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
@@ -61,7 +62,8 @@ class StreamJob:
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Also append these rows, exactly once each, to a Parquet folder when the job runs."""
-        self._writers[f"{self.path}/checkpoints/{name}"] = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
+        writer = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
+        self._writers[f"{self.path}/checkpoints/{name}"] = writer
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Run the job, appending each row exactly once to the folder ``output``, and return its contents."""
