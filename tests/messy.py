@@ -67,7 +67,11 @@ def messy_tables(seed: int, load_errors: bool = False) -> dict[str, list[dict]]:
         return pick([*[str(at), at.isoformat(), f" {at} "] * 4, str(at.date()), draw.choice(BAD_DATES + BAD_TIMES)])
 
     def date_text():
-        return pick([*[str(day())] * 6, f" {day()} ", f"start {day()}", f"2024-13-01 or {day()}", draw.choice(BAD_DATES)])
+        dated = [*[str(day())] * 6, f" {day()} ", f"start {day()}", f"2024-13-01 or {day()}"]
+        return pick([*dated, draw.choice(BAD_DATES)])
+
+    def phone():
+        return pick(["000-000-0000", "555-01", f"555-0{draw.randrange(900):03}", f"(555) 0{draw.randrange(900):03}"])
 
     def table(count, row):
         rows = []
@@ -111,10 +115,10 @@ def messy_tables(seed: int, load_errors: bool = False) -> dict[str, list[dict]]:
             "client_name": pick(["Ana Bel", "ana bel", "", 'O"Hal, Jo', "Žofia"]),
             "payment_method": pick(["card", " Card", "", "unknown", "wallet"]),
             "payment_info": pick(["", " ", f"token-{draw.randrange(900)}", f" token-{draw.randrange(900)}"]),
-            "shipping_address": pick(["1 Elm Way\nTown", "1 Elm Way, Town", "back\\slash\r\n ", ""]),
+            "shipping_address": pick(["1 Elm Way\nTown", "1 Elm Way, Town", "back\\slash\r\n\u2028", ""]),
             "shipping_cost": pick(["7.5", "7.50", " 7.505 ", "-7.505", ".5", "+7.", "$7", "7,5", "1e3", "", "9" * 20]),
             "state": pick(["North", "north ", "", "SÜD"]),
-            "phone": pick(["000-000-0000", "555-01", f"555-0{draw.randrange(900):03}", f"(555) 0{draw.randrange(900):03}"]),
+            "phone": phone(),
             "tax_rate": pick(["0.06", ".06", "0", "-0", " 0.0725 ", *broken(["", "7%", "1e-2", "9" * 400])]),
         }
 
@@ -126,10 +130,11 @@ def messy_tables(seed: int, load_errors: bool = False) -> dict[str, list[dict]]:
         }
 
     def expense():
+        kinds = ["tech tool", " Warehouse ", "OTHER", "hr", "hr\t", "\xa0hr", "a,\n\\b", "", " ", "\t"]
         amounts = ["$1,234.50", "1234.505", "-$7.25", "($7.25)", "€1.234,50", "", " ", "0", ' "5" \r\n', "99999999.99"]
         return {
             "expense_date": pick([day()]),
-            "expense_type": pick(["tech tool", " Warehouse ", "OTHER", "hr", "hr\t", "\xa0hr", "a,\n\\b", "", " ", "\t"]),
+            "expense_type": pick(kinds),
             "expense_amount": pick(amounts + broken(["n/a", "12-15", "1.2.3", "99999999.995"])),
         }
 
@@ -139,7 +144,7 @@ def messy_tables(seed: int, load_errors: bool = False) -> dict[str, list[dict]]:
             "hire_date": date_text(),
             "city": pick(["Alba", "alba ", "", "Brig"]),
             "title": pick(["Picker", " picker", "Driver", ""]),
-            "annual_salary": pick([Decimal(0), Decimal("36500"), Decimal("36500"), Decimal(draw.randrange(10**7)) / 100]),
+            "annual_salary": pick([Decimal(0), Decimal(36500), Decimal(36500), Decimal(draw.randrange(10**7)) / 100]),
         }
 
     def leaver():

@@ -24,7 +24,9 @@ def purchase(key, price):
 def test_a_decorated_id_is_traced_to_its_order(spark, tmp_path):
     for key in (10, 20, 30, 40):
         deliver(tmp_path, **purchase(key, key))
-    lines = {"#10": "yes", "010": "no", "20.0": "no", "30 ": "yes", "30": "yes", "40": "no", "4.0": "yes", "40.5": "yes"}
+    lines = {
+        "#10": "yes", "010": "no", "20.0": "no", "30 ": "yes", "30": "yes", "40": "no", "4.0": "yes", "40.5": "yes"
+    }
     deliver(tmp_path, gd_returns=[{"order_id": typed, "is_refunded": word} for typed, word in lines.items()])
     expected = [("10", "#10", 2, True, 10), ("20", "20.0", 1, False, 0), ("30", "30 ", 1, True, 0)]
     assert tuples(mistyped_returns(spark, tmp_path)) == expected

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(name in listing for name in all_jobs())
 
 
+def test_the_list_of_jobs_leaves_none_out():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in listing] == []
+
+
 def test_options_reach_the_job(spark, sample, tmp_path):
     assert main(["finance_payroll_sweep", sample, "--today", "2020-02-29", "--output", str(tmp_path / "out")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "finance_date")[-1] == (date(2020, 2, 29),)

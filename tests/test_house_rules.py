@@ -26,7 +26,13 @@ def order(order_id, session_id, **more):
 
 
 def added(session_id, item_name, quantity, price, **more):
-    return {"session_id": session_id, "item_name": item_name, "add_to_cart_quantity": quantity, "price_per_unit": price, **more}
+    return {
+        "session_id": session_id,
+        "item_name": item_name,
+        "add_to_cart_quantity": quantity,
+        "price_per_unit": price,
+        **more,
+    }
 
 
 def hired(employee_id, hire_date, annual_salary="365"):
@@ -41,7 +47,9 @@ def test_orders_hear_yes_and_items_hear_true(build):
     table = build(
         web_orders=[order(1, 1), order(2, 2), order(3, 3)],
         web_item_views=[added(1, "a", 1, 5), added(2, "b", 1, 5), added(3, "c", 1, 5)],
-        gd_returns=[{"order_id": key, "is_refunded": word} for key, word in {"1": "YES", "2": "True", "3": "yes "}.items()],
+        gd_returns=[
+            {"order_id": key, "is_refunded": word} for key, word in {"1": "YES", "2": "True", "3": "yes "}.items()
+        ],
     )
     assert table("fact_order", "order_id", "is_refunded_flag") == [("1", 1), ("2", 0), ("3", 0)]
     assert table("dim_sku", "item_name", "returned_units") == [("a", 0), ("b", 1), ("c", 0)]
@@ -59,7 +67,9 @@ def test_removals_show_in_sessions_but_not_in_sales(build):
     table = build(
         web_sessions=[{"session_id": 1}],
         web_orders=[order(1, 1)],
-        web_item_views=[added(1, "a", 2.5, 10, remove_from_cart_quantity=2), added(1, "a", -1, 10), added(1, "a", 0.4, 10)],
+        web_item_views=[
+            added(1, "a", 2.5, 10, remove_from_cart_quantity=2), added(1, "a", -1, 10), added(1, "a", 0.4, 10)
+        ],
     )
     assert table("fact_order", "total_units_ordered") == table("dim_sku", "net_units_sold") == [(3,)]
     changes = ("total_add_to_cart_quantity", "total_remove_from_cart_quantity", "add_to_cart_events")
@@ -139,7 +149,9 @@ def test_a_hire_date_inside_text_earns_no_payroll_unless_the_sheet_is_cleaned(bu
 
 
 def test_repeated_quits_raise_payroll_but_not_headcount_and_an_unreadable_one_never_comes(build):
-    quits = [{"employee_id": 1, "quit_date": day} for day in ("2025-06-28", "2025-06-28", "2025-06-29", "left 2025-06-28")]
+    quits = [
+        {"employee_id": 1, "quit_date": day} for day in ("2025-06-28", "2025-06-28", "2025-06-29", "left 2025-06-28")
+    ]
     table = build(gd_hr_joins=[hired(1, "2025-06-28")], gd_hr_quits=quits, gd_expenses=[bill("2025-06-30")])
     days = table("dim_finance", "finance_date", "active_employee_count", "estimated_payroll_expense")
     assert [figures for _, *figures in days] == [[1, 4.0], [1, 2.0], [1, 1.0]]
@@ -162,7 +174,9 @@ def test_estimated_costs_take_payroll_in_place_of_hr_bills(build):
     table = build(
         web_orders=[order(1, 1, shipping_cost="2")],
         web_item_views=[added(1, "a", 1, 100)],
-        gd_expenses=[bill("2025-06-30", " HR ", "$30"), bill("2025-06-30", "Tech Tool", "8"), bill("2025-06-30", "travel")],
+        gd_expenses=[
+            bill("2025-06-30", " HR ", "$30"), bill("2025-06-30", "Tech Tool", "8"), bill("2025-06-30", "travel")
+        ],
         gd_hr_joins=[hired(1, "2025-06-30", "3650")],
     )
     assert table("dim_finance", "total_costs_booked", "total_costs_estimated", "booked_profit", "estimated_profit") == [

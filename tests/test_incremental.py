@@ -28,7 +28,9 @@ def test_the_table_equals_a_full_build_after_every_batch_despite_stops_and_repla
         written = files_under(target)
         kind(spark, target).apply(batch, number)
         assert files_under(target) == written
-        assert_matches_sql(kind(spark, target).read().drop("changed_in"), kind.name, deliver(tmp_path / "all", **tables))
+        assert_matches_sql(
+            kind(spark, target).read().drop("changed_in"), kind.name, deliver(tmp_path / "all", **tables)
+        )
 
 
 def test_a_later_run_writes_only_what_a_lagging_feed_changes(spark, tmp_path):
@@ -51,9 +53,15 @@ def test_a_late_session_splits_moves_or_removes_a_version(spark, tmp_path):
     history = DeviceHistory(spark, tmp_path / "out")
 
     def after(number, **seen):
-        rows = [{"session_id": number, "client_id": "c", "session_at": f"2024-01-0{day[-1]}", "os": os} for day, os in seen.items()]
+        rows = [
+            {"session_id": number, "client_id": "c", "session_at": f"2024-01-0{day[-1]}", "os": os}
+            for day, os in seen.items()
+        ]
         history.apply(open_shop(spark, deliver(tmp_path / str(number), web_sessions=rows)), number)
-        return [(start.day, end and end.day, os) for start, end, os in tuples(history.read(), "valid_from", "valid_to", "os")]
+        return [
+            (start.day, end and end.day, os)
+            for start, end, os in tuples(history.read(), "valid_from", "valid_to", "os")
+        ]
 
     assert after(1, day1="a", day5="a", day9="b") == [(1, 9, "a"), (9, None, "b")]
     assert after(2, day3="x", day7="b") == [(1, 3, "a"), (3, 5, "x"), (5, 7, "a"), (7, None, "b")]

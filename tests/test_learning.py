@@ -28,7 +28,8 @@ ORDER_LABELS = f"""
            order_at_ts >= '2025-03-01' AS is_scored
     FROM ({plain_sql("fact_order")}) placed WHERE order_id IS NOT NULL AND order_at_ts < '2025-06-01'"""
 BUYER_LABELS = f"""
-    SELECT client_id, bool_or(order_at_ts::DATE BETWEEN '2025-04-01' AND '2025-06-30')::INTEGER AS label, true AS is_scored,
+    SELECT client_id, bool_or(order_at_ts::DATE BETWEEN '2025-04-01' AND '2025-06-30')::INTEGER AS label,
+           true AS is_scored,
            DATE '2025-04-01' - max(order_at_ts::DATE) FILTER (order_at_ts < '2025-04-01') AS recency_days
     FROM ({plain_sql("known_orders")}) GROUP BY client_id HAVING recency_days IS NOT NULL"""
 
@@ -42,13 +43,17 @@ def without(source_dir, folder, **dropped):
     """A copy of the sources that lacks the rows for which a condition holds."""
     raw = database(source_dir)
     for table in SOURCE_COLUMNS:
-        raw.sql(f"FROM {table} WHERE ({dropped.get(table, 'false')}) IS NOT TRUE").write_parquet(f"{folder}/{table}.parquet")
+        raw.sql(f"FROM {table} WHERE ({dropped.get(table, 'false')}) IS NOT TRUE").write_parquet(
+            f"{folder}/{table}.parquet"
+        )
     return str(folder)
 
 
 def area_under_curve(labels, scores):
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (
+        positives * (len(labels) - positives)
+    )
 
 
 def log_loss(labels, scores):
@@ -104,7 +109,11 @@ def test_the_repurchase_model_keeps_up_with_recency(spark, sample):
 
 @pytest.mark.parametrize(
     "job, labels",
-    [(session_conversion_model, SESSION_LABELS), (order_return_model, ORDER_LABELS), (client_repurchase_model, BUYER_LABELS)],
+    [
+        (session_conversion_model, SESSION_LABELS),
+        (order_return_model, ORDER_LABELS),
+        (client_repurchase_model, BUYER_LABELS),
+    ],
     ids=["sessions", "orders", "buyers"],
 )
 def test_models_score_the_right_rows_of_hostile_and_empty_input(spark, broken, empty, job, labels):
@@ -130,7 +139,8 @@ def test_models_score_the_right_rows_of_hostile_and_empty_input(spark, broken, e
             client_repurchase_model,
             ["client_id", "score"],
             {
-                "web_orders": "order_id IN (SELECT order_id FROM web_orders GROUP BY ALL HAVING min(order_at) >= '2025-04-01')",
+                "web_orders": """order_id IN (SELECT order_id FROM web_orders
+                                              GROUP BY ALL HAVING min(order_at) >= '2025-04-01')""",
                 "web_item_views": "item_view_at >= '2025-04-01'",
                 "gd_returns": "returned_at >= '2025-04-01'",
             },
@@ -143,7 +153,9 @@ def test_models_score_the_right_rows_of_hostile_and_empty_input(spark, broken, e
 )
 def test_nothing_after_the_cutoff_moves_a_prediction(spark, sample, tmp_path, job, columns, later):
     blind = without(sample, tmp_path, **later)
-    one, other = concurrently(spark, [lambda: tuples(job(spark, sample), *columns), lambda: tuples(job(spark, blind), *columns)])
+    one, other = concurrently(
+        spark, [lambda: tuples(job(spark, sample), *columns), lambda: tuples(job(spark, blind), *columns)]
+    )
     assert [row[:-1] for row in one] == [row[:-1] for row in other]
     assert [row[-1] for row in one] == pytest.approx([row[-1] for row in other], abs=1e-6)
 
@@ -203,11 +215,15 @@ def test_segments_are_tight_and_settled(spark, sample):
 
 
 def test_every_buyer_gets_a_segment(spark, any_shop):
-    assert_matches_sql(client_segments(spark, any_shop).filter("segment BETWEEN 0 AND 4").drop("segment"), "buyers", any_shop)
+    assert_matches_sql(
+        client_segments(spark, any_shop).filter("segment BETWEEN 0 AND 4").drop("segment"), "buyers", any_shop
+    )
 
 
 def test_the_revenue_forecast_beats_the_mean_of_the_weeks_before(spark, large):
-    revenue = dict(database(large).sql(f"SELECT finance_date, net_revenue FROM ({plain_sql('finance_orders_daily')})").fetchall())
+    revenue = dict(
+        database(large).sql(f"SELECT finance_date, net_revenue FROM ({plain_sql('finance_orders_daily')})").fetchall()
+    )
     days, actual, baseline, forecast = zip(*tuples(daily_revenue_forecast(spark, large)))
     assert list(days) == [FORECAST_START + timedelta(offset) for offset in range(28)]
     assert list(actual) == [revenue.get(day, 0) for day in days]
@@ -222,7 +238,8 @@ def test_without_orders_the_forecast_is_zero(spark, empty):
 
 def test_the_demand_forecast_beats_repeating_the_weeks_before(spark, sample):
     rows = tuples(sku_demand_forecast(spark, sample))
-    query = f"""SELECT item_name, ifnull(sum(added) FILTER (item_view_at::DATE BETWEEN '2025-05-06' AND '2025-06-02'), 0),
+    query = f"""SELECT item_name,
+                       ifnull(sum(added) FILTER (item_view_at::DATE BETWEEN '2025-05-06' AND '2025-06-02'), 0),
                        ifnull(sum(added) FILTER (item_view_at::DATE BETWEEN '2025-06-03' AND '2025-06-30'), 0)
                 FROM ({plain_sql("cart_rows")}) WHERE item_name IS NOT NULL
                 GROUP BY ALL HAVING min(item_view_at) < '2025-06-03'"""
@@ -238,7 +255,9 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark, tmp_path
     for key in range(200):
         client, odd = key // 20, planted.get(key)
         sessions.append({"session_id": key, "client_id": str(client)})
-        views.append({"session_id": key, "add_to_cart_quantity": 1, "price_per_unit": 5000 if odd == "value" else 90 + key % 20})
+        views.append(
+            {"session_id": key, "add_to_cart_quantity": 1, "price_per_unit": 5000 if odd == "value" else 90 + key % 20}
+        )
         orders.append(
             {
                 "order_id": key,
@@ -248,10 +267,18 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark, tmp_path
                 "shipping_address": f"{key} Gift Lane" if odd == "address" or client == 9 else f"{client} Home Street",
             }
         )
-    scores = order_anomaly_scores(spark, deliver(tmp_path, web_sessions=sessions, web_orders=orders, web_item_views=views))
-    assert {int(key): reason for key, reason in tuples(scores.filter("score > 1"), "order_id", "main_reason")} == planted
+    scores = order_anomaly_scores(
+        spark, deliver(tmp_path, web_sessions=sessions, web_orders=orders, web_item_views=views)
+    )
+    assert {
+        int(key): reason for key, reason in tuples(scores.filter("score > 1"), "order_id", "main_reason")
+    } == planted
 
 
 def test_every_order_gets_a_finite_anomaly_score(spark, any_shop):
-    ids = database(any_shop).sql("SELECT DISTINCT order_id::VARCHAR FROM web_orders WHERE order_id IS NOT NULL").fetchall()
+    ids = (
+        database(any_shop)
+        .sql("SELECT DISTINCT order_id::VARCHAR FROM web_orders WHERE order_id IS NOT NULL")
+        .fetchall()
+    )
     assert tuples(order_anomaly_scores(spark, any_shop).filter("score BETWEEN 0 AND 1E9"), "order_id") == sorted(ids)

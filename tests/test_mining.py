@@ -32,7 +32,9 @@ def test_identity_groups_follow_every_link(spark, any_shop):
     holders = defaultdict(set)
     for client, session, phone, payment in database(any_shop).sql(query).fetchall():
         digits = re.sub("[^0-9]", "", phone or "")
-        tokens = [client, session, digits if len(digits) >= 7 and int(digits) else None, (payment or "").strip(" ") or None]
+        tokens = [
+            client, session, digits if len(digits) >= 7 and int(digits) else None, (payment or "").strip(" ") or None
+        ]
         for token in enumerate(tokens):
             if token[1] is not None:
                 holders[token].add(client)

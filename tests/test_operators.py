@@ -71,7 +71,9 @@ def test_a_neighbour_is_found_within_and_across_hours(spark, step):
 def test_value_ranks_give_exact_ranks_and_percentiles(spark):
     draw = random.Random(3)
     values = [draw.choice([0, 7, draw.randrange(-(10**6), 10**6), 10**9 + draw.randrange(9)]) for _ in range(500)]
-    ranks = value_ranks(spark.createDataFrame([(None, value) for value in values], "key int, value long"), ["key"], "value")
+    ranks = value_ranks(
+        spark.createDataFrame([(None, value) for value in values], "key int, value long"), ["key"], "value"
+    )
     expected = [(value, ties, sum(other < value for other in values), 500) for value, ties in Counter(values).items()]
     assert tuples(ranks.drop("key")) == sorted(expected)
     shares = [0, 0.1, 0.5, 0.731, 1]
@@ -80,10 +82,17 @@ def test_value_ranks_give_exact_ranks_and_percentiles(spark):
 
 
 def test_a_calendar_is_filled_per_key_up_to_its_end(spark):
-    rows = [("a", date(2024, 11, 1), 5), ("a", date(2025, 1, 1), None), ("a", date(2025, 9, 1), 1), ("b", date(2025, 3, 1), 1)]
+    rows = [
+        ("a", date(2024, 11, 1), 5),
+        ("a", date(2025, 1, 1), None),
+        ("a", date(2025, 9, 1), 1),
+        ("b", date(2025, 3, 1), 1),
+    ]
     frame = spark.createDataFrame(rows, "key string, month date, amount int")
     filled = fill_calendar(frame, "month", ["key"], F.lit(date(2025, 2, 1)), "month")
-    assert [(key, month.month, amount) for key, month, amount in tuples(filled)] == [("a", 11, 5), ("a", 12, 0), ("a", 1, 0), ("a", 2, 0)]
+    assert [(key, month.month, amount) for key, month, amount in tuples(filled)] == [
+        ("a", 11, 5), ("a", 12, 0), ("a", 1, 0), ("a", 2, 0)
+    ]
 
 
 @pytest.mark.parametrize("narrow_limit", [1, 5, 64])

@@ -24,7 +24,9 @@ TIMES = {
     "2024-03-10": datetime(2024, 3, 10),
     " 2024-03-10T02:30:00 ": datetime(2024, 3, 10, 2, 30),
     "2024-03-10 02:30:00.000001": datetime(2024, 3, 10, 2, 30, 0, 1),
-    **dict.fromkeys(f"2024-03-10 {clock}" for clock in ["24:00:00", "23:59:60", "02:30", "02:30:00Z", "02:30:00.1234567"]),
+    **dict.fromkeys(
+        f"2024-03-10 {clock}" for clock in ["24:00:00", "23:59:60", "02:30", "02:30:00Z", "02:30:00.1234567"]
+    ),
 }
 CENTS = {
     "7": Decimal("7.00"),
@@ -61,7 +63,9 @@ def test_currency_marks_are_stripped_without_interpretation(spark):
     assert evaluate(spark, parsing.strip_currency("raw"), amounts) == ["1234.50", "-7.25", "7.25", "1.23450"]
 
 
-@pytest.mark.parametrize("reader, unit, limit", [(parsing.whole_units, "1", 10**38), (parsing.whole_cents, "0.01", 10**16)])
+@pytest.mark.parametrize(
+    "reader, unit, limit", [(parsing.whole_units, "1", 10**38), (parsing.whole_cents, "0.01", 10**16)]
+)
 def test_doubles_round_as_they_are_spelled(spark, reader, unit, limit):
     draw = random.Random(5)
     numbers = [0.0, -0.0, 0.5, -0.5, 2.5, 0.49999999999999994, 1.005, 2.675, 5e-324, 2e23, 2.0**60, 1e16, 1e38, 1e300]

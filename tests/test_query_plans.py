@@ -30,7 +30,9 @@ def plan_of(rows, capsys):
 
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(at_scale, capsys, nulls_match):
-    rows = at_scale.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    rows = at_scale.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
+    )
     joined = lookup(rows, rows.groupBy("key").count(), "key", nulls_match=nulls_match)
     result = joined.groupBy("key").agg(F.max("payload"), F.sum("count"))
     assert len(result.collect()) == 40_001

@@ -36,7 +36,8 @@ def test_few_clients_are_counted_exactly_and_can_be_asked_about_later(spark, any
 
 def test_many_clients_are_estimated_closely_whatever_the_order_and_repeats(spark):
     sessions = spark.range(300_000).selectExpr(
-        "string(id % 250000) AS client_id", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(id div 100000) AS session_at_ts"
+        "string(id % 250000) AS client_id",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(id div 100000) AS session_at_ts",
     )
     estimates = tuples(rolling_clients(daily_summaries(sessions)).drop("session_rows"))
     assert [row[1] for row in estimates] == pytest.approx([100_000] * 3, rel=0.03)
@@ -58,7 +59,8 @@ def assert_quantiles_hold(rows, values):
 
 def test_order_value_quantiles_are_real_values_near_their_rank(spark, any_shop):
     values = defaultdict(list)
-    query = f"SELECT date_trunc('month', order_at_ts)::DATE AS month, gross_item_revenue FROM ({plain_sql('fact_order')})"
+    query = f"""SELECT date_trunc('month', order_at_ts)::DATE AS month, gross_item_revenue
+                FROM ({plain_sql("fact_order")})"""
     for month, value in database(any_shop).sql(f"{query} WHERE order_id IS NOT NULL AND month IS NOT NULL").fetchall():
         values[month].append(value)
         values[None].append(value)
@@ -67,7 +69,9 @@ def test_order_value_quantiles_are_real_values_near_their_rank(spark, any_shop):
 
 def test_quantiles_hold_once_the_summary_has_to_forget(spark):
     orders = spark.range(200_000).selectExpr(
-        "id AS order_id", "TIMESTAMP_NTZ '2024-01-05' AS order_at_ts", "cast(abs(hash(id)) / 100 AS decimal(38,2)) AS gross_item_revenue"
+        "id AS order_id",
+        "TIMESTAMP_NTZ '2024-01-05' AS order_at_ts",
+        "cast(abs(hash(id)) / 100 AS decimal(38,2)) AS gross_item_revenue",
     )
     values = [row[0] for row in orders.select("gross_item_revenue").collect()]
     assert_quantiles_hold(value_quantiles(orders).collect(), {None: values, date(2024, 1, 1): values})
@@ -84,6 +88,7 @@ def test_heavy_hitters_are_found_with_their_counts(spark, any_shop):
 
 
 def test_a_value_just_at_the_share_stands_out_of_a_long_tail(spark):
-    value = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 200 = 1 AND id < 790000 THEN -2 WHEN id % 10 <> 2 THEN id END AS value"
-    ((_, key, estimate, total),) = heavy_hitters(spark.range(1_000_000).selectExpr(value), ["value"]).collect()
+    value = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 200 = 1 AND id < 790000 THEN -2 WHEN id % 10 <> 2 THEN id END"
+    rows = spark.range(1_000_000).selectExpr(f"{value} AS value")
+    ((_, key, estimate, total),) = heavy_hitters(rows, ["value"]).collect()
     assert (key, total) == ("-1", 1_000_000) and estimate == pytest.approx(5000, abs=1000)

@@ -58,9 +58,15 @@ def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(feed, monkeypat
 
 def test_rows_that_cannot_be_counted_are_set_aside(spark, tmp_path, feed):
     feed(stream_item_demand_hourly, web_item_views=[{"item_name": "untimed"}, {"item_view_at": "2024-06-01"}])
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/streams/item_demand_hourly/untimed"), "item_name") == [("untimed",)]
-    feed(stream_expenses_daily, gd_expenses=[{"expense_type": "hr", "expense_amount": text} for text in ("n/a", "5", "")])
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/streams/expenses_daily/unreadable"), "expense_amount") == [("n/a",)]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/out/streams/item_demand_hourly/untimed"), "item_name"
+    ) == [("untimed",)]
+    feed(
+        stream_expenses_daily, gd_expenses=[{"expense_type": "hr", "expense_amount": text} for text in ("n/a", "5", "")]
+    )
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/out/streams/expenses_daily/unreadable"), "expense_amount"
+    ) == [("n/a",)]
 
 
 def test_a_return_waits_for_its_order(feed):
@@ -77,7 +83,9 @@ def test_a_late_order_withdraws_an_abandoned_cart(feed):
 
 
 def test_a_late_row_splits_a_pause_and_an_open_pause_grows_without_rows(spark, tmp_path, feed):
-    assert tuples(feed(stream_sync_gaps, web_orders=[{SYNCED: "2025-06-27"}, {SYNCED: "2025-07-01"}]), "gap_hours") == [(96,)]
+    assert tuples(
+        feed(stream_sync_gaps, web_orders=[{SYNCED: "2025-06-27"}, {SYNCED: "2025-07-01"}]), "gap_hours"
+    ) == [(96,)]
     assert tuples(feed(stream_sync_gaps, web_orders=[{SYNCED: "2025-06-28"}]), "gap_hours", "status") == [(72, "warn")]
     next_day = stream_sync_gaps(spark, tmp_path / "in", tmp_path / "out", now=datetime(2025, 7, 3))
     assert tuples(next_day, "gap_end", "gap_hours") == [(None, 48), (datetime(2025, 7, 1), 72)]

@@ -70,7 +70,9 @@ def test_a_load_error_holds_back_only_the_tables_that_read_its_source(spark, tmp
     assert not warehouse.refresh(sources, TODAY, names).failed
     clients_before = sql_rows("dim_client", sources)
 
-    deliver(sources, web_orders=[{"order_id": 1, "tax_rate": "7%"}], web_sessions=[{"session_id": 9999, "client_id": "new"}])
+    deliver(
+        sources, web_orders=[{"order_id": 1, "tax_rate": "7%"}], web_sessions=[{"session_id": 9999, "client_id": "new"}]
+    )
     with pytest.warns(LoadErrorWarning, match="web_orders.tax_rate"):
         refresh = warehouse.refresh(sources, TODAY, names)
 
@@ -84,7 +86,9 @@ def test_a_load_error_holds_back_only_the_tables_that_read_its_source(spark, tmp
 def test_load_errors_are_exactly_the_values_that_cannot_be_used(spark, tmp_path):
     amounts = [("hr", "12-15"), ("hr", "100000000"), ("hr", "$5"), (" ", "n/a"), ("hr", " ")]
     tables = {
-        "web_item_views": [{"add_to_cart_quantity": value, "price_per_unit": value} for value in (1, None, 1e16, float("nan"))],
+        "web_item_views": [
+            {"add_to_cart_quantity": value, "price_per_unit": value} for value in (1, None, 1e16, float("nan"))
+        ],
         "web_orders": [{"tax_rate": rate, "shipping_cost": "free"} for rate in (None, ".06", "")],
         "gd_expenses": [{"expense_type": kind, "expense_amount": amount} for kind, amount in amounts],
     }
@@ -159,7 +163,9 @@ def test_the_extract_holds_whole_sessions_whose_fate_depends_on_their_id_alone(s
     drawn = tuples(session_sample_extract(spark, sample, tmp_path))
     ids = [int(row[0]) for row in drawn]
     raw = database(sample)
-    population = {key for table in WEB_TABLES for (key,) in raw.sql(f"SELECT session_id FROM {table}").fetchall()} - {None}
+    population = {
+        key for table in WEB_TABLES for (key,) in raw.sql(f"SELECT session_id FROM {table}").fetchall()
+    } - {None}
     assert abs(len(ids) - 0.1 * len(population)) <= 1.5 * len(population) ** 0.5
     for place, table in enumerate(WEB_TABLES, start=1):
         expected = raw.sql(f"FROM {table} WHERE session_id IN {tuple(ids)}").fetchall()

@@ -1,5 +1,6 @@
 -- uses: timed_sessions
-SELECT client_id, session_at_ts AS valid_from, lead(session_at_ts) OVER (PARTITION BY client_id ORDER BY session_at_ts) AS valid_to,
+SELECT client_id, session_at_ts AS valid_from,
+       lead(session_at_ts) OVER (PARTITION BY client_id ORDER BY session_at_ts) AS valid_to,
        ip, os, valid_to IS NULL AS is_current
 FROM (
     FROM (SELECT DISTINCT ON (client_id, session_at_ts) *

@@ -58,5 +58,10 @@ class DeviceHistory(MergedTable):
 def client_device_history(
     spark: SparkSession, source_dir: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
-    """Keep the history of each client's device. A client's versions neither overlap nor leave gaps."""
+    """Keep the history of each client's address and operating system as dated versions.
+
+    The client table knows the latest device only. Here each version is valid from its first session until the next
+    version begins, and the last ``is_current``. A late session splits or moves the versions it falls into, so they
+    never overlap or leave gaps. Sessions without a client or a readable time are ignored.
+    """
     return DeviceHistory(spark, target).catch_up(source_dir, cuts)

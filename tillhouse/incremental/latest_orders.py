@@ -53,5 +53,8 @@ def _latest(deliveries: DataFrame) -> DataFrame:
 def latest_orders(
     spark: SparkSession, source_dir: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
-    """Keep the latest raw version of every order, with when and how often it was delivered."""
+    """Keep the most recently loaded raw version of every order, with when and how often it was delivered.
+
+    Unlike the order table, this shows what the web shop said last. Rows without an order id are set aside.
+    """
     return LatestOrders(spark, target).catch_up(source_dir, cuts)

@@ -24,7 +24,7 @@ from tillhouse.storage.scratch import materialize
 
 
 class OrderMerge(MergedTable):
-    """An order is affected by a new version or return of its own, or a new client or cart row of any of its sessions."""
+    """An order is affected by its own new versions and returns, and by new clients and cart rows of its sessions."""
 
     name, key, sources = "fact_order", ("order_id",), MARTS["fact_order"].sources
 
@@ -129,26 +129,43 @@ def _sales(orders: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame
 def fact_order_merge(
     spark: SparkSession, source_dir: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
-    """Keep the order table current. Late carts, sessions, versions and refunds correct orders stored earlier."""
+    """Keep the order table current by merging each load, instead of building it anew.
+
+    A late cart row, session, version or refund corrects an order that was stored earlier. ``cuts`` split the first
+    run's input into batches; each later run merges what has been delivered since. After every batch the table equals
+    ``fact_order`` over the rows so far.
+    """
     return OrderMerge(spark, target).catch_up(source_dir, cuts)
 
 
 def fact_session_merge(
     spark: SparkSession, source_dir: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
-    """Keep the session table current, also when views arrive before their session."""
+    """Keep the session table current by merging each load of sessions, page views and item views.
+
+    Views that arrive before their session count once it is there, and a name seen in two batches is one distinct name.
+    After every batch the table equals ``fact_session`` over the rows so far.
+    """
     return SessionMerge(spark, target).catch_up(source_dir, cuts)
 
 
 def dim_client_merge(
     spark: SparkSession, source_dir: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
-    """Keep the client table current. An order is credited once its session arrives."""
+    """Keep the client table current by merging each load of sessions and orders.
+
+    An order is credited once its session arrives, and a late but older session does not replace the latest device.
+    After every batch the table equals ``dim_client`` over the rows so far.
+    """
     return ClientMerge(spark, target).catch_up(source_dir, cuts)
 
 
 def dim_sku_merge(
     spark: SparkSession, source_dir: str, target: str | None = None, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
-    """Keep item sales current. A late refund moves units from sold to returned and takes back their revenue."""
+    """Keep item sales current by merging each load of orders, item views and returns.
+
+    A late refund moves units from sold to returned and takes back their revenue; an order delivered again adds nothing.
+    After every batch the table equals ``dim_sku`` over the rows so far.
+    """
     return SkuMerge(spark, target).catch_up(source_dir, cuts)

@@ -67,6 +67,7 @@ class MergedTable(ABC):
         """Upsert what batch ``number`` changes, given the digests under their names."""
 
     def read(self) -> DataFrame:
+        """The table after the batches applied so far."""
         return self.table.read()
 
     def apply(self, batch: Shop, number: int) -> None:
@@ -80,6 +81,7 @@ class MergedTable(ABC):
         log.info("merged batch %d into %s", number, self.name)
 
     def batches(self, source_dir: str, cuts: Sequence[datetime] = ()) -> dict[int, Shop]:
+        """The sources cut into this table's numbered batches, applied or not."""
         return delivery_batches(open_shop(self.spark, source_dir), self.sources, Journal(self.folder / "batches"), cuts)
 
     def catch_up(self, source_dir: str, cuts: Sequence[datetime] = ()) -> DataFrame:

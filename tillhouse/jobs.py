@@ -15,6 +15,7 @@ _READERS = "tillhouse.sources.parquet"
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job of the package by name, so that a new one needs no registering to reach the command line."""
     names = [module.name for module in pkgutil.walk_packages(tillhouse.__path__, "tillhouse.")]
     modules = [importlib.import_module(name) for name in names if name != _READERS]
     return {

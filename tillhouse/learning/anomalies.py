@@ -73,6 +73,7 @@ def habit_surprises(orders: DataFrame) -> DataFrame:
 
 
 def anomaly_scores(orders: DataFrame) -> DataFrame:
+    """Add up the four surprises of each row of the order table, and name the largest."""
     parts = {part: f"{part}_surprise" for part in ("value", *HABITS)}
     largest = ", ".join(f"struct({column} AS surprise, '{part}' AS part)" for part, column in parts.items())
     joined = value_surprises(orders).join(habit_surprises(orders), "order_id", "left").fillna(0.0, list(parts.values()))
@@ -88,5 +89,8 @@ def anomaly_scores(orders: DataFrame) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every order scored on how unusual its value, timing, payment and address are, with the main reason."""
+    """Every order scored on how unusual its value, timing, payment and address are for its client.
+
+    Sort by ``score`` for a queue of orders to check by hand; ``main_reason`` says where to look first.
+    """
     return anomaly_scores(materialize(order_table(open_shop(spark, source_dir)).filter("order_id IS NOT NULL")))

@@ -33,8 +33,8 @@ class Classifier:
     def fit(self, examples: DataFrame, features: Sequence[str], words: str | None = None, weight: str = "1L") -> None:
         """Fit and save. ``features`` are numbers or categories, and ``words`` names an array of text.
 
-        ``weight`` says how many examples a row stands for. Equal examples are merged first, so the many passes of the fit
-        run over the distinct combinations of features, which are far fewer than the rows.
+        ``weight`` says how many examples a row stands for. Equal examples are merged first, so the many passes of the
+        fit run over the distinct combinations of features only.
         """
         inputs = [*features, words] if words else features
         distinct = materialize(examples.groupBy("label", *inputs).agg(F.expr(f"sum({weight}) AS _weight")))

@@ -98,7 +98,11 @@ def buyer_examples(days: DataFrame, cutoff: date, horizon: int) -> DataFrame:
 def session_conversion_model(
     spark: SparkSession, source_dir: str, target: str | None = None, cutoff: date = date(2025, 4, 1)
 ) -> DataFrame:
-    """Learn from the sessions before ``cutoff`` which ones order, and score all later sessions with the saved model."""
+    """Learn from the sessions before ``cutoff`` which ones order, and score all later ones with the saved model.
+
+    The model sees a session's operating system and its counts of pages, items and cart changes. ``label`` is whether it
+    really ordered, so that the scores can be judged.
+    """
     examples = materialize(session_examples(open_shop(spark, source_dir)))
     is_earlier = F.col("session_at_ts") < moment(cutoff)
     model = Classifier(spark, "session_conversion", target)
@@ -113,9 +117,10 @@ def order_return_model(
     cutoff: date = date(2025, 3, 1),
     through: date = date(2025, 5, 31),
 ) -> DataFrame:
-    """Learn from the orders before ``cutoff`` which ones come back, and score later orders with the saved model.
+    """Learn from the orders before ``cutoff`` which ones come back, and score later ones with the saved model.
 
-    Orders after ``through`` are left out, as they are too young to be judged.
+    The model sees the payment method and the cart's size, value and kinds of goods. ``label`` is whether the order has
+    any return line. Orders after ``through`` are left out, as they are too young to be judged.
     """
     shop = open_shop(spark, source_dir)
     judged = order_examples(shop).withColumn("is_scored", F.col("day") >= cutoff)

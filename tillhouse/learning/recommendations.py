@@ -101,7 +101,10 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
 def item_recommendations(
     spark: SparkSession, source_dir: str, target: str | None = None, cutoff: date = date(2025, 4, 1), count: int = 10
 ) -> DataFrame:
-    """Publish ``<target>/recommendations``: ten unseen items for every client who viewed anything before ``cutoff``."""
+    """Publish ``<target>/recommendations``: ten unseen items for every client who viewed anything before ``cutoff``.
+
+    Only views before the cut-off are used, so the later ones can judge the result. Every run replaces the table.
+    """
     table = Table(spark, f"{target_or_scratch(spark, target)}/recommendations")
     table.replace(recommend(materialize(viewing_history(open_shop(spark, source_dir), cutoff)), count))
     return table.read()

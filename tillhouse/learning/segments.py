@@ -30,5 +30,8 @@ def segments(clients: DataFrame, count: int, seed: int = 0) -> DataFrame:
 
 
 def client_segments(spark: SparkSession, source_dir: str, today: date = TODAY, count: int = 5) -> DataFrame:
-    """Every buyer with their recency, order count, revenue and segment."""
+    """Divide the buyers into five segments of similar recency, frequency and spending.
+
+    Unlike the RFM scores, the borders follow the data. Segment 0 spends the least.
+    """
     return segments(materialize(buyers(order_revenues(open_shop(spark, source_dir)), today)), count)

@@ -113,6 +113,7 @@ def client_facts(sessions: DataFrame, orders: DataFrame, untimed_sessions_win: b
 
 
 def client_table(shop: Shop, untimed_sessions_win: bool = True) -> DataFrame:
+    """The client table over all of the shop's data."""
     return client_facts(shop.sessions, shop.orders, untimed_sessions_win)
 
 

@@ -12,6 +12,8 @@ ALL_REFUND_WORDS = ORDER_REFUND_WORDS + SKU_REFUND_WORDS
 
 @dataclass(frozen=True)
 class Conventions:
+    """The rules by which one run builds the tables. ``convention_impact`` shows what changing them would do."""
+
     order_refund_words: tuple[str, ...] = ORDER_REFUND_WORDS
     """What the returns sheet must say for the order table to count a refund."""
 

@@ -17,6 +17,8 @@ from tillhouse.staging.shop import Shop
 
 @dataclass(frozen=True)
 class Mart:
+    """A published table: the column that should identify its rows, and the raw tables that it reads."""
+
     key: str
     view: str
     """The name of the unstored view of the same rows in the intermediate layer."""

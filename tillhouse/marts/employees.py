@@ -21,6 +21,7 @@ DAYS_PER_YEAR = 365
 
 
 def employee_table(shop: Shop) -> DataFrame:
+    """Every hire line with each quit line of its employee. Either sheet may repeat an id any number of times."""
     quits = shop.raw("gd_hr_quits").select("employee_id", "quit_date")
     paired = salted_join(shop.raw("gd_hr_joins"), quits, "employee_id", "left")
     return paired.select("employee_id", "hire_date", "quit_date", "city", "annual_salary", "title")

@@ -41,13 +41,19 @@ def sales_by_day(orders: DataFrame) -> DataFrame:
         money_sum("shipping_cost").alias("shipping_cost"),
     )
     return days.selectExpr(
-        "finance_date", "gross_revenue", "gross_revenue - net_revenue AS refunded_revenue", "net_revenue", "shipping_cost"
+        "finance_date",
+        "gross_revenue",
+        "gross_revenue - net_revenue AS refunded_revenue",
+        "net_revenue",
+        "shipping_cost",
     )
 
 
 def expenses_by_day(expenses: DataFrame) -> DataFrame:
     """The four expense columns per day. A day with only other types still gets a row."""
-    kinds = expenses.select(F.col("expense_date").alias("finance_date"), folded("expense_type").alias("kind"), "expense_amount")
+    kinds = expenses.select(
+        F.col("expense_date").alias("finance_date"), folded("expense_type").alias("kind"), "expense_amount"
+    )
     return kinds.groupBy("finance_date").agg(
         *[money_sum(f"if(kind = '{kind}', expense_amount, 0)").alias(name) for kind, name in EXPENSE_COLUMNS.items()]
     )

@@ -68,6 +68,7 @@ def some_order_facts(versions: DataFrame, sessions: DataFrame, lines: DataFrame,
 
 
 def order_table(shop: Shop, refund_words: Sequence[str] = ORDER_REFUND_WORDS) -> DataFrame:
+    """The order table over all of the shop's data."""
     return order_facts(shop.orders, shop.sessions, cart_lines(shop.cart_rows), shop.returns, refund_words)
 
 

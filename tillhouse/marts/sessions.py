@@ -35,10 +35,12 @@ def session_details(sessions: DataFrame) -> DataFrame:
 
 
 def page_tallies(page_views: DataFrame) -> DataFrame:
+    """One tally per page view."""
     return page_views.selectExpr("session_id", "page_name", "1L AS total_page_views")
 
 
 def item_tallies(item_views: DataFrame) -> DataFrame:
+    """One tally per item view. A missing quantity counts as 0."""
     return item_views.selectExpr(
         "session_id",
         "item_name",
@@ -62,6 +64,7 @@ def folded_item_tallies() -> list[Column]:
 
 
 def page_activity(tallies: DataFrame) -> DataFrame:
+    """Page views and distinct pages per session."""
     return tallies.groupBy("session_id").agg(
         F.sum("total_page_views").alias("total_page_views"), F.count_distinct("page_name").alias("unique_pages_viewed")
     )
@@ -99,6 +102,7 @@ def session_facts(sessions: DataFrame, pages: DataFrame, items: DataFrame) -> Da
 
 
 def session_table(shop: Shop) -> DataFrame:
+    """The session table over all of the shop's data."""
     return session_facts(shop.sessions, page_tallies(shop.page_views), item_tallies(shop.item_views))
 
 

@@ -21,7 +21,7 @@ SALES_CARRIED = ("price_sum", "priced_rows", "kept_value")
 
 
 def version_weights(orders: DataFrame, returns: DataFrame, refund_words: Sequence[str] = SKU_REFUND_WORDS) -> DataFrame:
-    """For each distinct order row: how many ``times`` it counts its session's cart, and how many of them as refunded."""
+    """For each distinct order row: how many ``times`` it counts its session's cart, and how often as refunded."""
     parcels = returns.groupBy("order_id").agg(
         F.count("*").alias("times"), F.count_if(says("is_refunded", refund_words)).alias("times_refunded")
     )
@@ -44,6 +44,7 @@ def sales_lines(lines: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def sales_by_item(sales: DataFrame) -> DataFrame:
+    """Add ``sales_lines`` up to one row per item."""
     return totals_by(sales.drop("session_id"), "item_name")
 
 
@@ -64,6 +65,7 @@ def with_sku_figures(totals: DataFrame) -> DataFrame:
 
 
 def sku_table(shop: Shop, refund_words: Sequence[str] = SKU_REFUND_WORDS) -> DataFrame:
+    """The item table over all of the shop's data."""
     weights = version_weights(shop.orders, shop.returns, refund_words)
     return with_sku_figures(sales_by_item(sales_lines(cart_lines(shop.cart_rows), weights))).drop(*SALES_CARRIED)
 

@@ -14,10 +14,12 @@ MAX_SET_SIZE = 4
 
 
 def basket_items(shop: Shop) -> DataFrame:
+    """One row per ordering session and item in its cart."""
     return materialize(semi_join(session_items(shop.cart_rows), shop.ordering_sessions))
 
 
 def association_rules(baskets: DataFrame, least: int = MIN_BASKETS) -> DataFrame:
+    """The pairs in at least so many baskets. Items that are rarer than that are dropped before any pairing."""
     items = common_items(baskets, least)
     pairs = sessions_as_groups(baskets, items).pairs(items.selectExpr("member", f"{least} AS least"))
     return named_pairs(pairs, items).selectExpr(
@@ -31,6 +33,7 @@ def association_rules(baskets: DataFrame, least: int = MIN_BASKETS) -> DataFrame
 
 
 def frequent_sets(baskets: DataFrame) -> DataFrame:
+    """The frequent sets of every size, each with its items in name order."""
     total = _basket_count(baskets)
     least = max(MIN_BASKETS, -(-total // FREQUENT_ONE_IN))
     items = common_items(baskets, least)
@@ -61,10 +64,17 @@ def _basket_count(baskets: DataFrame) -> int:
 
 
 def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every pair of items that shares at least three baskets, with confidence both ways and lift."""
+    """Every pair of items that shares at least three baskets, for cross-selling.
+
+    Confidence is the share of one item's baskets that also hold the other. A lift above 1 means that they meet more
+    often than chance would have it. Baskets of every size count.
+    """
     return association_rules(basket_items(open_shop(spark, source_dir)))
 
 
 def basket_frequent_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Candidates for bundles: every set of up to four items in at least three baskets, and at least one in 5000."""
+    """Candidates for bundles: every set of up to four items that is often ordered together.
+
+    Often means in at least three baskets and at least one in 5000. ``support`` is the set's share of all baskets.
+    """
     return frequent_sets(basket_items(open_shop(spark, source_dir)))

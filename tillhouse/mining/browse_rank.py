@@ -45,5 +45,9 @@ def browse_rank(item_views: DataFrame) -> DataFrame:
 
 
 def item_browse_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each item's moves in and out, and its PageRank in the graph of moves. The scores sum to 1."""
+    """Rank items by how much of the shop's browsing flows to them from other items.
+
+    A move is two consecutive views of different items in one session. The score is an item's PageRank in the graph of
+    moves, to within 0.1%; all scores sum to 1.
+    """
     return browse_rank(open_shop(spark, source_dir).item_views)

@@ -25,11 +25,14 @@ def account_links(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         .filter("token <> ''")
         .distinct()
     )
-    shared = held.groupBy("kind", "token").agg(F.min("a").alias("b"), F.count("*").alias("holders")).filter("holders > 1")
+    shared = (
+        held.groupBy("kind", "token").agg(F.min("a").alias("b"), F.count("*").alias("holders")).filter("holders > 1")
+    )
     return by_session.union(lookup(held, shared, ["kind", "token"], "inner").select("a", "b"))
 
 
 def identity_groups(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every distinct client with their group and its size."""
     linked = connected_components(account_links(sessions, orders))
     sized = lookup(linked, linked.groupBy("component").count(), "component").withColumnRenamed("node", "client_id")
     clients = sessions.select("client_id").filter("client_id IS NOT NULL").distinct()
@@ -39,6 +42,10 @@ def identity_groups(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def client_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every client with the group of accounts that chains of links connect them to, named by its smallest id."""
+    """Group the accounts that share a session, a phone or a payment token, directly or through others.
+
+    Such a group is one person or household, or a fraud ring. It is named by its smallest client id, and an unlinked
+    client is a group of one. Phones are compared by their digits; fillers such as all zeros link nobody.
+    """
     shop = open_shop(spark, source_dir)
     return identity_groups(shop.sessions, shop.orders)

@@ -26,6 +26,7 @@ def common_items(pairs: DataFrame, least: int) -> DataFrame:
 
 
 def sessions_as_groups(pairs: DataFrame, items: DataFrame) -> Groups:
+    """Treat each session as a group whose members are its numbered ``items``."""
     return Groups(lookup(pairs, items, "item_name", "inner").selectExpr("session_id AS group", "member"))
 
 
@@ -36,5 +37,9 @@ def named_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
         pairs = lookup(pairs, names, side)
     ordered = pairs.selectExpr("least(a_item, b_item) AS a", "greatest(a_item, b_item) AS b", "together")
     return ordered.selectExpr(
-        "a.item_name AS item_a", "b.item_name AS item_b", "a.sessions AS sessions_a", "b.sessions AS sessions_b", "together"
+        "a.item_name AS item_a",
+        "b.item_name AS item_b",
+        "a.sessions AS sessions_a",
+        "b.sessions AS sessions_b",
+        "together",
     )

@@ -85,8 +85,9 @@ def lookalike_pairs(accounts: DataFrame, min_score: float = MIN_SCORE) -> DataFr
 
 
 def client_fuzzy_match(spark: SparkSession, source_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
-    """One row per account and smaller account that it resembles, with the texts and their edit similarity.
+    """Accounts that are probably one person, judged by the names and addresses on their orders.
 
+    One row per account and smaller account that it resembles, with the texts and their edit similarity as evidence.
     ``person_id`` is the smallest account among all that such matches connect.
     """
     shop = open_shop(spark, source_dir)

@@ -10,7 +10,9 @@ MIN_AUDIENCE = 20
 MIN_SIMILARITY = 0.1
 
 
-def similar_items(item_views: DataFrame, min_audience: int = MIN_AUDIENCE, threshold: float = MIN_SIMILARITY) -> DataFrame:
+def similar_items(
+    item_views: DataFrame, min_audience: int = MIN_AUDIENCE, threshold: float = MIN_SIMILARITY
+) -> DataFrame:
     """A pair can reach the threshold only by sharing that part of each audience, which rules out most at once.
 
     The overlaps are counted, not estimated. At so low a threshold MinHash needs dozens of one-hash bands, each as
@@ -34,5 +36,9 @@ def similar_items(item_views: DataFrame, min_audience: int = MIN_AUDIENCE, thres
 
 
 def approx_similar_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of items, each seen in 20 sessions or more, whose audiences have a Jaccard similarity of at least 0.1."""
+    """Pairs of items that are viewed by largely the same sessions, for offering alternatives.
+
+    The similarity is the share of the sessions that saw either item which saw both (Jaccard). Pairs from 0.1 up are
+    returned, among items seen in at least 20 sessions.
+    """
     return similar_items(open_shop(spark, source_dir).item_views)

@@ -50,9 +50,10 @@ def fact_order_month_backfill(
     month: date = date(2024, 11, 1),
     first_load_before: date = date(2024, 12, 2),
 ) -> DataFrame:
-    """Repair one month of the stored order table from the whole input, and sum up every month afterwards.
+    """Repair one month of the stored order table after a loader outage, and sum up every month afterwards.
 
-    If the table does not exist yet, it is first stored as it stood at ``first_load_before``.
+    That month is computed again from the whole input. All other months keep their files, even if later rows would
+    change them. If the table does not exist yet, it is first stored as it stood at ``first_load_before``.
     """
     shop, orders = open_shop(spark, source_dir), MonthlyOrders(spark, target)
     if not orders.table.exists():

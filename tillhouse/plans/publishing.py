@@ -42,8 +42,9 @@ def warehouse_build(
 ) -> DataFrame:
     """The whole refresh: expose the views, publish the six tables and test their keys.
 
-    One row per table, with its key counts and whether it was published. Failed key tests are logged and stored in
-    ``audit/key_profile``, but do not stop publishing.
+    Returns one row per table with its key counts, and whether it was published or held back by a load error. Failed key
+    tests are logged and stored in ``audit/key_profile``, but do not stop publishing. Running it again on the same input
+    changes no rows.
     """
     warehouse = Warehouse(spark, target, conventions)
     refresh, _ = concurrently(
@@ -66,7 +67,10 @@ def resume_build(
     conventions: Conventions = Conventions(),
     despite_load_errors: bool = False,
 ) -> DataFrame:
-    """Finish a refresh that was stopped. One row per table, with the run that wrote it and its row count."""
+    """Finish a refresh that was stopped, leaving alone the tables that it had published from the same input.
+
+    Returns one row per stored table, with the run that wrote it and its row count.
+    """
     warehouse = Warehouse(spark, target, conventions)
     warehouse.refresh(source_dir, today, resume=True, despite_load_errors=despite_load_errors)
     tables = {name: warehouse.table(name) for name in MARTS}
@@ -80,32 +84,55 @@ def resume_build(
 
 
 def fact_order(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Publish one row per order with its client, cart, revenue and refund."""
+    """Publish one row per order with its client, cart, revenue and refund.
+
+    An order may have arrived in several versions; the one with the smallest client, session and time is kept. Its
+    revenue is the value of its session's whole cart, and its net revenue is 0 once a return line says 'yes'.
+    """
     return _publish(spark, source_dir, target, "fact_order")
 
 
 def fact_session(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Publish one row per session with its page, item and cart activity."""
+    """Publish one row per session with its page, item and cart activity.
+
+    Client, start, address and system are each the smallest value among the session's rows. Repeated views all count,
+    and views of sessions that were never loaded drop out.
+    """
     return _publish(spark, source_dir, target, "fact_session")
 
 
 def dim_client(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Publish one row per client with the latest device and the session and order history."""
+    """Publish one row per client with the latest device and the session and order history.
+
+    Orders reach a client through the sessions listed under them, so a session with two clients credits both. A session
+    without a readable time counts as the latest.
+    """
     return _publish(spark, source_dir, target, "dim_client")
 
 
 def dim_sku(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Publish units sold and returned, mean price and net revenue per item."""
+    """Publish units sold and returned, mean price and net revenue per item.
+
+    A cart row counts once for every version of every order of its session, times that order's return lines, and is
+    refunded where a line says 'true'. ``sku_sales_counted_once`` gives the figures without that double counting.
+    """
     return _publish(spark, source_dir, target, "dim_sku")
 
 
 def dim_employee(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Publish every hire line with each quit line of the same employee, as typed."""
+    """Publish every hire line paired with each quit line of the same employee, exactly as typed.
+
+    Nothing is parsed or merged, so repeated lines multiply. ``employee_spells`` gives the clean history.
+    """
     return _publish(spark, source_dir, target, "dim_employee")
 
 
 def dim_finance(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
-    """Publish the daily profit and loss through ``today``, in date order."""
+    """Publish the daily profit and loss on a gap-free calendar, in date order.
+
+    The calendar runs from the first order, bill, hire or quit to the last, but not past ``today`` or for more than
+    10,000 days. Booked costs use the HR bills; estimated costs use a 365th of each active salary in their place.
+    """
     return _publish(spark, source_dir, target, "dim_finance", today)
 
 

@@ -20,6 +20,7 @@ def closed_figures(spark: SparkSession, shop: Shop, target: str, close: date) ->
 
 
 def restated_days(closed: DataFrame, current: DataFrame) -> DataFrame:
+    """The days in both versions of the finance table on which revenue, booked costs or headcount differ."""
     watched = ("net_revenue", "total_costs_booked", "active_employee_count")
     return (
         closed.alias("closed")
@@ -38,9 +39,17 @@ def restated_days(closed: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def finance_restatement(
-    spark: SparkSession, source_dir: str, target: str | None = None, close: date = date(2024, 11, 30), today: date = TODAY
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    close: date = date(2024, 11, 30),
+    today: date = TODAY,
 ) -> DataFrame:
-    """The closed days whose revenue, costs or headcount have changed because rows arrived after the close."""
+    """The closed days whose revenue, costs or headcount have changed because rows arrived after the close.
+
+    The first run stores the finance table as it stood at the ``close``. Every run compares that snapshot with the
+    current figures, so that finance can decide what to restate.
+    """
     shop = open_shop(spark, source_dir)
     closed = closed_figures(spark, shop, target_or_scratch(spark, target), close)
     return restated_days(closed, finance_table(shop, today))

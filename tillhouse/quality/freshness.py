@@ -19,6 +19,8 @@ from tillhouse.staging.shop import Shop, open_shop
 
 @dataclass(frozen=True)
 class Limits:
+    """How old a delivery may be before it is a warning, and before it is an error."""
+
     warn_after: timedelta
     error_after: timedelta
 
@@ -44,6 +46,7 @@ _EVENT_TIMES = {"web_sessions": rules.SESSION_TIME, "web_item_views": "item_view
 
 
 def freshness(shop: Shop, now: datetime, limits: Mapping[str, Limits]) -> DataFrame:
+    """One row per table in ``limits``, even an empty one, with its latest delivery, age and status."""
     age = seconds_between("max_loaded_at", moment(now))
     return union_all(
         shop.raw(table)
@@ -84,10 +87,18 @@ def daily_lags(shop: Shop) -> DataFrame:
 def source_freshness(
     spark: SparkSession, source_dir: str, now: datetime = CHECKED_AT, limits: Mapping[str, Limits] = FRESHNESS_LIMITS
 ) -> DataFrame:
-    """How long ago each source was last loaded. ``overall_status`` gives the worst status in the report."""
+    """How long ago each source was last loaded, and whether that is a 'pass', a 'warn' or an 'error'.
+
+    Run it before a refresh, as stale sources give tables that look complete but are not. An empty table is an error.
+    ``overall_status`` gives the worst status in the report.
+    """
     return freshness(open_shop(spark, source_dir), now, limits)
 
 
 def source_sync_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per web feed and day: how many seconds its events took to be loaded, and how many broke the limits."""
+    """Per web feed and event day: how many seconds its rows took to be loaded, and how many broke the limits.
+
+    Freshness looks at the newest row only; this shows the stragglers. The median and the 95th percentile are exact. A
+    lag can be negative, because devices' clocks are off.
+    """
     return daily_lags(open_shop(spark, source_dir))

@@ -1,7 +1,9 @@
 WITH links(child_table, key, is_known) AS (
-    SELECT 'web_item_views', session_id::VARCHAR, session_id IN (SELECT session_id FROM web_sessions) FROM web_item_views
+    SELECT 'web_item_views', session_id::VARCHAR, session_id IN (SELECT session_id FROM web_sessions)
+    FROM web_item_views
     UNION ALL
-    SELECT 'web_page_views', session_id::VARCHAR, session_id IN (SELECT session_id FROM web_sessions) FROM web_page_views
+    SELECT 'web_page_views', session_id::VARCHAR, session_id IN (SELECT session_id FROM web_sessions)
+    FROM web_page_views
     UNION ALL
     SELECT 'web_orders', session_id::VARCHAR, session_id IN (SELECT session_id FROM web_sessions) FROM web_orders
     UNION ALL

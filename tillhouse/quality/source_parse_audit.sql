@@ -12,7 +12,8 @@ WITH cells(column_name, text, readable) AS (
     FROM (SELECT 'hire_date', hire_date FROM gd_hr_joins
           UNION ALL SELECT 'quit_date', quit_date FROM gd_hr_quits) dates(name, text)
 ), judged AS (
-    SELECT *, NOT readable AND trim(text, ' ') <> '' AS unreadable, count(*) OVER (PARTITION BY column_name, text) AS copies
+    SELECT *, NOT readable AND trim(text, ' ') <> '' AS unreadable,
+           count(*) OVER (PARTITION BY column_name, text) AS copies
     FROM cells
 )
 SELECT table_name, column_name, count(copies) - count(text) AS null_rows,

@@ -80,7 +80,10 @@ def parse_audit(rows: DataFrame, column: str, is_readable: Callable[[str], str])
 
 
 def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Missing, repeated and contradicting keys per source, before they multiply rows downstream."""
+    """Missing, repeated and contradicting keys per source, before they multiply rows downstream.
+
+    One row per keyed source. A key contradicts itself if its rows differ in any raw value but the delivery stamp.
+    """
     shop = open_shop(spark, source_dir)
     return union_all(
         key_audit(shop.raw(table).drop(SYNCED), key).selectExpr(f"'{table}' AS table_name", "*")
@@ -89,7 +92,11 @@ def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per source whose session, order or employee is unknown."""
+    """Rows per source whose session, order or employee is unknown.
+
+    The published tables drop such rows or leave them unmatched without a word. One row per referring table, with its
+    null references, its dangling rows and the distinct keys among those.
+    """
     shop = open_shop(spark, source_dir)
     return union_all(
         orphan_audit(shop.raw(child), shop.raw(parent), SOURCE_KEYS[parent]).selectExpr(
@@ -100,9 +107,15 @@ def source_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many raw values cannot be read as the times, dates and numbers they stand for, and the commonest of them."""
+    """How many raw values cannot be read as the times, dates and numbers they stand for.
+
+    One row per text column, in which every value counts as null, blank, readable or unreadable. The commonest
+    unreadable value is given too, as it usually points to the cause.
+    """
     shop = open_shop(spark, source_dir)
     return union_all(
-        parse_audit(shop.raw(table), column, test).selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
+        parse_audit(shop.raw(table), column, test).selectExpr(
+            f"'{table}' AS table_name", f"'{column}' AS column_name", "*"
+        )
         for (table, column), test in IS_READABLE.items()
     )

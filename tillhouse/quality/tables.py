@@ -32,12 +32,19 @@ def column_drift(model: str, rows: DataFrame, documented: Iterable[str]) -> Data
 
 
 def dq_report(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
-    """The twelve key tests. ``overall_status`` turns the report into one pass or fail."""
+    """The twelve key tests: the key of each of the six tables should be unique and never null.
+
+    ``failures`` counts the keys that stand on several rows, or the rows without a key. All tests run even if some fail.
+    ``overall_status`` turns the report into one pass or fail.
+    """
     return key_tests(key_profile(_tables(spark, source_dir, target, today)))
 
 
 def dq_failing_keys(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
-    """Store the key values behind every failed test in ``audit/failing_keys``, to be fixed at the source."""
+    """Store the key values behind every failed key test in ``audit/failing_keys``, to be fixed at the source.
+
+    One row per repeated key and one per table with null keys, each with its row count. Every run replaces the list.
+    """
     audit = Warehouse(spark, target).audit("failing_keys")
     audit.replace(failing_keys(_tables(spark, source_dir, target, today)))
     return audit.read()
@@ -53,7 +60,10 @@ def dq_consistency(spark: SparkSession, source_dir: str, target: str | None = No
 
 
 def schema_drift(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
-    """Compare the documented columns with those really built, and show how well each is filled."""
+    """Compare the documented columns of the six tables with those really built, and count each one's nulls.
+
+    A column is 'ok', 'missing' if it is only documented, or 'undocumented' if it is only built.
+    """
     tables = _tables(spark, source_dir, target, today)
     return union_all(column_drift(name, rows, DOCUMENTED_COLUMNS[name]) for name, rows in tables.items())
 

@@ -19,6 +19,7 @@ _IS_TIMED = "session_id IS NOT NULL AND item_view_at IS NOT NULL"
 
 
 def funnel(shop: Shop) -> DataFrame:
+    """Sessions, views and orders are each reduced to one row per session before they are joined."""
     sessions = (
         shop.sessions.filter("session_id IS NOT NULL")
         .groupBy("session_id")
@@ -121,7 +122,8 @@ def peak_minutes(views: DataFrame) -> DataFrame:
     """
     spans = views.selectExpr("session_id", "item_view_at AS start", "item_view_at + INTERVAL 1 MINUTE AS stop")
     steps = spans.withColumns({"first": hour_of("start"), "last": hour_of("stop")}).selectExpr(
-        "session_id", "stack(3, first, start, 1, last, stop, -1, last, last, if(first < last, 1, 0)) AS (hour, at, step)"
+        "session_id",
+        "stack(3, first, start, 1, last, stop, -1, last, last, if(first < last, 1, 0)) AS (hour, at, step)",
     )
     in_view = F.sum("step").over(Window.partitionBy("session_id", "hour").orderBy("at"))
     moments = totals_by(steps.filter("step <> 0"), "session_id", "hour", "at").withColumn("in_view", in_view)
@@ -156,21 +158,36 @@ def crawlers(item_views: DataFrame) -> DataFrame:
 
 
 def conversion_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day and operating system: how many sessions get as far as a view, a cart and an order."""
+    """Per day and operating system: how many sessions get as far as a view, a cart and an order.
+
+    It shows where visitors drop out, and whether one platform does worse. A session belongs to the day of its earliest
+    readable start. Sessions that ordered without a cart are counted apart, and not as conversions.
+    """
     return funnel(open_shop(spark, source_dir))
 
 
 def page_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per page: how often the sessions that saw it ordered, compared with all sessions that saw any page."""
+    """Per page: how often the sessions that saw it went on to order.
+
+    Names are compared without case and outer spaces. ``lift`` is the page's rate over that of all sessions with a page
+    view, and ``only_page_sessions`` counts those that saw nothing else.
+    """
     shop = open_shop(spark, source_dir)
     return conversion_by_page(shop.page_views, shop.ordering_sessions)
 
 
 def item_view_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each session's item views cut into visits at pauses of over 30 minutes."""
+    """Each session's item views cut into visits at pauses of over 30 minutes.
+
+    Some session ids never expire, so a session is not always one sitting. One row per visit, numbered within its
+    session, with its times, views, distinct items and the value put into the cart.
+    """
     return visits(open_shop(spark, source_dir).item_views)
 
 
 def crawler_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sessions that browse too fast or too long for a person, and so inflate the view counts."""
+    """Sessions that browse too fast or too long for a person, and so inflate the view counts.
+
+    Too fast is 30 or more item views within any 60 seconds; too long is over a day from the first view to the last.
+    """
     return crawlers(open_shop(spark, source_dir).item_views)

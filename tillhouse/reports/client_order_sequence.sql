@@ -7,7 +7,8 @@ WITH started AS (
     FROM known_orders
     WINDOW history AS (PARTITION BY client_id ORDER BY order_at_ts, order_id)
 )
-SELECT order_id, client_id, order_number, previous_order_id, order_at_ts::DATE - previous_at::DATE AS days_since_previous,
+SELECT order_id, client_id, order_number, previous_order_id,
+       order_at_ts::DATE - previous_at::DATE AS days_since_previous,
        running_net_revenue,
        (SELECT count(started.session_id) FROM started
         WHERE client_id = numbered.client_id AND start <= order_at_ts

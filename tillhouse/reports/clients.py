@@ -49,7 +49,9 @@ def rfm_scores(clients: DataFrame) -> DataFrame:
     values = clients.selectExpr(f"stack({len(_SCORED)}, {measures}) AS (score, value)")
 
     def steps_of(score: str) -> str:
-        reached = [f"score = '{score}' AND {SCORE_LEVELS} * below >= {level} * total" for level in range(1, SCORE_LEVELS)]
+        reached = [
+            f"score = '{score}' AND {SCORE_LEVELS} * below >= {level} * total" for level in range(1, SCORE_LEVELS)
+        ]
         return f"array({', '.join(f'min(value) FILTER (WHERE {test})' for test in reached)}) AS {score}"
 
     steps = value_ranks(values, ["score"], "value").selectExpr(f"struct({', '.join(map(steps_of, _SCORED))})")
@@ -60,6 +62,7 @@ def rfm_scores(clients: DataFrame) -> DataFrame:
 
 
 def cohorts(orders: DataFrame, today: date) -> DataFrame:
+    """Orders are summed per client and month first, so the windows meet only one row per month."""
     active = (
         client_orders(orders, today)
         .groupBy("client_id", month_of("order_at_ts").alias("month"))
@@ -117,16 +120,28 @@ def order_sequence(orders: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def client_rfm_scores(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """Every buyer scored from 1 to 5 on recency, frequency and money. Equal values get equal scores."""
+    """Every buyer scored from 1 to 5 on how recently, how often and for how much they have ordered.
+
+    Marketing picks its audiences by these. A score is the fifth of all buyers that a client reaches by counting only
+    those who do strictly worse, so equal values always get equal scores.
+    """
     return rfm_scores(materialize(buyers(order_revenues(open_shop(spark, source_dir)), today)))
 
 
 def client_cohort_retention(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """For each month's first-time buyers: how many order in each later month, and what a client is worth so far."""
+    """For each month's first-time buyers: how many order in each later month, and what a client is worth so far.
+
+    One row per cohort and month through that of ``today``, also for months without orders. A refunded order counts as
+    activity but not as revenue.
+    """
     return cohorts(order_revenues(open_shop(spark, source_dir)), today)
 
 
 def client_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each client's orders numbered in time, with the days and the sessions since the order before."""
+    """Each client's orders numbered in time, with what led up to each.
+
+    Every order with a client and a time gets the order before it, the days and the number of sessions since then, and
+    the client's net revenue so far.
+    """
     shop = open_shop(spark, source_dir)
     return order_sequence(order_revenues(shop), shop.sessions)

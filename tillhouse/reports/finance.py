@@ -19,6 +19,7 @@ USUAL_WEEKS = 8
 
 
 def monthly_results(finance: DataFrame) -> DataFrame:
+    """Roll the rows of the finance table up to months."""
     summed = ("net_revenue", "total_costs_booked", "booked_profit", "estimated_profit")
     months = finance.groupBy(month_of("finance_date").alias("finance_month")).agg(
         F.count("*").alias("day_count"),
@@ -38,6 +39,7 @@ def monthly_results(finance: DataFrame) -> DataFrame:
 
 
 def revenue_trend(orders: DataFrame, today: date) -> DataFrame:
+    """The orders' net revenue on a gap-free calendar, with its moving means and flags."""
     by_day = orders.groupBy(F.to_date("order_at_ts").alias("order_date"))
     sales = by_day.agg(money_sum("net_item_revenue").alias("net_revenue"))
     days = fill_calendar(sales.filter(F.col("order_date") <= today), "order_date")
@@ -47,7 +49,9 @@ def revenue_trend(orders: DataFrame, today: date) -> DataFrame:
         window = in_order.rowsBetween(1 - span, 0)
         return ratio(F.sum("net_revenue").over(window), F.count("*").over(window)).alias(f"avg_{span}_days")
 
-    weeks = F.array_sort(F.array(*[F.lag("net_revenue", 7 * week).over(in_order) for week in range(1, USUAL_WEEKS + 1)]))
+    weeks = F.array_sort(
+        F.array(*[F.lag("net_revenue", 7 * week).over(in_order) for week in range(1, USUAL_WEEKS + 1)])
+    )
     middle = USUAL_WEEKS // 2
     # Twice the median is still a whole number of cents, so the flags are decided exactly.
     twice_usual = f"CASE WHEN weeks[{USUAL_WEEKS - 1}] IS NOT NULL THEN weeks[{middle - 1}] + weeks[{middle}] END"
@@ -64,6 +68,7 @@ def revenue_trend(orders: DataFrame, today: date) -> DataFrame:
 
 
 def expense_breakdown(expenses: DataFrame, today: date) -> DataFrame:
+    """Sum cleaned expense lines by month and folded type."""
     lines = expenses.withColumns({"expense_month": month_of("expense_date"), "expense_type": folded("expense_type")})
     is_shown = F.col("expense_type").isin(*EXPENSE_COLUMNS) & (F.col("expense_date") <= today)
     types = lines.groupBy("expense_month", "expense_type").agg(
@@ -77,15 +82,27 @@ def expense_breakdown(expenses: DataFrame, today: date) -> DataFrame:
 
 
 def pnl_monthly(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """The profit and loss by month, with margin, profit for the year so far and revenue against the year before."""
+    """The profit and loss by month, with margin, profit for the year so far and revenue against the year before.
+
+    ``payroll_gap`` is the estimated payroll less the HR bills, which is what separates the booked from the estimated
+    profit.
+    """
     return monthly_results(finance_table(open_shop(spark, source_dir), today))
 
 
 def revenue_trend_daily(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """Daily net revenue with moving means, flagged if over twice or under half the median of its last eight weekdays."""
+    """Daily net revenue with its 7-day and 28-day means, and a flag on unusual days.
+
+    What is usual is the median of the same weekday over the eight weeks before. A day with over twice that is a
+    'spike', one with under half a 'slump'.
+    """
     return revenue_trend(order_revenues(open_shop(spark, source_dir)), today)
 
 
 def expenses_by_type_monthly(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """Expenses by month and type, with what the profit and loss leaves out: other types, undated and future bills."""
+    """Expenses by month and type, with each type's share of its month.
+
+    ``left_out_amount`` is what the finance table cannot show: types other than its four, undated bills and bills dated
+    after ``today``.
+    """
     return expense_breakdown(open_shop(spark, source_dir).expenses, today)

@@ -1,6 +1,7 @@
 -- uses: employee_spells
 SELECT title, report_month,
-       count(*) FILTER (hire_date < report_month AND ifnull(end_date, report_month) >= report_month) AS opening_headcount,
+       count(*) FILTER (hire_date < report_month
+                        AND ifnull(end_date, report_month) >= report_month) AS opening_headcount,
        count(*) FILTER (date_trunc('month', hire_date) = report_month) AS hires,
        count(*) FILTER (date_trunc('month', end_date) = report_month) AS leavers,
        opening_headcount + hires - leavers AS closing_headcount,

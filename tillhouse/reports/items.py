@@ -22,6 +22,7 @@ MIN_PRICE_RANGE = "1.05"
 
 
 def sales_counted_once(shop: Shop) -> DataFrame:
+    """Orders and returns only decide whether a session bought and was refunded, so their repeats do not matter."""
     refund_lines = shop.returns.filter(says(F.trim("is_refunded"), ALL_REFUND_WORDS))
     refunds = refund_lines.selectExpr("order_id", "true AS refunded").distinct()
     placed = shop.orders.selectExpr("session_id", "cast(order_id AS string) AS order_id")
@@ -110,6 +111,7 @@ def best_sellers(sales: DataFrame, places: int) -> DataFrame:
 
 
 def abc_classes(skus: DataFrame) -> DataFrame:
+    """Rank the rows of the item table by revenue. The running sum is spread over many tasks."""
     earning = skus.filter("item_name IS NOT NULL AND net_revenue > 0").selectExpr(
         "item_name", "net_revenue", "-net_revenue AS descending"
     )
@@ -180,32 +182,56 @@ def price_response(item_views: DataFrame) -> DataFrame:
 
 
 def sku_sales_counted_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Item sales without the item table's double counting, less cart removals, accepting both refund spellings."""
+    """Item sales without the item table's double counting.
+
+    Each ordering session counts once, however many orders, versions and return lines it has. Units taken out of the
+    cart again are subtracted, and both 'yes' and 'true' mean a refund. A session pays the highest price at which it
+    added the item.
+    """
     return sales_counted_once(open_shop(spark, source_dir))
 
 
 def sku_cart_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per item: the sessions that view it, put it in the cart and order, and the value left in abandoned carts."""
+    """Per item: the sessions that view it, put it in the cart and order.
+
+    It tells items that fail to attract from those that are left at the till. ``abandoned_value`` is the item's value in
+    the carts of sessions that never ordered.
+    """
     shop = open_shop(spark, source_dir)
     return cart_funnel(shop.item_views, shop.ordering_sessions)
 
 
 def top_skus_monthly(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
-    """Each month's best-selling items by revenue, with their share and their place in the month before."""
+    """Each month's best-selling items by revenue, with their share and their place in the month before.
+
+    A cart counts once, in the month of its session's first order; refunds are ignored. The earlier place is that among
+    all items, so it also shows how far a newcomer has climbed.
+    """
     shop = open_shop(spark, source_dir)
     return best_sellers(materialize(monthly_sales(shop.cart_rows, shop.orders)), places)
 
 
 def sku_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Items in class A (the first 80% of net revenue), B (up to 95%) and C (the rest)."""
+    """Items in class A (the first 80% of net revenue), B (up to 95%) and C (the rest), for stock planning.
+
+    The item that crosses a limit still belongs to the better class. Items without revenue are left out.
+    """
     return abc_classes(materialize(sku_table(open_shop(spark, source_dir)).select("item_name", "net_revenue")))
 
 
 def sku_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each item's price periods, taking the price shown most often on a day as that day's price."""
+    """Each item's price periods, rebuilt from what visitors were shown, as the shop keeps no price list.
+
+    A day's price is the one shown most often, the highest on a tie, so coupons do not start a period. Days without
+    views do not end one.
+    """
     return price_periods(open_shop(spark, source_dir).item_views)
 
 
 def sku_price_response(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per item: how the chance of being put into the cart changes with the logarithm of the price shown."""
+    """Per item: how the chance of being put into the cart changes with the logarithm of the price shown.
+
+    ``slope`` and ``intercept`` give the least-squares line, and ``elasticity`` is the slope over the cart rate. Only
+    items with at least 30 views and prices at least 5% apart are fitted.
+    """
     return price_response(open_shop(spark, source_dir).item_views)

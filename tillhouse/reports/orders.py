@@ -47,6 +47,7 @@ def return_line_counts(returns: DataFrame) -> DataFrame:
 
 
 def refund_status(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Judge each distinct order id by its return lines. No flag is ever null."""
     ids = with_text_ids(orders.select("order_id").dropna()).distinct()
     counted = ids.join(return_line_counts(returns), "order_id", "left").fillna(0)
     return counted.selectExpr(
@@ -60,11 +61,15 @@ def refund_status(orders: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def revenue_differences(shop: Shop, orders: DataFrame) -> DataFrame:
+    """Work out what each order adds to the item table, and hold that against the order table's ``orders``."""
     carts = totals_by(shop.cart_rows.select("session_id", "cart_value"), "session_id")
     as_items = (
         lookup(version_weights(shop.orders, shop.returns), carts, "session_id")
         .groupBy("order_id")
-        .agg(money_sum("cart_value * (times - times_refunded)").alias("sku_revenue"), F.expr("count(*) AS order_versions"))
+        .agg(
+            money_sum("cart_value * (times - times_refunded)").alias("sku_revenue"),
+            F.expr("count(*) AS order_versions"),
+        )
     )
     return (
         orders.selectExpr("order_id", "net_item_revenue AS order_revenue")
@@ -152,34 +157,55 @@ def return_lags(orders: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def order_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders that arrived in contradicting versions. The order table keeps one of them; item sales count all."""
+    """Orders that arrived in contradicting versions. The order table keeps one of them; item sales count all.
+
+    One row per such order, with the columns that differ, the spread of its shipping costs and whether its day moves.
+    """
     return version_conflicts(open_shop(spark, source_dir).orders)
 
 
 def order_refund_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each order is refunded by the order table's rule, by the item table's, and by either once trimmed."""
+    """Whether each order is refunded, by the order table's rule and by the item table's.
+
+    The first listens for 'yes' and the second for 'true', so they often disagree. ``refunded_either`` accepts both,
+    also with spaces around them.
+    """
     shop = open_shop(spark, source_dir)
     return refund_status(shop.orders, shop.returns)
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders whose net revenue differs between the order and item tables, with the counts that explain why."""
+    """Orders whose net revenue differs between the order table and the item table.
+
+    The counts beside the difference explain it: several versions or return lines multiply item sales, and the two
+    tables listen for different refund words.
+    """
     shop = open_shop(spark, source_dir)
     return revenue_differences(shop, order_revenues(shop))
 
 
 def order_revenue_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A session's cart split among its orders by time, beside the whole cart that the order table credits to each."""
+    """A session's cart split among its orders by time, so that no cart row counts twice.
+
+    Each cart row goes to the first order placed at or after it. ``excess_revenue`` is how much more the order table
+    credits to the order, which gives every order the whole cart.
+    """
     shop = open_shop(spark, source_dir)
     return allocated_revenue(order_revenues(shop), shop.cart_rows)
 
 
 def sales_by_state_and_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders, clients, revenue, shipping and tax by state and payment method. Null marks a subtotal."""
+    """Orders, clients, revenue, shipping and sales tax by state and payment method, with all subtotals.
+
+    Both labels are compared without case and outer spaces, and a missing one is 'unknown'. Null marks a subtotal.
+    """
     return sales_cube(order_table(open_shop(spark, source_dir)))
 
 
 def return_lag_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each month's orders: how many come back, and how many days later."""
+    """For each month's orders: how many come back, and how many days later.
+
+    Any return line counts, refunded or not. The lag runs to the first return that is not dated before the order.
+    """
     shop = open_shop(spark, source_dir)
     return return_lags(shop.orders, shop.returns)

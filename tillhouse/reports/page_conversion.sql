@@ -7,7 +7,8 @@ WITH shown AS (
 )
 SELECT page AS page_name, count(*) AS page_views, count(DISTINCT session_id) AS session_count,
        count(DISTINCT session_id) FILTER (alone) AS only_page_sessions,
-       count(DISTINCT session_id) FILTER (ordered) AS ordering_sessions, ordering_sessions / session_count AS conversion_rate,
+       count(DISTINCT session_id) FILTER (ordered) AS ordering_sessions,
+       ordering_sessions / session_count AS conversion_rate,
        conversion_rate / (SELECT nullif(count(DISTINCT session_id) FILTER (ordered), 0) / count(DISTINCT session_id)
                           FROM shown) AS lift
 FROM shown

@@ -8,7 +8,8 @@ WITH months AS (
 )
 SELECT *, booked_profit::DOUBLE / nullif(net_revenue, 0)::DOUBLE AS booked_margin,
        (SELECT sum(booked_profit) FROM months
-        WHERE finance_month BETWEEN date_trunc('year', this.finance_month) AND this.finance_month) AS profit_year_to_date,
+        WHERE finance_month BETWEEN date_trunc('year', this.finance_month)
+          AND this.finance_month) AS profit_year_to_date,
        net_revenue::DOUBLE / (SELECT nullif(net_revenue, 0)::DOUBLE FROM months
                               WHERE finance_month = this.finance_month - INTERVAL 1 YEAR) AS revenue_ratio
 FROM months this

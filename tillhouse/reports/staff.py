@@ -64,6 +64,7 @@ def spells_of(shop: Shop) -> DataFrame:
 
 
 def payroll_comparison(spells: DataFrame, published_moves: DataFrame, today: date) -> DataFrame:
+    """Walk one calendar with the starts and ends of the spells and with the published ``staff_moves``."""
     starts = spells.selectExpr("hire_date AS finance_date", "1L AS spells_in", "annual_salary AS pay_in")
     ends = spells.selectExpr("end_date AS finance_date", "1L AS spells_out", "annual_salary AS pay_out")
     moves = totals_by(union_all([starts, ends, published_moves]).dropna(subset=["finance_date"]), "finance_date")
@@ -82,6 +83,7 @@ def payroll_comparison(spells: DataFrame, published_moves: DataFrame, today: dat
 
 
 def monthly_headcount(spells: DataFrame, today: date) -> DataFrame:
+    """Count starts and ends per title and month, and carry the balance forward."""
     begun = spells.filter(F.col("hire_date") <= today)
     moves = begun.selectExpr("title", "stack(2, hire_date, 1, 0, end_date, 0, 1) AS (day, hires, leavers)").dropna()
     months = totals_by(moves.withColumn("report_month", month_of("day")).drop("day"), "title", "report_month")
@@ -122,7 +124,10 @@ def survival_curves(spells: DataFrame, today: date) -> DataFrame:
     tenures = (
         spells.filter(F.col("hire_date") <= today)
         .groupBy("title", F.datediff(F.least("end_date", F.lit(today)), "hire_date").alias("tenure_days"))
-        .agg(F.count("*").alias("spells"), F.count_if(F.col("has_quit") & (F.col("end_date") <= today)).alias("departures"))
+        .agg(
+            F.count("*").alias("spells"),
+            F.count_if(F.col("has_quit") & (F.col("end_date") <= today)).alias("departures"),
+        )
     )
     title = Window.partitionBy("title")
     return (
@@ -134,33 +139,55 @@ def survival_curves(spells: DataFrame, today: date) -> DataFrame:
 
 
 def employee_spells(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A clean employment history: rehires kept apart, repeated lines merged, and no spells overlapping."""
+    """A clean employment history: one row per employee and hire date.
+
+    Rehires are kept apart and repeated lines merged. A spell ends with its quit or else on the day before the next
+    hire, so an employee's spells never overlap.
+    """
     return spells_of(open_shop(spark, source_dir))
 
 
 def payroll_daily_by_city(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """The finance table's headcount and estimated payroll per day and city, as typed."""
+    """The finance table's headcount and estimated payroll per day and city, as typed.
+
+    It follows that table's rules, so repeated sheet lines raise payroll but not headcount. A city has a row on every
+    day on which it has staff.
+    """
     moves = staff_moves(open_shop(spark, source_dir), today, ["city"])
     days = with_payroll(fill_calendar(moves, "finance_date", ["city"], F.lit(today)), ["city"])
     return days.filter("pairs > 0").select("finance_date", "city", "active_employee_count", "estimated_payroll_expense")
 
 
 def payroll_daily_clean_hr(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """Daily headcount and payroll from the clean spells, beside the published estimate."""
+    """Daily headcount and payroll from the clean spells, beside the published estimate.
+
+    The published one misses hires whose date stands inside other text and pays repeated lines twice. This shows how far
+    off that makes it.
+    """
     shop = open_shop(spark, source_dir)
     return payroll_comparison(spells_of(shop), staff_moves(shop, today), today)
 
 
 def headcount_monthly(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """Hires, leavers, headcount and attrition per title and month."""
+    """Hires, leavers, opening and closing headcount per job title and month, without gaps.
+
+    The attrition rate is the leavers among all who held the title at any time in the month.
+    """
     return monthly_headcount(employee_spells(spark, source_dir), today)
 
 
 def salary_bands(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """Each current employee's salary against the quartiles of their title, and its rank there."""
+    """Each current employee's salary against the quartiles of their job title, for pay reviews.
+
+    Quartiles are exact and interpolated. Rank 1 earns the most, and equal salaries share a rank.
+    """
     return salaries_in_bands(employee_spells(spark, source_dir), today)
 
 
 def employee_survival(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
-    """Per title, the estimated share of hires still employed after each length of service."""
+    """Per job title, the estimated share of hires still employed after each length of service.
+
+    A plain mean tenure would be too short, as it cannot count those who have not left yet. One row per title and tenure
+    at which someone quit.
+    """
     return survival_curves(employee_spells(spark, source_dir), today)

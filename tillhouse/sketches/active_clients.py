@@ -21,15 +21,20 @@ SPANS = {"clients_1_day": 1, "clients_7_days": 7, "clients_28_days": 28}
 
 
 def summary_table(spark: SparkSession, target: str) -> Table:
+    """Where the daily summaries are kept, for ``clients_between`` to answer later questions."""
     return Table(spark, f"{target}/summaries/daily_clients")
 
 
 def daily_summaries(sessions: DataFrame) -> DataFrame:
+    """One row per day with its signed-in session rows and a sketch of their ``clients``."""
     # Ids are hashed first because a sketch skips empty text, and an empty id is a client like any other.
     return (
         sessions.filter("client_id IS NOT NULL")
         .groupBy(F.to_date("session_at_ts").alias("session_date"))
-        .agg(F.count("*").alias("session_rows"), F.theta_sketch_agg(F.xxhash64("client_id"), SKETCH_BITS).alias("clients"))
+        .agg(
+            F.count("*").alias("session_rows"),
+            F.theta_sketch_agg(F.xxhash64("client_id"), SKETCH_BITS).alias("clients"),
+        )
         .filter("session_date IS NOT NULL")
     )
 
@@ -62,8 +67,14 @@ def _union() -> Column:
     return F.theta_union_agg("clients", SKETCH_BITS)
 
 
-def approx_active_clients(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
-    """Store the daily summaries, and estimate from them every day's active clients over 1, 7 and 28 days."""
+def approx_active_clients(
+    spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Estimate every day's distinct clients over 1, 7 and 28 days, and store the daily summaries behind them.
+
+    Distinct counts cannot be added across days, but the summaries can be merged, so any other span can later be
+    estimated without the raw rows.
+    """
     summaries = summary_table(spark, target_or_scratch(spark, target))
     summaries.replace(daily_summaries(open_shop(spark, source_dir).sessions))
     return rolling_clients(summaries.read().filter(F.col("session_date") <= today))

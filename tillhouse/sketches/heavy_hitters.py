@@ -28,5 +28,9 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_
 
 
 def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sessions and items with at least 0.5% of all item views, with estimated counts."""
+    """The sessions and items with at least 0.5% of all item views, with estimated counts.
+
+    One scan without a shuffle of rows finds the probes and best sellers that distort averages. Counts are within 0.1%
+    of all views.
+    """
     return heavy_hitters(open_shop(spark, source_dir).item_views, ["session_id", "item_name"])

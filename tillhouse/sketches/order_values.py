@@ -29,5 +29,9 @@ def value_quantiles(orders: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order value per month and, under a null month, overall."""
+    """The estimated median, 90th and 99th percentile of order value per month and, under a null month, overall.
+
+    The value is the gross revenue. Each estimate is the value of a real order, within 0.05% of the wanted rank. The
+    count and the maximum are exact.
+    """
     return value_quantiles(order_revenues(open_shop(spark, source_dir)))

@@ -63,7 +63,11 @@ class ExpenseSheets:
 
 
 def load_expense_sheets(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Land the CSV sheets under ``source_dir``, and return all stored records with their status."""
+    """Land the monthly CSV sheets under ``source_dir`` in a typed table, and set broken records aside.
+
+    People add total lines and typos to these sheets. Such a record goes to the quarantine with its text and file name,
+    and does not fail the load. Loading a month again replaces it. Returns every stored record with its status.
+    """
     sheets = ExpenseSheets(spark, target)
     sheets.load(source_dir)
     return sheets.records()

@@ -55,7 +55,11 @@ class OrderExports:
 
 
 def load_order_exports(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Land the JSON files under ``source_dir`` that are new, and return the raw table."""
+    """Land the files of JSON lines under ``source_dir`` that no earlier run has loaded, and return the raw table.
+
+    A line that is cut off or has a field of the wrong type goes to the quarantine with its text and file name.
+    ``load_run`` tells which run stored each row.
+    """
     exports = OrderExports(spark, target)
     exports.load(source_dir)
     return exports.loaded.read()

@@ -14,6 +14,7 @@ class MissingColumnError(ValueError):
 
 
 def source_path(source_dir: str, table: str) -> str:
+    """Where a raw table lies in a source folder."""
     return f"{str(source_dir).rstrip('/')}/{table}.parquet"
 
 

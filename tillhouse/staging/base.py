@@ -12,6 +12,8 @@ from tillhouse.staging import rules
 
 @dataclass(frozen=True)
 class BaseView:
+    """The cleaned form of one raw table: SQL expressions for its columns, and which rows stay."""
+
     name: str
     source: str
     columns: tuple[str, ...]
@@ -19,10 +21,12 @@ class BaseView:
     distinct: bool = False
 
     def apply(self, raw: DataFrame) -> DataFrame:
+        """The view's rows, from the raw rows."""
         rows = raw.filter(self.where).selectExpr(*self.columns)
         return rows.distinct() if self.distinct else rows
 
     def statement(self, relation: str) -> str:
+        """The same as a query over a named relation, for the catalog."""
         quantifier = "DISTINCT" if self.distinct else "ALL"
         return f"SELECT {quantifier} {', '.join(self.columns)} FROM {relation} WHERE {self.where}"
 

@@ -1,4 +1,4 @@
-"""Jobs that show the base layer."""
+"""Jobs that show the base layer: each raw table typed and cleaned, but not yet joined or summed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,11 @@ def register_base_views(spark: SparkSession, source_dir: str, target: str) -> No
 
 
 def base_layer_views(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Register the base views, and count for each the rows of its source, its own rows and those it drops."""
+    """Register the eight base views in schema ``base``, and account for the rows that each one drops.
+
+    One row per view with the row counts of its source and of itself. Only two can differ: the order view drops repeated
+    deliveries, and the expense view drops blank lines and unreadable amounts.
+    """
     shop = open_shop(spark, source_dir)
     sources = {view: shop.raw(view.source) for view in base.BASE_VIEWS}
     register_base_views(spark, source_dir, target_or_scratch(spark, target))
@@ -47,12 +51,16 @@ def _staged(spark: SparkSession, source_dir: str, view: base.BaseView) -> DataFr
 
 
 def stg_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every session row, with its id as text."""
+    """Every session row, with its id as text. Repeats stay, and the start time is still the text that was sent."""
     return _staged(spark, source_dir, base.SESSIONS)
 
 
 def stg_item_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every item view, with whole quantities and prices in cents. Unusable numbers are null, with a warning."""
+    """Every item view, with its session id as text, whole quantities and prices in cents.
+
+    Halves are rounded away from zero. A number that is NaN, infinite or too large becomes null and raises a
+    ``LoadErrorWarning``, because revenue is computed from these columns.
+    """
     return _staged(spark, source_dir, base.ITEM_VIEWS)
 
 
@@ -62,25 +70,34 @@ def stg_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct order row once, compared after conversion. Unreadable tax rates are null, with a warning."""
+    """Each distinct order row once, however often the loader delivered it.
+
+    Rows are compared after conversion, so the costs '7.5' and '7.50' are one row. Versions of an order that really
+    differ all stay. An unreadable shipping cost is just null; an unreadable tax rate also raises a
+    ``LoadErrorWarning``.
+    """
     return _staged(spark, source_dir, base.ORDERS)
 
 
 def stg_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every return line, as typed."""
+    """Every return line. Its order id and refund word stay as typed, because the tables match them exactly."""
     return _staged(spark, source_dir, base.RETURNS)
 
 
 def stg_expenses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Filled expense lines, with their amounts as money. Lines with unreadable amounts drop out, with a warning."""
+    """The expense lines that have a type and an amount, with the amount as money.
+
+    All but digits, points and minus signs is dropped from the amount, so '$1,234.50' is 1234.50. If what is left is no
+    number, or has over eight whole digits, the line drops out and raises a ``LoadErrorWarning``.
+    """
     return _staged(spark, source_dir, base.EXPENSES)
 
 
 def stg_hr_joins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every hire line, with its date pulled out of free text."""
+    """Every hire line, with its date pulled out of free text such as 'start 2021-03-15'; null if there is none."""
     return _staged(spark, source_dir, base.HIRES)
 
 
 def stg_hr_quits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every leaver's line, with its date read leniently."""
+    """Every leaver's line. The quit date is null unless the whole text, but for outer spaces, is a real YYYY-MM-DD."""
     return _staged(spark, source_dir, base.QUITS)

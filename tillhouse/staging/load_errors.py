@@ -34,6 +34,8 @@ class LoadErrorWarning(UserWarning):
 
 @dataclass(frozen=True)
 class LoadError:
+    """How many rows of one raw column are unusable, with the smallest of their values."""
+
     table: str
     column: str
     rows: int
@@ -46,7 +48,9 @@ class LoadError:
 def broken_values(raw: DataFrame, table: str) -> DataFrame:
     """One row per broken value of a raw table: ``table``, ``column`` and the ``value`` as text."""
     tests = IS_BROKEN[table]
-    cells = ", ".join(f"'{column}', CASE WHEN {test} THEN cast({column} AS string) END" for column, test in tests.items())
+    cells = ", ".join(
+        f"'{column}', CASE WHEN {test} THEN cast({column} AS string) END" for column, test in tests.items()
+    )
     suspects = raw.filter(" OR ".join(f"({test})" for test in tests.values()))
     values = suspects.selectExpr(f"'{table}' AS table", f"stack({len(tests)}, {cells}) AS (column, value)")
     return values.filter("value IS NOT NULL")

@@ -45,6 +45,7 @@ class Shop:
 
     @cached_property
     def page_views(self) -> DataFrame:
+        """Every page shown. These rows have no time of their own."""
         return self.raw("web_page_views").drop(SYNCED)
 
     @cached_property
@@ -76,6 +77,7 @@ class Shop:
 
     @cached_property
     def expenses(self) -> DataFrame:
+        """The expense lines that have a type and a readable amount."""
         return self.base(base.EXPENSES)
 
     def base(self, view: base.BaseView) -> DataFrame:

@@ -35,9 +35,11 @@ class Folder:
         return self._files.isFile(self._path)
 
     def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
     def modified(self) -> int:
+        """When it was last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
     def names(self) -> list[str]:

@@ -49,6 +49,7 @@ class Versioned:
         self._journal = Journal(self.folder / "_journal")
 
     def version(self) -> Version:
+        """The latest journal entry."""
         number = len(self._journal)
         return Version(**self._journal.read(number)) if number else Version()
 
@@ -114,9 +115,11 @@ class Table(Versioned):
         return Draft(part, schema, self._live(self._read(part, schema)))
 
     def replace_with(self, draft: Draft, notes: Mapping[str, object] | None = None) -> None:
+        """Commit a draft as the whole table."""
         self._commit(self.version(), parts=[draft.part], schema=draft.schema, notes=dict(notes or {}))
 
     def add_draft(self, draft: Draft, batch: int | None = None) -> None:
+        """Commit a draft as an addition, unless its ``batch`` is already recorded."""
         before = self.version()
         if batch in before.batches:
             return
@@ -160,6 +163,7 @@ class MonthlyTable(Versioned):
         self.month = month
 
     def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change what the returned frame reads."""
         version = self._stored_version()
         first, *later = version.parts
         month = F.coalesce(F.col(self.month).cast("string"), F.lit(""))

@@ -18,6 +18,7 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def hourly_demand(item_views: DataFrame) -> DataFrame:
+    """Views, cart changes and cart value per hour and item, for a stream or a table."""
     return (
         item_views.filter("item_view_at IS NOT NULL")
         .groupBy(hour_of("item_view_at").alias("hour_start"), "item_name")
@@ -44,6 +45,7 @@ def live_item_activity(item_views: DataFrame) -> DataFrame:
 
 
 def latest_sessions(sessions: DataFrame) -> DataFrame:
+    """Each client's latest session row and earliest time. The state is one row per client."""
     return (
         with_text_ids(sessions.filter("client_id IS NOT NULL"))
         .groupBy("client_id")
@@ -62,7 +64,11 @@ def latest_sessions(sessions: DataFrame) -> DataFrame:
 def stream_item_demand_hourly(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep hourly views and cart changes per item. Late rows correct past hours; untimed rows go to ``untimed``."""
+    """Keep hourly counts of views and cart changes per item, for watching demand as it happens.
+
+    A late row corrects the hour it belongs to, and also counts in ``late_views`` if it took over a day to arrive. Rows
+    without a time go to the folder ``untimed``.
+    """
     job = StreamJob(spark, source_dir, target, "item_demand_hourly", pace)
     job.set_aside("untimed", job.shop.raw("web_item_views").filter("item_view_at IS NULL"))
     return job.upsert(hourly_demand(job.shop.item_views), ["hour_start", "item_name"])
@@ -71,7 +77,10 @@ def stream_item_demand_hourly(
 def stream_session_item_metrics(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each session's item and cart figures current while its views arrive."""
+    """Keep each session's item and cart figures current while its views arrive.
+
+    The figures are those of the session table. Distinct items stay exact across batches and restarts.
+    """
     job = StreamJob(spark, source_dir, target, "session_item_metrics", pace)
     return job.upsert(live_item_activity(job.shop.item_views), ["session_id"])
 
@@ -79,6 +88,10 @@ def stream_session_item_metrics(
 def stream_client_latest_session(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each client's latest device. Unlike in the client table, an untimed session never beats a timed one."""
+    """Keep each client's latest address and operating system current.
+
+    The session's own time decides, so a late row never overwrites a newer one. Unlike in the client table, an untimed
+    session never beats a timed one.
+    """
     job = StreamJob(spark, source_dir, target, "client_latest_session", pace)
     return job.upsert(latest_sessions(job.shop.sessions), ["client_id"])

@@ -42,7 +42,9 @@ def cart_activity(cart_rows: DataFrame, orders: DataFrame) -> DataFrame:
 def unordered_carts(activity: DataFrame) -> DataFrame:
     """The carts of ``cart_activity`` that have no order from their first addition through their deadline."""
     own_cart = F.when(F.isnull("slot"), F.struct("first_at", "last_at", "units", "cart_value"))
-    in_time = " OR ".join(f"{time} BETWEEN cart.first_at AND cart.last_at + {_GRACE}" for time in ("first_at", "last_at"))
+    in_time = " OR ".join(
+        f"{time} BETWEEN cart.first_at AND cart.last_at + {_GRACE}" for time in ("first_at", "last_at")
+    )
     return (
         activity.withColumn("cart", F.max(own_cart).over(Window.partitionBy("session_id")))
         .filter("cart IS NOT NULL")

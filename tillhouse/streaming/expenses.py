@@ -10,7 +10,11 @@ from tillhouse.streaming.running import Pace, StreamJob
 def stream_expenses_daily(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the four daily expense columns current. Lines with an unreadable amount go to the folder ``unreadable``."""
+    """Keep the four daily expense columns of the finance table current as bills arrive.
+
+    Every dated line gives its day a row, also a future one. Lines with an unreadable amount do not stop the stream;
+    they go to the folder ``unreadable``.
+    """
     job = StreamJob(spark, source_dir, target, "expenses_daily", pace)
     job.set_aside("unreadable", job.shop.raw("gd_expenses").filter(IS_BROKEN["gd_expenses"]["expense_amount"]))
     return job.upsert(expenses_by_day(job.shop.expenses.filter("expense_date IS NOT NULL")), ["finance_date"])

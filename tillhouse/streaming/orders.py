@@ -19,9 +19,16 @@ BURST_ORDERS = 3
 
 
 def with_session_details(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Join order rows to one row of details per session, so that no order is multiplied."""
     known = details.withColumn("is_known", F.lit(True))
     return with_text_ids(lookup(orders, known, "session_id")).selectExpr(
-        "order_id", "session_id", "order_at_ts", "is_known IS NOT NULL AS session_known", "client_id", "os", "session_at_ts"
+        "order_id",
+        "session_id",
+        "order_at_ts",
+        "is_known IS NOT NULL AS session_known",
+        "client_id",
+        "os",
+        "session_at_ts",
     )
 
 
@@ -72,8 +79,13 @@ def bursts(orders: DataFrame) -> DataFrame:
     return with_text_ids(windows.filter(f"order_count >= {BURST_ORDERS}"))
 
 
-def stream_orders_dedup(spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Clean orders as they arrive, and append each distinct row once however often it is delivered."""
+def stream_orders_dedup(
+    spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Clean orders as they arrive, and append each distinct row once however often it is delivered.
+
+    The output holds the rows of ``stg_orders``. A repeat is recognised even weeks later and across restarts.
+    """
     job = StreamJob(spark, source_dir, target, "orders_dedup", pace)
     return job.append(first_seen(job.shop.raw("web_orders").selectExpr(*base.ORDERS.columns)))
 
@@ -81,19 +93,34 @@ def stream_orders_dedup(spark: SparkSession, source_dir: str, target: str | None
 def stream_order_client_lookup(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append every arriving order row with the client and device of its session, as known when the job starts."""
+    """Append every arriving order row with the client and device of its session.
+
+    Sessions are read as they are when the job starts. ``session_known`` is false for an order whose session is not
+    among them.
+    """
     job = StreamJob(spark, source_dir, target, "order_client_lookup", pace)
     details = materialize(session_details(open_shop(spark, source_dir).sessions).drop("ip"))
     return job.append(with_session_details(job.shop.orders, details))
 
 
-def stream_order_returns(spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep each order's refund state current. A return that comes first waits as 'unmatched_return'."""
+def stream_order_returns(
+    spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep each order's refund state current, whether the order or its return arrives first.
+
+    The status is 'kept', 'returned' or 'refunded'. A return whose order has not arrived waits as 'unmatched_return'.
+    """
     job = StreamJob(spark, source_dir, target, "order_returns", pace)
     return job.upsert(refund_states(job.shop.orders, job.shop.returns), ["order_id"])
 
 
-def stream_order_bursts(spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep an alert for each session with three or more orders in ten minutes; each would count the whole cart."""
+def stream_order_bursts(
+    spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep an alert for each session with three or more distinct orders within ten minutes.
+
+    Each of those orders would count the whole cart as revenue. Windows start every five minutes. ``payment_count``
+    tells a stuck button, with one payment, from someone trying out cards.
+    """
     job = StreamJob(spark, source_dir, target, "order_bursts", pace)
     return job.upsert(bursts(job.shop.orders), ["session_id", "window_start"])

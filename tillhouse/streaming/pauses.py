@@ -39,7 +39,10 @@ def pauses(spans: DataFrame, now: datetime) -> DataFrame:
 def stream_sync_gaps(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = Pace(), now: datetime = CHECKED_AT
 ) -> DataFrame:
-    """Keep the record of loading pauses. A late row with a stamp inside a pause splits or removes it."""
+    """Keep the record of pauses in which a web feed went unloaded for over a day ('warn') or three ('error').
+
+    A pause that still lasts at ``now`` has no end. A late row with a stamp inside a pause splits or removes it.
+    """
     job = StreamJob(spark, source_dir, target, "sync_gaps", pace)
     spans, record = job.table("spans", ["table_name", "slot"]), job.table("table")
 

@@ -24,6 +24,8 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
+    """How much a stream takes at a time, and whether it keeps running."""
+
     batch_bytes: int = 64 * 2**30
     """About how much of each source goes into one micro-batch."""
 
@@ -58,6 +60,7 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
+        """A stored table of this job."""
         return Table(self.spark, f"{self.path}/{name}", key)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
