@@ -1,5 +1,6 @@
 """Models are judged on held-out days, and must not be moved by anything that lies after their cut-off."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import product
@@ -13,7 +14,7 @@ from tillhouse.learning.anomalies import order_anomaly_scores
 from tillhouse.learning.classifier import Classifier
 from tillhouse.learning.forecasts import FORECAST_START, daily_revenue_forecast, sku_demand_forecast
 from tillhouse.learning.propensity import client_repurchase_model, order_return_model, session_conversion_model
-from tillhouse.learning.recommendations import item_recommendations
+from tillhouse.learning.recommendations import BASE_INTEREST, SMALL_SHELF, best_unseen, item_recommendations
 from tillhouse.learning.segments import client_segments
 from tillhouse.plain_sql import plain_sql
 from tillhouse.session import concurrently
@@ -197,6 +198,33 @@ def test_recommendations_beat_popularity(spark, large):
     assert hits >= 1.1 * baseline
 
 
+def test_the_best_unseen_items_are_those_of_scoring_every_item(spark):
+    draw = random.Random(8)
+    audiences = sorted((draw.randrange(1, 40) for _ in range(1500)), reverse=True)
+    departments = [draw.choice([0, 0, 1, 2, 3, 10 + item]) for item in range(1500)]
+    seen = {str(size): set(draw.sample(range(1500), size)) for size in (1, 2, 9, 200, 1400, 1497, 1500)}
+    seen["the most popular"] = set(range(1100))
+    shares = Counter()
+    for department, audience in zip(departments, audiences):
+        shares[department] += audience
+
+    expected, total = [], sum(audiences)
+    for client, own in seen.items():
+        looks = Counter(departments[item] for item in own)
+        interests = [BASE_INTEREST + looks[kind] / (shares[kind] / total + SMALL_SHELF) for kind in departments]
+        scores = sorted((-interests[item] * audiences[item] / total, item) for item in set(range(1500)) - own)
+        expected += [(client, place, str(item), -score) for place, (score, item) in enumerate(scores[:10], start=1)]
+
+    items = [(str(item), audiences[item], item, departments[item]) for item in range(1500)]
+    pairs = [(client, str(item)) for client, own in seen.items() for item in own]
+    found = best_unseen(
+        spark.createDataFrame(pairs, "client_id string, item_name string"),
+        spark.createDataFrame(items, "item_name string, audience long, item long, department long"),
+        10,
+    )
+    assert_same_rows(found.collect(), expected)
+
+
 def test_recommendations_run_short_only_when_the_items_do_and_are_replaced(spark, broken, empty, tmp_path):
     recommendation_hits(item_recommendations(spark, broken, tmp_path), broken)
     assert item_recommendations(spark, empty, tmp_path).isEmpty()

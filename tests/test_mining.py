@@ -1,7 +1,9 @@
 """Graph and matching jobs. All names, addresses and phone numbers here are made up."""
 
+import random
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from tests.support import components_of, database, deliver, tuples, walk_shares
 from tillhouse.mining.baskets import items_bought_together
 from tillhouse.mining.browse_rank import item_browse_rank
+from tillhouse.mining.departments import item_departments
 from tillhouse.mining.identities import client_identity_groups
 from tillhouse.mining.lookalikes import client_fuzzy_match
 
@@ -26,6 +29,34 @@ def test_browse_rank_follows_the_moves(spark, any_shop):
     assert sum(row[3] for row in found) == pytest.approx(1 if found else 0)
 
 
+def test_departments_are_recovered_despite_strays_and_an_item_that_everyone_sees(spark, tmp_path):
+    draw = random.Random(7)
+    kinds = "abcdef"
+
+    def look(kind):
+        chance = draw.random()
+        return "hub" if chance < 0.25 else f"{draw.choice(kinds) if chance < 0.3 else kind}{draw.randrange(6)}"
+
+    views = [
+        {"session_id": session, "item_view_at": datetime(2024, 1, 1, 0, minute), "item_name": look(kinds[session % 6])}
+        for session in range(600)
+        for minute in range(8)
+    ]
+    views.append({"session_id": -1, "item_view_at": "2024-01-01", "item_name": "loner"})
+    found = dict(tuples(item_departments(spark, deliver(tmp_path, web_item_views=views)), "item_name", "department"))
+    assert found.pop("loner") == "loner" and found.pop("hub") == "hub"
+    assert all(item[0] == department[0] for item, department in found.items())
+    assert len(set(found.values())) == len(kinds)
+
+
+def test_every_viewed_item_is_in_one_department(spark, any_shop):
+    query = """SELECT item_name, count(*) FROM web_item_views
+               WHERE session_id IS NOT NULL AND item_view_at IS NOT NULL AND item_name IS NOT NULL GROUP BY ALL"""
+    found = tuples(item_departments(spark, any_shop))
+    assert [row[:2] for row in found] == sorted(database(any_shop).sql(query).fetchall())
+    assert {row[2:] for row in found} == set(Counter(row[2] for row in found).items())
+
+
 def test_identity_groups_follow_every_link(spark, any_shop):
     query = """SELECT client_id, session_id, phone, payment_info
                FROM web_sessions LEFT JOIN web_orders USING (session_id) WHERE client_id IS NOT NULL"""

@@ -1,7 +1,9 @@
 """Items that a client has not yet seen and is likely to look at.
 
-An item scores by its popularity, plus the strength of its links to the items that the client has seen. Two items are
-linked if a notable share of the moves to and from one involves the other.
+An item's score is its popularity times the client's interest in its department, so every client ranks the items of one
+department alike. Each department is therefore a *shelf* in order of popularity, as is the whole shop, and a client's
+best items lie at the front of the shelves that they have looked at. That gives the exact top of all unseen items
+without scoring every item for every client.
 """
 
 from datetime import date
@@ -11,91 +13,90 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.marts.orders import session_clients
-from tillhouse.mining.browse_rank import arrivals
+from tillhouse.mining.departments import with_departments
+from tillhouse.mining.moves import traceable_views
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordered import running
 from tillhouse.operators.picking import top_per_key
-from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import Shop, open_shop
 from tillhouse.storage.scratch import materialize, target_or_scratch
 from tillhouse.storage.tables import Table
 
-MIN_LINK_SHARE = 0.02
-"""Weaker links are noise. As shares sum to 1, an item cannot have more than 50 links."""
+BASE_INTEREST = 6
+"""Every client is taken to have seen so many more items, spread over the shop as everyone's are."""
 
-DOUBT_MOVES = 30
-"""Added to an item's moves before shares are taken, so that a rarely seen item has no strong links."""
-
-POPULARITY_WEIGHT = 3
-"""Popularity counts as much as this many seen items."""
+SMALL_SHELF = 0.02
+"""Added to a shelf's share of all audiences, so that one look at a tiny department does not pass for a passion."""
 
+_WHOLE_SHOP = -1
+_ON_BOTH_SHELVES = f"explode(array(department, {_WHOLE_SHOP}L)) AS shelf"
 _RUN_LENGTH = 1024
 
 
 def viewing_history(shop: Shop, cutoff: date) -> DataFrame:
     """The named views before a day, each under its session's smallest client."""
-    views = shop.item_views.filter(F.isnotnull("item_name") & (F.col("item_view_at") < moment(cutoff)))
+    views = traceable_views(shop.item_views).filter(F.col("item_view_at") < moment(cutoff))
     owned = lookup(views, session_clients(shop.sessions), "session_id", "inner")
     return owned.select("client_id", "session_id", "item_view_at", "item_name")
 
 
-def by_popularity(history: DataFrame) -> DataFrame:
-    """Each item name with its share of all audiences (``popularity``), numbered as ``item`` from the most popular."""
-    audiences = materialize(history.groupBy("item_name").agg(F.count_distinct("client_id").alias("clients")))
-    sortable = audiences.withColumn("descending", -F.col("clients"))
-    ranked = running(sortable, [], ["descending", "item_name"], sums={"item": "1L"})
-    popularity = F.col("clients") / audiences.agg(F.sum("clients")).scalar()
-    return ranked.select("item_name", "item", popularity.alias("popularity"))
-
-
-def item_links(history: DataFrame, items: DataFrame) -> DataFrame:
-    """For each ``item`` its ``linked`` items. The ``strength`` is in millionths, so that its sums are exact."""
-    moves = arrivals(history)
-    for name, number in (("came_from", "a"), ("item_name", "b")):
-        moves = lookup(moves, items.selectExpr(f"item_name AS {name}", f"item AS {number}"), name, "inner")
-    both_ways = moves.selectExpr("stack(2, a, b, b, a) AS (item, linked)", "moves")
-    links = materialize(totals_by(both_ways, "item", "linked"))
-    return (
-        lookup(links, links.groupBy("item").agg(F.sum("moves").alias("all_moves")), "item")
-        .withColumn("share", F.col("moves") / (F.col("all_moves") + DOUBT_MOVES))
-        .filter(F.col("share") >= MIN_LINK_SHARE)
-        .selectExpr("item", "linked", "bigint(share * 1E6) AS strength")
+def best_unseen(seen: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """Each client's best ``count`` items, from the distinct names they have ``seen`` and items with departments."""
+    seen = materialize(lookup(seen, items, "item_name").select("client_id", "item", "department"))
+    shelves = materialize(_shelves(items))
+    offers = _offers(materialize(_interests(seen, shelves, count)), shelves)
+    unseen = (
+        union_all([offers, seen.selectExpr("client_id", "item", "true AS is_seen")])
+        .groupBy("client_id", "item")
+        .agg(F.max("score").alias("score"), F.max("is_seen").alias("is_seen"))
+        .filter("is_seen IS NULL")
     )
+    best = top_per_key(unseen, ["client_id"], [F.desc("score"), "item"], count)
+    return lookup(best, items, "item").select("client_id", "place", "item_name", "score")
 
 
-def popular_candidates(seen: DataFrame, count: int) -> DataFrame:
-    """For each client, enough of the most popular items to hold ``count`` unseen ones.
+def _shelves(items: DataFrame) -> DataFrame:
+    """Every item twice, with its ``rank`` in its department and in the whole shop."""
+    placed = items.selectExpr("item", "audience", _ON_BOTH_SHELVES)
+    ranked = running(placed, ["shelf"], ["item"], sums={"rank": "1L"})
+    return ranked.withColumn("all_audiences", items.agg(F.sum("audience")).scalar())
 
-    The list is made in runs that are dealt out before they are expanded, as a shared account may have seen most items.
-    """
-    return (
-        seen.groupBy("client_id")
-        .agg((F.count("*") + count).alias("reach"))
-        .selectExpr("*", f"explode(sequence(1L, reach, {_RUN_LENGTH}L)) AS start")
-        .hint("rebalance")
-        .selectExpr("client_id", f"explode(sequence(start, least(reach, start + {_RUN_LENGTH - 1}))) AS item")
+
+def _interests(seen: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Per client and shelf looked at: the ``interest``, and the ``reach`` within which ``count`` unseen items lie."""
+    sizes = shelves.groupBy("shelf").agg(
+        F.count("*").alias("size"), (F.sum("audience") / F.max("all_audiences")).alias("share")
+    )
+    looks = seen.selectExpr("client_id", _ON_BOTH_SHELVES).groupBy("client_id", "shelf").agg(F.count("*").alias("seen"))
+    return lookup(looks, sizes, "shelf").selectExpr(
+        "client_id",
+        "shelf",
+        "size",
+        f"seen + {count} AS reach",
+        f"{BASE_INTEREST} + if(shelf = {_WHOLE_SHOP}, 0, seen / (share + {SMALL_SHELF})) AS interest",
     )
 
 
-def recommend(history: DataFrame, count: int) -> DataFrame:
-    """The exact top of each client's unseen items, without scoring every item for every client.
+def _offers(interests: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The items within reach that can still be among a client's best.
 
-    An item without a link scores by popularity alone, so besides the linked items only the most popular can win.
+    The item at the end of any reach has enough unseen items before it, so whatever scores below it cannot win. Reaches
+    are cut into runs that are dealt out before they are expanded, as a shared account may have seen most items.
     """
-    items = materialize(by_popularity(history))
-    seen = materialize(lookup(history, items, "item_name").select("client_id", "item").distinct())
-    linked = lookup(seen, item_links(history, items), "item", "inner")
-    candidates = [
-        linked.selectExpr("client_id", "linked AS item", "strength"),
-        popular_candidates(seen, count),
-        seen.withColumn("seen", F.lit(1)),
-    ]
-    unseen = totals_by(union_all(candidates), "client_id", "item").filter("seen IS NULL")
-    scored = lookup(unseen, items.drop("item_name"), "item", "inner").selectExpr(
-        "client_id", "item", f"zeroifnull(strength) / 1E6 + {POPULARITY_WEIGHT} * popularity AS score"
+
+    def scored(ranks: DataFrame) -> DataFrame:
+        found = lookup(ranks, shelves, ["shelf", "rank"], "inner")
+        return found.withColumn("score", F.expr("interest * audience / all_audiences"))
+
+    last_in_reach = scored(interests.withColumn("rank", F.col("reach")))
+    floors = last_in_reach.groupBy("client_id").agg(F.max("score").alias("floor"))
+    ranks = (
+        lookup(interests, floors, "client_id")
+        .selectExpr("*", f"explode(sequence(1L, least(reach, size), {_RUN_LENGTH}L)) AS start")
+        .hint("rebalance")
+        .selectExpr("*", f"explode(sequence(start, least(reach, size, start + {_RUN_LENGTH - 1}))) AS rank")
     )
-    best = top_per_key(scored, ["client_id"], [F.desc("score"), "item"], count)
-    return lookup(best, items, "item").select("client_id", "place", "item_name", "score")
+    return scored(ranks).filter("score >= zeroifnull(floor)").select("client_id", "item", "score")
 
 
 def item_recommendations(
@@ -103,8 +104,12 @@ def item_recommendations(
 ) -> DataFrame:
     """Publish ``<target>/recommendations``: ten unseen items for every client who viewed anything before ``cutoff``.
 
-    Only views before the cut-off are used, so the later ones can judge the result. Every run replaces the table.
+    They are the popular items of the departments that the client browses most. Only views before the cut-off are used,
+    so the later ones can judge the result. Every run replaces the table.
     """
+    history = materialize(viewing_history(open_shop(spark, source_dir), cutoff))
+    seen = materialize(history.select("client_id", "item_name").distinct())
+    items = materialize(with_departments(seen.groupBy("item_name").agg(F.count("*").alias("audience")), history))
     table = Table(spark, f"{target_or_scratch(spark, target)}/recommendations")
-    table.replace(recommend(materialize(viewing_history(open_shop(spark, source_dir), cutoff)), count))
+    table.replace(best_unseen(seen, items, count))
     return table.read()

@@ -1,47 +1,33 @@
-"""Where browsing flows: the moves from one item to the next, and the rank that follows from them."""
+"""Where browsing flows: the rank that follows from the moves between items."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import HOUR, time_slot
-from tillhouse.mining.item_numbers import numbered
+from tillhouse.mining.item_numbers import numbered_in_order
+from tillhouse.mining.moves import item_moves, traceable_views
 from tillhouse.operators.graphs import page_rank
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import running
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import materialize
 
 
-def arrivals(item_views: DataFrame) -> DataFrame:
-    """How often each ``item_name`` was viewed straight after the different item ``came_from`` in the same session.
-
-    Every item also has a row with a null ``came_from`` if it was reached in any other way.
-    """
-    views = (
-        item_views.select("session_id", "item_view_at", "item_name")
-        .filter("session_id IS NOT NULL AND item_view_at IS NOT NULL AND item_name IS NOT NULL")
-        .distinct()
-    )
-    order, slices = ["item_view_at", "item_name"], time_slot("item_view_at", HOUR)
-    walked = running(views, ["session_id"], order, slices, previous={"before": "item_name"})
-    came_from = F.nullif("before", "item_name").alias("came_from")
-    return walked.groupBy("item_name", came_from).agg(F.count("*").alias("moves"))
-
-
 def browse_rank(item_views: DataFrame) -> DataFrame:
-    """Count each item's moves, and run PageRank over them with the items numbered."""
-    reached = materialize(arrivals(item_views))
-    moves = reached.filter("came_from IS NOT NULL")
-    incoming = reached.selectExpr("item_name", "nvl2(came_from, moves, 0) AS moves_in", "0L AS moves_out")
-    outgoing = moves.selectExpr("came_from AS item_name", "0L AS moves_in", "moves AS moves_out")
-    items = numbered(totals_by(incoming.union(outgoing), "item_name"), "node")
-
-    sources = items.selectExpr("item_name AS came_from", "node AS source", "moves_out")
-    targets = items.selectExpr("item_name", "node AS target")
-    edges = lookup(lookup(moves, sources, "came_from"), targets, "item_name")
-    nodes = items.selectExpr("node", "moves_in + 1 AS guess")
-    return items.join(page_rank(nodes, edges.withColumn("chance", F.expr("moves / moves_out"))), "node").drop("node")
+    """Count each item's moves, and run PageRank over them with the items numbered in name order."""
+    views = traceable_views(item_views)
+    items = numbered_in_order(views.select("item_name").distinct(), "item", "item_name")
+    moves = materialize(item_moves(views, items))
+    ends = [
+        items.selectExpr("item AS node", "0L AS moves_in", "0L AS moves_out"),
+        moves.selectExpr("target AS node", "moves AS moves_in"),
+        moves.selectExpr("source AS node", "moves AS moves_out"),
+    ]
+    nodes = materialize(totals_by(union_all(ends), "node"))
+    edges = lookup(moves, nodes.withColumnRenamed("node", "source"), "source")
+    scores = page_rank(
+        nodes.selectExpr("node", "moves_in + 1 AS guess"), edges.withColumn("chance", F.expr("moves / moves_out"))
+    )
+    return items.withColumnRenamed("item", "node").join(nodes, "node").join(scores, "node").drop("node")
 
 
 def item_browse_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Numbers that stand in for item names, which can be very long, while pairs of items are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -19,6 +19,11 @@ def numbered(items: DataFrame, name: str) -> DataFrame:
     return materialize(items.withColumn(name, F.monotonically_increasing_id()))
 
 
+def numbered_in_order(items: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Like ``numbered``, with numbers that rise along an order. They are not consecutive."""
+    return numbered(materialize(items).orderBy(*order), name)
+
+
 def common_items(pairs: DataFrame, least: int) -> DataFrame:
     """The items of ``session_items`` with at least so many ``sessions``, each numbered as a ``member``."""
     audiences = pairs.groupBy("item_name").agg(F.count("*").alias("sessions"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.totals import totals_by
 from tillhouse.storage.scratch import materialize
 
 _STEPS_PER_PASS = 4
@@ -75,5 +76,36 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         jump += (total_before - total) / size
 
 
+def communities(edges: DataFrame, passes: int = 4, resolution: float = 2.0) -> DataFrame:
+    """A ``community`` for each ``node``, such that the edges inside are far heavier than chance would make them.
+
+    ``edges`` join two different nodes, ``source`` and ``target``, with a ``weight``, and are given in both directions.
+    This is label propagation towards modularity (Barber and Clark, 2009): in each pass, every node joins the community
+    to which its weight most exceeds ``resolution`` times the expected one. A hub that is tied to everything therefore
+    attracts nobody. In the first pass a node may only join a smaller node, which keeps pairs from swapping for ever.
+    """
+    edges = materialize(edges)
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes = materialize(degrees.withColumn("community", F.col("node")))
+    total = nodes.agg(F.sum("degree")).first()[0]
+    if not total:
+        return nodes.drop("degree")
+
+    expected = F.col("degree") / total * F.expr("volume - if(option = community, degree, 0)")
+    loss = (resolution * expected - F.col("weight")).alias("loss")
+    for number in range(passes):
+        neighbours = lookup(edges, nodes.selectExpr("node AS target", "community AS option"), "target", "inner")
+        ties = totals_by(neighbours.selectExpr("source AS node", "option", "weight"), "node", "option")
+        volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+        moves = "best.loss < 0" if number else "best.loss < 0 AND best.option < community"
+        nodes = materialize(
+            lookup(lookup(ties, volumes, "option", "inner"), nodes, "node", "inner")
+            .groupBy(*nodes.columns)
+            .agg(F.min(F.struct(loss, "option")).alias("best"))
+            .selectExpr("node", "degree", f"if({moves}, best.option, community) AS community")
+        )
+    return nodes.drop("degree")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
