@@ -14,7 +14,7 @@ from tillhouse.sketches.active_clients import (
     rolling_clients,
     summary_table,
 )
-from tillhouse.sketches.heavy_hitters import approx_heavy_hitters, heavy_hitters
+from tillhouse.sketches.heavy_hitters import SKETCHES_PER_MERGE, approx_heavy_hitters, heavy_hitters
 from tillhouse.sketches.order_values import QUANTILES, approx_order_value_quantiles, value_quantiles
 
 
@@ -89,6 +89,6 @@ def test_heavy_hitters_are_found_with_their_counts(spark, any_shop):
 
 def test_a_value_just_at_the_share_stands_out_of_a_long_tail(spark):
     value = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 200 = 1 AND id < 790000 THEN -2 WHEN id % 10 <> 2 THEN id END"
-    rows = spark.range(1_000_000).selectExpr(f"{value} AS value")
+    rows = spark.range(1_000_000, numPartitions=SKETCHES_PER_MERGE + 100).selectExpr(f"{value} AS value")
     ((_, key, estimate, total),) = heavy_hitters(rows, ["value"]).collect()
     assert (key, total) == ("-1", 1_000_000) and estimate == pytest.approx(5000, abs=1000)

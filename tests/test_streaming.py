@@ -9,6 +9,7 @@ from tests.messy import messy_tables, split_at_random
 from tests.support import assert_matches_sql, deliver, tuples
 from tillhouse.jobs import all_jobs
 from tillhouse.sources.declared import SYNCED
+from tillhouse.staging.load_errors import LoadErrorWarning
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.browsing import stream_item_demand_hourly
 from tillhouse.streaming.carts import stream_abandoned_carts
@@ -28,6 +29,7 @@ def feed(spark, tmp_path):
     return lambda job, **tables: job(spark, deliver(tmp_path / "in", **tables), tmp_path / "out")
 
 
+@pytest.mark.filterwarnings("ignore::tillhouse.staging.load_errors.LoadErrorWarning")
 @pytest.mark.parametrize("name", STREAMS)
 def test_any_arrival_order_and_a_restart_give_the_same_rows(spark, tmp_path, name):
     tables = messy_tables(6, load_errors=True)
@@ -61,9 +63,9 @@ def test_rows_that_cannot_be_counted_are_set_aside(spark, tmp_path, feed):
     assert tuples(
         spark.read.parquet(f"{tmp_path}/out/streams/item_demand_hourly/untimed"), "item_name"
     ) == [("untimed",)]
-    feed(
-        stream_expenses_daily, gd_expenses=[{"expense_type": "hr", "expense_amount": text} for text in ("n/a", "5", "")]
-    )
+    bills = [{"expense_type": "hr", "expense_amount": text} for text in ("n/a", "5", "")]
+    with pytest.warns(LoadErrorWarning, match="n/a"):
+        feed(stream_expenses_daily, gd_expenses=bills)
     assert tuples(
         spark.read.parquet(f"{tmp_path}/out/streams/expenses_daily/unreadable"), "expense_amount"
     ) == [("n/a",)]

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +44,9 @@ class Classifier:
         if words:
             blanks = blanks.withColumn(words, F.array().cast("array<string>"))
 
-        encoders = _encoders(features, words)
-        regression = LogisticRegression(
-            featuresCol=encoders[-1].getOutputCol(),
-            weightCol="_weight",
-            regParam=1 / (PRIOR_SPREAD**2 * (count + 2)),
-            standardization=False,
-            tol=1e-5,
-        )
+        penalty = 1 / (PRIOR_SPREAD**2 * (count + 2))
         fit = f"fit-{uuid4().hex}"
-        Pipeline(stages=[*encoders, regression]).fit(union_all([distinct, blanks])).save((self.folder / fit).path)
+        _fitted(union_all([distinct, blanks]), _encoders(features, words), penalty).save((self.folder / fit).path)
         self._fits.add(len(self._fits) + 1, {"folder": fit, "examples": count})
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -62,6 +55,19 @@ class Classifier:
         return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
+def _fitted(examples: DataFrame, encoders: list[Transformer], penalty: float) -> PipelineModel:
+    """Features so rare that the penalty would hold them near 0 are left out; with them the fit hardly converges."""
+    selector = VarianceThresholdSelector(
+        featuresCol=encoders[-1].getOutputCol(), outputCol="_common", varianceThreshold=penalty
+    )
+    common = selector.fit(PipelineModel(encoders).transform(examples))
+    stages = [*encoders, common] if common.selectedFeatures else encoders
+    regression = LogisticRegression(
+        featuresCol=stages[-1].getOutputCol(), weightCol="_weight", regParam=penalty, standardization=False, tol=1e-4
+    )
+    return Pipeline(stages=[*stages, regression]).fit(examples)
+
+
 def _encoders(features: Sequence[str], words: str | None) -> list[Transformer]:
     """The stages that turn the features into one vector. A row's words have unit length, however many they are."""
     hasher = FeatureHasher(inputCols=list(features), outputCol="_hashed", numFeatures=HASHED_FEATURES)

@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.globalTempDatabase": "intermediate",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges, streams and graph passes repeat their plans. A larger cache, shared by all sessions, compiles them once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution prints the whole plan for the event log after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -4,27 +4,39 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.staging.shop import open_shop
 
 HEAVY_SHARE = 0.005
+SKETCHES_PER_MERGE = 500
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_SHARE) -> DataFrame:
     """Every non-null value on at least a share of the rows, and none on less than four fifths of that share.
 
     One scan fills a frequent-items sketch per column. With 50 counters for every value that could be heavy, counts
-    are off by less than a tenth of the share, so the line is drawn at nine tenths.
+    are off by less than a tenth of the share, so the line is drawn at nine tenths. The tasks' sketches are merged in
+    two levels, because those of a very large scan would swamp a single task.
     """
     possible = math.ceil(1 / (0.8 * share))
-    sketches = [f"approx_top_k({name}, {possible + 1}, {50 * possible}) AS {name}" for name in columns]
-    found = "string(top.item) AS key_value, top.count AS estimated_rows"
-    entries = [f"transform({name}, top -> struct('{name}' AS column_name, {found}))" for name in columns]
-    return (
-        rows.selectExpr("count(*) AS total_rows", *sketches)
-        .selectExpr(f"inline(concat({', '.join(entries)}))", "total_rows")
-        .filter(f"key_value IS NOT NULL AND estimated_rows >= {0.9 * share}D * total_rows")
+    counters = 50 * possible
+    branches = rows.groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)).agg(
+        F.count("*").alias("rows"),
+        *[F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in columns],
     )
+    # This is a single group. Without any grouping, Spark fails to combine sketches in a task that receives none.
+    merged = branches.groupBy(F.col("rows") > 0).agg(
+        F.sum("rows").alias("total_rows"),
+        *[F.expr(f"approx_top_k_combine({name}, {counters}) AS {name}") for name in columns],
+    )
+    entries = [
+        f"""transform(approx_top_k_estimate({name}, {possible + 1}), top ->
+                      struct('{name}' AS column_name, string(top.item) AS key_value, top.count AS estimated_rows))"""
+        for name in columns
+    ]
+    found = merged.selectExpr(f"inline(concat({', '.join(entries)}))", "total_rows")
+    return found.filter(f"key_value IS NOT NULL AND estimated_rows >= {0.9 * share}D * total_rows")
 
 
 def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.sources.declared import SOURCE_COLUMNS, declared_schema
 from tillhouse.sources.parquet import EVERY_FILE
 from tillhouse.storage.folders import Folder, Journal
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.running import Pace, run_streams
 
@@ -43,15 +42,19 @@ class OrderExports:
 
     def _store(self, run: int, lines: DataFrame, batch: int | None) -> None:
         schema = f"{declared_schema('web_orders')}, corrupt string"
-        # Written out so that each line is parsed once, in full: a pruned parse would overlook a mistyped field.
-        judged = materialize(
+        # Cached so that each line is parsed once, in full: a pruned parse would overlook a mistyped field.
+        judged = (
             lines.filter("trim(text) <> ''")
             .withColumn("order", F.from_json("text", schema, {"columnNameOfCorruptRecord": "corrupt"}))
             .selectExpr("order.*", "file_name", "if(order IS NULL, text, order.corrupt) AS text")
+            .persist()
         )
-        good = judged.filter("text IS NULL").select(*SOURCE_COLUMNS["web_orders"], F.lit(run).alias("load_run"))
-        self.loaded.add(good, batch)
-        self.quarantine.add(judged.filter("text IS NOT NULL").select("file_name", "text"), batch)
+        try:
+            good = judged.filter("text IS NULL").select(*SOURCE_COLUMNS["web_orders"], F.lit(run).alias("load_run"))
+            self.loaded.add(good, batch)
+            self.quarantine.add(judged.filter("text IS NOT NULL").select("file_name", "text"), batch)
+        finally:
+            judged.unpersist()
 
 
 def load_order_exports(spark: SparkSession, source_dir: str, target: str) -> DataFrame:

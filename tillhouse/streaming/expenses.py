@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.finance import expenses_by_day
-from tillhouse.staging.load_errors import IS_BROKEN
+from tillhouse.staging.load_errors import IS_BROKEN, report_load_errors
+from tillhouse.staging.shop import Shop
 from tillhouse.streaming.running import Pace, StreamJob
 
 
@@ -12,9 +13,12 @@ def stream_expenses_daily(
 ) -> DataFrame:
     """Keep the four daily expense columns of the finance table current as bills arrive.
 
-    Every dated line gives its day a row, also a future one. Lines with an unreadable amount do not stop the stream;
-    they go to the folder ``unreadable``.
+    Every dated line gives its day a row, also a future one. Lines with an unreadable amount do not stop the stream.
+    They go to the folder ``unreadable``, and raise a ``LoadErrorWarning`` when the run ends.
     """
     job = StreamJob(spark, source_dir, target, "expenses_daily", pace)
-    job.set_aside("unreadable", job.shop.raw("gd_expenses").filter(IS_BROKEN["gd_expenses"]["expense_amount"]))
-    return job.upsert(expenses_by_day(job.shop.expenses.filter("expense_date IS NOT NULL")), ["finance_date"])
+    lines = job.shop.raw("gd_expenses")
+    job.set_aside("unreadable", lines.filter(IS_BROKEN["gd_expenses"]["expense_amount"]))
+    days = job.upsert(expenses_by_day(job.shop.expenses.filter("expense_date IS NOT NULL")), ["finance_date"])
+    report_load_errors(Shop(lambda _: job.appended("unreadable", lines.schema)), ["gd_expenses"])
+    return days

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.parquet import stream_source
 from tillhouse.staging.shop import Shop
@@ -72,7 +73,11 @@ class StreamJob:
         """Run the job, appending each row exactly once to the folder ``output``, and return its contents."""
         self.set_aside("output", rows)
         run_streams(self.spark, self._writers, self.pace)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/output")
+        return self.appended("output", rows.schema)
+
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """What all runs so far have appended to a folder."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Run the job, upserting the changed rows of an aggregation into ``table`` after every batch, and return it.
