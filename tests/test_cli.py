@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import tuples
+from tests.support import deliver, tuples
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
 
@@ -25,6 +25,14 @@ def test_options_reach_the_job(spark, sample, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "finance_date")[-1] == (date(2020, 2, 29),)
 
 
+def test_conventions_can_be_given_as_json(spark, tmp_path):
+    hire = {"employee_id": 1, "hire_date": "start 2025-06-30"}
+    sources = deliver(tmp_path / "in", gd_hr_joins=[hire])
+    options = ["--target", str(tmp_path / "out"), "--today", "2025-06-30", "--conventions", '{"clean_hr": true}']
+    assert main(["warehouse_build", sources, *options]) == 0
+    assert tuples(spark.table("analytics.dim_finance"), "active_employee_count") == [(1,)]
+
+
 def test_failed_checks_and_load_errors_set_the_exit_status(spark, sample, broken):
     assert main(["source_freshness", sample, "--now", "2025-04-01"]) == 0
     assert main(["source_freshness", sample, "--now", "2026-01-01"]) == 1

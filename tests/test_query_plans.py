@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import deliver, tuples
 from tillhouse.dates import TODAY
+from tillhouse.incremental.marts import ClientMerge
+from tillhouse.incremental.merging import keys_in
 from tillhouse.marts.definitions import MARTS, mart_rows
-from tillhouse.operators.joins import lookup
+from tillhouse.marts.orders import TYPED_IN, order_revenues, order_table
+from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.staging.shop import open_shop
 
 
@@ -57,6 +61,26 @@ def test_versions_of_an_order_are_thinned_out_before_the_shuffle(at_scale, sampl
     assert re.search(r"WindowGroupLimit .* 1, Partial", plan)
 
 
+def test_revenue_reports_skip_the_wide_order_columns_and_get_the_same_figures(at_scale, messy, capsys):
+    shop = open_shop(at_scale, messy)
+    assert not any(name in plan_of(order_revenues(shop), capsys) for name in TYPED_IN)
+    assert tuples(order_revenues(shop)) == tuples(order_table(shop).drop(*TYPED_IN))
+
+
+def test_a_small_batch_finds_its_keys_without_shuffling_the_history(spark, sample, tmp_path, capsys):
+    class Watched(ClientMerge):
+        def merge(self, number, sessions, orders):
+            for side, rows in (("new", sessions.new), ("old", sessions.old)):
+                plans[side] = plan_of(semi_join(sessions.old, keys_in("client_id", rows)), capsys)
+
+    session, plans = spark.newSession(), {}
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    ClientMerge(session, tmp_path / "out").apply(open_shop(session, sample), 1)
+    batch = deliver(tmp_path / "in", web_sessions=[{"session_id": 1, "client_id": "500"}])
+    Watched(session, tmp_path / "out").apply(open_shop(session, batch), 2)
+    assert "BroadcastHashJoin" in plans["new"] and "SortMergeJoin" in plans["old"]
+
+
 def test_a_batch_is_cut_in_the_scan(at_scale, sample, capsys):
     plan = plan_of(open_shop(at_scale, sample).delivered(since=TODAY).orders, capsys)
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(_fivetran_synced", plan)

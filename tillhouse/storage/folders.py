@@ -43,8 +43,9 @@ class Folder:
         return self._files.getFileStatus(self._path).getModificationTime()
 
     def names(self) -> list[str]:
-        """What lies directly in the folder."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        """What lies directly in the folder; nothing if it does not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
