@@ -9,6 +9,8 @@ from tillhouse.session import open_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "3g",
+        # The tests run thousands of tiny plans, on which the optimising compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -33,11 +33,10 @@ def account_links(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 def identity_groups(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Every distinct client with their group and its size."""
-    linked = connected_components(account_links(sessions, orders))
-    sized = lookup(linked, linked.groupBy("component").count(), "component").withColumnRenamed("node", "client_id")
+    linked = connected_components(account_links(sessions, orders)).withColumnRenamed("node", "client_id")
     clients = sessions.select("client_id").filter("client_id IS NOT NULL").distinct()
-    return clients.join(sized, "client_id", "left").selectExpr(
-        "client_id", "coalesce(component, client_id) AS group_id", "coalesce(count, 1) AS group_size"
+    return clients.join(linked, "client_id", "left").selectExpr(
+        "client_id", "coalesce(component, client_id) AS group_id", "coalesce(size, 1) AS group_size"
     )
 
 

@@ -93,4 +93,5 @@ def client_fuzzy_match(spark: SparkSession, source_dir: str, min_score: float =
     shop = open_shop(spark, source_dir)
     pairs = materialize(lookalike_pairs(profiles(shop.sessions, shop.orders), min_score))
     people = connected_components(pairs.selectExpr("client_id AS a", "matched_client_id AS b"))
-    return lookup(pairs, people.toDF("client_id", "person_id"), "client_id").select("person_id", *pairs.columns)
+    person_ids = people.selectExpr("node AS client_id", "component AS person_id")
+    return lookup(pairs, person_ids, "client_id").select("person_id", *pairs.columns)

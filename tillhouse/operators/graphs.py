@@ -13,7 +13,9 @@ _STEPS_PER_PASS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` that ``links`` (``a``, ``b``) tie to another, the smallest node of its ``component``.
+    """Each ``node`` that ``links`` (``a``, ``b``) tie to another, with its ``component`` and that one's ``size``.
+
+    A component is named by its smallest node.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
     least hash. Each pass removes a constant share of the nodes, so even a long chain takes few passes, and a hub's
@@ -34,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         roots = lookup(merge, roots.toDF("into", "root"), "into").selectExpr("node", "coalesce(root, into) AS into")
     roots = materialize(roots)
-    return lookup(roots, roots.groupBy("into").agg(F.min("node").alias("component")), "into").drop("into")
+    components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(roots, components, "into").drop("into")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
