@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, assert_same_rows, database, deliver, files_under, sql_rows, tuples
@@ -110,8 +111,8 @@ def test_a_missing_column_stops_the_run_before_anything_is_written(spark, tmp_pa
 def test_a_stopped_refresh_resumes_with_the_missing_tables(spark, tmp_path):
     class Stopping(Warehouse):
         def write(self, name, rows):
-            stopped = rows.filter("client_id <> '500' OR raise_error('power cut')") if name == "dim_client" else rows
-            return super().write(name, stopped)
+            failing = F.expr("if(client_id = '500', raise_error('power cut'), total_orders)")
+            return super().write(name, rows.withColumn("total_orders", failing) if name == "dim_client" else rows)
 
     sources, target = deliver(tmp_path / "in", **messy_tables(4)), tmp_path / "out"
     with pytest.raises(PySparkException, match="power cut"):
