@@ -105,7 +105,7 @@ def item_recommendations(
     """Publish ``<target>/recommendations``: ten unseen items for every client who viewed anything before ``cutoff``.
 
     They are the popular items of the departments that the client browses most. Only views before the cut-off are used,
-    so the later ones can judge the result. Every run replaces the table.
+    so the later ones can test the result. Every run replaces the table.
     """
     history = materialize(viewing_history(open_shop(spark, source_dir), cutoff))
     seen = materialize(history.select("client_id", "item_name").distinct())

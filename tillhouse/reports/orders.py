@@ -47,7 +47,7 @@ def return_line_counts(returns: DataFrame) -> DataFrame:
 
 
 def refund_status(orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """Judge each distinct order id by its return lines. No flag is ever null."""
+    """Flag each distinct order id by its return lines. No flag is ever null."""
     ids = with_text_ids(orders.select("order_id").dropna()).distinct()
     counted = ids.join(return_line_counts(returns), "order_id", "left").fillna(0)
     return counted.selectExpr(

@@ -46,15 +46,15 @@ def stream_sync_gaps(
     job = StreamJob(spark, source_dir, target, "sync_gaps", pace)
     spans, record = job.table("spans", ["table_name", "slot"]), job.table("table")
 
-    def judge() -> None:
+    def update_record() -> None:
         record.replace(pauses(spans.read(), now), notes={"now": str(now)})
 
     def store(changes: DataFrame) -> None:
         spans.add(changes)
-        judge()
+        update_record()
 
     job.on_each_batch(delivery_spans(job.shop), store)
     # A stalled loader triggers no batch, and that is just when an open pause must grow.
     if record.version().notes != {"now": str(now)}:
-        judge()
+        update_record()
     return record.read()
