@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.totals import totals_by
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, release
 
 _STEPS_PER_PASS = 4
+_PASSES_BY_VALUE = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,23 +20,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
     least hash. Each pass removes a constant share of the nodes, so even a long chain takes few passes, and a hub's
-    neighbours are never gathered.
+    neighbours are never gathered. The first passes take the smallest neighbour instead, which folds up a star at once.
     """
     edges = materialize(_simple(links))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        by_hash = F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other")
-        merge = neighbours.groupBy("node").agg(F.min(by_hash)["other"].alias("into"))
-        merges.append(merge)
+        by_hash = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other"))["other"]
+        chosen = F.min("other") if len(merges) < _PASSES_BY_VALUE else by_hash
+        merges.append(materialize(neighbours.groupBy("node").agg(chosen.alias("into"))))
+        earlier = edges
         for end in "ab":
-            edges = lookup(edges, merge.toDF(end, "into"), end, "inner").drop(end).withColumnRenamed("into", end)
+            edges = lookup(edges, merges[-1].toDF(end, "into"), end, "inner").drop(end).withColumnRenamed("into", end)
         edges = materialize(_simple(edges))
+        release(earlier)
 
-    roots = merges.pop()
-    for merge in reversed(merges):
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
         roots = lookup(merge, roots.toDF("into", "root"), "into").selectExpr("node", "coalesce(root, into) AS into")
     roots = materialize(roots)
+    release(edges, *merges)
     components = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, "into").drop("into")
 

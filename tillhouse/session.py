@@ -1,8 +1,10 @@
 """The Spark settings that the jobs are tuned for."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,9 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_switch_lock = Lock()
+_switch_holders: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without a master, the one given to spark-submit applies."""
@@ -34,6 +39,25 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Hold a boolean setting at true for as long as any thread is inside such a block, unless the user has set it."""
+    switch = spark, setting
+    with _switch_lock:
+        if held := bool(_switch_holders[switch]) or spark.conf.get(setting, None) is None:
+            _switch_holders[switch] += 1
+            spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switch_lock:
+            _switch_holders[switch] -= held
+            if not _switch_holders[switch]:
+                del _switch_holders[switch]
+                if held:
+                    spark.conf.unset(setting)
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
     """Give a function that starts a Spark action in its own thread. Leaving the block waits for all of them."""

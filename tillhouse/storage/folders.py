@@ -53,6 +53,11 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.deleteOnExit(self._path)
 
+    def remove_temporary(self) -> None:
+        """Remove the folder now, if this application made it with ``create_temporary``."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     def read_record(self, name: str) -> dict:
         stream = self._files.open((self / name)._path)
         try:

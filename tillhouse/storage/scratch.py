@@ -3,13 +3,21 @@
 Everything here outlives a lost executor and is removed when the application ends.
 """
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import switched_on
 from tillhouse.storage.folders import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session, which is one machine, may go without."""
@@ -19,7 +27,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own_root = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 
@@ -39,9 +49,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from scratch space.
 
     This cuts the lineage. Unlike a checkpoint, Parquet also lets later steps prune columns, and tells the planner
-    the true size of the rows when it chooses a join.
+    the true size of the rows when it chooses a join. The shuffles that led to the rows are freed once they are written.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    # Without dictionaries the write is twice as fast, and the files' size stays a fair measure of the rows in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark))
+    with switched_on(spark, _FREE_SHUFFLES):
+        # Without dictionaries the write is twice as fast, and the files' size stays a fair measure of the rows.
+        rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the files behind results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _materialized.pop(frame, None):
+            folder.remove_temporary()
