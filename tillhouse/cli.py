@@ -20,7 +20,7 @@ from tillhouse.session import open_session
 from tillhouse.staging.load_errors import LoadErrorWarning
 from tillhouse.streaming.running import Pace
 
-_DESCRIPTION = "Run one job of the shop's warehouse. The exit status is 1 after a load error or a failed check."
+_DESCRIPTION = "Run one job. The exit status is 1 after a load error or a failed check."
 
 # The jobs whose rows have a status that decides the exit status.
 _CHECKS = (dq_report, dq_consistency, source_freshness)
@@ -40,9 +40,9 @@ _OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run the job that the arguments name, show or write its result, and return the exit status."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")
 

@@ -4,20 +4,25 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import tillhouse
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = "sources staging marts plans quality incremental streaming reports sketches mining learning".split()
 _READERS = "tillhouse.sources.parquet"
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package by name, so that a new one needs no registering to reach the command line."""
-    names = [module.name for module in pkgutil.walk_packages(tillhouse.__path__, "tillhouse.")]
-    modules = [importlib.import_module(name) for name in names if name != _READERS]
+    """Every job of the warehouse by name, so that a new one needs no registering to reach the command line."""
+    packages = [importlib.import_module(f"tillhouse.{name}") for name in _PACKAGES]
+    names = [found.name for one in packages for found in pkgutil.iter_modules(one.__path__, f"{one.__name__}.")]
+    return jobs_in(*(importlib.import_module(name) for name in names if name != _READERS))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that the modules define, by name."""
     return {
         name: function
         for module in modules
