@@ -1,6 +1,7 @@
 """Column expressions over whole texts."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 SPACES = r"\x20\x09-\x0D"
 """The ASCII white space that separates words, as the inside of a character class."""
 
+_URL_PARTS = "://([^/?#]*)([^?#]*)"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once.
@@ -41,3 +44,13 @@ def words_of(text: Column | str) -> Column:
 def terms_of(text: Column | str) -> Column:
     """The runs of letters and digits in lower case, for comparing texts regardless of case and punctuation."""
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def host_of(url: Column | str) -> Column:
+    """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z lowered; empty if there is none."""
+    return F.translate(F.regexp_extract(or_empty(url), _URL_PARTS, 1), ascii_uppercase, ascii_lowercase)
+
+
+def path_of(url: Column | str) -> Column:
+    """What follows the host up to a ``?`` or ``#``; empty if the URL has no ``://``."""
+    return F.regexp_extract(or_empty(url), _URL_PARTS, 2)

@@ -12,13 +12,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import BytePairModel, decode, encode
 from tillhouse.llm.decontamination import flag_contamination
+from tillhouse.llm.expressions import let, or_empty
+from tillhouse.llm.extraction import extract_main_text
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_runs import remove_repeated_lines
+from tillhouse.llm.lm_scoring import fit_language_model, score_documents
 from tillhouse.llm.quality import assess_quality
+from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls
 from tillhouse.sources.parquet import source_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of the corpus folder, with all its columns."""
@@ -30,6 +46,50 @@ def load_tokenizer(path: str | None = None) -> BytePairModel:
     return BytePairModel.from_file(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's article, without the site's template and furniture."""
+    return extract_main_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the fixed rules or else by its path template.
+
+    The pages carry no labels, so each is labelled by what was fetched: bad if over 3% of its visible text are symbols
+    and exclamation marks, and not at all if it has no text.
+    """
+    visible = F.regexp_replace("html", _MARKUP, "")
+    is_junk = let(visible, lambda text: F.try_divide(F.regexp_count(text, F.lit("[!#*$%&|]")), F.length(text)) > 0.03)
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return judge_urls(pages, is_junk, URL_RULES).drop("url", "html")
+
+
+def file_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence of every file in ``files.parquet`` (path, text): its own, or that of the nearest directory above."""
+    return scan_licenses(read_table(spark, source_dir, "files")).drop("text")
+
+
+def repeated_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice or more, with a digest of the rest."""
+    size = F.octet_length(or_empty("text")).cast("long")
+    return remove_repeated_spans(_texts(spark, source_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model trained on six sevenths of them, and under their word counts."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _texts(spark, source_dir).withColumn("held_out", held_out)
+    model = fit_language_model(docs.filter("NOT held_out"))
+    train_tokens = F.lit(model.token_count).cast("long").alias("train_tokens")
+    scored = score_documents(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one already has."""
     return remove_repeated_lines(_texts(spark, source_dir))
