@@ -6,7 +6,10 @@ finished words leave the array. Nothing is shuffled.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+import sys
+import unicodedata
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +18,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import in_portions, lengths_of, offsets_of
 
@@ -26,33 +30,22 @@ _BYTES_AT_ONCE = 4 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
+@dataclass(frozen=True, eq=False, repr=False)
 class BytePairModel:
-    """The tables of a byte-level BPE tokenizer, from a file in the JSON format of the ``tokenizers`` library."""
-
-    def __init__(self, spec: Mapping):
-        _require_plain_byte_level(spec)
-        ids, spelling = spec["model"]["vocab"], _byte_spelling()
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
-        byte_of = {character: byte for byte, character in enumerate(spelling)}
-
-        self._added = {token["content"]: token["id"] for token in spec.get("added_tokens") or ()}
-        self._id_of_byte = np.array([ids[character] for character in spelling], np.int32)
-        self._id_of_merge = np.array([ids[left + right] for left, right in merges], np.int32)
-        keys = np.array([ids[left] << 32 | ids[right] for left, right in merges] + [np.iinfo(np.int64).max])
-        self._pair_ranks = np.argsort(keys).astype(np.int32)
-        self._pair_keys = keys[self._pair_ranks]
-        self._ever_merged = np.zeros((256, 256), bool)
-        for left, right in merges:
-            self._ever_merged[byte_of[left[-1]], byte_of[right[0]]] = True
-
-        token_bytes = [b""] * (max(*ids.values(), *self._added.values()) + 2)
-        for token, number in (ids | self._added).items():
-            token_bytes[number] = token.encode() if token in self._added else bytes(map(byte_of.get, token))
-        self._token_bytes = pa.array(token_bytes, pa.binary())
-
-    @classmethod
-    def from_file(cls, path: str | Path) -> "BytePairModel":
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+    """The tables of a byte-level BPE tokenizer. A pair's key is its left id in the upper 32 bits and its right below."""
+
+    id_of_byte: np.ndarray
+    pair_keys: np.ndarray
+    """The keys of all pairs that merge, sorted, and closed by one that is larger than any."""
+    pair_ranks: np.ndarray
+    id_of_merge: np.ndarray
+    """By rank, the id of the token that a merge gives."""
+    ever_merged: np.ndarray
+    """For two bytes, whether any merge joins a token that ends in the first to one that starts with the second."""
+    token_bytes: pa.BinaryArray
+    """The bytes of each id, and last an empty entry for unknown ids."""
+    added: Mapping[str, int]
+    too_new: frozenset[str]
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the texts, which are given as UTF-8 bytes."""
@@ -65,21 +58,24 @@ class BytePairModel:
 
     def decode_batch(self, id_lists: pa.Array) -> pa.StringArray:
         """The text of each list of ids."""
-        unknown = len(self._token_bytes) - 1
+        unknown = len(self.token_bytes) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        tokens = self._token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        tokens = self.token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(lengths_of(id_lists)), tokens), b"")
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _splitter(self):
-        words_in = regex.compile(WORD_PATTERN).findall
-        longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
+    def _splitter(self) -> Callable[[str], list[str]]:
+        usual = regex.compile(WORD_PATTERN)
+        longest_first = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
         around_added = regex.compile(f"({longest_first})").split
 
         def split(text: str) -> list[str]:
-            if not any(token in text for token in self._added):
+            words_in = usual.findall
+            if not text.isascii() and (too_new := "".join(self.too_new.intersection(text))):
+                words_in = _pattern_without(too_new).findall
+            if not any(token in text for token in self.added):
                 return words_in(text)
-            parts = ([part] if part in self._added else words_in(part) for part in around_added(text))
+            parts = ([part] if part in self.added else words_in(part) for part in around_added(text))
             return [word for part in parts for word in part]
 
         return split
@@ -88,11 +84,11 @@ class BytePairModel:
         offsets = offsets_of(lengths_of(words))
         data = np.frombuffer(words.buffers()[2] or b"", np.uint8, offsets[-1])
         # No merge spans two bytes that never meet inside a token. Cutting there keeps a very long word to few rounds.
-        is_last = ~self._ever_merged[data, np.roll(data, -1)]
+        is_last = ~self.ever_merged[data, np.roll(data, -1)]
         is_last[offsets[1:] - 1] = True
 
-        ids = self._merge(self._id_of_byte[data], is_last)
-        for token, number in self._added.items():
+        ids = self._merge(self.id_of_byte[data], is_last)
+        for token, number in self.added.items():
             if (word := words.index(token).as_py()) >= 0:
                 ids[offsets[word] : offsets[word + 1]] = -1
                 ids[offsets[word]] = number
@@ -115,7 +111,7 @@ class BytePairModel:
             ids[places[finished]] = symbols[finished]
 
             at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
-            symbols[at] = self._id_of_merge[ranks[at]]
+            symbols[at] = self.id_of_merge[ranks[at]]
             is_last[at] = is_last[at + 1]
             ranks[at] = ranks[at - 1] = -1
             stays[at + 1] = False
@@ -125,8 +121,37 @@ class BytePairModel:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self._pair_keys, keys)
-        return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], _NO_MERGE)
+        found = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)
+
+
+def load_model(path: str | Path) -> BytePairModel:
+    """Read a tokenizer file in the JSON format of the ``tokenizers`` library."""
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    _require_plain_byte_level(spec)
+    ids, spelling = spec["model"]["vocab"], _byte_spelling()
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+    added = {token["content"]: token["id"] for token in spec.get("added_tokens") or ()}
+    byte_of = {character: byte for byte, character in enumerate(spelling)}
+
+    keys = np.array([ids[left] << 32 | ids[right] for left, right in merges] + [np.iinfo(np.int64).max])
+    ever_merged = np.zeros((256, 256), bool)
+    for left, right in merges:
+        ever_merged[byte_of[left[-1]], byte_of[right[0]]] = True
+    token_bytes = [b""] * (max((ids | added).values()) + 2)
+    for token, number in (ids | added).items():
+        token_bytes[number] = token.encode() if token in added else bytes(map(byte_of.get, token))
+
+    return BytePairModel(
+        id_of_byte=np.array([ids[character] for character in spelling], np.int32),
+        pair_keys=np.sort(keys),
+        pair_ranks=np.argsort(keys).astype(np.int32),
+        id_of_merge=np.array([ids[left + right] for left, right in merges], np.int32),
+        ever_merged=ever_merged,
+        token_bytes=pa.array(token_bytes, pa.binary()),
+        added=added,
+        too_new=_too_new_characters(),
+    )
 
 
 def encode(text: Column, model: BytePairModel) -> Column:
@@ -163,6 +188,18 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
     return places[(places - run_start) & 1 == 0]
 
 
+def _too_new_characters() -> frozenset[str]:
+    """Letters and digits that joined Unicode so recently that the ``tokenizers`` library splits them off as symbols."""
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return frozenset(one for one in known if unicodedata.category(one) == "Cn" and len(split(f"!{one}")) == 1)
+
+
+def _pattern_without(characters: str) -> regex.Pattern:
+    """The word pattern, with some characters not counting as letters or digits."""
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{characters}]]", WORD_PATTERN), regex.VERSION1)
+
+
 def _byte_spelling() -> list[str]:
     """The character that stands for each byte: itself if it is visible, else the next free one from U+0100."""
     spare = map(chr, range(256, 512))

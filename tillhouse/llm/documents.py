@@ -20,9 +20,10 @@ def keyed(rows: DataFrame, *columns: Column | str, key: Sequence[str] = KEY) ->
     return rows.select(key[0], F.xxhash64("text").alias(key[1]), *columns)
 
 
-def whole_row() -> Column:
-    """All columns as one struct named ``row``."""
-    return F.struct("*").alias("row")
+def whole_row(emptied: str | None = None) -> Column:
+    """All columns as one struct named ``row``. A long column that travels apart can be ``emptied`` in it."""
+    row = F.struct("*")
+    return (row.withField(emptied, F.lit("")) if emptied else row).alias("row")
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left", key: Sequence[str] = KEY) -> DataFrame:
@@ -33,4 +34,6 @@ def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left", key:
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` followed by the results; a result takes the place of a column of its name."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names}
-    return packed.select(*(columns | {name: result.alias(name) for name, result in results.items()}).values())
+    # In one step, a result could mistake an unpacked column for one of the operator's own.
+    computed = packed.select("row", *(result.alias(f"_{name}") for name, result in results.items()))
+    return computed.select(*(columns | {name: F.col(f"_{name}").alias(name) for name in results}).values())

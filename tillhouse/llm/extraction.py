@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.llm.arrays import lengths_of
-from tillhouse.llm.documents import unpack
+from tillhouse.llm.documents import unpack, whole_row
 from tillhouse.llm.expressions import host_of
 from tillhouse.llm.html_blocks import parse
 from tillhouse.llm.wrappers import extract_articles
@@ -33,8 +33,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     Null or empty HTML gives an empty text. A page that is alone on its host, or there only with copies of itself, is
     read by its own structure. Pages without a host are treated as one site. Repeated rows are all returned.
     """
-    others = (F.lit("").alias(name) if name == "html" else pages[place] for place, name in enumerate(pages.columns))
-    rows = pages.select(F.struct(*others).alias("row"), host_of("url").alias("host"), F.col("html").cast("binary"))
+    rows = pages.select(whole_row(emptied="html"), host_of("url").alias("host"), F.col("html").cast("binary"))
     hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
 
     plain_columns = (F.col("row")[name] for name, kind in pages.dtypes if "map<" not in kind and "variant" not in kind)

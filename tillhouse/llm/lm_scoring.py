@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_portions, offsets_of, run_starts
-from tillhouse.llm.documents import unpack
+from tillhouse.llm.documents import unpack, whole_row
 from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.gru import END, Network, Trainer
 from tillhouse.operators.joins import lookup
@@ -111,8 +111,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def reading(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(read, in_portions(batches, _TEXT_AT_ONCE))
 
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text"), F.lit(0).alias("text"))
-    rows = docs.select(others.alias("row"), reading(or_empty("text")).alias("read"))
+    rows = docs.select(whole_row(emptied="text"), reading(or_empty("text")).alias("read"))
     rows = materialize(rows.select("row", "read.*", F.monotonically_increasing_id().alias("number")))
 
     tail = lookup(rows.select("number", F.explode("tail").alias("word")), model.counts, "word", "inner")

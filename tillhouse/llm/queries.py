@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe import BytePairModel, decode, encode
+from tillhouse.llm.bpe import BytePairModel, decode, encode, load_model
 from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.expressions import let, or_empty
 from tillhouse.llm.extraction import extract_main_text
@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def load_tokenizer(path: str | None = None) -> BytePairModel:
     """The tokenizer in the given file; by default the standard one in the folder that TOKENIZER_DIR names."""
-    return BytePairModel.from_file(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return load_model(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

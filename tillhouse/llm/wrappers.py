@@ -8,6 +8,7 @@ are content, and the article is the part of the layout in which most of that con
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from tillhouse.llm.html_blocks import FLOW, TEXT, Block
 
@@ -118,13 +119,14 @@ class Wrapper:
             for block in slot.blocks:
                 count = pages_with[slot, block.text]
                 weight[block] = (len(block.text) - block.linked) / (2 * count - 1)
-                if count >= max(2, CONSTANT_SHARE * pages_filling[slot]):
+                if _is_constant(count, pages_filling[slot]):
                     constants.add(block)
 
-        # If even the richest slot is mostly constant, the pages are versions of one article, not of a template.
-        richest = max((slot.blocks for slot in slots), key=lambda blocks: sum(map(weight.get, blocks)), default=[])
-        if sum(len(block.text) if block in constants else -len(block.text) for block in richest) > 0:
-            constants.clear()
+        if constants:
+            richest = max(slots, key=lambda slot: sum(map(weight.get, slot.blocks)))
+            if _hardly_varies(richest, pages_filling[richest]):
+                # The pages are versions of one article, so what they have in common is not template.
+                constants.clear()
         return weight, constants | link_lists
 
     def _measure(self, block: Block) -> float:
@@ -162,6 +164,16 @@ class Wrapper:
         return bool(block.text) and block not in self._template
 
 
+def _is_constant(count: int, pages: int) -> bool:
+    return count >= max(2, CONSTANT_SHARE * pages)
+
+
+def _hardly_varies(slot: Slot, pages: int) -> bool:
+    """Whether most pairs of neighbouring words in a slot are constant, even if its blocks differ by a few edits."""
+    pairs = Counter(pair for block in slot.blocks for pair in set(pairwise(["", *block.text.split()])))
+    return sum(count for count in pairs.values() if _is_constant(count, pages)) > CONSTANT_SHARE * pairs.total()
+
+
 def _graft(tree: Slot, slot: Slot, partners: dict[Slot, Slot]) -> None:
     """Add a page's blocks to the slots that they were matched with, and insert its unmatched slots in their place."""
     slot.blocks += tree.blocks
