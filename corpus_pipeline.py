@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import decode, encode
 from tillhouse.llm.decontamination import drop_contaminated
-from tillhouse.llm.documents import unpack
+from tillhouse.llm.documents import unpack, whole_row
 from tillhouse.llm.expressions import has_word, or_empty
 from tillhouse.llm.line_runs import remove_repeated_lines
 from tillhouse.llm.quality import drop_low_quality
@@ -27,8 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that occurred before. A document that loses all its words goes; ``n_chars`` is recounted."""
     # The other columns travel packed, so that one named like the operator's count survives.
-    others = (F.lit("").alias(name) if name == "text" else docs[place] for place, name in enumerate(docs.columns))
-    cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("row")))
+    cut = remove_repeated_lines(docs.select("doc_id", "text", whole_row(emptied="text")))
     untouched = F.col("n_removed_lines") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
