@@ -72,7 +72,7 @@ class BytePairModel:
         def split(text: str) -> list[str]:
             words_in = usual.findall
             if not text.isascii() and (too_new := "".join(self.too_new.intersection(text))):
-                words_in = _pattern_without(too_new).findall
+                words_in = regex.compile(_pattern_without(too_new)).findall
             if not any(token in text for token in self.added):
                 return words_in(text)
             parts = ([part] if part in self.added else words_in(part) for part in around_added(text))
@@ -195,9 +195,9 @@ def _too_new_characters() -> frozenset[str]:
     return frozenset(one for one in known if unicodedata.category(one) == "Cn" and len(split(f"!{one}")) == 1)
 
 
-def _pattern_without(characters: str) -> regex.Pattern:
+def _pattern_without(characters: str) -> str:
     """The word pattern, with some characters not counting as letters or digits."""
-    return regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{characters}]]", WORD_PATTERN), regex.VERSION1)
+    return "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{characters}]]", WORD_PATTERN)
 
 
 def _byte_spelling() -> list[str]:
