@@ -1,18 +1,24 @@
+import warnings
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.histories import files_read, long_history, small_files, visit
 from tests.messy import messy_tables, split_at_random
 from tests.support import assert_matches_sql, deliver, files_under, tuples
 from tillhouse.incremental.device_history import DeviceHistory
 from tillhouse.incremental.latest_orders import LatestOrders
 from tillhouse.incremental.marts import ClientMerge, OrderMerge, SessionMerge, SkuMerge
 from tillhouse.sources.declared import SYNCED
+from tillhouse.sources.deliveries import RewrittenFileError
+from tillhouse.staging.load_errors import LoadErrorWarning
 from tillhouse.staging.shop import open_shop
 
+MERGES = [OrderMerge, SessionMerge, ClientMerge, SkuMerge, LatestOrders, DeviceHistory]
 
-@pytest.mark.parametrize("kind", [OrderMerge, SessionMerge, ClientMerge, SkuMerge, LatestOrders, DeviceHistory])
+
+@pytest.mark.parametrize("kind", MERGES)
 def test_the_table_equals_a_full_build_after_every_batch_despite_stops_and_replays(spark, tmp_path, kind):
     class Stopping(kind):
         def merge(self, number, **digests):
@@ -33,6 +39,34 @@ def test_the_table_equals_a_full_build_after_every_batch_despite_stops_and_repla
         )
 
 
+@pytest.mark.parametrize("kind", MERGES)
+def test_a_later_file_is_merged_whatever_its_stamps_and_reads_one_file_per_key(spark, tmp_path, monkeypatch, kind):
+    sources, table = deliver(tmp_path / "in", **long_history()), kind(small_files(spark), tmp_path / "out")
+    table.catch_up(sources)
+    deliver(sources, **visit(10**6, "2024-06-01"))
+    deliver(sources, **visit(77, "2023-01-01", os="other"))
+    with files_read(monkeypatch) as read:
+        table.apply(table.batches(sources)[2], 2)
+    assert max(map(len, read.values())) == 2
+    assert_matches_sql(table.catch_up(sources).drop("changed_in"), kind.name, sources)
+
+
+def test_a_file_that_changes_after_it_was_taken_stops_the_merge(spark, tmp_path):
+    sources, orders = deliver(tmp_path / "in", web_orders=[{"order_id": 1}]), LatestOrders(spark, tmp_path / "out")
+    orders.catch_up(sources)
+    (file,) = files_under(tmp_path / "in/web_orders.parquet")
+    file.write_bytes(file.read_bytes() * 2)
+    with pytest.raises(RewrittenFileError):
+        orders.catch_up(sources)
+
+
+def test_a_load_error_is_reported_before_its_batch_is_merged(spark, tmp_path):
+    sources, orders = deliver(tmp_path / "in", web_orders=[{"tax_rate": "7%"}]), OrderMerge(spark, tmp_path / "out")
+    with warnings.catch_warnings(action="error", category=LoadErrorWarning), pytest.raises(LoadErrorWarning):
+        orders.catch_up(sources)
+    assert not orders.table.exists()
+
+
 def test_a_later_run_writes_only_what_a_lagging_feed_changes(spark, tmp_path):
     orders = [{"order_id": key, "session_id": key, SYNCED: "2025-06-30"} for key in range(50)]
     sources, table = deliver(tmp_path / "in", web_orders=orders), OrderMerge(spark, tmp_path / "out")

@@ -10,8 +10,9 @@ from tillhouse.dates import TODAY
 from tillhouse.incremental.marts import ClientMerge
 from tillhouse.incremental.merging import keys_in
 from tillhouse.marts.definitions import MARTS, mart_rows
+from tillhouse.marts.finance import date_bounds, date_spine, finance_payroll_daily, finance_source_dates
 from tillhouse.marts.orders import TYPED_IN, order_revenues, order_table
-from tillhouse.operators.joins import lookup, semi_join
+from tillhouse.operators.joins import lookup
 from tillhouse.staging.shop import open_shop
 
 
@@ -69,16 +70,37 @@ def test_revenue_reports_skip_the_wide_order_columns_and_get_the_same_figures(at
 
 def test_a_small_batch_finds_its_keys_without_shuffling_the_history(spark, sample, tmp_path, capsys):
     class Watched(ClientMerge):
-        def merge(self, number, sessions, orders):
-            for side, rows in (("new", sessions.new), ("old", sessions.old)):
-                plans[side] = plan_of(semi_join(sessions.old, keys_in("client_id", rows)), capsys)
+        def merge(self, number, held, **others):
+            for size, keys in (("small", held.new), ("large", held.kept.read())):
+                plans[size] = plan_of(held.old_of(keys_in("session_id", keys)), capsys)
 
     session, plans = spark.newSession(), {}
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     ClientMerge(session, tmp_path / "out").apply(open_shop(session, sample), 1)
     batch = deliver(tmp_path / "in", web_sessions=[{"session_id": 1, "client_id": "500"}])
     Watched(session, tmp_path / "out").apply(open_shop(session, batch), 2)
-    assert "BroadcastHashJoin" in plans["new"] and "SortMergeJoin" in plans["old"]
+    assert "BroadcastHashJoin" in plans["small"] and "SortMergeJoin" in plans["large"]
+
+
+def test_the_client_table_scans_the_orders_at_most_twice(at_scale, sample, capsys):
+    session = at_scale.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(mart_rows("dim_client", open_shop(session, sample), TODAY), capsys)
+    assert 1 <= len(re.findall("FileScan.*web_orders", plan)) <= 2
+
+
+@pytest.mark.parametrize("job", [date_bounds, date_spine, finance_payroll_daily, finance_source_dates])
+def test_calendar_jobs_read_neither_carts_nor_what_buyers_typed(at_scale, sample, capsys, job):
+    plan = plan_of(job(at_scale, sample), capsys)
+    assert not any(name in plan for name in (*TYPED_IN, "web_item_views", "gd_returns"))
+
+
+def test_equal_hire_and_quit_lines_multiply_in_many_tasks(at_scale, tmp_path):
+    sources = deliver(tmp_path, gd_hr_joins=[{"employee_id": 1}] * 700, gd_hr_quits=[{"employee_id": 1}] * 300)
+    per_task = mart_rows("dim_employee", open_shop(at_scale, sources), TODAY).groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == 210_000 and max(counts) < 2 * 210_000 / 32
 
 
 def test_a_batch_is_cut_in_the_scan(at_scale, sample, capsys):

@@ -3,10 +3,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import files_under, in_order, tuples
 from tillhouse.storage.folders import Folder, Journal
-from tillhouse.storage.scratch import materialize, shared_root
+from tillhouse.storage.ranges import FILE_BYTES
+from tillhouse.storage.scratch import materialize, release, shared_root
 from tillhouse.storage.tables import MAX_PARTS, MonthlyTable, Table
 
 
@@ -65,6 +67,27 @@ def test_compaction_bounds_the_parts_and_keeps_the_rows(spark, tmp_path, rows):
     assert tuples(table.read()) == in_order(expected.items())
 
 
+@pytest.mark.parametrize("key", ["id", "concat('é', id)"])
+def test_keys_are_found_in_just_the_files_of_their_ranges(spark, tmp_path, key):
+    session = spark.newSession()
+    session.conf.set(FILE_BYTES, 8000)
+
+    def frame(value, *ids):
+        return session.range(-1, 20_000).filter(F.col("id").isin(*ids) if ids else "true").selectExpr(
+            f"if(id < 0, NULL, {key}) AS key", "id", f"'{value}' AS value"
+        )
+
+    table = Table(session, tmp_path, key=["key"], found_by="key")
+    table.add(frame("old"))
+    table.add(frame("new", 0, 5), clear=frame("", 7))
+    found = table.rows_of(frame("", -1, 0, 7, 12_345, 19_999).select("key"))
+    assert tuples(found, "id", "value") == [(-1, "old"), (0, "new"), (12_345, "old"), (19_999, "old")]
+    bulk = [file for file in table.read().inputFiles() if table.version().parts[0] in file]
+    assert len(bulk) > 15 and len(set(bulk) & set(found.inputFiles())) <= 4
+    assert table.rows_of(frame("").select("key")).count() == 20_000 and table.rows_of(found.select("key").limit(0)).isEmpty()
+    assert {folder.name for folder in tmp_path.iterdir()} == {"_journal", *table.version().parts}
+
+
 def test_a_draft_stays_unseen_until_it_is_committed(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(spark.range(1))
@@ -110,6 +133,12 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_releasing_frees_scratch_files_and_no_others(spark, tmp_path):
+    scratch, stored = materialize(spark.range(3)), Table(spark, tmp_path).replace(spark.range(3))
+    release(scratch, stored)
+    assert not any(Folder(spark, file).exists() for file in scratch.inputFiles()) and stored.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ from time import sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.histories import files_read, long_history, small_files, visit
 from tests.messy import messy_tables, split_at_random
 from tests.support import assert_matches_sql, deliver, tuples
 from tillhouse.jobs import all_jobs
@@ -43,6 +44,17 @@ def test_any_arrival_order_and_a_restart_give_the_same_rows(spark, tmp_path, nam
     assert_matches_sql(STREAMS[name](spark, sources, tmp_path / "out", FILE_BY_FILE), name, sources)
 
 
+@pytest.mark.parametrize("name", ["stream_abandoned_carts", "stream_order_client_lookup"])
+def test_a_small_batch_reads_one_file_per_key(spark, tmp_path, monkeypatch, name):
+    session, sources = small_files(spark), deliver(tmp_path / "in", **long_history())
+    STREAMS[name](session, sources, tmp_path / "out")
+    deliver(sources, **visit(77, "2024-06-02"))
+    with files_read(monkeypatch) as read:
+        rows = STREAMS[name](session, sources, tmp_path / "out")
+    assert max(map(len, read.values())) == 1
+    assert_matches_sql(rows, name, sources)
+
+
 def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(feed, monkeypatch):
     add = Table.add
 

@@ -24,3 +24,17 @@ def money_sum(amount: Column | str) -> Column:
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """A quotient as a double, null if the divisor is 0. Dividing wide decimals would keep only six decimals."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def sum_or_null(amount: str, rows: str = "*") -> str:
+    """SQL for the sum of an amount in which null means too large for 38 digits: null if any term or the total is.
+
+    Sums are taken before joins, so also for sessions that reach no result. Those must not stop a job. ``rows`` names a
+    column that is null on rows which have no such amount at all.
+    """
+    return f"if(count({amount}) = count({rows}), try_sum({amount}), NULL)"
+
+
+def must_fit(amount: str) -> str:
+    """SQL for such an amount where it does reach a result. If it is too large, the job stops."""
+    return f"coalesce({amount}, raise_error('{amount} exceeds 38 digits'))"

@@ -1,45 +1,44 @@
-"""Cutting the sources into numbered batches by delivery time."""
+"""Cutting the sources into numbered batches."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
-from tillhouse.operators.joins import union_all
-from tillhouse.sources.declared import SYNCED
+from pyspark.sql import SparkSession
+
+from tillhouse.session import concurrently
+from tillhouse.sources.deliveries import Files, new_files
+from tillhouse.sources.parquet import read_files, source_path
 from tillhouse.staging.shop import Shop
 from tillhouse.storage.folders import Journal
 
-Marks = dict[str, datetime]
-"""For each source, the delivery time before which its rows belong to some batch."""
-
 
-def delivery_batches(shop: Shop, sources: Sequence[str], journal: Journal, cuts: Sequence[datetime]) -> dict[int, Shop]:
-    """All batches so far, numbered from 1: one up to each cut, then one for whatever each run finds new.
+def delivery_batches(
+    spark: SparkSession, source_dir: str, sources: Sequence[str], journal: Journal, cuts: Sequence[datetime]
+) -> dict[int, Shop]:
+    """All batches so far, numbered from 1.
 
-    Where a batch ends is written to the journal before it is used, so its number means the same rows in every later
-    run. It never ends past a source's latest row, so a feed that lags behind the others loses nothing.
+    The files that the first run finds are divided by delivery stamp, at the cuts. Each later run makes one batch of the
+    files that have been added since, whatever their stamps. Files and cuts are written to the journal before they are
+    used, so a number means the same rows in every run.
     """
-    present = _just_after_latest(shop, sources)
-    ends: list[Marks] = [dict.fromkeys(sources, datetime.min)]
-    for number in range(1, len(journal) + 1):
-        ends.append({source: datetime.fromisoformat(mark) for source, mark in journal.read(number).items()})
-
-    def close_batch(cut: datetime) -> None:
-        marks = {source: max(ends[-1][source], min(cut, present[source])) for source in sources}
-        journal.add(len(ends), {source: mark.isoformat() for source, mark in marks.items()})
-        ends.append(marks)
+    takes = [journal.read(number) for number in range(1, len(journal) + 1)]
 
-    for cut in [*cuts, datetime.max][len(journal) :]:
-        close_batch(cut)
-    if any(present[source] > ends[-1][source] for source in sources):
-        close_batch(datetime.max)
-    return {number: _between(shop, *marks) for number, marks in enumerate(pairwise(ends), start=1)}
+    def added(source: str) -> Files:
+        return new_files(spark, source_path(source_dir, source), (take["files"][source] for take in takes))
 
+    files = dict(zip(sources, concurrently(spark, [partial(added, source) for source in sources])))
+    if not takes or any(files.values()):
+        takes.append({"files": files, "cuts": [] if takes else [cut.isoformat() for cut in sorted(cuts)]})
+        journal.add(len(takes), takes[-1])
 
-def _just_after_latest(shop: Shop, sources: Sequence[str]) -> Marks:
-    latest = union_all(shop.raw(name).selectExpr(f"'{name}' AS source", f"max({SYNCED}) AS stamp") for name in sources)
-    return {source: stamp + timedelta(microseconds=1) if stamp else datetime.min for source, stamp in latest.collect()}
+    batches = []
+    for take in takes:
+        shop, bounds = _shop_of(spark, source_dir, take["files"]), map(datetime.fromisoformat, take["cuts"])
+        batches += [shop.delivered(since, before) for since, before in pairwise([None, *bounds, None])]
+    return dict(enumerate(batches, start=1))
 
 
-def _between(shop: Shop, since: Marks, before: Marks) -> Shop:
-    return Shop(lambda source: shop.delivered(since[source], before[source]).raw(source))
+def _shop_of(spark: SparkSession, source_dir: str, files: Mapping[str, Files]) -> Shop:
+    return Shop(lambda table: read_files(spark, table, source_path(source_dir, table), list(files[table])))

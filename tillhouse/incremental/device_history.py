@@ -46,12 +46,14 @@ class DeviceHistory(MergedTable):
     def merge(self, number: int, sightings: Digest) -> None:
         if not self.table.exists():
             return self.table.add(device_versions(sightings.new), batch=number)
-        earliest = sightings.new.groupBy("client_id").agg(F.min("session_at_ts").alias("since"))
-        reached = lookup(self.table.read(), earliest, "client_id", "inner").filter("is_current OR valid_to >= since")
+        earliest = materialize(sightings.new.groupBy("client_id").agg(F.min("session_at_ts").alias("since")))
+        stored = self.table.rows_of(earliest.select("client_id"))
+        reached = lookup(stored, earliest, "client_id", "inner").filter("is_current OR valid_to >= since")
         reopened = materialize(reached.select(*self.key))
         starts = union_all([earliest, reopened.withColumnRenamed("valid_from", "since")])
         redo = starts.groupBy("client_id").agg(F.min("since").alias("since"))
-        to_walk = lookup(sightings.all, redo, "client_id", "inner").filter("session_at_ts >= since")
+        seen = sightings.of(earliest.select("client_id"))
+        to_walk = lookup(seen, redo, "client_id", "inner").filter("session_at_ts >= since")
         self.table.add(device_versions(one_per_moment(to_walk)), batch=number, clear=reopened)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import LOAD_CUTS
 from tillhouse.incremental.merging import Digest, MergedTable
-from tillhouse.operators.joins import semi_join, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.picking import greatest_row
 from tillhouse.sources.declared import SOURCE_COLUMNS, SYNCED
 from tillhouse.staging.shop import Shop
@@ -32,7 +32,7 @@ class LatestOrders(MergedTable):
     def merge(self, number: int, versions: Digest, without_id: Digest) -> None:
         rows = versions.new
         if self.table.exists():
-            rows = _latest(union_all([rows, semi_join(self.table.read(), rows.select("order_id"))]))
+            rows = _latest(union_all([rows, self.table.rows_of(rows.select("order_id"))]))
         self.table.add(rows, batch=number)
 
     def set_aside(self) -> DataFrame:

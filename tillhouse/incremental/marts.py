@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import LOAD_CUTS
-from tillhouse.incremental.merging import Digest, MergedTable, affected_keys, keys_in
+from tillhouse.incremental.merging import Digest, MergedTable, keys_in
+from tillhouse.marts import clients as client_rules
 from tillhouse.marts.carts import cart_lines, fold_cart_lines
-from tillhouse.marts.clients import client_facts
+from tillhouse.marts.clients import client_order_histories, client_visits, held_sessions, session_counts
 from tillhouse.marts.definitions import MARTS
-from tillhouse.marts.orders import order_facts, session_clients, some_order_facts
+from tillhouse.marts.orders import order_facts, session_clients
 from tillhouse.marts.sessions import folded_item_tallies, item_tallies, page_tallies, session_details, session_facts
 from tillhouse.marts.skus import SALES_CARRIED, sales_by_item, sales_lines, version_weights, with_sku_figures
-from tillhouse.operators.joins import semi_join, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import Shop, with_text_ids
 from tillhouse.storage.scratch import materialize
 
+_HAS_SESSION = "session_id IS NOT NULL"
+
 
 class OrderMerge(MergedTable):
     """An order is affected by its own new versions and returns, and by new clients and cart rows of its sessions."""
@@ -29,16 +32,20 @@ class OrderMerge(MergedTable):
     name, key, sources = "fact_order", ("order_id",), MARTS["fact_order"].sources
 
     def digest(self, batch: Shop) -> dict[str, DataFrame]:
-        return {**_sales_digest(batch), "clients": session_clients(batch.sessions)}
+        return {**_sales_digest(batch, "order_id", "session_id"), "clients": session_clients(batch.sessions)}
 
-    def merge(self, number: int, orders: Digest, clients: Digest, carts: Digest, returns: Digest) -> None:
+    def merge(self, number: int, orders: Digest, places: Digest, clients: Digest, carts: Digest, returns: Digest) -> None:
         if not self.table.exists():
             return self.upsert_changed(order_facts(orders.new, clients.new, carts.new, returns.new), number)
-        in_touched_sessions = semi_join(orders.old, keys_in("session_id", clients.new, carts.new))
-        affected = affected_keys("order_id", orders.new, returns.new, in_touched_sessions)
-        versions = materialize(orders.of(affected, nulls_match=True))
-        rows = some_order_facts(versions, clients.all, carts.all, returns.all)
-        self.upsert_changed(rows, number, affected)
+        in_touched_sessions = places.old_of(keys_in("session_id", clients.new, carts.new))
+        affected = keys_in("order_id", orders.new, returns.new, in_touched_sessions)
+        versions = materialize(orders.of(affected))
+        sessions = keys_in("session_id", versions)
+        rows = order_facts(versions, clients.of(sessions), carts.of(sessions), returns.of(affected))
+        self.upsert_changed(rows, number, self.table.rows_of(affected))
+
+    def read(self) -> DataFrame:
+        return super().read().withColumn("total_units_ordered", F.expr("bigint(total_units_ordered)"))
 
 
 class SessionMerge(MergedTable):
@@ -47,39 +54,56 @@ class SessionMerge(MergedTable):
     name, key, sources = "fact_session", ("session_id",), MARTS["fact_session"].sources
 
     def digest(self, batch: Shop) -> dict[str, DataFrame]:
+        pages, items = page_tallies(batch.page_views), item_tallies(batch.item_views)
         return {
             "details": session_details(batch.sessions),
-            "pages": totals_by(page_tallies(batch.page_views), "session_id", "page_name"),
-            "items": item_tallies(batch.item_views).groupBy("session_id", "item_name").agg(*folded_item_tallies()),
+            "pages": totals_by(pages.filter(_HAS_SESSION), "session_id", "page_name"),
+            "items": items.filter(_HAS_SESSION).groupBy("session_id", "item_name").agg(*folded_item_tallies()),
         }
 
     def merge(self, number: int, details: Digest, pages: Digest, items: Digest) -> None:
         if not self.table.exists():
             return self.upsert_changed(session_facts(details.new, pages.new, items.new), number)
-        affected = affected_keys("session_id", details.new, pages.new, items.new)
-        rows = session_facts(details.of(affected, nulls_match=True), pages.of(affected), items.of(affected))
-        self.upsert_changed(rows, number, with_text_ids(affected))
+        affected = keys_in("session_id", details.new, pages.new, items.new)
+        rows = session_facts(details.of(affected), pages.of(affected), items.of(affected))
+        self.upsert_changed(rows, number, self.table.rows_of(with_text_ids(affected)))
 
 
 class ClientMerge(MergedTable):
-    """A client is affected by a new session row, or a new order in any session that they hold."""
+    """A shared account is touched by every batch, so clients are not recomputed from their whole history.
+
+    Times, the name and the latest session are extremes, and merge with the stored row. The counts grow by the sessions
+    that a client did not hold yet, and by what the orders of the touched sessions count for now beyond what they did.
+    """
 
-    name, key, sources = "dim_client", ("client_id",), MARTS["dim_client"].sources
+    name, key, sources, carried = "dim_client", ("client_id",), MARTS["dim_client"].sources, ("latest",)
 
     def digest(self, batch: Shop) -> dict[str, DataFrame]:
+        placed = batch.orders.filter(_HAS_SESSION)
         return {
-            "sessions": batch.sessions,
-            "orders": batch.orders.select("order_id", "session_id", "order_at_ts", "client_name"),
+            "visits": client_visits(batch.sessions),
+            "held": held_sessions(batch.sessions),
+            "by_session": placed.select("session_id", "order_id", "order_at_ts", "client_name"),
+            "by_order": placed.filter("order_id IS NOT NULL").select("order_id", "session_id").distinct(),
         }
 
-    def merge(self, number: int, sessions: Digest, orders: Digest) -> None:
+    def merge(self, number: int, visits: Digest, held: Digest, by_session: Digest, by_order: Digest) -> None:
         if not self.table.exists():
-            return self.upsert_changed(client_facts(sessions.new, orders.new), number)
-        with_new_orders = semi_join(sessions.old, keys_in("session_id", orders.new))
-        affected = affected_keys("client_id", sessions.new, with_new_orders)
-        their_sessions = materialize(sessions.of(affected, nulls_match=True))
-        their_orders = materialize(semi_join(orders.all, keys_in("session_id", their_sessions)))
-        self.upsert_changed(client_facts(their_sessions, their_orders), number, affected)
+            first = [visits.new, session_counts(held.new), client_order_histories(held.new, by_session.new)]
+            return self.upsert_changed(_client_rows(union_all(first)), number)
+
+        touched = keys_in("session_id", held.new, by_session.new)
+        old_rows = materialize(by_session.old_of(touched))
+        elsewhere = by_order.old_of(keys_in("order_id", old_rows, by_session.new))
+        old_orders = materialize(union_all([old_rows, elsewhere]))
+        old_held = materialize(held.old_of(keys_in("session_id", touched, old_orders)))
+        newly_held = materialize(held.new.subtract(old_held))
+
+        now = client_order_histories(old_held.union(newly_held), union_all([old_orders, by_session.new]))
+        before = client_order_histories(old_held, old_orders).selectExpr("client_id", "-total_orders AS total_orders")
+        changes = materialize(union_all([visits.new, session_counts(newly_held), now, before]))
+        stored = self.table.rows_of(keys_in("client_id", changes))
+        self.upsert_changed(_client_rows(union_all([stored, changes])), number, stored)
 
 
 class SkuMerge(MergedTable):
@@ -89,34 +113,43 @@ class SkuMerge(MergedTable):
     now is put on. For that the table also carries the sums behind its mean price and revenue.
     """
 
-    name, key, sources = "dim_sku", ("item_name",), MARTS["dim_sku"].sources
+    name, key, sources, carried = "dim_sku", ("item_name",), MARTS["dim_sku"].sources, SALES_CARRIED
 
     def digest(self, batch: Shop) -> dict[str, DataFrame]:
-        return _sales_digest(batch)
+        return _sales_digest(batch, "session_id", "order_id")
 
-    def merge(self, number: int, orders: Digest, carts: Digest, returns: Digest) -> None:
+    def merge(self, number: int, orders: Digest, places: Digest, carts: Digest, returns: Digest) -> None:
         if not self.table.exists():
             return self.upsert_changed(with_sku_figures(_sales(orders.new, carts.new, returns.new)), number)
-        newly_returned = semi_join(orders.old, keys_in("order_id", returns.new))
-        sessions = affected_keys("session_id", orders.new, carts.new, newly_returned)
-        ids = affected_keys("order_id", orders.of(sessions))
-        now = _sales(orders.of(sessions), carts.of(sessions), semi_join(returns.all, ids))
-        before = _sales(semi_join(orders.old, sessions), semi_join(carts.old, sessions), semi_join(returns.old, ids))
-        taken_back = before.withColumns({name: -F.col(name) for name in before.columns if name != "item_name"})
+        newly_returned = places.old_of(keys_in("order_id", returns.new))
+        sessions = keys_in("session_id", orders.new.filter(_HAS_SESSION), carts.new, newly_returned)
+        old_orders, old_carts = materialize(orders.old_of(sessions)), carts.old_of(sessions)
+        old_returns = returns.old_of(keys_in("order_id", old_orders, orders.new))
+        now = _sales(old_orders.union(orders.new), old_carts.union(carts.new), old_returns.union(returns.new))
+        before = _sales(old_orders, old_carts, old_returns)
+        taken_back = before.withColumns({name: F.expr(f"0 - {name}") for name in before.columns if name != "item_name"})
         changes = totals_by(union_all([now, taken_back]), "item_name")
         # Lines are only ever added or become refunded, so if neither count moves, nothing has.
         changes = materialize(changes.filter("gross_units_sold <> 0 OR returned_units <> 0"))
-        stored = semi_join(self.table.read(), changes.select("item_name"), nulls_match=True)
+        stored = self.table.rows_of(changes.select("item_name"))
         totals = totals_by(union_all([stored.select(*changes.columns), changes]), "item_name")
         self.upsert_changed(with_sku_figures(totals), number)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(*SALES_CARRIED)
+
+def _client_rows(tallies: DataFrame) -> DataFrame:
+    """Fold stored rows and changes into one row per client."""
+    visits = ("max(latest) AS latest", "sum(total_sessions) AS total_sessions")
+    times = ("min(first_session_at) AS first_session_at", "max(last_session_at) AS last_session_at")
+    folded = tallies.groupBy("client_id").agg(*map(F.expr, (*visits, *times, *client_rules.FOLDED_ORDERS)))
+    return folded.selectExpr(*client_rules.COLUMNS, "latest")
 
 
-def _sales_digest(batch: Shop) -> dict[str, DataFrame]:
+def _sales_digest(batch: Shop, orders_by: str, places_by: str) -> dict[str, DataFrame]:
+    """Orders are kept by one of their two ids, and ``places`` lead there from the other."""
+    orders = batch.orders.withColumn("order_id", F.col("order_id").cast("string"))
     return {
-        "orders": batch.orders.withColumn("order_id", F.col("order_id").cast("string")),
+        "orders": orders.select(orders_by, *orders.drop(orders_by).columns),
+        "places": orders.filter(_HAS_SESSION).select(places_by, orders_by).distinct(),
         "carts": fold_cart_lines(cart_lines(batch.cart_rows)),
         "returns": batch.returns.filter("order_id IS NOT NULL"),
     }

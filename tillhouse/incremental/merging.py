@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,34 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.batches import delivery_batches
-from tillhouse.operators.joins import semi_join, union_all
+from tillhouse.operators.joins import lookup, semi_join, union_all
 from tillhouse.session import concurrently
-from tillhouse.staging.shop import Shop, open_shop
+from tillhouse.staging.load_errors import report_load_errors
+from tillhouse.staging.shop import Shop
 from tillhouse.storage.folders import Folder, Journal
 from tillhouse.storage.scratch import materialize, target_or_scratch
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import Table, Version
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Digest:
-    """What a table remembers of one source: from the batch at hand and from the batches before it.
+    """What a table remembers of one source: the ``new`` rows of the batch at hand, and those of the batches before it.
 
-    ``new`` reads the batch's own files only. Spark therefore knows its size, and for a small batch broadcasts its keys
-    instead of shuffling the history.
+    Earlier rows are only ever looked up by the digest's first column, and only the files that hold those keys are read.
     """
 
     new: DataFrame
-    old: DataFrame
-
-    @property
-    def all(self) -> DataFrame:
-        return self.old.unionByName(self.new)
+    kept: Table
+    before: Version
+    merged: Sequence[int]
+
+    def old_of(self, keys: DataFrame) -> DataFrame:
+        """The earlier rows of some keys."""
+        if not self.before.parts:
+            return self.new.limit(0)
+        # A stopped run may have stored the digest of a batch that it never merged.
+        unmerged = set(self.before.batches) - set(self.merged)
+        return self.kept.rows_of(keys, self.before).filter(~F.col("_batch").isin(unmerged)).drop("_batch")
 
-    def of(self, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
-        """All rows of some keys. These must include every key of the new rows, which therefore need no join."""
-        return semi_join(self.old, keys, nulls_match).unionByName(self.new)
+    def of(self, keys: DataFrame) -> DataFrame:
+        """The earlier and the new rows of some keys."""
+        return self.old_of(keys).unionByName(semi_join(self.new, keys, nulls_match=True))
 
 
 class MergedTable(ABC):
@@ -52,15 +58,17 @@ class MergedTable(ABC):
     name: str
     key: tuple[str, ...]
     sources: tuple[str, ...]
+    carried: tuple[str, ...] = ()
+    """Columns that the stored rows need for later merges, but that readers do not see."""
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, f"{target_or_scratch(spark, target)}/incremental/{self.name}")
-        self.table = Table(spark, f"{self.folder.path}/table", self.key)
+        self.table = Table(spark, f"{self.folder.path}/table", self.key, found_by=self.key[0])
 
     @abstractmethod
     def digest(self, batch: Shop) -> dict[str, DataFrame]:
-        """What must be remembered of a batch, by name."""
+        """What must be remembered of a batch, by name. Each frame starts with the column that it is looked up by."""
 
     @abstractmethod
     def merge(self, number: int, **digests: Digest) -> None:
@@ -68,13 +76,18 @@ class MergedTable(ABC):
 
     def read(self) -> DataFrame:
         """The table after the batches applied so far."""
-        return self.table.read()
+        return self.table.read().drop(*self.carried)
 
     def apply(self, batch: Shop, number: int) -> None:
-        """Merge one batch into the table, unless its number is already recorded there."""
+        """Merge one batch into the table, unless its number is already recorded there.
+
+        Load errors in the batch are reported first. Its unusable values then count as null, unless the warning is
+        filtered as an error, which stops the merge.
+        """
         applied = self.table.version().batches
         if number in applied:
             return
+        report_load_errors(batch, self.sources)
         rows = self.digest(batch)
         digests = concurrently(self.spark, [partial(self._remember, *named, number, applied) for named in rows.items()])
         self.merge(number, **dict(zip(rows, digests)))
@@ -82,7 +95,7 @@ class MergedTable(ABC):
 
     def batches(self, source_dir: str, cuts: Sequence[datetime] = ()) -> dict[int, Shop]:
         """The sources cut into this table's numbered batches, applied or not."""
-        return delivery_batches(open_shop(self.spark, source_dir), self.sources, Journal(self.folder / "batches"), cuts)
+        return delivery_batches(self.spark, source_dir, self.sources, Journal(self.folder / "batches"), cuts)
 
     def catch_up(self, source_dir: str, cuts: Sequence[datetime] = ()) -> DataFrame:
         """Apply everything that has been delivered and not yet applied, and return the table."""
@@ -92,29 +105,26 @@ class MergedTable(ABC):
                 self.apply(batch, number)
         return self.read()
 
-    def upsert_changed(self, rows: DataFrame, number: int, keys: DataFrame | None = None) -> None:
-        """Write the recomputed rows of ``keys`` that differ from the stored ones, stamped with ``changed_in``."""
-        if keys is not None:
-            stored = semi_join(self.table.read(), keys, nulls_match=True)
-            is_unchanged = " AND ".join(f"fresh.{name} <=> stored.{name}" for name in rows.columns)
-            rows = rows.alias("fresh").join(stored.alias("stored"), F.expr(is_unchanged), "left_anti")
-        self.table.add(rows.withColumn("changed_in", F.lit(number)), batch=number)
+    def upsert_changed(self, rows: DataFrame, number: int, stored: DataFrame | None = None) -> None:
+        """Write the recomputed rows that differ from their ``stored`` ones. ``changed_in`` moves if readers can tell."""
+        if stored is None:
+            return self.table.add(rows.withColumn("changed_in", F.lit(number)), batch=number)
+
+        def is_same(columns: Iterable[str]) -> str:
+            return " AND ".join(["stored IS NOT NULL", *(f"{name} <=> stored.{name}" for name in columns)])
+
+        paired = lookup(rows, stored.select(*self.key, F.struct("*").alias("stored")), self.key, nulls_match=True)
+        looks_same = is_same(name for name in rows.columns if name not in self.carried)
+        changed_in = f"if({looks_same}, stored.changed_in, {number}) AS changed_in"
+        self.table.add(paired.filter(f"NOT ({is_same(rows.columns)})").selectExpr(*rows.columns, changed_in), number)
 
     def _remember(self, name: str, rows: DataFrame, number: int, applied: Sequence[int]) -> Digest:
-        kept = Table(self.spark, f"{self.folder.path}/{name}")
-        draft = kept.draft(rows.withColumn("_batch", F.lit(number)))
-        # A stopped run may have stored the digest of a batch that it never merged.
-        unmerged = set(kept.version().batches) - set(applied)
-        old = kept.read().filter(~F.col("_batch").isin(unmerged)) if kept.exists() else draft.rows.limit(0)
+        kept = Table(self.spark, f"{self.folder.path}/{name}", found_by=rows.columns[0])
+        before, draft = kept.version(), kept.draft(rows.withColumn("_batch", F.lit(number)))
         kept.add_draft(draft, number)
-        return Digest(draft.rows.drop("_batch"), old.drop("_batch"))
+        return Digest(draft.rows.drop("_batch"), kept, before, applied)
 
 
 def keys_in(column: str, *frames: DataFrame) -> DataFrame:
-    """The distinct values of a column across frames."""
-    return union_all(frame.select(column) for frame in frames).distinct()
-
-
-def affected_keys(column: str, *frames: DataFrame) -> DataFrame:
-    """``keys_in``, written out. Spark would otherwise take keys found in the history to be as large as the history."""
-    return materialize(keys_in(column, *frames))
+    """The distinct values of a column across frames. They are written out, so that Spark sees how few they are."""
+    return materialize(union_all(frame.select(column) for frame in frames).distinct())

@@ -18,6 +18,9 @@ HASHED_FEATURES = 2**12
 PRIOR_SPREAD = 0.5
 """How large a weight is expected to be. The pull towards 0 fades as the training rows grow."""
 
+MIN_FEATURE_EXAMPLES = 4
+"""A feature is left out unless it varies more than one that is 1 on so many examples and 0 on all others."""
+
 
 class Classifier:
     """A logistic regression whose fits are kept in ``<target>/models/<name>``.
@@ -30,7 +33,14 @@ class Classifier:
         self.folder = Folder(spark, f"{target_or_scratch(spark, target)}/models/{name}")
         self._fits = Journal(self.folder / "_journal")
 
-    def fit(self, examples: DataFrame, features: Sequence[str], words: str | None = None, weight: str = "1L") -> None:
+    def fit(
+        self,
+        examples: DataFrame,
+        features: Sequence[str],
+        words: str | None = None,
+        weight: str = "1L",
+        min_feature_examples: float = MIN_FEATURE_EXAMPLES,
+    ) -> None:
         """Fit and save. ``features`` are numbers or categories, and ``words`` names an array of text.
 
         ``weight`` says how many examples a row stands for. Equal examples are merged first, so the many passes of the
@@ -46,7 +56,9 @@ class Classifier:
 
         penalty = 1 / (PRIOR_SPREAD**2 * (count + 2))
         fit = f"fit-{uuid4().hex}"
-        _fitted(union_all([distinct, blanks]), _encoders(features, words), penalty).save((self.folder / fit).path)
+        min_variance = min_feature_examples / (count + 2)
+        model = _fitted(union_all([distinct, blanks]), _encoders(features, words), penalty, min_variance)
+        model.save((self.folder / fit).path)
         self._fits.add(len(self._fits) + 1, {"folder": fit, "examples": count})
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -55,10 +67,10 @@ class Classifier:
         return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def _fitted(examples: DataFrame, encoders: list[Transformer], penalty: float) -> PipelineModel:
+def _fitted(examples: DataFrame, encoders: list[Transformer], penalty: float, min_variance: float) -> PipelineModel:
     """Features so rare that the penalty would hold them near 0 are left out; with them the fit hardly converges."""
     selector = VarianceThresholdSelector(
-        featuresCol=encoders[-1].getOutputCol(), outputCol="_common", varianceThreshold=penalty
+        featuresCol=encoders[-1].getOutputCol(), outputCol="_common", varianceThreshold=min_variance
     )
     common = selector.fit(PipelineModel(encoders).transform(examples))
     stages = [*encoders, common] if common.selectedFeatures else encoders

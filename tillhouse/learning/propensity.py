@@ -26,7 +26,7 @@ WORD_CODES = 4 * HASHED_FEATURES
 
 def session_examples(shop: Shop) -> DataFrame:
     """Counts enter as logarithms, so that a crawler does not outweigh the people."""
-    sessions = session_table(shop).filter("session_id IS NOT NULL AND session_at_ts IS NOT NULL")
+    sessions = session_table(shop, "double").filter("session_id IS NOT NULL AND session_at_ts IS NOT NULL")
     ordered = with_text_ids(shop.ordering_sessions).withColumn("label", F.lit(1))
     return sessions.join(ordered, "session_id", "left").select(
         "session_id",

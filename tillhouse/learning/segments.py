@@ -1,5 +1,6 @@
 """Segments of buyers with similar recency, frequency and spending."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -13,17 +14,21 @@ from tillhouse.reports.clients import buyers
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MEASURES = [f"log1p(greatest({name}, 0))" for name in ("recency_days", "order_count", "net_revenue")]
 
 
-def segments(clients: DataFrame, count: int, seed: int = 0) -> DataFrame:
+def segments(clients: DataFrame, count: int, seed: int = 0, max_passes: int = 200) -> DataFrame:
     """K-means over the standardised logarithms of the three measures. Segments are numbered by rising spending."""
     scales = clients.selectExpr(*[f"struct(avg({measure}), stddev_pop({measure}))" for measure in _MEASURES]).first()
     if not any(spread for _, spread in scales):
         return clients.withColumn("segment", F.lit(0))
     point = [(F.expr(measure) - mean) / (spread or 1.0) for measure, (mean, spread) in zip(_MEASURES, scales)]
     points = clients.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-3).fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=max_passes, tol=1e-3).fit(points)
+    if model.summary.numIter >= max_passes:
+        log.warning("the segments had not settled after %d passes", max_passes)
     spending = [tuple(centre[::-1]) for centre in model.clusterCenters()]
     numbers = F.array(*[F.lit(sorted(spending).index(centre)) for centre in spending])
     return model.transform(points).select(*clients.columns, numbers[F.col("prediction")].alias("segment"))

@@ -6,32 +6,37 @@ An order names no items. What it bought is everything that its session added to
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import money_sum, ratio
-from tillhouse.operators.totals import totals_by
+from tillhouse.functions.amounts import sum_or_null
+
+LINE = (
+    "session_id",
+    "item_name",
+    "units_added AS units",
+    "try_multiply(units_added, zeroifnull(price)) AS cart_value",
+    "price AS price_sum",
+    "if(price IS NULL, 0L, 1L) AS priced_rows",
+)
+
+CART = (
+    "count(DISTINCT item_name) AS unique_items_ordered",
+    f"{sum_or_null('units')} AS total_units_ordered",
+    "try_divide(double(sum(price_sum)), sum(priced_rows)) AS avg_price_per_unit",
+    f"{sum_or_null('cart_value')} AS gross_item_revenue",
+)
 
 
 def cart_lines(cart_rows: DataFrame) -> DataFrame:
-    """One line per cart row. The mean price is carried as a sum and a count."""
-    return cart_rows.selectExpr(
-        "session_id",
-        "item_name",
-        "units_added AS units",
-        "cart_value",
-        "price AS price_sum",
-        "if(price IS NULL, 0L, 1L) AS priced_rows",
-    )
+    """One line per cart row. The mean price is carried as a sum and a count. Units or a value are null if too large."""
+    return cart_rows.selectExpr(*LINE)
 
 
 def fold_cart_lines(lines: DataFrame) -> DataFrame:
     """The same lines, added up to one per session and item."""
-    return totals_by(lines.filter("session_id IS NOT NULL"), "session_id", "item_name")
+    sums = [F.expr(sum_or_null(name)).alias(name) for name in ("units", "cart_value")]
+    sums += [F.sum(name).alias(name) for name in ("price_sum", "priced_rows")]
+    return lines.filter("session_id IS NOT NULL").groupBy("session_id", "item_name").agg(*sums)
 
 
 def carts_by_session(lines: DataFrame) -> DataFrame:
     """The size and value of each session's cart. The mean price is per cart row, not per unit."""
-    return lines.groupBy("session_id").agg(
-        F.count_distinct("item_name").alias("unique_items_ordered"),
-        F.sum("units").alias("total_units_ordered"),
-        ratio("sum(price_sum)", "sum(priced_rows)").alias("avg_price_per_unit"),
-        money_sum("cart_value").alias("gross_item_revenue"),
-    )
+    return lines.groupBy("session_id").agg(*map(F.expr, CART))

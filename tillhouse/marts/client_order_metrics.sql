@@ -1,2 +1,2 @@
 -- uses: client_orders
-SELECT * FROM client_orders WHERE total_orders > 0
+SELECT * FROM client_orders

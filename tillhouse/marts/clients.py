@@ -8,22 +8,52 @@ session first.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join, semi_join
 from tillhouse.operators.picking import greatest_row
 from tillhouse.staging.shop import Shop, open_shop, with_text_ids
 
 RECENCY = ("session_at_ts", "session_id", "ip", "os")
 """What makes one session row later than another. The id is compared as text."""
 
+COLUMNS = (
+    "client_id",
+    "client_name",
+    *(f"nvl2(client_id, latest.{name}, NULL) AS {name}" for name in ("ip", "os")),
+    *(f"nvl2(client_id, {name}, NULL) AS {name}" for name in ("first_session_at", "last_session_at")),
+    "nvl2(client_id, zeroifnull(total_sessions), NULL) AS total_sessions",
+    "first_order_at",
+    "last_order_at",
+    "zeroifnull(total_orders) AS total_orders",
+)
+"""Visitors who never signed in share one row, which says nothing about them."""
+
+SESSION_ORDERS = (
+    "max(client_name) AS client_name",
+    "min(order_at_ts) AS first_order_at",
+    "max(order_at_ts) AS last_order_at",
+)
+
+FOLDED_ORDERS = (
+    "max(client_name) AS client_name",
+    "min(first_order_at) AS first_order_at",
+    "max(last_order_at) AS last_order_at",
+    "sum(total_orders) AS total_orders",
+)
+
 
 def held_sessions(sessions: DataFrame) -> DataFrame:
-    """The distinct pairs of client and session."""
+    """The distinct pairs of session and client."""
     known = sessions.filter("client_id IS NOT NULL AND session_id IS NOT NULL")
-    return known.select("client_id", "session_id").distinct()
+    return known.select("session_id", "client_id").distinct()
+
+
+def session_counts(held: DataFrame) -> DataFrame:
+    """How many of the ``held_sessions`` each client has."""
+    return held.groupBy("client_id").agg(F.count("*").alias("total_sessions"))
 
 
-def client_devices(sessions: DataFrame, untimed_sessions_win: bool = True) -> DataFrame:
-    """Per client: the address and system of the latest session row, and the times of the first and last."""
+def client_visits(sessions: DataFrame, untimed_sessions_win: bool = True) -> DataFrame:
+    """Per client: the ``latest`` session row, as a struct that compares by recency, and the first and last time."""
     return (
         with_text_ids(sessions)
         .groupBy("client_id")
@@ -32,89 +62,41 @@ def client_devices(sessions: DataFrame, untimed_sessions_win: bool = True) -> Da
             F.min("session_at_ts").alias("first_session_at"),
             F.max("session_at_ts").alias("last_session_at"),
         )
-        .select("client_id", "latest.ip", "latest.os", "first_session_at", "last_session_at")
     )
 
 
-def client_order_histories(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per client who holds a session with an order row: the name, times and number of their orders.
+def client_order_histories(held: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per client with an order row in one of the ``held_sessions``: the name, times and number of their orders.
 
-    The versions of one order can lie in several sessions, so counts per session cannot just be added. Each order is
-    counted in its home, the busiest of its sessions. Only for its other sessions is it handed out client by client,
-    to those who do not hold the home too.
+    Orders are counted per session and added up. That counts an order again for each further session that its versions
+    lie in, so only such moved orders are handed out client by client, to take the surplus off.
     """
-    held = held_sessions(sessions)
     placed = orders.filter("session_id IS NOT NULL")
-    places = placed.select("order_id", "session_id").filter("order_id IS NOT NULL")
-    homes = _order_homes(places)
+    places = placed.filter("order_id IS NOT NULL").select("order_id", "session_id").distinct()
+    counts = places.groupBy("session_id").agg(F.count("*").alias("total_orders"))
+    summaries = placed.groupBy("session_id").agg(*map(F.expr, SESSION_ORDERS)).join(counts, "session_id", "left")
 
-    summaries = placed.groupBy("session_id").agg(
-        F.max("client_name").alias("client_name"),
-        F.min("order_at_ts").alias("first_order_at"),
-        F.max("order_at_ts").alias("last_order_at"),
-    )
-    at_home = homes.groupBy(F.col("home").alias("session_id")).agg(F.count("has_moved").alias("orders_at_home"))
+    moved = semi_join(places, places.groupBy("order_id").count().filter("count > 1").select("order_id"))
+    surplus = F.expr("count(*) - count(DISTINCT order_id) AS surplus")
     return (
-        lookup(held, summaries.join(at_home, "session_id", "left"), "session_id", "inner")
+        lookup(held, summaries, "session_id", "inner")
         .groupBy("client_id")
-        .agg(
-            F.max("client_name").alias("client_name"),
-            F.min("first_order_at").alias("first_order_at"),
-            F.max("last_order_at").alias("last_order_at"),
-            F.sum("orders_at_home").alias("orders_at_home"),
-        )
-        .join(_orders_away(held, places, homes), "client_id", "left")
-        .withColumn("total_orders", F.expr("zeroifnull(orders_at_home) + zeroifnull(orders_away)"))
-        .drop("orders_at_home", "orders_away")
-    )
-
-
-def _order_homes(places: DataFrame) -> DataFrame:
-    """Per order: the session with the most order rows among its own, and whether it has any other."""
-    return (
-        lookup(places, places.groupBy("session_id").count(), "session_id", "inner")
-        .groupBy("order_id")
-        .agg(
-            F.expr("max(struct(count, session_id)).session_id AS home"),
-            F.expr("min(session_id) < max(session_id) AS has_moved"),
-        )
-    )
-
-
-def _orders_away(held: DataFrame, places: DataFrame, homes: DataFrame) -> DataFrame:
-    """Per client: the orders that lie in one of their sessions, but whose home is not theirs."""
-    strays = lookup(places, homes.filter("has_moved"), "order_id", "inner").filter("session_id <> home").distinct()
-    return (
-        lookup(held, strays, "session_id", "inner")
-        .selectExpr("client_id", "home AS session_id", "order_id")
-        .join(held, ["client_id", "session_id"], "left_anti")
-        .groupBy("client_id")
-        .agg(F.count_distinct("order_id").alias("orders_away"))
-    )
-
-
-def client_facts(sessions: DataFrame, orders: DataFrame, untimed_sessions_win: bool = True) -> DataFrame:
-    """The rows of the client table. Visitors who never signed in share one row, which says nothing about them."""
-    visits = held_sessions(sessions).groupBy("client_id").agg(F.count("*").alias("total_sessions"))
-    joined = (
-        client_devices(sessions, untimed_sessions_win)
-        .join(visits, "client_id", "left")
-        .join(client_order_histories(sessions, orders), "client_id", "left")
-    )
-    return joined.selectExpr(
-        "client_id",
-        "client_name",
-        *[f"nvl2(client_id, {name}, NULL) AS {name}" for name in ("ip", "os", "first_session_at", "last_session_at")],
-        "nvl2(client_id, zeroifnull(total_sessions), NULL) AS total_sessions",
-        "first_order_at",
-        "last_order_at",
-        "zeroifnull(total_orders) AS total_orders",
+        .agg(*map(F.expr, FOLDED_ORDERS))
+        .join(salted_join(moved, held, "session_id").groupBy("client_id").agg(surplus), "client_id", "left")
+        .withColumn("total_orders", F.expr("zeroifnull(total_orders) - zeroifnull(surplus)"))
+        .drop("surplus")
     )
 
 
 def client_table(shop: Shop, untimed_sessions_win: bool = True) -> DataFrame:
     """The client table over all of the shop's data."""
-    return client_facts(shop.sessions, shop.orders, untimed_sessions_win)
+    held = held_sessions(shop.sessions)
+    return (
+        client_visits(shop.sessions, untimed_sessions_win)
+        .join(session_counts(held), "client_id", "left")
+        .join(client_order_histories(held, shop.orders), "client_id", "left")
+        .selectExpr(*COLUMNS)
+    )
 
 
 def client_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,10 +114,11 @@ def client_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def client_latest_session(spark: SparkSession, source_dir: str, untimed_sessions_win: bool = True) -> DataFrame:
     """The address and operating system of each client's latest session row."""
-    return client_devices(open_shop(spark, source_dir).sessions, untimed_sessions_win).select("client_id", "ip", "os")
+    visits = client_visits(open_shop(spark, source_dir).sessions, untimed_sessions_win)
+    return visits.select("client_id", "latest.ip", "latest.os")
 
 
 def client_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The name and order history of each client who has ordered."""
+    """The name and order history of each client who has ordered, even if no order of theirs has an id."""
     shop = open_shop(spark, source_dir)
-    return client_order_histories(shop.sessions, shop.orders).filter("total_orders > 0")
+    return client_order_histories(held_sessions(shop.sessions), shop.orders)

@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
 from tillhouse.functions.amounts import ratio
-from tillhouse.operators.joins import lookup, salted_join, union_all
+from tillhouse.operators.joins import lookup, repeated, salted_join, union_all
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging import rules
 from tillhouse.staging.shop import Shop
 
 DAYS_PER_YEAR = 365
 
+COLUMNS = ("employee_id", "hire_date", "quit_date", "city", "annual_salary", "title")
+
 
 def employee_table(shop: Shop) -> DataFrame:
-    """Every hire line with each quit line of its employee. Either sheet may repeat an id any number of times."""
-    quits = shop.raw("gd_hr_quits").select("employee_id", "quit_date")
-    paired = salted_join(shop.raw("gd_hr_joins"), quits, "employee_id", "left")
-    return paired.select("employee_id", "hire_date", "quit_date", "city", "annual_salary", "title")
+    """Every hire line with each quit line of its employee. Either sheet may repeat an id any number of times.
+
+    Equal lines meet as one line with a count, and are multiplied only once they are spread over the tasks.
+    """
+    hires = shop.raw("gd_hr_joins").groupBy("employee_id", "hire_date", "city", "annual_salary", "title").count()
+    quits = shop.raw("gd_hr_quits").groupBy("employee_id", "quit_date").agg(F.count("*").alias("quits"))
+    return repeated(salted_join(hires, quits, "employee_id", "left"), "count * coalesce(quits, 1)").select(*COLUMNS)
 
 
 def staff_moves(shop: Shop, today: date, by: Sequence[str] = (), clean_hr: bool = False) -> DataFrame:

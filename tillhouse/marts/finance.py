@@ -4,6 +4,7 @@ Orders, expenses and staff moves are each summed by day and stacked into one led
 one row per day, whatever the size of the sources.
 """
 
+import warnings
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from tillhouse.dates import TODAY
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.text import folded
 from tillhouse.marts.employees import staff_moves, with_payroll
-from tillhouse.marts.orders import order_table
+from tillhouse.marts.orders import TYPED_IN, chosen_orders, order_table
 from tillhouse.operators.calendar import fill_calendar
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.totals import totals_by
@@ -31,6 +32,25 @@ EXPENSE_COLUMNS = {
 
 _PAYROLL = ("active_employee_count", "estimated_payroll_expense")
 _RESULTS = ("total_costs_booked", "total_costs_estimated", "booked_profit", "estimated_profit")
+_RUNNING_COSTS = "shipping_cost + tech_tool_expense + warehouse_expense + other_expense"
+
+COLUMNS = (
+    "finance_date",
+    "gross_revenue",
+    "refunded_revenue",
+    "net_revenue",
+    "shipping_cost",
+    *EXPENSE_COLUMNS.values(),
+    *_PAYROLL,
+    f"{_RUNNING_COSTS} + raw_hr_expense AS total_costs_booked",
+    f"{_RUNNING_COSTS} + estimated_payroll_expense AS total_costs_estimated",
+    "net_revenue - total_costs_booked AS booked_profit",
+    "net_revenue - total_costs_estimated AS estimated_profit",
+)
+
+
+class CalendarFullWarning(UserWarning):
+    """The calendar ran out of days before today, most likely because of a mistyped early date."""
 
 
 def sales_by_day(orders: DataFrame) -> DataFrame:
@@ -65,30 +85,40 @@ def ledger(shop: Shop, orders: DataFrame, today: date, clean_hr: bool = False) -
     return totals_by(union_all(entries).filter("finance_date IS NOT NULL"), "finance_date")
 
 
+def staff_ledger(shop: Shop, today: date) -> DataFrame:
+    """The days of the ``ledger`` with its staff moves, but only counts of the ``orders`` and ``bills``."""
+    orders = chosen_orders(shop.orders.drop(*TYPED_IN), shop.sessions)
+    entries = [
+        orders.selectExpr("date(order_at_ts) AS finance_date", "1L AS orders"),
+        shop.expenses.selectExpr("expense_date AS finance_date", "1L AS bills"),
+        staff_moves(shop, today),
+    ]
+    return totals_by(union_all(entries).filter("finance_date IS NOT NULL"), "finance_date")
+
+
 def last_calendar_day(first: Column, last: Column, today: date) -> Column:
     """The calendar ends with the ledger, today or when it is full, whichever comes first."""
     return F.when(first.isNotNull(), F.least(last, F.lit(today), F.date_add(first, MAX_CALENDAR_DAYS - 1)))
 
 
-def profit_and_loss(days: DataFrame, today: date) -> DataFrame:
-    """The rows of the finance table, from a ledger. Estimated figures take payroll in place of booked HR expenses."""
+def on_calendar(days: DataFrame, today: date) -> DataFrame:
+    """A ledger with a row for every day of the calendar, and that day's headcount and payroll."""
     whole = Window.partitionBy()
     end = last_calendar_day(F.min("finance_date").over(whole), F.max("finance_date").over(whole), today)
-    calendar = with_payroll(fill_calendar(days, "finance_date", through=end))
-    running_costs = "shipping_cost + tech_tool_expense + warehouse_expense + other_expense"
-    return calendar.selectExpr(
-        "finance_date",
-        "gross_revenue",
-        "refunded_revenue",
-        "net_revenue",
-        "shipping_cost",
-        *EXPENSE_COLUMNS.values(),
-        *_PAYROLL,
-        f"{running_costs} + raw_hr_expense AS total_costs_booked",
-        f"{running_costs} + estimated_payroll_expense AS total_costs_estimated",
-        "net_revenue - total_costs_booked AS booked_profit",
-        "net_revenue - total_costs_estimated AS estimated_profit",
-    ).orderBy("finance_date")
+    return with_payroll(fill_calendar(days, "finance_date", through=end))
+
+
+def profit_and_loss(days: DataFrame, today: date) -> DataFrame:
+    """The rows of the finance table, from a ledger. Estimated figures take payroll in place of booked HR expenses."""
+    return on_calendar(days, today).selectExpr(*COLUMNS).orderBy("finance_date")
+
+
+def warn_if_full(finance: DataFrame, today: date) -> None:
+    """Warn if the stored finance table ends before today only because it has as many days as it may."""
+    first, last = finance.coalesce(1).agg(F.min("finance_date"), F.max("finance_date")).first()
+    if first and (last - first).days + 1 == MAX_CALENDAR_DAYS and last < today:
+        advice = "so later days are left out; finance_source_dates shows what starts it so early"
+        warnings.warn(f"the finance calendar from {first} is full on {last}, {advice}", CalendarFullWarning, stacklevel=2)
 
 
 def finance_table(shop: Shop, today: date, orders: DataFrame | None = None, clean_hr: bool = False) -> DataFrame:
@@ -108,11 +138,10 @@ def finance_expenses_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def finance_source_dates(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
     """The days that span the finance calendar, and what happened on each; it shows which source stretches it."""
-    shop = open_shop(spark, source_dir)
-    return ledger(shop, order_table(shop), today).selectExpr(
+    return staff_ledger(open_shop(spark, source_dir), today).selectExpr(
         "finance_date",
-        "shipping_cost IS NOT NULL AS has_orders",
-        "other_expense IS NOT NULL AS has_expenses",
+        "orders IS NOT NULL AS has_orders",
+        "bills IS NOT NULL AS has_expenses",
         "zeroifnull(hires) > 0 AS has_hires",
         "zeroifnull(quits) > 0 AS has_quits",
     )
@@ -127,12 +156,12 @@ def date_bounds(spark: SparkSession, source_dir: str, today: date = TODAY) -> Da
 
 def date_spine(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
     """Every day of the finance calendar."""
-    return finance_table(open_shop(spark, source_dir), today).select("finance_date")
+    return on_calendar(staff_ledger(open_shop(spark, source_dir), today), today).select("finance_date")
 
 
 def finance_payroll_daily(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:
     """Headcount and estimated payroll on every day of the finance calendar."""
-    return finance_table(open_shop(spark, source_dir), today).select("finance_date", *_PAYROLL)
+    return on_calendar(staff_ledger(open_shop(spark, source_dir), today), today).select("finance_date", *_PAYROLL)
 
 
 def finance_payroll_sweep(spark: SparkSession, source_dir: str, today: date = TODAY) -> DataFrame:

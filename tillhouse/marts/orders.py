@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import must_fit
 from tillhouse.functions.text import says
 from tillhouse.marts.carts import cart_lines, carts_by_session
 from tillhouse.marts.conventions import ORDER_REFUND_WORDS
@@ -27,6 +28,19 @@ TYPED_IN = (
     "tax_rate",
 )
 
+PRECEDENCE = ("client_id", "session_id", "order_at_ts", *TYPED_IN)
+"""Of an order's versions, the one that is smallest in these columns is chosen, with nulls last."""
+
+FIGURES = (
+    "zeroifnull(unique_items_ordered) AS unique_items_ordered",
+    f"nvl2(unique_items_ordered, {must_fit('total_units_ordered')}, 0) AS total_units_ordered",
+    "avg_price_per_unit",
+    f"nvl2(unique_items_ordered, {must_fit('gross_item_revenue')}, 0) AS gross_item_revenue",
+    "returned_date",
+    "zeroifnull(is_refunded_flag) AS is_refunded_flag",
+    f"if(is_refunded_flag = 1, 0, nvl2(unique_items_ordered, {must_fit('gross_item_revenue')}, 0)) AS net_item_revenue",
+)
+
 
 def refunds_by_order(returns: DataFrame, refund_words: Sequence[str] = ORDER_REFUND_WORDS) -> DataFrame:
     """Per order id on the returns sheet: the first return, and whether any line says that it was refunded."""
@@ -44,7 +58,7 @@ def session_clients(sessions: DataFrame) -> DataFrame:
 
 def chosen_versions(versions: DataFrame) -> DataFrame:
     """One version of each order, preferring one with a known client. Every column breaks ties, so runs agree."""
-    order = [F.asc_nulls_last(name) for name in ("client_id", "session_id", "order_at_ts", *_typed_in(versions))]
+    order = [F.asc_nulls_last(name) for name in PRECEDENCE if name in versions.columns]
     return first_per_key(versions, ["order_id"], order)
 
 
@@ -81,8 +95,9 @@ def order_revenues(shop: Shop) -> DataFrame:
     return order_facts(shop.orders.drop(*TYPED_IN), shop.sessions, cart_lines(shop.cart_rows), shop.returns)
 
 
-def _typed_in(orders: DataFrame) -> list[str]:
-    return [name for name in TYPED_IN if name in orders.columns]
+def chosen_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The chosen version of each order with its client, for jobs that need neither carts nor returns."""
+    return chosen_versions(with_text_ids(lookup(orders, session_clients(sessions), "session_id")))
 
 
 def _with_session(orders: DataFrame, sessions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -98,20 +113,8 @@ def _with_session(orders: DataFrame, sessions: DataFrame, lines: DataFrame) -> D
 
 
 def _priced(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr(
-        "order_id",
-        "session_id",
-        "client_id",
-        "order_at_ts",
-        *_typed_in(orders),
-        "zeroifnull(unique_items_ordered) AS unique_items_ordered",
-        "zeroifnull(total_units_ordered) AS total_units_ordered",
-        "avg_price_per_unit",
-        "zeroifnull(gross_item_revenue) AS gross_item_revenue",
-        "returned_date",
-        "zeroifnull(is_refunded_flag) AS is_refunded_flag",
-        "if(is_refunded_flag = 1, 0, zeroifnull(gross_item_revenue)) AS net_item_revenue",
-    )
+    typed_in = [name for name in TYPED_IN if name in orders.columns]
+    return orders.selectExpr("order_id", "session_id", "client_id", "order_at_ts", *typed_in, *FIGURES)
 
 
 def order_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,7 +124,8 @@ def order_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_item_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The size and value of every session's cart, ordered or not."""
-    return with_text_ids(carts_by_session(cart_lines(open_shop(spark, source_dir).cart_rows)))
+    carts = with_text_ids(carts_by_session(cart_lines(open_shop(spark, source_dir).cart_rows)))
+    return carts.withColumns({name: F.expr(must_fit(name)) for name in ("total_units_ordered", "gross_item_revenue")})
 
 
 def order_joined(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,8 +138,8 @@ def order_joined(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chosen version of each order with its client, without reading carts or returns."""
     shop = open_shop(spark, source_dir)
-    versions = with_text_ids(lookup(shop.orders, session_clients(shop.sessions), "session_id"))
-    return chosen_versions(versions).select("order_id", "session_id", "client_id", "order_at_ts", *TYPED_IN)
+    chosen = chosen_orders(shop.orders, shop.sessions)
+    return chosen.select("order_id", "session_id", "client_id", "order_at_ts", *TYPED_IN)
 
 
 def order_is_refunded(spark: SparkSession, source_dir: str) -> DataFrame:

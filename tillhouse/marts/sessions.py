@@ -7,7 +7,7 @@ sessions; the incremental build keeps them per session and name, so that distinc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import money_sum
+from tillhouse.functions.amounts import money_sum, must_fit, sum_or_null
 from tillhouse.marts.orders import order_table
 from tillhouse.staging.shop import Shop, open_shop, with_text_ids
 
@@ -21,7 +21,30 @@ ITEM_COUNTS = ("total_item_views", "unique_items_viewed", *CART_COUNTS)
 ITEM_TIMES = ("first_item_view_at", "last_item_view_at")
 PAGE_COUNTS = ("total_page_views", "unique_pages_viewed")
 
-_DETAILS = ("client_id", "session_at_ts", "ip", "os")
+DETAILS = ("client_id", "session_at_ts", "ip", "os")
+
+ITEM_TALLY = (
+    "session_id",
+    "item_name",
+    "1L AS total_item_views",
+    "zeroifnull(units_added) AS total_add_to_cart_quantity",
+    "zeroifnull(units_removed) AS total_remove_from_cart_quantity",
+    "if(is_cart_row, 1L, 0L) AS add_to_cart_events",
+    "if(units_removed > 0, 1L, 0L) AS remove_from_cart_events",
+    "item_view_at AS first_item_view_at",
+    "item_view_at AS last_item_view_at",
+)
+
+_ADDED = "total_add_to_cart_quantity"
+
+FOLDED_ITEM_TALLY = (
+    "sum(total_item_views) AS total_item_views",
+    f"{sum_or_null(_ADDED, rows='total_item_views')} AS {_ADDED}",
+    *(f"sum({name}) AS {name}" for name in CART_COUNTS if name != _ADDED),
+    "min(first_item_view_at) AS first_item_view_at",
+    "max(last_item_view_at) AS last_item_view_at",
+)
+
 _FLAGS = {
     "has_page_view": "total_page_views",
     "has_item_view": "total_item_views",
@@ -29,9 +52,23 @@ _FLAGS = {
 }
 
 
+def item_columns(quantity_type: str = "bigint") -> list[str]:
+    """The published item figures, from folded tallies that a session may lack."""
+    counts = {name: f"zeroifnull({name})" for name in ITEM_COUNTS}
+    counts[_ADDED] = f"cast(nvl2(total_item_views, {must_fit(_ADDED)}, 0) AS {quantity_type})"
+    return [*(f"{count} AS {name}" for name, count in counts.items()), *ITEM_TIMES]
+
+
+def session_columns(quantity_type: str = "bigint") -> list[str]:
+    """The columns of the session table, from a session's details joined to its activity."""
+    pages = [f"zeroifnull({name}) AS {name}" for name in PAGE_COUNTS]
+    flags = [f"if({count} > 0, 1, 0) AS {flag}" for flag, count in _FLAGS.items()]
+    return ["session_id", *DETAILS, *pages, *item_columns(quantity_type), *flags]
+
+
 def session_details(sessions: DataFrame) -> DataFrame:
     """One row per session id. Each column is the smallest among its rows, so they may come from different rows."""
-    return sessions.groupBy("session_id").agg(*[F.min(name).alias(name) for name in _DETAILS])
+    return sessions.groupBy("session_id").agg(*[F.min(name).alias(name) for name in DETAILS])
 
 
 def page_tallies(page_views: DataFrame) -> DataFrame:
@@ -41,26 +78,12 @@ def page_tallies(page_views: DataFrame) -> DataFrame:
 
 def item_tallies(item_views: DataFrame) -> DataFrame:
     """One tally per item view. A missing quantity counts as 0."""
-    return item_views.selectExpr(
-        "session_id",
-        "item_name",
-        "1L AS total_item_views",
-        "zeroifnull(units_added) AS total_add_to_cart_quantity",
-        "zeroifnull(units_removed) AS total_remove_from_cart_quantity",
-        "if(is_cart_row, 1L, 0L) AS add_to_cart_events",
-        "if(units_removed > 0, 1L, 0L) AS remove_from_cart_events",
-        "item_view_at AS first_item_view_at",
-        "item_view_at AS last_item_view_at",
-    )
+    return item_views.selectExpr(*ITEM_TALLY)
 
 
 def folded_item_tallies() -> list[Column]:
     """The aggregates that fold item tallies into item tallies."""
-    return [
-        *[F.sum(name).alias(name) for name in ("total_item_views", *CART_COUNTS)],
-        F.min("first_item_view_at").alias("first_item_view_at"),
-        F.max("last_item_view_at").alias("last_item_view_at"),
-    ]
+    return list(map(F.expr, FOLDED_ITEM_TALLY))
 
 
 def page_activity(tallies: DataFrame) -> DataFrame:
@@ -82,7 +105,7 @@ def item_activity(tallies: DataFrame) -> DataFrame:
     return joined.select("session_id", *ITEM_COUNTS, *ITEM_TIMES)
 
 
-def session_facts(sessions: DataFrame, pages: DataFrame, items: DataFrame) -> DataFrame:
+def session_facts(sessions: DataFrame, pages: DataFrame, items: DataFrame, quantity_type: str = "bigint") -> DataFrame:
     """The rows of the session table, from session rows and tallies. Views of unknown sessions drop out.
 
     All three sides are aggregated by session, so the joins need no further shuffle and meet no hot key.
@@ -92,18 +115,12 @@ def session_facts(sessions: DataFrame, pages: DataFrame, items: DataFrame) -> Da
         .join(page_activity(pages), "session_id", "left")
         .join(item_activity(items), "session_id", "left")
     )
-    return with_text_ids(joined).selectExpr(
-        "session_id",
-        *_DETAILS,
-        *[f"zeroifnull({name}) AS {name}" for name in (*PAGE_COUNTS, *ITEM_COUNTS)],
-        *ITEM_TIMES,
-        *[f"if({count} > 0, 1, 0) AS {flag}" for flag, count in _FLAGS.items()],
-    )
+    return with_text_ids(joined).selectExpr(*session_columns(quantity_type))
 
 
-def session_table(shop: Shop) -> DataFrame:
+def session_table(shop: Shop, quantity_type: str = "bigint") -> DataFrame:
     """The session table over all of the shop's data."""
-    return session_facts(shop.sessions, page_tallies(shop.page_views), item_tallies(shop.item_views))
+    return session_facts(shop.sessions, page_tallies(shop.page_views), item_tallies(shop.item_views), quantity_type)
 
 
 def orders_by_session(sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -144,7 +161,7 @@ def session_item_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     tallies = item_tallies(open_shop(spark, source_dir).item_views)
     # Inside a struct, a missing id is a key like any other.
     activity = item_activity(tallies.withColumn("session_id", F.struct("session_id")))
-    return with_text_ids(activity.withColumn("session_id", F.col("session_id.session_id")))
+    return with_text_ids(activity.selectExpr("session_id.session_id", *item_columns("decimal(38,0)")))
 
 
 def session_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import money, ratio
+from tillhouse.functions.amounts import money, must_fit
 from tillhouse.functions.text import says
 from tillhouse.marts.carts import cart_lines, fold_cart_lines
 from tillhouse.marts.conventions import SKU_REFUND_WORDS
@@ -19,6 +19,22 @@ from tillhouse.staging.shop import Shop, open_shop, with_text_ids
 
 SALES_CARRIED = ("price_sum", "priced_rows", "kept_value")
 
+SALES = {
+    "gross_units_sold": f"{must_fit('units')} * times",
+    "returned_units": "units * times_refunded",
+    "price_sum": "price_sum * times",
+    "priced_rows": "priced_rows * times",
+    "kept_value": f"if(times = times_refunded, 0, {must_fit('cart_value')} * (times - times_refunded))",
+}
+
+FIGURES = (
+    "bigint(gross_units_sold) AS gross_units_sold",
+    "bigint(returned_units) AS returned_units",
+    "bigint(gross_units_sold - returned_units) AS net_units_sold",
+    "try_divide(double(price_sum), priced_rows) AS avg_price_per_unit",
+    "if(priced_rows > 0 OR returned_units > 0, kept_value, NULL) AS net_revenue",
+)
+
 
 def version_weights(orders: DataFrame, returns: DataFrame, refund_words: Sequence[str] = SKU_REFUND_WORDS) -> DataFrame:
     """For each distinct order row: how many ``times`` it counts its session's cart, and how often as refunded."""
@@ -32,15 +48,7 @@ def version_weights(orders: DataFrame, returns: DataFrame, refund_words: Sequenc
 def sales_lines(lines: DataFrame, weights: DataFrame) -> DataFrame:
     """The cart lines of ordering sessions, multiplied by their sessions' weights. All amounts can be added up."""
     weighted = lookup(lines, totals_by(weights.drop("order_id"), "session_id"), "session_id", "inner")
-    return weighted.selectExpr(
-        "session_id",
-        "item_name",
-        "units * times AS gross_units_sold",
-        "units * times_refunded AS returned_units",
-        "price_sum * times AS price_sum",
-        "priced_rows * times AS priced_rows",
-        "cart_value * (times - times_refunded) AS kept_value",
-    )
+    return weighted.selectExpr("session_id", "item_name", *(f"{amount} AS {name}" for name, amount in SALES.items()))
 
 
 def sales_by_item(sales: DataFrame) -> DataFrame:
@@ -53,15 +61,7 @@ def with_sku_figures(totals: DataFrame) -> DataFrame:
 
     Revenue is unknown, not 0, for an item that was never priced and never refunded.
     """
-    return totals.select(
-        "item_name",
-        "gross_units_sold",
-        "returned_units",
-        F.expr("gross_units_sold - returned_units AS net_units_sold"),
-        ratio("price_sum", "priced_rows").alias("avg_price_per_unit"),
-        F.when(F.expr("priced_rows > 0 OR returned_units > 0"), money("kept_value")).alias("net_revenue"),
-        *SALES_CARRIED,
-    )
+    return totals.selectExpr("item_name", *FIGURES, *SALES_CARRIED)
 
 
 def sku_table(shop: Shop, refund_words: Sequence[str] = SKU_REFUND_WORDS) -> DataFrame:
@@ -76,7 +76,12 @@ def sku_item_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     claims = shop.orders.distinct().groupBy("session_id").agg(F.count("*").alias("order_versions"))
     ordered = lookup(fold_cart_lines(cart_lines(shop.cart_rows)), claims, "session_id", "inner")
     return with_text_ids(ordered).selectExpr(
-        "session_id", "item_name", "units", "cart_value", "order_versions", "units * order_versions AS units_sold"
+        "session_id",
+        "item_name",
+        f"{must_fit('units')} AS units",
+        f"if(priced_rows > 0, {must_fit('cart_value')}, NULL) AS cart_value",
+        "order_versions",
+        "units * order_versions AS units_sold",
     )
 
 

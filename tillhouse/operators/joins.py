@@ -42,12 +42,22 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     """An inner or left join in which both sides may repeat a key, so that the output outweighs the input.
 
     Adaptive execution judges skew by input size and would miss that. Here the left rows of a key are dealt over many
-    salts by their content, and each right row is copied to just the salts that its key occupies.
+    salts by their content, and each right row is copied to just the salts that its key occupies. Equal left rows share
+    a salt, so where there may be many, join them as one row with a count and multiply them with ``repeated``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    salted = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(SALTS)))
+    # A remainder counts as nullable, and the null test that Spark would push down keeps it from reusing a shuffle.
+    salted = left.withColumn("_salt", F.xxhash64(*left.columns).bitwiseAND(SALTS - 1))
     copies = lookup(right, salted.select(*keys, "_salt").distinct(), keys, "inner")
-    return spread(salted).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return spread(salted, *keys, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the expression says. A row's copies are dealt into lots, which different tasks write out."""
+    lots = rows.selectExpr("*", f"{times} AS _times").filter("_times > 0")
+    lots = lots.withColumn("_lots", F.expr(f"least(_times, greatest({SALTS}, ceil(sqrt(_times))))"))
+    lots = spread(lots.withColumn("_lot", F.expr("explode(sequence(1, _lots))")), *rows.columns, "_lot")
+    return lots.withColumn("_copy", F.expr("explode(sequence(_lot, _times, _lots))")).select(*rows.columns)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

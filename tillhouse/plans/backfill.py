@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment, month_of
 from tillhouse.marts.carts import cart_lines
+from tillhouse.marts.definitions import MARTS
 from tillhouse.marts.orders import order_table, some_order_facts
 from tillhouse.operators.joins import semi_join
+from tillhouse.staging.load_errors import report_load_errors
 from tillhouse.staging.shop import Shop, open_shop
 from tillhouse.storage.scratch import materialize, target_or_scratch
 from tillhouse.storage.tables import MonthlyTable
@@ -53,9 +55,11 @@ def fact_order_month_backfill(
     """Repair one month of the stored order table after a loader outage, and sum up every month afterwards.
 
     That month is computed again from the whole input. All other months keep their files, even if later rows would
-    change them. If the table does not exist yet, it is first stored as it stood at ``first_load_before``.
+    change them. If the table does not exist yet, it is first stored as it stood at ``first_load_before``. Load errors
+    are reported before anything is written.
     """
     shop, orders = open_shop(spark, source_dir), MonthlyOrders(spark, target)
+    report_load_errors(shop, MARTS["fact_order"].sources)
     if not orders.table.exists():
         orders.store(shop.delivered(before=first_load_before))
     orders.backfill(shop, month)

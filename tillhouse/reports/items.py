@@ -41,8 +41,8 @@ def sales_counted_once(shop: Shop) -> DataFrame:
         .groupBy("item_name")
         .agg(
             F.expr("count(*) AS buying_sessions"),
-            F.expr("sum(units) AS units_sold"),
-            F.expr("sum(if(refunded, units, 0)) AS returned_units"),
+            F.expr("bigint(sum(units)) AS units_sold"),
+            F.expr("bigint(sum(if(refunded, units, 0))) AS returned_units"),
             ratio("sum(if(refunded, units, 0))", "sum(units)").alias("return_rate"),
             money_sum("if(refunded, 0, units * price)").alias("net_revenue"),
         )
@@ -105,7 +105,7 @@ def best_sellers(sales: DataFrame, places: int) -> DataFrame:
     return (
         top.join(totals, "order_month")
         .join(earlier_places, ["order_month", "item_name"], "left")
-        .withColumn("revenue_share", ratio("revenue", "month_revenue"))
+        .withColumns({"units": F.col("units").cast("long"), "revenue_share": ratio("revenue", "month_revenue")})
         .select("order_month", "place", "item_name", "units", "revenue", "revenue_share", "previous_place")
     )
 

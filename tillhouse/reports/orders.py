@@ -98,7 +98,7 @@ def allocated_revenue(orders: DataFrame, cart_rows: DataFrame) -> DataFrame:
     shares = credit_to_next(added, placed.drop("session_revenue"), "session_id", "at", "order_id")
     return placed.join(shares, "order_id", "left").select(
         "order_id",
-        F.zeroifnull("units_added").alias("allocated_units"),
+        F.zeroifnull("units_added").cast("long").alias("allocated_units"),
         money("cart_value").alias("allocated_revenue"),
         "session_revenue",
         (F.col("session_revenue") - money("cart_value")).alias("excess_revenue"),

@@ -1,5 +1,7 @@
 """Reading the raw tables from a folder that holds ``<table>.parquet``, as one file or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.declared import SOURCE_COLUMNS, declared_schema
@@ -24,14 +26,27 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     The files' own schema is looked at first, because reading by the declared one would silently fill an absent column
     with nulls. If the two agree, the files need not be listed a second time.
     """
-    path, declared = source_path(source_dir, table), SOURCE_COLUMNS[table]
-    rows = spark.read.parquet(path)
+    return _read_declared(spark, table, [source_path(source_dir, table)])
+
+
+def read_files(spark: SparkSession, table: str, path: str, names: Sequence[str]) -> DataFrame:
+    """Like ``read_source``, for some of a raw table's files, which are given by what follows its path."""
+    if not names:
+        return spark.read.schema(declared_schema(table)).parquet()
+    return _read_declared(spark, table, [literal_glob(path + name) for name in names], path if all(names) else None)
+
+
+def _read_declared(spark: SparkSession, table: str, paths: Sequence[str], base_path: str | None = None) -> DataFrame:
+    declared, options = SOURCE_COLUMNS[table], {"basePath": base_path} if base_path else {}
+    rows = spark.read.options(**options).parquet(*paths)
     found = {column.lower() for column in rows.columns}
     if missing := [column for column in declared if column not in found]:
         raise MissingColumnError(f"{table} lacks the declared columns {', '.join(missing)}")
     if rows.dtypes == list(declared.items()):
         return rows
-    return spark.read.schema(declared_schema(table)).parquet(path).select(*declared)
+    if not declared.items() <= set(rows.dtypes):
+        rows = spark.read.options(**options).schema(declared_schema(table)).parquet(*paths)
+    return rows.select(*declared)
 
 
 def stream_source(spark: SparkSession, source_dir: str, table: str, batch_bytes: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shop's data, typed: what every job starts from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cache, cached_property, partial
 
@@ -26,6 +27,11 @@ class Shop:
     def __init__(self, raw: Callable[[str], DataFrame]):
         self.raw = cache(raw)
 
+    def require(self, tables: Iterable[str]) -> None:
+        """Open these raw tables now, all at once, so that a missing one or a missing column shows before any work."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.raw, tables))
+
     def delivered(self, since: date | None = None, before: date | None = None) -> "Shop":
         """Only the rows that the loader delivered from ``since`` until just ``before``."""
 
@@ -50,7 +56,11 @@ class Shop:
 
     @cached_property
     def item_views(self) -> DataFrame:
-        """Every look at an item. ``cart_value`` is null unless it put a priced item into the cart."""
+        """Every look at an item. ``cart_value`` is null unless it put a priced item into the cart.
+
+        ``units_added`` has 38 digits. A job narrows it only in its last step, so a huge quantity that drops out on the
+        way does no harm.
+        """
         return _typed_item_views(self.raw("web_item_views"))
 
     @cached_property
@@ -102,7 +112,7 @@ def _typed_item_views(raw: DataFrame) -> DataFrame:
         "session_id",
         "item_name",
         "item_view_at",
-        "cast(quantity AS bigint) AS units_added",
+        "quantity AS units_added",
         "cast(remove_from_cart_quantity AS bigint) AS units_removed",
         "price",
         f"coalesce({rules.IS_CART_ROW}, false) AS is_cart_row",

@@ -2,10 +2,15 @@
 
 import json
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_renaming = Lock()
+
 
 def literal_glob(path: str) -> str:
     """A path as a file pattern that matches only itself."""
@@ -42,6 +47,19 @@ class Folder:
         """When it was last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
+    def fingerprint(self) -> str:
+        """Tells one state of a source from another without reading it: added files change its size."""
+        return f"{self.uri()} {self.size()} {self.modified()}"
+
+    def some_data_file(self) -> "Folder":
+        """The file itself, or one under the folder that Spark would read; the folder itself if it has none."""
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            path = files.next().getPath().toString()
+            if not re.search("/[_.]", path.removeprefix(self.uri())):
+                return Folder(self.spark, path)
+        return self
+
     def names(self) -> list[str]:
         """What lies directly in the folder; nothing if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -58,6 +76,16 @@ class Folder:
         if self._files.cancelDeleteOnExit(self._path):
             self._files.delete(self._path, True)
 
+    @contextmanager
+    def becoming(self, final: "Folder") -> Iterator["Folder"]:
+        """Create this folder for a block to fill. It is then renamed to ``final``, or removed if the block fails."""
+        self.create_temporary()
+        try:
+            yield self
+            self.rename(final)
+        finally:
+            self.remove_temporary()
+
     def read_record(self, name: str) -> dict:
         stream = self._files.open((self / name)._path)
         try:
@@ -73,8 +101,13 @@ class Folder:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        if final.exists() or not self._files.rename(draft._path, final._path):
-            raise FileExistsError(f"another run has written {final.path}")
+        draft.rename(final)
+
+    def rename(self, final: "Folder") -> None:
+        """Move the file or folder to a name that is still free."""
+        with _renaming:
+            if final.exists() or not self._files.rename(self._path, final._path):
+                raise FileExistsError(f"another run has written {final.path}")
 
 
 class Journal:
@@ -100,6 +133,17 @@ class Journal:
     def add(self, number: int, record: dict) -> None:
         self.folder.add_record(self._name(number), record)
 
+    def append(self, record_for: Callable[[int], dict]) -> int:
+        """Add a record under the next free number, even if another writer takes one meanwhile, and return it."""
+        while True:
+            number = len(self) + 1
+            try:
+                self.add(number, record_for(number))
+                return number
+            except FileExistsError:
+                if len(self) < number:
+                    raise
+
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:08d}.json"

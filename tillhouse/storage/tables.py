@@ -2,7 +2,8 @@
 
 Spark's own overwrite deletes a table before it writes the new one, so a failed run would leave nothing to read. Here
 each write goes to a new folder, a *part*. Only when it has succeeded does a journal entry name the parts that now
-make up the table. Nothing is overwritten or deleted, so a run can stop anywhere. A table has one writer at a time.
+make up the table. No committed part is overwritten or deleted, so a run can stop anywhere.
+A table that is added to has one writer at a time; of two full replacements the later wins.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -10,12 +11,13 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, semi_join, union_all
 from tillhouse.storage.folders import Folder, Journal
+from tillhouse.storage.ranges import file_bytes, paths_holding, write_in_ranges
 
 MAX_PARTS = 12
 
@@ -29,6 +31,8 @@ class Version:
     schema: dict = field(default_factory=dict)
     batches: list[int] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    inputs: dict[str, int] = field(default_factory=dict)
+    """The source files that this entry took in, with their sizes."""
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,10 @@ class Versioned:
         number = len(self._journal)
         return Version(**self._journal.read(number)) if number else Version()
 
+    def history(self) -> list[Version]:
+        """All journal entries, oldest first."""
+        return [Version(**self._journal.read(number)) for number in range(1, len(self._journal) + 1)]
+
     def exists(self) -> bool:
         return len(self._journal) > 0
 
@@ -61,8 +69,8 @@ class Versioned:
         parts = {name for name in self.folder.names() if name.startswith("part-")}
         return [f"{self.folder.path}/{part}" for part in sorted(parts - set(self.version().parts))]
 
-    def _stored_version(self) -> Version:
-        version = self.version()
+    def _stored_version(self, version: Version | None = None) -> Version:
+        version = version or self.version()
         if not version.parts:
             raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
         return version
@@ -73,7 +81,10 @@ class Versioned:
         return part
 
     def _read(self, part: str, schema: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.folder.path}/{part}")
+        return self._read_paths([f"{self.folder.path}/{part}"], schema)
+
+    def _read_paths(self, paths: Sequence[str], schema: dict) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
     def _commit(self, before: Version, **changes) -> None:
         after = replace(before, number=before.number + 1, **changes)
@@ -81,20 +92,41 @@ class Versioned:
 
 
 class Table(Versioned):
-    """A table that is replaced in full or added to. With a ``key``, added rows replace the rows of their keys."""
+    """A table that is replaced in full or added to. With a ``key``, added rows replace the rows of their keys.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    With ``found_by``, large parts are stored in ranges of that column, and ``rows_of`` reads only the files it needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), found_by: str | None = None):
         super().__init__(spark, path)
         self.key = list(key)
+        self.found_by = found_by
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change what the returned frame reads."""
-        version = self._stored_version()
-        return self._live(self._combine(version.parts, version.schema))
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows as they are now, or were in a version. Later writes do not change what the returned frame reads."""
+        version = self._stored_version(version)
+        return self._live(self._combine([self._read(part, version.schema) for part in version.parts]))
+
+    def rows_of(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows whose ``found_by`` column is among the distinct ``keys``, in which null is a value like any other."""
+        version = self._stored_version(version)
+        paths = paths_holding(keys.select(self.found_by), [self.folder / part for part in version.parts])
+        return self._live(self._combine([self._read_paths(files, version.schema) for files in paths], keys))
+
+    def replace(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> DataFrame:
+        """Make the rows the whole table, and return them as stored. The ``notes`` are kept with this version."""
+        draft = self.draft(rows)
+        self.replace_with(draft, notes)
+        return draft.rows
+
+    def note(self, **notes: object) -> None:
+        """Add to the notes of the current version. The rows stay as they are."""
+
+        def entry(number: int) -> dict:
+            before = Version(**self._journal.read(number - 1))
+            return asdict(replace(before, number=number, notes=before.notes | notes))
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        """Make the rows the whole table. The ``notes`` are kept with this version."""
-        self.replace_with(self.draft(rows), notes)
+        self._journal.append(entry)
 
     def add(self, rows: DataFrame, batch: int | None = None, clear: DataFrame | None = None) -> None:
         """Append rows or, in a keyed table, upsert them. Only these rows are written.
@@ -116,7 +148,7 @@ class Table(Versioned):
 
     def replace_with(self, draft: Draft, notes: Mapping[str, object] | None = None) -> None:
         """Commit a draft as the whole table."""
-        self._commit(self.version(), parts=[draft.part], schema=draft.schema, notes=dict(notes or {}))
+        self._journal.append(lambda number: asdict(Version(number, [draft.part], draft.schema, notes=dict(notes or {}))))
 
     def add_draft(self, draft: Draft, batch: int | None = None) -> None:
         """Commit a draft as an addition, unless its ``batch`` is already recorded."""
@@ -127,18 +159,38 @@ class Table(Versioned):
         batches = before.batches if batch is None else [*before.batches, batch]
         self._commit(before, parts=parts, schema=draft.schema, batches=batches)
 
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Ranges are chosen from a sample of the rows, so these are written as they come first, to compute them once."""
+        if not self.found_by:
+            return super()._write(rows, partition_by)
+        part, unordered = f"part-{uuid4().hex}", self.folder / f"unordered-{uuid4().hex}"
+        unordered.create_temporary()
+        try:
+            rows.write.parquet((unordered / "rows").path)
+            if (files := -(-unordered.size() // file_bytes(self.spark))) > 1:
+                written = self._read_paths([(unordered / "rows").path], rows.schema.jsonValue())
+                write_in_ranges(written, self.found_by, files, self.folder / part)
+            else:
+                (unordered / "rows").rename(self.folder / part)
+        finally:
+            unordered.remove_temporary()
+        return part
+
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.filter("NOT _removed").drop("_removed") if self.key else rows
 
-    def _combine(self, parts: list[str], schema: dict) -> DataFrame:
-        """The rows of some parts, without those whose key a later part has written."""
-        frames = [self._read(part, schema) for part in parts]
-        if not self.key or len(frames) == 1:
-            return union_all(frames)
-        numbered = [frame.withColumn("_part", F.lit(place)) for place, frame in enumerate(frames)]
-        rewritten = union_all(numbered[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-        rows = lookup(union_all(numbered), rewritten, self.key, nulls_match=True)
-        return rows.filter("_part >= coalesce(_newest, 0)").select(*frames[0].columns)
+    def _combine(self, parts: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some parts, cut down to the keys if given, without those whose key a later part has written."""
+
+        def wanted(frames: list[DataFrame]) -> DataFrame:
+            return union_all(frames) if keys is None else semi_join(union_all(frames), keys, nulls_match=True)
+
+        if not self.key or len(parts) == 1:
+            return wanted(parts)
+        numbered = [frame.withColumn("_part", F.lit(place)) for place, frame in enumerate(parts)]
+        rewritten = wanted(numbered[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
+        rows = lookup(wanted(numbered), rewritten, self.key, nulls_match=True)
+        return rows.filter("_part >= coalesce(_newest, 0)").select(*parts[0].columns)
 
     def _compacted(self, parts: list[str], schema: dict) -> list[str]:
         """Once there are many parts, rewrite the latest as one. An older part joins when they reach half its size."""
@@ -148,7 +200,7 @@ class Table(Versioned):
         first = len(parts) - 2
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        return [*parts[:first], self._write(self._combine(parts[first:], schema))]
+        return [*parts[:first], self._write(self._combine([self._read(part, schema) for part in parts[first:]]))]
 
 
 class MonthlyTable(Versioned):
@@ -162,29 +214,37 @@ class MonthlyTable(Versioned):
         super().__init__(spark, path)
         self.month = month
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change what the returned frame reads."""
+    def month_name(self) -> Column:
+        """A row's month as the journal spells it; empty for null."""
+        return F.coalesce(F.col(self.month).cast("string"), F.lit(""))
+
+    def read(self, with_file: bool = False) -> DataFrame:
+        """The rows as they are now, on request with the ``file`` of each. Later writes do not change what is read."""
         version = self._stored_version()
         first, *later = version.parts
-        month = F.coalesce(F.col(self.month).cast("string"), F.lit(""))
-        frames = [self._read(first, version.schema).filter(~month.isin(list(version.notes)))]
+        frames = [self._read(first, version.schema).filter(~self.month_name().isin(list(version.notes)))]
         for part in later:
             held = [name for name, holder in version.notes.items() if holder == part]
-            frames.append(self._read(part, version.schema).filter(month.isin(held)))
-        return union_all(frames)
+            frames.append(self._read(part, version.schema).filter(self.month_name().isin(held)))
+        return union_all(rows.withColumn("file", F.col("_metadata.file_path")) if with_file else rows for rows in frames)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, inputs: Mapping[str, int] | None = None) -> None:
         """Make the rows the whole table."""
-        before = self.version()
-        self._commit(before, parts=[self._write(rows, self.month)], schema=rows.schema.jsonValue(), notes={})
+        before, part = self.version(), self._write(rows, self.month)
+        self._commit(before, parts=[part], schema=rows.schema.jsonValue(), notes={}, inputs=dict(inputs or {}))
 
-    def replace_months(self, rows: DataFrame, months: Iterable[date | None]) -> None:
-        """Make the rows, which must lie in these months, their whole contents. A month without rows is emptied."""
+    def replace_months(
+        self, rows: DataFrame, months: Iterable[date | None], inputs: Mapping[str, int] | None = None
+    ) -> None:
+        """Make the rows, which must lie in these months, their whole contents. A month without rows is emptied.
+
+        ``inputs`` are recorded in the same journal entry.
+        """
         before = self.version()
         if not before.parts:
-            self.replace(rows)
+            self.replace(rows, inputs)
             return
         part = self._write(rows, self.month)
         holders = before.notes | {str(month or ""): part for month in months}
         parts = [before.parts[0], *dict.fromkeys(holders.values())]
-        self._commit(before, parts=parts, schema=rows.schema.jsonValue(), notes=holders)
+        self._commit(before, parts=parts, schema=rows.schema.jsonValue(), notes=holders, inputs=dict(inputs or {}))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.times import hour_of
 from tillhouse.marts.clients import RECENCY
-from tillhouse.marts.sessions import ITEM_COUNTS, ITEM_TIMES, folded_item_tallies, item_tallies
+from tillhouse.marts.sessions import folded_item_tallies, item_columns, item_tallies
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.picking import greatest_row
 from tillhouse.sources.declared import SYNCED
@@ -24,7 +24,7 @@ def hourly_demand(item_views: DataFrame) -> DataFrame:
         .groupBy(hour_of("item_view_at").alias("hour_start"), "item_name")
         .agg(
             F.expr("count(*) AS item_views"),
-            F.expr("sum(zeroifnull(units_added)) AS units_added"),
+            F.expr("bigint(sum(zeroifnull(units_added))) AS units_added"),
             F.expr("sum(zeroifnull(units_removed)) AS units_removed"),
             money_sum("cart_value").alias("cart_value"),
             F.expr(f"count_if({SYNCED} - item_view_at > {LATE_AFTER}) AS late_views"),
@@ -41,7 +41,7 @@ def live_item_activity(item_views: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(F.count("new_name").alias("unique_items_viewed"), *folded_item_tallies())
     )
-    return with_text_ids(sessions).select("session_id", *ITEM_COUNTS, *ITEM_TIMES)
+    return with_text_ids(sessions).selectExpr("session_id", *item_columns())
 
 
 def latest_sessions(sessions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.dates import TODAY
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.times import HOUR, moment, time_slot
-from tillhouse.operators.joins import semi_join, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.staging.shop import with_text_ids
 from tillhouse.streaming.running import Pace, StreamJob
 
@@ -25,7 +25,7 @@ def cart_activity(cart_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """
     added = cart_rows.selectExpr("session_id", "item_view_at AS at", "units_added", "cart_value")
     placed = orders.selectExpr("session_id", "order_at_ts AS at").withColumn("slot", time_slot("at", GRACE_SECONDS))
-    activity = (
+    return (
         union_all([added, placed])
         .filter("session_id IS NOT NULL AND at IS NOT NULL")
         .groupBy("session_id", "slot")
@@ -36,7 +36,6 @@ def cart_activity(cart_rows: DataFrame, orders: DataFrame) -> DataFrame:
             money_sum("cart_value").alias("cart_value"),
         )
     )
-    return with_text_ids(activity)
 
 
 def unordered_carts(activity: DataFrame) -> DataFrame:
@@ -64,13 +63,15 @@ def stream_abandoned_carts(
     cart becomes abandoned through nothing arriving at all.
     """
     job = StreamJob(spark, source_dir, target, "abandoned_carts", pace)
-    activity, carts = job.table("activity", ["session_id", "slot"]), job.table("table", ["session_id"])
+    activity = job.table("activity", ["session_id", "slot"], found_by="session_id")
+    carts = job.table("table", ["session_id"])
 
-    def store(changes: DataFrame) -> None:
+    def store(changes: DataFrame, _: int) -> None:
         changed = activity.draft(changes)
         activity.add_draft(changed)
         touched = changed.rows.select("session_id").distinct()
-        carts.add(unordered_carts(semi_join(activity.read(), touched)), clear=touched)
+        carts.add(unordered_carts(activity.rows_of(touched)), clear=touched)
 
     job.on_each_batch(cart_activity(job.shop.cart_rows, job.shop.orders), store)
-    return carts.read().filter(F.expr(f"last_added_at + {_GRACE}") < moment(today + timedelta(days=1)))
+    overdue = carts.read().filter(F.expr(f"last_added_at + {_GRACE}") < moment(today + timedelta(days=1)))
+    return with_text_ids(overdue).withColumn("units", F.col("units").cast("long"))

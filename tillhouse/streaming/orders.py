@@ -9,7 +9,8 @@ from tillhouse.marts.sessions import session_details
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.staging import base
 from tillhouse.staging.shop import open_shop, with_text_ids
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, release, scratch_folder
+from tillhouse.storage.tables import Table
 from tillhouse.streaming.distinct import first_seen
 from tillhouse.streaming.running import Pace, StreamJob
 
@@ -95,12 +96,21 @@ def stream_order_client_lookup(
 ) -> DataFrame:
     """Append every arriving order row with the client and device of its session.
 
-    Sessions are read as they are when the job starts. ``session_known`` is false for an order whose session is not
-    among them.
+    Sessions are read as they are when the job starts, and laid out so that a batch reads only the files of its own.
+    ``session_known`` is false for an order whose session is not among them.
     """
     job = StreamJob(spark, source_dir, target, "order_client_lookup", pace)
-    details = materialize(session_details(open_shop(spark, source_dir).sessions).drop("ip"))
-    return job.append(with_session_details(job.shop.orders, details))
+    shop, output = open_shop(spark, source_dir), job.table("output")
+    details = Table(spark, scratch_folder(spark), found_by="session_id")
+    all_details = details.replace(session_details(shop.sessions).drop("ip"))
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        orders = materialize(arrived)
+        output.add(with_session_details(orders, details.rows_of(orders.select("session_id").distinct())), batch)
+        release(orders)
+
+    job.on_each_batch(job.shop.orders.select("order_id", "session_id", "order_at_ts"), store)
+    return output.read() if output.exists() else with_session_details(shop.orders.limit(0), all_details)
 
 
 def stream_order_returns(

@@ -49,7 +49,7 @@ def stream_sync_gaps(
     def update_record() -> None:
         record.replace(pauses(spans.read(), now), notes={"now": str(now)})
 
-    def store(changes: DataFrame) -> None:
+    def store(changes: DataFrame, _: int) -> None:
         spans.add(changes)
         update_record()
 

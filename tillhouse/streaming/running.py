@@ -60,9 +60,9 @@ class StreamJob:
         self.shop = Shop(lambda table: stream_source(spark, source_dir, table, pace.batch_bytes))
         self._writers: dict[str, DataStreamWriter] = {}
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), found_by: str | None = None) -> Table:
         """A stored table of this job."""
-        return Table(self.spark, f"{self.path}/{name}", key)
+        return Table(self.spark, f"{self.path}/{name}", key, found_by)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Also append these rows, exactly once each, to a Parquet folder when the job runs."""
@@ -85,12 +85,12 @@ class StreamJob:
         A batch that is replayed after a stop writes the same rows under the same keys, and so changes nothing.
         """
         table = self.table("table", key)
-        self.on_each_batch(rows, table.add)
+        self.on_each_batch(rows, lambda changes, _: table.add(changes))
         return table.read()
 
-    def on_each_batch(self, rows: DataFrame, store: Callable[[DataFrame], object]) -> None:
-        """Run the job, handing every batch to ``store``, which must be harmless to repeat."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+    def on_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Run the job, handing every batch and its number to ``store``, which must be harmless to repeat."""
+        writer = rows.writeStream.outputMode("update").foreachBatch(store)
         run_streams(self.spark, {**self._writers, f"{self.path}/checkpoints/table": writer}, self.pace)
 
 
