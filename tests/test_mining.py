@@ -118,6 +118,13 @@ def test_lookalikes_survive_typos_but_not_other_people_or_houses(spark, tmp_path
     assert found[0] == ("b", "a", 1.0) and all(0.8 <= score <= 1 for *_, score in found)
 
 
+def test_a_match_does_not_depend_on_a_smaller_account_in_the_same_block(spark, tmp_path):
+    roads = {"a": "Northumberland", "b": "Maple", "c": "Mapel", "d": "Mapel"}
+    orders = [(key, {"client_name": "Ann Lee", "shipping_address": f"12 {road} Road"}) for key, road in roads.items()]
+    found = client_fuzzy_match(spark, shop_of(tmp_path, orders))
+    assert tuples(found, "client_id", "matched_client_id", "person_id") == [("c", "b", "b"), ("d", "c", "b")]
+
+
 def test_a_crowd_of_equal_accounts_gives_one_match_each(spark, tmp_path):
     orders = [(f"{key:04}", {"client_name": "Test Buyer", "shipping_address": "1 Test Street"}) for key in range(3000)]
     assert tuples(client_fuzzy_match(spark, shop_of(tmp_path, orders)), "matched_client_id") == [("0000",)] * 2999

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import components_of, in_order, tuples, walk_shares
 from tillhouse.operators.calendar import fill_calendar
-from tillhouse.operators.graphs import connected_components, page_rank
+from tillhouse.operators.graphs import communities, connected_components, page_rank
 from tillhouse.operators.joins import lookup, salted_join, semi_join
 from tillhouse.operators.ordered import interpolated_at, running, value_ranks, with_neighbour
-from tillhouse.operators.overlaps import Groups
+from tillhouse.operators.overlaps import Groups, apriori_candidates
 
 
 def test_null_keys_match_only_when_asked(spark):
@@ -106,13 +106,15 @@ def test_shared_groups_are_counted_exactly_wherever_wide_begins(spark, narrow_li
         if together >= 3:
             frequent[len(members)].append((list(members), together))
 
-    memberships = [(number, member) for number, group in enumerate(groups) for member in group]
-    counted = Groups(spark.createDataFrame(memberships, "group long, member long"), narrow_limit)
-    pairs = counted.pairs(spark.range(30).selectExpr("id AS member", "3 AS least"))
+    totals = Counter(member for group in groups for member in group)
+    memberships = [(number, member, totals[member]) for number, group in enumerate(groups) for member in group]
+    memberships = spark.createDataFrame(memberships, "group long, member long, total long")
+    counted = Groups(memberships.selectExpr("*", "3 AS least"), narrow_limit)
+    pairs = counted.pairs()
     assert [([a, b], together) for a, b, together in tuples(pairs)] == frequent[2]
     assert list(map(tuples, counted.larger_sets(pairs, 3, 4))) == [frequent[3], frequent[4]]
 
-    choosy = counted.pairs(spark.range(30).selectExpr("id AS member", "1 + id % 4 AS least"))
+    choosy = Groups(memberships.selectExpr("*", "1 + member % 4 AS least"), narrow_limit).pairs()
     expected = [(*pair, n) for pair, n in counts.items() if len(pair) == 2 and n > max(pair[0] % 4, pair[1] % 4)]
     assert tuples(choosy) == sorted(expected)
 
@@ -142,3 +144,16 @@ def test_page_rank_is_within_its_tolerance_on_every_node(spark, moves):
     nodes = spark.range(20).selectExpr("id AS node", "1 + id AS guess")
     found = page_rank(nodes, spark.createDataFrame(edges, "source long, target long, chance double"))
     assert dict(tuples(found)) == pytest.approx(walk_shares(range(20), moves), rel=1e-3)
+
+
+def test_a_set_is_a_candidate_only_if_all_its_subsets_are_frequent(spark):
+    triples = [*combinations((1, 2, 3, 4), 3), (1, 2, 5), (1, 3, 5)]
+    frequent = spark.createDataFrame([(list(triple),) for triple in triples], "members array<long>")
+    assert tuples(apriori_candidates(frequent, 4)) == [([1, 2, 3, 4],)]
+
+
+def test_communities_take_as_many_passes_as_they_need(spark):
+    """Each node of the chain leans towards the one before, so the first one's label travels one node per pass."""
+    chain = [(node, node + 1, 2 ** (8 - node)) for node in range(7)] + [(100, 101, 10**6)]
+    edges = spark.createDataFrame(chain + [(b, a, weight) for a, b, weight in chain], "source long, target long, weight long")
+    assert tuples(communities(edges)) == [*((node, 0) for node in range(8)), (100, 100), (101, 100)]

@@ -21,7 +21,7 @@ def basket_items(shop: Shop) -> DataFrame:
 def association_rules(baskets: DataFrame, least: int = MIN_BASKETS) -> DataFrame:
     """The pairs in at least so many baskets. Items that are rarer than that are dropped before any pairing."""
     items = common_items(baskets, least)
-    pairs = sessions_as_groups(baskets, items).pairs(items.selectExpr("member", f"{least} AS least"))
+    pairs = sessions_as_groups(baskets, items, least).pairs()
     return named_pairs(pairs, items).selectExpr(
         "item_a",
         "item_b",
@@ -37,8 +37,8 @@ def frequent_sets(baskets: DataFrame) -> DataFrame:
     total = _basket_count(baskets)
     least = max(MIN_BASKETS, -(-total // FREQUENT_ONE_IN))
     items = common_items(baskets, least)
-    groups = sessions_as_groups(baskets, items)
-    pairs = materialize(groups.pairs(items.selectExpr("member", f"{least} AS least")))
+    groups = sessions_as_groups(baskets, items, least)
+    pairs = materialize(groups.pairs())
     sets = union_all(
         [
             items.selectExpr("array(member) AS members", "sessions AS together"),

@@ -30,9 +30,13 @@ def common_items(pairs: DataFrame, least: int) -> DataFrame:
     return numbered(audiences.filter(f"sessions >= {least}"), "member")
 
 
-def sessions_as_groups(pairs: DataFrame, items: DataFrame) -> Groups:
-    """Treat each session as a group whose members are its numbered ``items``."""
-    return Groups(lookup(pairs, items, "item_name", "inner").selectExpr("session_id AS group", "member"))
+def sessions_as_groups(pairs: DataFrame, items: DataFrame, least: int | str) -> Groups:
+    """Treat each session as a group whose members are its numbered ``items``.
+
+    ``least`` is how many sessions a partner must share with an item, and may be an expression of its ``sessions``.
+    """
+    members = lookup(pairs, items, "item_name", "inner")
+    return Groups(members.selectExpr("session_id AS group", "member", f"{least} AS least", "sessions AS total"))
 
 
 def named_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Case, accents, punctuation and word order never matter. Beyond that, two names may differ by one typo, and two
 addresses by one word, though not by a number. Each text is spelled in all the ways that leave out one letter or word,
-and near matches meet under an equal spelling. So they are found by grouping, without comparing pairs: under each
-spelling every account is held against the smallest one only.
+and near matches meet under an equal spelling. Accounts with the very same name and address are linked to the smallest
+of them, which stands for them all. Only different profiles that share a spelling are compared with one another.
 """
 
 import unicodedata
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.marts.orders import session_clients
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup, semi_join
+from tillhouse.operators.joins import lookup, salted_join, semi_join
 from tillhouse.operators.picking import first_per_key
 from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import materialize
 
 MIN_SCORE = 0.8
 
+_PROFILE = "struct(client_id, name, address)"
+
 _PLAIN_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
     for letter in map(chr, range(0xE0, 0x180))
@@ -53,23 +55,40 @@ def profiles(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return owned.filter("name <> '' AND address <> ''")
 
 
-def lookalike_pairs(accounts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The best evidence for each matched pair of ``profiles``. Names are respelled only where an address is shared."""
+def near_profiles(distinct: DataFrame) -> DataFrame:
+    """Each of some different profiles with every ``other`` of a smaller account that shares a spelling with it.
+
+    Names are respelled only where an address is shared. A spelling that many profiles share is split over the tasks.
+    """
     addressed = materialize(
-        accounts.selectExpr("*", "split(address, ' ') AS address_words", f"{_ADDRESS_HASH} AS address_hash").selectExpr(
-            *accounts.columns, f"explode({_ADDRESS_SPELLINGS}) AS place"
+        distinct.selectExpr("*", "split(address, ' ') AS address_words", f"{_ADDRESS_HASH} AS address_hash").selectExpr(
+            *distinct.columns, f"explode({_ADDRESS_SPELLINGS}) AS place"
         )
     )
-    shared = addressed.groupBy("place").agg(F.expr("min(client_id) < max(client_id) AS is_shared")).filter("is_shared")
-    spelled = semi_join(addressed, shared.select("place")).selectExpr("*", f"explode({_NAME_SPELLINGS}) AS spelling")
-    smallest = spelled.groupBy("place", "spelling").agg(F.expr("min(struct(client_id, name, address)) AS other"))
-    met = lookup(spelled, smallest, ["place", "spelling"]).filter("client_id <> other.client_id")
+    spelled = _shared(addressed, "place").selectExpr("*", f"explode({_NAME_SPELLINGS}) AS spelling")
+    spelled = materialize(_shared(spelled, "place", "spelling"))
+    others = spelled.selectExpr("place", "spelling", f"{_PROFILE} AS other")
+    met = salted_join(spelled, others, ["place", "spelling"]).filter("client_id > other.client_id")
+    return met.drop("place", "spelling").distinct()
+
+
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    blocks = rows.groupBy(*keys).agg(F.expr("min(client_id) < max(client_id) AS is_shared"))
+    return semi_join(rows, blocks.filter("is_shared").select(*keys))
+
+
+def lookalike_pairs(accounts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The best evidence for each matched pair of ``profiles``."""
+    accounts = materialize(accounts)
+    distinct = materialize(accounts.groupBy("name", "address").agg(F.min("client_id").alias("client_id")))
+    equal = lookup(accounts, distinct.selectExpr("name", "address", f"{_PROFILE} AS other"), ["name", "address"])
+    met = equal.filter("client_id > other.client_id").unionByName(near_profiles(distinct))
 
     def similarity(text: str) -> str:
         edits = f"if({text} = other.{text}, 0, levenshtein({text}, other.{text}))"
         return f"1 - {edits} / greatest(length({text}), length(other.{text}))"
 
-    scored = met.drop("place", "spelling").distinct().selectExpr(
+    scored = met.selectExpr(
         "client_id",
         "other.client_id AS matched_client_id",
         "name",

@@ -13,15 +13,14 @@ MIN_SIMILARITY = 0.1
 def similar_items(
     item_views: DataFrame, min_audience: int = MIN_AUDIENCE, threshold: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """A pair can reach the threshold only by sharing that part of each audience, which rules out most at once.
+    """A pair must share that part of each audience, so items of very unequal audiences are not even counted together.
 
     The overlaps are counted, not estimated. At so low a threshold MinHash needs dozens of one-hash bands, each as
     large as the input, while a typical session gives only a few pairs per row.
     """
     viewed = materialize(session_items(item_views))
     items = common_items(viewed, min_audience)
-    needs = items.selectExpr("member", f"bigint(ceil({threshold} * sessions)) AS least")
-    pairs = sessions_as_groups(viewed, items).pairs(needs)
+    pairs = sessions_as_groups(viewed, items, f"bigint(ceil({threshold} * sessions))").pairs()
     return (
         named_pairs(pairs, items)
         .selectExpr(

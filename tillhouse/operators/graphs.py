@@ -11,6 +11,7 @@ from tillhouse.storage.scratch import materialize, release
 
 _STEPS_PER_PASS = 4
 _PASSES_BY_VALUE = 3
+_MODULARITY_NOISE = 1e-12
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     scores = nodes.selectExpr("node", "double(guess) AS score")
     jump = (1 - damping) * scores.agg(F.avg("score")).first()[0]
     while True:
+        earlier = scores
         for _ in range(_STEPS_PER_PASS):
             scores = (
                 lookup(edges, scores.selectExpr("node AS source", "score"), "source", "inner")
@@ -74,44 +76,65 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 )
             )
         scores = materialize(scores)
+        release(earlier)
         progress = scores.selectExpr("sum(score)", "sum(before)", "max(abs(before / score - 1))")
         total, total_before, change = progress.first()
         # Half the tolerance is kept for the error that dividing by the total adds.
         if change * longest_walk <= tolerance / 2:
+            release(edges)
             return scores.select("node", (F.col("score") / total).alias("score"))
         # Jumps make up for what the last step lost in dead ends, so that the scores stop drifting as a whole.
         jump += (total_before - total) / size
 
 
-def communities(edges: DataFrame, passes: int = 4, resolution: float = 2.0) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 2.0) -> DataFrame:
     """A ``community`` for each ``node``, such that the edges inside are far heavier than chance would make them.
 
     ``edges`` join two different nodes, ``source`` and ``target``, with a ``weight``, and are given in both directions.
     This is label propagation towards modularity (Barber and Clark, 2009): in each pass, every node joins the community
     to which its weight most exceeds ``resolution`` times the expected one. A hub that is tied to everything therefore
     attracts nobody. In the first pass a node may only join a smaller node, which keeps pairs from swapping for ever.
+
+    Passes go on until no node moves or modularity stops rising; the best assignment is returned.
     """
     edges = materialize(edges)
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes = materialize(degrees.withColumn("community", F.col("node")))
     total = nodes.agg(F.sum("degree")).first()[0]
-    if not total:
-        return nodes.drop("degree")
-
-    expected = F.col("degree") / total * F.expr("volume - if(option = community, degree, 0)")
-    loss = (resolution * expected - F.col("weight")).alias("loss")
-    for number in range(passes):
-        neighbours = lookup(edges, nodes.selectExpr("node AS target", "community AS option"), "target", "inner")
-        ties = totals_by(neighbours.selectExpr("source AS node", "option", "weight"), "node", "option")
-        volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-        moves = "best.loss < 0" if number else "best.loss < 0 AND best.option < community"
-        nodes = materialize(
-            lookup(lookup(ties, volumes, "option", "inner"), nodes, "node", "inner")
-            .groupBy(*nodes.columns)
-            .agg(F.min(F.struct(loss, "option")).alias("best"))
-            .selectExpr("node", "degree", f"if({moves}, best.option, community) AS community")
-        )
-    return nodes.drop("degree")
+    best, best_modularity = nodes, -math.inf
+    while total:
+        moved = materialize(_move_nodes(edges, nodes, resolution / total, only_down=best is nodes))
+        modularity, moves = moved.selectExpr("sum(excess)", "count_if(has_moved)").first()
+        if modularity <= best_modularity + _MODULARITY_NOISE * total:
+            release(nodes, moved)
+            break
+        if best is not nodes:
+            release(best)
+        best, best_modularity, nodes = nodes, modularity, moved
+        if not moves:
+            release(moved)
+            break
+    release(edges)
+    return best.select("node", "community")
+
+
+def _move_nodes(edges: DataFrame, nodes: DataFrame, expected_per_degree: float, only_down: bool) -> DataFrame:
+    """Each node's next community, and the ``excess`` weight that it had in its last. Those sum to the modularity."""
+    nodes = nodes.select("node", "degree", "community")
+    neighbours = lookup(edges, nodes.selectExpr("node AS target", "community AS option"), "target", "inner")
+    staying = nodes.selectExpr("node", "community AS option", "0 AS weight")
+    ties = totals_by(neighbours.selectExpr("source AS node", "option", "weight").union(staying), "node", "option")
+    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    expected = expected_per_degree * F.col("degree") * F.expr("volume - if(option = community, degree, 0)")
+    gains = "best.loss < least(0, -excess)" + (" AND best.option < community" if only_down else "")
+    return (
+        lookup(lookup(ties, volumes, "option", "inner"), nodes, "node", "inner")
+        .withColumn("loss", expected - F.col("weight"))
+        .groupBy(*nodes.columns)
+        .agg(F.expr("min(struct(loss, option)) AS best"), F.expr("-max(if(option = community, loss, NULL)) AS excess"))
+        .withColumn("has_moved", F.expr(gains))
+        .selectExpr("node", "degree", "if(has_moved, best.option, community) AS community", "excess", "has_moved")
+    )
 
 
 def _simple(edges: DataFrame) -> DataFrame:

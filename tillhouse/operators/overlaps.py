@@ -19,34 +19,41 @@ NARROW_LIMIT = 64
 # Up to so many of a member's widest groups are spared from proposing candidates. Any value gives the same result.
 _SPARED = 100
 
+_WITH_NEEDS = "struct(member, least, total)"
+_STEM = "slice(members, 1, size(members) - 1) AS members"
+_LAST = "element_at(members, -1)"
+
 
 class Groups:
-    """Distinct ``memberships`` (``group``, ``member``), prepared for counting what members have in common."""
+    """Distinct ``memberships``, prepared for counting what members have in common.
+
+    Each row has a ``group`` and a ``member``, with the ``total`` number of that member's groups and the ``least`` number
+    that a partner must share with it. Two members are never paired if one needs more groups than the other has.
+    """
 
     def __init__(self, memberships: DataFrame, narrow_limit: int = NARROW_LIMIT):
-        memberships = materialize(memberships.select("group", "member"))
+        memberships = materialize(memberships.select("group", "member", "least", "total"))
         sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
         wide_sizes = materialize(sizes.filter(f"size > {narrow_limit}"))
-        self.wide = None if wide_sizes.isEmpty() else materialize(lookup(memberships, wide_sizes, "group", "inner"))
+        self.needs = materialize(memberships.drop("group").distinct())
+        in_wide = lookup(memberships.select("group", "member"), wide_sizes, "group", "inner")
+        self.wide = None if wide_sizes.isEmpty() else materialize(in_wide)
         self.narrow = (
             lookup(memberships, wide_sizes, "group", "left_anti")
             .groupBy("group")
-            .agg(F.sort_array(F.collect_list("member")).alias("rest"))
-            .selectExpr("slice(rest, 1, 0) AS members", "rest")
+            .agg(F.expr(f"sort_array(collect_list({_WITH_NEEDS})) AS everyone"))
         )
 
-    def pairs(self, needs: DataFrame) -> DataFrame:
-        """The pairs ``a`` < ``b`` that are ``together`` in as many groups as each of the two needs.
-
-        ``needs`` has one row per ``member``, with the ``least`` number of groups that a partner must share with it.
-        """
-        in_narrow = _grow(_grow(self.narrow)).selectExpr("members[0] AS a", "members[1] AS b", "1L AS together")
+    def pairs(self) -> DataFrame:
+        """The pairs ``a`` < ``b`` that are ``together`` in as many groups as each of the two needs."""
+        firsts = self.narrow.selectExpr("everyone", "posexplode(everyone) AS (position, a)")
+        in_narrow = _possible(firsts.selectExpr("a", "explode(slice(everyone, position + 2, size(everyone))) AS b"), 1)
         if self.wide is None:
-            counted = _with_both_members(totals_by(in_narrow, "a", "b"), needs)
+            counted = _with_both_members(totals_by(in_narrow, "a", "b"), self.needs)
             return counted.filter("together >= needed").select("a", "b", "together")
 
         wide_counts = self.wide.groupBy("member").agg(F.count("*").alias("wide"))
-        members = materialize(needs.join(wide_counts, "member", "left").fillna({"wide": 0}))
+        members = materialize(self.needs.join(wide_counts, "member", "left").fillna({"wide": 0}))
         proposed = totals_by(union_all([in_narrow, self._only_in_wide(members)]), "a", "b")
         can_still_qualify = "together + least(a_wide, b_wide) >= needed"
         candidates = materialize(_with_both_members(proposed, members).filter(can_still_qualify))
@@ -56,19 +63,21 @@ class Groups:
     def larger_sets(self, pairs: DataFrame, least: int, max_size: int) -> Iterator[DataFrame]:
         """For each size from three on, the sets of ``members`` that are ``together`` in at least ``least`` groups.
 
-        ``pairs`` are those with the same support. As in Apriori, only occurrences of frequent sets are grown: in a
-        narrow group by each later member, in a wide one by the frequent partners of their last member.
+        ``pairs`` are those with the same support. As in Apriori, a set is counted only if all its subsets are frequent.
         """
-        narrow = _grow(_grow(self.narrow.filter("size(rest) > 2").groupBy("members", "rest").count()))
-        wide = self.wide and self._grow_wide(self.wide.selectExpr("group", "array(member) AS members"), pairs)
+        baskets = self.narrow.selectExpr("everyone.member AS rest").filter("size(rest) > 2").groupBy("rest").count()
+        narrow = _grow(_grow(baskets.withColumn("members", F.slice("rest", 1, 0))))
         frequent = pairs.selectExpr("array(a, b) AS members")
-        for _ in range(3, max_size + 1):
-            if frequent.isEmpty():
+        wide = self.wide and self._grow_wide(self.wide.selectExpr("group", "array(member) AS members"), frequent)
+        for size in range(3, max_size + 1):
+            candidates = materialize(apriori_candidates(frequent.select("members"), size))
+            if candidates.isEmpty():
                 return
-            narrow = _grow(semi_join(narrow.filter("size(rest) > 0"), frequent.select("members")))
+            stems = candidates.selectExpr(_STEM).distinct()
+            narrow = semi_join(_grow(semi_join(narrow.filter("size(rest) > 0"), stems)), candidates)
             occurrences = narrow.selectExpr("members", "count AS together")
             if wide is not None:
-                wide = self._grow_wide(semi_join(wide, frequent.select("members")), pairs)
+                wide = self._grow_wide(wide, candidates)
                 occurrences = occurrences.union(wide.selectExpr("members", "1L"))
             frequent = materialize(totals_by(occurrences, "members").filter(f"together >= {least}"))
             yield frequent
@@ -81,9 +90,8 @@ class Groups:
         """
         able = lookup(self.wide, members.filter("wide >= least"), "member", "inner")
         spared = top_per_key(able, ["member"], [F.desc("size"), "group"], _SPARED).filter("place < least")
-        proposing = materialize(able.join(spared, ["group", "member"], "left_anti").select("group", "member"))
-        paired = salted_join(proposing.toDF("group", "a"), proposing.toDF("group", "b"), "group")
-        return paired.filter("a < b").selectExpr("a", "b", "0L AS together")
+        proposing = materialize(able.join(spared, ["group", "member"], "left_anti").selectExpr("group", f"{_WITH_NEEDS} AS a"))
+        return _possible(salted_join(proposing, proposing.toDF("group", "b"), "group").filter("a.member < b.member"), 0)
 
     def _shared_wide(self, candidates: DataFrame) -> DataFrame:
         """One row for each wide group that holds both members. Only the groups of the one with fewer are asked."""
@@ -92,13 +100,28 @@ class Groups:
         asked = salted_join(asking, self.wide, "member").withColumn("member", F.expr("if(member = a, b, a)"))
         return semi_join(asked, self.wide.drop("size")).selectExpr("a", "b", "1L AS together")
 
-    def _grow_wide(self, held: DataFrame, pairs: DataFrame) -> DataFrame:
-        last = held.withColumn("a", F.element_at("members", -1))
-        offered = salted_join(last, pairs.selectExpr("a", "b AS member"), "a")
+    def _grow_wide(self, held: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The candidates that each wide group holds, given the smaller sets that it holds."""
+        offered = salted_join(held, candidates.selectExpr(_STEM, f"{_LAST} AS member"), "members")
         grown = semi_join(offered, self.wide.drop("size"))
         return materialize(grown.selectExpr("group", "array_append(members, member) AS members"))
 
 
+def apriori_candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The sorted sets of ``members`` of a size from which every member can be left out to give a ``frequent`` set."""
+    one, other = (frequent.selectExpr(_STEM, f"{_LAST} AS {name}") for name in "ab")
+    sets = salted_join(one, other, "members").filter("a < b").selectExpr("concat(members, array(a, b)) AS whole")
+    for place in range(size - 2):
+        sets = semi_join(sets.selectExpr("whole", f"array_remove(whole, whole[{place}]) AS members"), frequent)
+    return sets.selectExpr("whole AS members")
+
+
+def _possible(pairs: DataFrame, together: int) -> DataFrame:
+    """Of pairs of members with their needs, those in which each has as many groups as the other needs."""
+    able = pairs.filter("a.least <= b.total AND b.least <= a.total")
+    return able.selectExpr("a.member AS a", "b.member AS b", f"{together}L AS together")
+
+
 def _grow(held: DataFrame) -> DataFrame:
     """Extend each set of ``members`` by each one in the ``rest`` of its group."""
     grown = held.selectExpr("*", "posexplode(rest) AS (position, next)")

@@ -5,27 +5,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
 from tillhouse.marts.orders import order_revenues
+from tillhouse.operators.joins import lookup
 from tillhouse.staging.shop import open_shop
+from tillhouse.storage.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 RANK_ERROR = 0.0005
 
 
 def value_quantiles(orders: DataFrame) -> DataFrame:
-    """The summary holds doubles, which give back amounts of up to 15 digits exactly; a larger top value is restored."""
-    values = orders.filter("order_id IS NOT NULL AND order_at_ts IS NOT NULL").select(
-        month_of("order_at_ts").alias("order_month"), F.col("gross_item_revenue").alias("value")
+    """The summary holds doubles, which lose cents beyond 15 digits, so each estimate is traced back to a stored value."""
+    placed = materialize(
+        orders.filter("order_id IS NOT NULL AND order_at_ts IS NOT NULL").select(
+            month_of("order_at_ts").alias("order_month"), F.col("gross_item_revenue").alias("value")
+        )
     )
-    summaries = values.rollup("order_month").agg(
-        F.count("*").alias("order_count"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", list(QUANTILES.values()), round(1 / RANK_ERROR)).alias("found"),
+    values = placed.selectExpr("explode(array(order_month, NULL)) AS order_month", "value", "double(value) AS rough")
+    estimates = F.percentile_approx("rough", list(QUANTILES.values()), round(1 / RANK_ERROR)).alias("found")
+    summaries = materialize(values.groupBy("order_month").agg(estimates))
+    traced = [F.expr(f"min(if(rough = found[{place}], value, NULL)) AS {name}") for place, name in enumerate(QUANTILES)]
+    return (
+        lookup(values, summaries, "order_month", nulls_match=True)
+        .groupBy("order_month")
+        .agg(F.count("*").alias("order_count"), F.max("value").alias("max_value"), *traced)
     )
-    estimates = [
-        f"if(double(found[{place}]) = double(max_value), max_value, found[{place}]) AS {name}"
-        for place, name in enumerate(QUANTILES)
-    ]
-    return summaries.filter("order_count > 0").selectExpr("order_month", "order_count", "max_value", *estimates)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
