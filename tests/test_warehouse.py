@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, assert_same_rows, database, deliver, files_under, sql_rows, tuples
 from tillhouse.dates import CHECKED_AT, TODAY
+from tillhouse.marts.conventions import CORRECTED
 from tillhouse.marts.definitions import MARTS
+from tillhouse.marts.finance import CalendarFullWarning
 from tillhouse.plans.backfill import MonthlyOrders, fact_order_month_backfill
-from tillhouse.plans.extract import session_sample_extract
-from tillhouse.plans.publishing import resume_build, warehouse_build
+from tillhouse.plans.extract import Extract, session_sample_extract
+from tillhouse.plans.publishing import dim_finance, fact_order, resume_build, warehouse_build
 from tillhouse.plans.restatement import finance_restatement
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.freshness import WEB_LIMITS, source_freshness
 from tillhouse.quality.outcome import overall_status
-from tillhouse.quality.tables import column_drift, dq_failing_keys, dq_report, schema_drift
+from tillhouse.quality.tables import column_drift, dq_consistency, dq_failing_keys, dq_report, schema_drift
 from tillhouse.sources.declared import SYNCED, WEB_TABLES
 from tillhouse.sources.parquet import MissingColumnError, read_source
 from tillhouse.staging.base import BASE_VIEWS
@@ -49,15 +51,39 @@ def test_the_finance_table_is_stored_in_date_order(built):
     assert days == sorted(days) and days[-1] == TODAY
 
 
-def test_checks_read_the_published_tables_and_leave_them_alone(spark, messy, empty, built):
+def test_checks_read_the_published_tables_and_leave_them_alone(spark, messy, empty, built, tmp_path):
     before = files_under(built / "analytics")
     for job in (dq_report, dq_failing_keys, dq_failing_keys, schema_drift):
         assert_matches_sql(job(spark, empty, built), job.__name__, messy)
     assert overall_status(dq_report(spark, empty, built)) == "fail"
-    assert overall_status(dq_report(spark, empty)) == "pass"
+    assert overall_status(dq_report(spark, empty, tmp_path)) == "pass"
     assert files_under(built / "analytics") == before
 
 
+def test_consistency_passes_despite_orphans_and_fails_once_a_table_is_held_back(spark, tmp_path):
+    orders = [{"order_id": 1, "session_id": 1}, {"order_id": 2, "session_id": 404}]
+    sources = deliver(tmp_path / "in", web_orders=orders, web_sessions=[{"session_id": 1, "client_id": "a"}])
+    assert overall_status(dq_consistency(spark, sources, tmp_path / "out")) == "pass"
+
+    deliver(sources, web_orders=[{"tax_rate": "7%"}], web_sessions=[{"session_id": 2, "client_id": "b"}])
+    with pytest.warns(LoadErrorWarning):
+        Warehouse(spark, tmp_path / "out").refresh(sources, TODAY, ["fact_session", "dim_client"])
+    failed = dq_consistency(spark, sources, tmp_path / "out").filter("status = 'fail'")
+    assert tuples(failed, "model", "against") == [("dim_client", "latest refresh"), ("fact_session", "dim_client")]
+
+
+def test_a_single_table_is_built_by_the_conventions_it_is_given(spark, tmp_path):
+    tables = {"web_orders": [{"order_id": 1}], "gd_returns": [{"order_id": "1", "is_refunded": "true"}]}
+    rows = fact_order(spark, deliver(tmp_path / "in", **tables), tmp_path / "out", CORRECTED)
+    assert tuples(rows, "is_refunded_flag") == [(1,)]
+
+
+def test_a_calendar_that_fills_up_before_today_is_warned_of(spark, tmp_path):
+    hires = [{"employee_id": 1, "hire_date": "1990-01-01"}, {"employee_id": 2, "hire_date": "2025-01-01"}]
+    with pytest.warns(CalendarFullWarning, match="2017-05-18"):
+        assert dim_finance(spark, deliver(tmp_path / "in", gd_hr_joins=hires), tmp_path / "out").count() == 10_000
+
+
 def test_drift_names_undocumented_columns_and_ignores_case(spark):
     rows = spark.sql("SELECT 1 AS Known, NULL AS extra")
     expected = [("t", "extra", "undocumented", 1), ("t", "gone", "missing", None), ("t", "known", "ok", 0)]
@@ -170,13 +196,24 @@ def test_the_extract_holds_whole_sessions_whose_fate_depends_on_their_id_alone(s
     assert abs(len(ids) - 0.1 * len(population)) <= 1.5 * len(population) ** 0.5
     for place, table in enumerate(WEB_TABLES, start=1):
         expected = raw.sql(f"FROM {table} WHERE session_id IN {tuple(ids)}").fetchall()
-        assert_same_rows(read_source(spark, tmp_path / "extract", table).collect(), expected)
+        assert_same_rows(read_source(spark, Extract(spark, tmp_path).source_dir(), table).collect(), expected)
         assert sum(row[place] for row in drawn) == len(expected)
 
     other_rows = deliver(tmp_path / "other", web_orders=[{"session_id": key} for key in [None, *population]])
     assert tuples(session_sample_extract(spark, other_rows), "session_id") == [row[:1] for row in drawn]
 
 
+def test_an_extract_can_be_drawn_again_also_after_a_failed_run(spark, tmp_path):
+    sources = deliver(tmp_path / "in", web_orders=[{"session_id": key} for key in range(50)])
+    assert session_sample_extract(spark, sources, tmp_path, share=0.0).isEmpty()
+    extract = Extract(spark, tmp_path)
+    earlier = extract.source_dir()
+    with pytest.raises(PySparkException, match="disk full"):
+        extract.replace({"web_orders": spark.range(1).selectExpr("int(raise_error('disk full')) AS session_id")})
+    assert extract.source_dir() == earlier
+    assert session_sample_extract(spark, sources, tmp_path, share=1.0).count() == 50
+
+
 @pytest.mark.parametrize(
     "age, status",
     [

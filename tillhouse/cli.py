@@ -33,6 +33,7 @@ _OPTIONS = {
     str | None: {},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
+    date | None: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
     Pace: {"type": lambda interval: Pace(every=interval), "metavar": "INTERVAL"},
@@ -55,6 +56,9 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
     else:
         rows.show(truncate=40)
 
+    for warning in warned:
+        if warning.category is not LoadErrorWarning:
+            logging.warning("%s", warning.message)
     has_load_errors = any(warning.category is LoadErrorWarning for warning in warned)
     has_failed_checks = job in _CHECKS and overall_status(rows) in ("fail", "error")
     return int(has_load_errors or has_failed_checks)
@@ -87,5 +91,6 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.default is parameter.empty:
             settings = {"required": True}
         else:
-            settings = {"default": clock.get(name, parameter.default), "help": "default: %(default)s"}
+            default = None if parameter.annotation == date | None else clock.get(name, parameter.default)
+            settings = {"default": default, "help": "default: %(default)s"}
         command.add_argument(f"--{name.replace('_', '-')}", **settings, **_OPTIONS[parameter.annotation])

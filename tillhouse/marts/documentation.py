@@ -1,9 +1,18 @@
-"""What analysts are told the published tables hold. It becomes the column comments in the catalog.
+"""What analysts are told the published tables hold. It becomes the table and column comments in the catalog.
 
 Six columns are documented but not built; ``schema_drift`` reports them, and ``order_is_refunded`` and
 ``session_order_metrics`` compute them.
 """
 
+DOCUMENTED_TABLES = {
+    "dim_client": "One row per account, with its latest device and how long and how often it has visited and ordered",
+    "dim_employee": "Every line of the hire sheet beside each leaving line of the same person, just as they were typed",
+    "dim_finance": "Sales, bills, headcount, payroll and profit for every day of the books, without gaps",
+    "dim_sku": "What each item has sold, how much of that came back, and what it earned",
+    "fact_order": "One version of each order, with its buyer, the cart of its session and whether it was paid back",
+    "fact_session": "One row per visit to the shop, with the pages and items it saw and what it did with the cart",
+}
+
 DOCUMENTED_COLUMNS = {
     "dim_client": {
         "client_id": "The account; null for all visitors who did not sign in",

@@ -1,6 +1,9 @@
 """A repeatable sample of whole sessions, for developing the tables on less data."""
 
+import logging
+from collections.abc import Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from tillhouse.sources.declared import WEB_TABLES
 from tillhouse.sources.parquet import read_source, source_path
 from tillhouse.staging.shop import with_text_ids
 from tillhouse.storage.scratch import target_or_scratch
+from tillhouse.storage.tables import Versioned
+
+log = logging.getLogger(__name__)
 
 _ROW_COUNTS = dict(zip(WEB_TABLES, ("session_rows", "item_view_rows", "page_view_rows", "order_rows")))
 
@@ -22,18 +28,35 @@ def is_drawn(share: float, seed: int) -> Column:
     return F.isnotnull("session_id") & (uniform <= share)
 
 
+class Extract(Versioned):
+    """The sample in ``<target>/extract``. Each run writes a new folder, and only then makes it the current one."""
+
+    def __init__(self, spark: SparkSession, target: str | None = None):
+        super().__init__(spark, f"{target_or_scratch(spark, target)}/extract")
+
+    def source_dir(self) -> str:
+        """The folder of the latest finished run. It is laid out like a source folder, so jobs can run on it."""
+        return f"{self.folder.path}/{self._stored_version().parts[0]}"
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        before, part = self.version(), f"part-{uuid4().hex}"
+        paths = {table: source_path(f"{self.folder.path}/{part}", table) for table in tables}
+        concurrently(self.spark, [partial(rows.write.parquet, paths[table]) for table, rows in tables.items()])
+        self._commit(before, parts=[part])
+
+
 def session_sample_extract(
     spark: SparkSession, source_dir: str, target: str | None = None, share: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Copy a share of all sessions, each with all its rows, to ``<target>/extract``, and count their rows.
 
-    The extract is laid out like a source folder, so jobs can run on it. An earlier extract is never overwritten.
+    The log names the folder of the new extract, as does ``Extract.source_dir``. A run that fails leaves the last one.
     """
-    extract = f"{target_or_scratch(spark, target)}/extract"
-
-    def copy(table: str) -> DataFrame:
-        read_source(spark, source_dir, table).filter(is_drawn(share, seed)).write.parquet(source_path(extract, table))
-        return read_source(spark, extract, table).selectExpr("session_id", f"1L AS {_ROW_COUNTS[table]}")
-
-    copied = concurrently(spark, [partial(copy, table) for table in WEB_TABLES])
+    extract, drawn = Extract(spark, target), is_drawn(share, seed)
+    extract.replace({table: read_source(spark, source_dir, table).filter(drawn) for table in WEB_TABLES})
+    log.info("the extract is in %s", extract.source_dir())
+    copied = [
+        read_source(spark, extract.source_dir(), table).selectExpr("session_id", f"1L AS {count}")
+        for table, count in _ROW_COUNTS.items()
+    ]
     return with_text_ids(totals_by(union_all(copied), "session_id").fillna(0))

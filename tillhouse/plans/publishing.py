@@ -2,7 +2,7 @@
 
 Each job for a single table returns the table's rows. If a load error holds the table back, the caller gets a
 ``LoadErrorWarning``, the run is recorded as failed, the stored table keeps its earlier contents, and the unpublished
-rows are returned.
+rows are returned. Without a ``target``, tables go to the lasting home of the catalog's schema ``analytics``.
 """
 
 import logging
@@ -13,26 +13,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import TODAY
 from tillhouse.marts.conventions import Conventions
-from tillhouse.marts.definitions import MARTS, mart_rows
+from tillhouse.marts.definitions import MARTS
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.layers import expose_layers
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.keys import key_profile, key_tests
 from tillhouse.session import concurrently
-from tillhouse.staging.jobs import register_base_views
-from tillhouse.staging.shop import open_shop
-from tillhouse.storage.catalog import register_view
 
 log = logging.getLogger(__name__)
 
 
-def expose_layers(warehouse: Warehouse, source_dir: str, today: date) -> None:
-    """Register the base and intermediate layers as views. They store nothing."""
-    shop = open_shop(warehouse.spark, source_dir)
-    for name, mart in MARTS.items():
-        register_view(mart.view, mart_rows(name, shop, today, warehouse.conventions))
-    register_base_views(warehouse.spark, source_dir, warehouse.target)
-
-
 def warehouse_build(
     spark: SparkSession,
     source_dir: str,
@@ -47,12 +37,10 @@ def warehouse_build(
     changes no rows.
     """
     warehouse = Warehouse(spark, target, conventions)
-    refresh, _ = concurrently(
-        spark, [lambda: warehouse.refresh(source_dir, today), lambda: expose_layers(warehouse, source_dir, today)]
-    )
-    audit = warehouse.audit("key_profile")
-    audit.replace(key_profile(refresh.rows).withColumn("published", ~F.col("table_name").isin(refresh.held_back)))
-    profile = audit.read()
+    steps = [lambda: warehouse.refresh(source_dir, today), lambda: expose_layers(spark, source_dir, today, conventions)]
+    refresh, _ = concurrently(spark, steps)
+    is_published = ~F.col("table_name").isin(refresh.held_back)
+    profile = warehouse.audit("key_profile").replace(key_profile(refresh.rows).withColumn("published", is_published))
     for test in key_tests(profile).collect():
         level = logging.INFO if test.status == "pass" else logging.WARNING
         log.log(level, "%s: %s.%s %s, %d failures", test.status, test.model, test.column_name, test.test, test.failures)
@@ -83,58 +71,74 @@ def resume_build(
     )
 
 
-def fact_order(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def fact_order(
+    spark: SparkSession, source_dir: str, target: str | None = None, conventions: Conventions = Conventions()
+) -> DataFrame:
     """Publish one row per order with its client, cart, revenue and refund.
 
     An order may have arrived in several versions; the one with the smallest client, session and time is kept. Its
     revenue is the value of its session's whole cart, and its net revenue is 0 once a return line says 'yes'.
     """
-    return _publish(spark, source_dir, target, "fact_order")
+    return _publish(Warehouse(spark, target, conventions), source_dir, "fact_order")
 
 
-def fact_session(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def fact_session(
+    spark: SparkSession, source_dir: str, target: str | None = None, conventions: Conventions = Conventions()
+) -> DataFrame:
     """Publish one row per session with its page, item and cart activity.
 
     Client, start, address and system are each the smallest value among the session's rows. Repeated views all count,
     and views of sessions that were never loaded drop out.
     """
-    return _publish(spark, source_dir, target, "fact_session")
+    return _publish(Warehouse(spark, target, conventions), source_dir, "fact_session")
 
 
-def dim_client(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def dim_client(
+    spark: SparkSession, source_dir: str, target: str | None = None, conventions: Conventions = Conventions()
+) -> DataFrame:
     """Publish one row per client with the latest device and the session and order history.
 
     Orders reach a client through the sessions listed under them, so a session with two clients credits both. A session
     without a readable time counts as the latest.
     """
-    return _publish(spark, source_dir, target, "dim_client")
+    return _publish(Warehouse(spark, target, conventions), source_dir, "dim_client")
 
 
-def dim_sku(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def dim_sku(
+    spark: SparkSession, source_dir: str, target: str | None = None, conventions: Conventions = Conventions()
+) -> DataFrame:
     """Publish units sold and returned, mean price and net revenue per item.
 
     A cart row counts once for every version of every order of its session, times that order's return lines, and is
     refunded where a line says 'true'. ``sku_sales_counted_once`` gives the figures without that double counting.
     """
-    return _publish(spark, source_dir, target, "dim_sku")
+    return _publish(Warehouse(spark, target, conventions), source_dir, "dim_sku")
 
 
-def dim_employee(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def dim_employee(
+    spark: SparkSession, source_dir: str, target: str | None = None, conventions: Conventions = Conventions()
+) -> DataFrame:
     """Publish every hire line paired with each quit line of the same employee, exactly as typed.
 
     Nothing is parsed or merged, so repeated lines multiply. ``employee_spells`` gives the clean history.
     """
-    return _publish(spark, source_dir, target, "dim_employee")
+    return _publish(Warehouse(spark, target, conventions), source_dir, "dim_employee")
 
 
-def dim_finance(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
+def dim_finance(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    today: date = TODAY,
+    conventions: Conventions = Conventions(),
+) -> DataFrame:
     """Publish the daily profit and loss on a gap-free calendar, in date order.
 
     The calendar runs from the first order, bill, hire or quit to the last, but not past ``today`` or for more than
     10,000 days. Booked costs use the HR bills; estimated costs use a 365th of each active salary in their place.
     """
-    return _publish(spark, source_dir, target, "dim_finance", today)
+    return _publish(Warehouse(spark, target, conventions), source_dir, "dim_finance", today)
 
 
-def _publish(spark: SparkSession, source_dir: str, target: str | None, name: str, today: date = TODAY) -> DataFrame:
-    return Warehouse(spark, target).refresh(source_dir, today, [name]).rows[name]
+def _publish(warehouse: Warehouse, source_dir: str, name: str, today: date = TODAY) -> DataFrame:
+    return warehouse.refresh(source_dir, today, [name]).rows[name]

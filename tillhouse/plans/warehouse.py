@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.conventions import Conventions
 from tillhouse.marts.definitions import MARTS, mart_rows
-from tillhouse.marts.documentation import DOCUMENTED_COLUMNS
+from tillhouse.marts.documentation import DOCUMENTED_COLUMNS, DOCUMENTED_TABLES
+from tillhouse.marts.finance import warn_if_full
 from tillhouse.session import background, concurrently
 from tillhouse.sources.parquet import source_path
 from tillhouse.staging.load_errors import LoadError, report_load_errors
 from tillhouse.staging.shop import open_shop
-from tillhouse.storage.catalog import create_schema, register_table
+from tillhouse.storage.catalog import create_schema, register_table, schema_home
 from tillhouse.storage.folders import Folder, Journal
-from tillhouse.storage.scratch import target_or_scratch
-from tillhouse.storage.tables import Draft, Table
+from tillhouse.storage.scratch import is_scratch
+from tillhouse.storage.tables import Draft, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +44,27 @@ class Refresh:
         return bool(self.held_back)
 
 
+@dataclass(frozen=True)
+class Published:
+    """The six tables as readers find them."""
+
+    rows: dict[str, DataFrame]
+    """Each table as it is stored or, if it has never been, the rows that a load error keeps from being published."""
+    held_back: list[str]
+    """The tables that their latest refresh did not replace."""
+
+
 class Warehouse:
-    """The published tables under one target folder, built by one set of conventions."""
+    """The published tables under one target folder, built by one set of conventions.
+
+    Without a target that is the lasting home of the catalog's schema ``analytics``. A target in scratch space makes a
+    trial run, which leaves the catalog alone.
+    """
 
     def __init__(self, spark: SparkSession, target: str | None = None, conventions: Conventions = Conventions()):
         self.spark = spark
-        self.target = target_or_scratch(spark, target)
+        self.target = str(target).rstrip("/") if target else schema_home(spark, "analytics")
+        self._is_named, self._is_trial = bool(target), is_scratch(spark, self.target)
         self.conventions = conventions
         self.runs = Journal(Folder(spark, self.target) / "runs")
 
@@ -62,6 +78,33 @@ class Warehouse:
         """Write the next contents of a table beside the current ones, which readers go on seeing."""
         return self.table(name).draft(rows)
 
+    def register(self, name: str) -> str | None:
+        """Enter a stored table in the catalog with its descriptions, and return its name there, if it gets one."""
+        if self._is_trial or not self.table(name).exists():
+            return None
+        create_schema(self.spark, "analytics", self.target)
+        register_table(f"analytics.{name}", self.table(name), DOCUMENTED_TABLES[name], DOCUMENTED_COLUMNS[name])
+        return f"analytics.{name}"
+
+    def published(self, source_dir: str, today: date) -> Published:
+        """The stored tables. Those that this input has none of are published first; no other is changed.
+
+        A named target is taken to belong to the input. In the default one, a table belongs to it if it was built from
+        these very sources, even if the loader has added to them since.
+        """
+        versions = {name: self.table(name).version() for name in MARTS}
+        stored = {
+            name: version
+            for name, version in versions.items()
+            if version.parts and (self._is_named or self._came_from(version, source_dir))
+        }
+        rows = {name: self.table(name).read(version) for name, version in stored.items()}
+        held_back = [name for name, version in stored.items() if "held_back_in" in version.notes]
+        if missing := [name for name in MARTS if name not in stored]:
+            refresh = self.refresh(source_dir, today, missing)
+            rows, held_back = rows | refresh.rows, held_back + refresh.held_back
+        return Published({name: rows[name] for name in MARTS}, held_back)
+
     def refresh(
         self,
         source_dir: str,
@@ -80,8 +123,8 @@ class Warehouse:
         """
         shop = open_shop(self.spark, source_dir)
         sources = list(dict.fromkeys(source for name in names for source in MARTS[name].sources))
-        concurrently(self.spark, [partial(shop.raw, source) for source in sources])
-        run = self._begin(source_dir, today, names)
+        shop.require(sources)
+        run = self.runs.append(lambda _: {"source_dir": str(source_dir), "today": str(today), "tables": list(names)})
         rows: dict[str, DataFrame] = {}
 
         def is_held_back(name: str) -> bool:
@@ -94,11 +137,15 @@ class Warehouse:
             else:
                 draft = self.write(name, mart_rows(name, shop, today, self.conventions, rows.get("fact_order")))
                 rows[name] = draft.rows
+                if name == "dim_finance":
+                    warn_if_full(draft.rows, today)
                 if not is_held_back(name):
-                    table.replace_with(draft, {"run": run, "built_from": built_from})
+                    notes = {"run": run, "built_from": built_from, "witnesses": self._witnesses(name, source_dir)}
+                    table.replace_with(draft, notes)
                     log.info("run %d published %s", run, name)
-            if table.exists():
-                register_table(f"analytics.{name}", table, DOCUMENTED_COLUMNS[name])
+                elif table.exists():
+                    table.note(held_back_in=run)
+            self.register(name)
 
         def build_in_turn(chain: Sequence[str]) -> None:
             for name in chain:
@@ -110,12 +157,6 @@ class Warehouse:
         held_back = [name for name in names if is_held_back(name)]
         return self._finish(Refresh(run, errors.result(), held_back, {name: rows[name] for name in names}))
 
-    def _begin(self, source_dir: str, today: date, names: Sequence[str]) -> int:
-        run = len(self.runs) + 1
-        self.runs.add(run, {"source_dir": str(source_dir), "today": str(today), "tables": list(names)})
-        create_schema(self.spark, "analytics", self.target)
-        return run
-
     def _finish(self, refresh: Refresh) -> Refresh:
         errors = [asdict(error) for error in refresh.load_errors]
         outcome = {"failed": refresh.failed, "held_back": refresh.held_back, "load_errors": errors}
@@ -124,11 +165,23 @@ class Warehouse:
             log.error("run %d failed: load errors held back %s", refresh.run, ", ".join(refresh.held_back))
         return refresh
 
+    def _sources(self, name: str, source_dir: str) -> list[Folder]:
+        return [Folder(self.spark, source_path(source_dir, source)) for source in MARTS[name].sources]
+
     def _fingerprint(self, name: str, source_dir: str, today: date) -> str:
-        """Tells one input from another without reading it: the loader only adds files, which changes their size."""
-        folders = [Folder(self.spark, source_path(source_dir, source)) for source in MARTS[name].sources]
-        files = [f"{folder.uri()} {folder.size()} {folder.modified()}" for folder in folders]
-        return "; ".join([str(today), repr(self.conventions), *files])
+        """All that a table's rows depend on."""
+        states = (source.fingerprint() for source in self._sources(name, source_dir))
+        return "; ".join([str(today), repr(self.conventions), *states])
+
+    def _witnesses(self, name: str, source_dir: str) -> dict[str, str]:
+        """One file of each source. While it stands unchanged, the source has at most been added to."""
+        files = (source.some_data_file() for source in self._sources(name, source_dir))
+        return {file.uri(): file.fingerprint() for file in files}
+
+    def _came_from(self, version: Version, source_dir: str) -> bool:
+        root, witnesses = Folder(self.spark, source_dir).uri(), version.notes.get("witnesses", {})
+        files = [Folder(self.spark, uri) for uri in witnesses if uri.startswith(f"{root}/")]
+        return bool(files) and [file.exists() and file.fingerprint() for file in files] == list(witnesses.values())
 
 
 def _chains(names: Sequence[str], one_at_a_time: bool) -> list[list[str]]:

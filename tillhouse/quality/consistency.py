@@ -3,7 +3,7 @@
 Each table is replaced on its own, and a load error can hold one back while the others move on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +22,18 @@ REFERENCES = (
 DAILY_SUMS = ("gross_revenue", "net_revenue", "shipping_cost")
 
 
-def consistency_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per reference and per daily sum, with the number of keys or days ``checked`` and of ``failures``."""
+def consistency_tests(tables: Mapping[str, DataFrame], held_back: Collection[str] = ()) -> DataFrame:
+    """One row per reference, table and daily sum, with the number of keys, loads or days ``checked`` and failed."""
     outcomes = [_reference_test(tables, *reference) for reference in REFERENCES]
+    loads = ", ".join(f"('{name}', '*', 'latest refresh', 1L, {int(name in held_back)}L)" for name in tables)
+    outcomes.append(outcomes[0].sparkSession.sql(f"VALUES {loads}").toDF(*outcomes[0].columns))
     outcomes.append(_daily_sum_tests(tables["dim_finance"], tables["fact_order"]))
     return union_all(outcomes).withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
 
 
 def _reference_test(tables: Mapping[str, DataFrame], model: str, column: str, parent: str) -> DataFrame:
-    used = tables[model].select(column).dropna().distinct()
+    """Only rows with a client are checked: they got it from a session row, so their session had been loaded."""
+    used = tables[model].filter("client_id IS NOT NULL").select(column).distinct()
     known = tables[parent].select(column, F.lit(True).alias("is_known"))
     return used.join(known, column, "left").selectExpr(
         f"'{model}' AS model",

@@ -1,8 +1,11 @@
--- uses: fact_order, fact_session, dim_client, dim_finance, finance_orders_daily
+-- uses: fact_order, fact_session, dim_client, dim_finance, finance_orders_daily, warehouse_build
 WITH outcomes(model, column_name, against, checked, failures) AS (
     SELECT 'fact_order', 'session_id', 'fact_session', count(DISTINCT session_id),
            count(DISTINCT session_id) FILTER ((session_id IN (SELECT session_id FROM fact_session)) IS NOT TRUE)
     FROM fact_order
+    WHERE client_id IS NOT NULL
+    UNION ALL
+    SELECT table_name, '*', 'latest refresh', 1, if(published, 0, 1) FROM warehouse_build
     UNION ALL
     SELECT 'fact_order', 'client_id', 'dim_client', count(DISTINCT client_id),
            count(DISTINCT client_id) FILTER ((client_id IN (SELECT client_id FROM dim_client)) IS NOT TRUE)

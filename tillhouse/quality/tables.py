@@ -1,16 +1,15 @@
 """Jobs that check the six tables without changing them.
 
-Given the ``target`` of a warehouse they check what is published there. Without one they check the rows that a
-refresh would publish, straight from the sources; Spark then computes only the columns that the check needs.
+They read the stored tables of the warehouse at ``target``, by default those of the catalog's schema ``analytics``. A
+table that has not been published from this input yet is published first.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import TODAY
-from tillhouse.marts.definitions import MARTS, mart_rows
 from tillhouse.marts.documentation import DOCUMENTED_COLUMNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.warehouse import Warehouse
@@ -37,7 +36,7 @@ def dq_report(spark: SparkSession, source_dir: str, target: str | None = None, t
     ``failures`` counts the keys that stand on several rows, or the rows without a key. All tests run even if some fail.
     ``overall_status`` turns the report into one pass or fail.
     """
-    return key_tests(key_profile(_tables(spark, source_dir, target, today)))
+    return key_tests(key_profile(Warehouse(spark, target).published(source_dir, today).rows))
 
 
 def dq_failing_keys(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
@@ -45,18 +44,19 @@ def dq_failing_keys(spark: SparkSession, source_dir: str, target: str | None = N
 
     One row per repeated key and one per table with null keys, each with its row count. Every run replaces the list.
     """
-    audit = Warehouse(spark, target).audit("failing_keys")
-    audit.replace(failing_keys(_tables(spark, source_dir, target, today)))
-    return audit.read()
+    warehouse = Warehouse(spark, target)
+    return warehouse.audit("failing_keys").replace(failing_keys(warehouse.published(source_dir, today).rows))
 
 
 def dq_consistency(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
-    """Test that the published tables agree: their references resolve, and daily sales equal the orders' sums.
+    """Test that the published tables agree: none is held back, references resolve, and daily sales add up.
 
-    Six rows. ``failures`` counts the distinct sessions or clients that the table they refer to lacks, or the days on
-    which the finance table differs from the order table. A session that was never loaded counts as a failure.
+    Twelve rows. ``failures`` is 1 for a table that its latest refresh did not replace; or it counts the distinct
+    sessions or clients that the table they refer to lacks, or the days on which the finance table differs from the order
+    table. An order whose session was never loaded is no failure; ``source_orphan_audit`` reports those.
     """
-    return consistency_tests(_tables(spark, source_dir, target, today))
+    published = Warehouse(spark, target).published(source_dir, today)
+    return consistency_tests(published.rows, published.held_back)
 
 
 def schema_drift(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:
@@ -64,13 +64,5 @@ def schema_drift(spark: SparkSession, source_dir: str, target: str | None = None
 
     A column is 'ok', 'missing' if it is only documented, or 'undocumented' if it is only built.
     """
-    tables = _tables(spark, source_dir, target, today)
+    tables = Warehouse(spark, target).published(source_dir, today).rows
     return union_all(column_drift(name, rows, DOCUMENTED_COLUMNS[name]) for name, rows in tables.items())
-
-
-def _tables(spark: SparkSession, source_dir: str, target: str | None, today: date) -> Mapping[str, DataFrame]:
-    if target:
-        warehouse = Warehouse(spark, target)
-        return {name: warehouse.table(name).read() for name in MARTS}
-    shop = open_shop(spark, source_dir)
-    return {name: mart_rows(name, shop, today) for name in MARTS}

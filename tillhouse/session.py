@@ -18,8 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Views defined by DataFrames live in the application-wide schema; this gives it the name of their layer.
-    "spark.sql.globalTempDatabase": "intermediate",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Merges, streams and graph passes repeat their plans. A larger cache, shared by all sessions, compiles them once.

@@ -8,20 +8,16 @@ from tillhouse.sources.parquet import source_path
 from tillhouse.staging import base
 from tillhouse.staging.load_errors import report_load_errors
 from tillhouse.staging.shop import open_shop
-from tillhouse.storage.catalog import create_schema
-from tillhouse.storage.folders import Folder
-from tillhouse.storage.scratch import target_or_scratch
+from tillhouse.storage.catalog import parquet_relation, register_views
 
 
-def register_base_views(spark: SparkSession, source_dir: str, target: str) -> None:
+def register_base_views(spark: SparkSession, source_dir: str) -> None:
     """Register the eight views in schema ``base``. They read the raw files and store nothing."""
-    create_schema(spark, "base", target)
-    for view in base.BASE_VIEWS:
-        files = Folder(spark, source_path(source_dir, view.source)).uri().replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW base.{view.name} AS {view.statement(f'parquet.`{files}`')}")
+    relations = {view: parquet_relation(spark, source_path(source_dir, view.source)) for view in base.BASE_VIEWS}
+    register_views(spark, "base", {view.name: view.statement(relation) for view, relation in relations.items()})
 
 
-def base_layer_views(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def base_layer_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the eight base views in schema ``base``, and account for the rows that each one drops.
 
     One row per view with the row counts of its source and of itself. Only two can differ: the order view drops repeated
@@ -29,7 +25,7 @@ def base_layer_views(spark: SparkSession, source_dir: str, target: str | None =
     """
     shop = open_shop(spark, source_dir)
     sources = {view: shop.raw(view.source) for view in base.BASE_VIEWS}
-    register_base_views(spark, source_dir, target_or_scratch(spark, target))
+    register_base_views(spark, source_dir)
 
     def counted(view: base.BaseView, rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(f"'{view.name}' AS view_name", f"'{view.source}' AS source_table", f"count(*) AS {name}")

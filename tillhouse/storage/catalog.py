@@ -1,47 +1,70 @@
-"""Names in the Spark catalog, by which analysts query the layers."""
+"""Names in the Spark catalog, by which analysts query the layers. Every entry lasts as long as the catalog does."""
 
 from collections.abc import Mapping
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.tables import Table
 
+_registering = Lock()
 
-def create_schema(spark: SparkSession, name: str, target: str) -> None:
-    """Create a schema under the target folder, unless the catalog already has it."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted((Folder(spark, target) / name).uri())}")
 
+def schema_home(spark: SparkSession, name: str) -> str:
+    """The lasting folder that a schema's tables belong under: where it was created, or else in Spark's warehouse."""
+    if spark.catalog.databaseExists(name):
+        return spark.catalog.getDatabase(name).locationUri.rstrip("/").removesuffix(f"/{name}")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillhouse"
 
-def register_table(name: str, table: Table, comments: Mapping[str, str]) -> None:
+
+def create_schema(spark: SparkSession, name: str, target: str | None = None) -> None:
+    """Create a schema, unless the catalog already has it. One that holds only views needs no target folder."""
+    location = f"LOCATION {quoted((Folder(spark, target) / name).uri())}" if target else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {location}")
+
+
+def register_table(name: str, table: Table, description: str, comments: Mapping[str, str]) -> None:
     """Point an external table at the folder of a fully replaced table. Queries switch over in one step.
 
-    Only if the columns have changed is the catalog entry dropped and made anew, which touches no files.
-    """
-    spark, version = table.spark, table.version()
-    (part,) = version.parts
-    location = _quoted((table.folder / part).uri())
-    columns = [(column.name, column.dataType.simpleString()) for column in StructType.fromJson(version.schema)]
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it cannot be pointed at new files")
-        if [(column.col_name, column.data_type) for column in spark.sql(f"DESCRIBE {name}").collect()] == columns:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
-        spark.sql(f"DROP TABLE {name}")
-    declared = ", ".join(f"{column} {kind} COMMENT {_quoted(comments.get(column, ''))}" for column, kind in columns)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet LOCATION {location}")
-
-
-def register_view(name: str, rows: DataFrame) -> str:
-    """Register a DataFrame for all sessions of the application, and return the view's full name.
-
-    Its schema is the one named in ``spark.sql.globalTempDatabase``, which ``open_session`` sets to 'intermediate'.
+    Only if the columns have changed is the catalog entry dropped and made anew, which touches no files. Otherwise it
+    keeps its descriptions, also those that somebody has edited, and only missing ones are filled in.
     """
-    rows.createOrReplaceGlobalTempView(name)
-    return f"{rows.sparkSession.conf.get('spark.sql.globalTempDatabase')}.{name}"
+    spark = table.spark
+    with _registering:
+        version = table.version()
+        (part,) = version.parts
+        location = quoted((table.folder / part).uri())
+        columns = [(column.name, column.dataType.simpleString()) for column in StructType.fromJson(version.schema)]
+        if spark.catalog.tableExists(name):
+            entry, described = spark.catalog.getTable(name), spark.sql(f"DESCRIBE {name}").collect()
+            if entry.tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table, so it cannot be pointed at new files")
+            if [(column.col_name, column.data_type) for column in described] == columns:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                if not entry.description:
+                    spark.sql(f"COMMENT ON TABLE {name} IS {quoted(description)}")
+                for column in (row.col_name for row in described if not row.comment and row.col_name in comments):
+                    spark.sql(f"ALTER TABLE {name} ALTER COLUMN {column} COMMENT {quoted(comments[column])}")
+                return
+            spark.sql(f"DROP TABLE {name}")
+        declared = ", ".join(f"{column} {kind} COMMENT {quoted(comments.get(column, ''))}" for column, kind in columns)
+        spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet COMMENT {quoted(description)} LOCATION {location}")
+
+
+def register_views(spark: SparkSession, schema: str, statements: Mapping[str, str]) -> None:
+    """Create or replace views in a schema, in the given order."""
+    create_schema(spark, schema)
+    for name, statement in statements.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {statement}")
+
+
+def parquet_relation(spark: SparkSession, path: str) -> str:
+    """SQL that names the Parquet files at a path. They are listed anew whenever a view over them is read."""
+    return f"parquet.`{Folder(spark, path).uri().replace('`', '``')}`"
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """Text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

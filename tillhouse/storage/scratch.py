@@ -45,6 +45,12 @@ def target_or_scratch(spark: SparkSession, target: str | None) -> str:
     return str(target).rstrip("/") if target else scratch_folder(spark)
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in one of the folders that go when the application ends."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return bool(root) and path.startswith(f"{root.rstrip('/')}/tillhouse-")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from scratch space.
 
