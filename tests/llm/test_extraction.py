@@ -2,6 +2,8 @@ import re
 from html import unescape
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import frame, prose, sample_rows, words
 from tests.support import in_order, tuples
@@ -14,15 +16,17 @@ NOTICE = "Everything on this site is offered as it is, and by reading on you agr
 
 # Made-up sites. Only the first two say what their parts are.
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1><nav>{links}</nav></header><main><article><header><h1>{title}</h1></header>{body}
-        <aside>{advert}</aside><footer>{notice}</footer></article><section id=comments>{comments}</section></main>""",
+    "semantic": """<header><h1>Site</h1><nav>{links}</nav></header><main><article><header><h1>{title}</h1></header>
+        {body}<aside>{advert}</aside><footer>{notice}</footer></article><section id=comments>{comments}</section>""",
     "named": """<div class="page has-sidebar"><div class=topMenu>{links}</div><div class="with-sidebar"><div class=post>
         <h1>{title}</h1><span class="ad-slot">{advert}</span>{body}<form><label>Mail</label></form></div>
         <div class=sidebar><p>{advert}</div></div><div class=comment-list>{comments}</div><p class=cookie>{notice}""",
     "unnamed": """<div class=a>{links}</div><div class=b><div class=c>{advert}</div><div class=d><h1>{title}</h1>{body}
         <p>{notice}</p><ul>{links}</ul></div><div class=e>{comments}</div></div><div>{notice} {notice}</div>""",
-    "headline apart": "<div><h1>Site</h1></div><div><h1>{title}</h1></div><div><div>{body}</div><div>{notice}</div></div>",
+    "headline apart": """<div><h1>Site</h1></div><div><h1>{title}</h1></div>
+        <div><div>{body}</div><div>{notice}</div></div>""",
     "table": "<table><tr><td colspan=3>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}<td>{advert}</table>",
+    "bare sections": "<div>{links}</div><div><h1><a href=.>{title}</a></h1>{sections}<div>{comments}</div></div>",
     "one form": "<form><div>{links}</div><div><h1>{title}</h1>{body}</div><div>{notice}</div></form>",
 }
 
@@ -33,6 +37,7 @@ def page(layout, seed):
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}" for paragraph in paragraphs),
+        sections="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
         links="".join(f"<li><a href='/{word}'>{word}</a></li>" for word in words(-seed, 8)),
         advert=prose((seed, "advert"), 1, 10),
         comments="".join(comment.format(name, prose(name, 1, 15)) for name in words((seed, "readers"), seed % 5)),
@@ -60,6 +65,14 @@ def test_a_page_alone_or_among_copies_keeps_its_article(layout):
     assert articles(html, html.replace(last_word, "edited")) == [text, text.replace(last_word, "edited")]
 
 
+def test_what_only_versions_of_one_article_share_is_not_template():
+    html, text = page("semantic", 3)
+    quoted = html.replace("</h1></header>", "</h1></header><blockquote>Motto</blockquote>")
+    versions = [quoted.replace(text.split()[-2], f"edit{number}") for number in range(4)]
+    others = [page("semantic", seed)[0] for seed in range(4, 12)]
+    assert all("Motto" in found for found in articles(*versions, *others)[:4])
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -69,7 +82,7 @@ def test_a_page_alone_or_among_copies_keeps_its_article(layout):
         ("<p>shown<span hidden>no</span> <i style='display: none'>no</i></p></div></b><p>too<script>cut", "shown too"),
         ("<nav>menu</nav><footer>foot</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
-        ("<p>cut off <a href='x", "cut off"),
+        (f"<p>&#{'9' * 5000}; cut off <a href='x", "\ufffd cut off"),
     ],
     ids=["references", "blocks", "scripts", "hidden", "furniture", "deep", "truncated"],
 )
@@ -77,6 +90,17 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert articles(html) == [text]
 
 
+TAGS = "a article b div form h1 header li main nav p script svg table td tr".split()
+SOUP = [*(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} class=ad>")), *"<>&'/ ", "one", "two 2"]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=40).map("".join), min_size=1, max_size=4))
+def test_any_tag_soup_gives_tidy_text(pages):
+    found = articles(*pages)
+    assert len(found) == len(pages) and found == [" ".join(text.split()) for text in found]
+
+
 def test_matching_keeps_order_and_skips_what_one_page_lacks():
     one = fold([parse("<div><ul><li>a</ul></div><div><h1>b</h1><p>c</div>")])
     other = fold([parse("<div><h1>d</h1><p>e<p>f</div>")])

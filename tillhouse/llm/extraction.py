@@ -1,27 +1,30 @@
 """Extracting the main text of web pages, by inducing each site's template from cohorts of its pages.
 
-A few dozen pages show a template as well as a million do. So each host's pages are dealt by hash into cohorts of about
-that size, and every cohort induces its own wrapper. A host with a third of the crawl is then spread over all tasks, the
-HTML is shuffled once, and each page is parsed once.
+A few dozen pages show a template as well as a million do. So each host's pages are put in the order of their hashes and
+cut into cohorts of about that size, and every cohort induces its own wrapper. A large host is first dealt into lots, so
+one with a third of the crawl is spread over all tasks. The HTML is shuffled once, and each page is parsed once.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillhouse.llm.arrays import lengths_of
+from tillhouse.llm.arrays import portions, runs
 from tillhouse.llm.documents import unpack, whole_row
 from tillhouse.llm.expressions import host_of
 from tillhouse.llm.html_blocks import parse
 from tillhouse.llm.wrappers import extract_articles
-from tillhouse.operators.joins import lookup, spread
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.joins import spread
 
-_COHORT_BYTES = 32 << 20
+MAX_LARGE_HOSTS = 1_000_000
+"""Bounds the broadcast list of hosts that are dealt into lots, at two numbers a host."""
+
+_COHORT_BYTES = 16 << 20
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
@@ -33,41 +36,39 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 48) -> DataFrame:
     Null or empty HTML gives an empty text. A page that is alone on its host, or there only with copies of itself, is
     read by its own structure. Pages without a host are treated as one site. Repeated rows are all returned.
     """
-    rows = pages.select(whole_row(emptied="html"), host_of("url").alias("host"), F.col("html").cast("binary"))
-    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    host = F.xxhash64(host_of("url")).alias("host")
+    rows = pages.select(whole_row(emptied="html"), host, F.col("html").cast("binary"))
+    # Only hosts of more than one lot are listed, and there cannot be more of them than full lots.
+    lot_pages = max(2 * cohort_pages, pages.count() // MAX_LARGE_HOSTS + 1)
+    large_hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / lot_pages).alias("lots")).filter("lots > 1")
 
-    plain_columns = (F.col("row")[name] for name, kind in pages.dtypes if "map<" not in kind and "variant" not in kind)
+    hashable = (F.col("row")[name] for name, kind in pages.dtypes if "map<" not in kind and "variant" not in kind)
     dealt = (
-        lookup(rows, materialize(hosts.filter("cohorts > 1")), "host")
-        .withColumn("lot", F.xxhash64("html", *plain_columns))
-        .selectExpr("row", "html", "lot", "xxhash64(host, pmod(lot, coalesce(cohorts, 1))) AS cohort")
-    )
-    extracted = (
-        spread(dealt, "cohort")
-        .sortWithinPartitions("cohort", "lot")
-        .mapInArrow(
-            partial(_extract, max_pages=4 * cohort_pages), StructType([rows.schema["row"]]).add("text", StringType())
-        )
+        rows.join(F.broadcast(large_hosts), "host", "left")
+        .withColumn("draw", F.xxhash64("html", *hashable))
+        .selectExpr("row", "html", "draw", "xxhash64(host, pmod(draw, coalesce(lots, 1))) AS lot")
     )
+    schema = StructType([rows.schema["row"]]).add("text", StringType())
+    ordered = spread(dealt, "lot").sortWithinPartitions("lot", "draw")
+    extracted = ordered.mapInArrow(partial(_extract, cohort_pages=cohort_pages), schema)
     return unpack(extracted, text=F.col("text"), n_chars=F.length("text").cast("long")).drop("html")
 
 
-def _extract(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
-    for cohort in _cohorts(batches, max_pages):
-        trees = [parse((html or b"").decode(errors="replace")) for html in cohort["html"].to_pylist()]
-        yield pa.record_batch([cohort["row"], pa.array(extract_articles(trees), pa.string())], ["row", "text"])
+def _extract(batches: Iterable[pa.RecordBatch], cohort_pages: int) -> Iterator[pa.RecordBatch]:
+    parts = (batch[run] for batch in batches for run in runs(batch["lot"].to_numpy()))
+    for _, lot in groupby(parts, key=lambda part: part["lot"][0].as_py()):
+        for cohort in _cohorts(lot, cohort_pages):
+            trees = [parse((html or b"").decode(errors="replace")) for html in cohort["html"].to_pylist()]
+            yield pa.record_batch([cohort["row"], pa.array(extract_articles(trees), pa.string())], ["row", "text"])
 
 
-def _cohorts(batches: Iterable[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
-    """The runs of rows with one cohort number. A run that copies or huge pages have made too large is cut in several."""
-    held, current, pages, size = [], None, 0, 0
-    for batch in batches:
-        start = 0
-        for row, (cohort, length) in enumerate(zip(batch["cohort"].to_pylist(), lengths_of(batch["html"]).tolist())):
-            if pages and (cohort != current or pages >= max_pages or size >= _COHORT_BYTES):
-                yield pa.concat_batches([*held, batch[start:row]])
-                held, start, pages, size = [], row, 0, 0
-            current, pages, size = cohort, pages + 1, size + length
-        held.append(batch[start:])
-    if pages:
-        yield pa.concat_batches(held)
+def _cohorts(lot: Iterable[pa.RecordBatch], cohort_pages: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive pages, fewer if they are huge. The last cohort takes the remainder, so that no page is left alone."""
+    held = []
+    for part in lot:
+        rest = pa.concat_batches([*held, part])
+        while 2 * (count := next(portions(rest["html"][:cohort_pages], _COHORT_BYTES)).stop) <= len(rest):
+            yield rest[:count]
+            rest = rest[count:]
+        held = [rest]
+    yield from held

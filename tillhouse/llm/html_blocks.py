@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar topbar widget""".split()
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
+_CONTENT_WORDS = frozenset("article content entry layout main page post story".split())
 
 _MAX_DEPTH = 100
 
@@ -47,12 +48,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """An element, or a run of text if its tag is ``TEXT``. ``linked`` counts the characters of the text inside links."""
+    """An element, or a run of text if its tag is ``TEXT``. ``linked`` counts its characters inside links."""
 
     tag: str
     name: str = ""
@@ -97,7 +99,7 @@ class _TreeBuilder:
         self._suspects: list[Block] = []
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if self._open_count.get("a"):
             self._linked += len(self._pieces[-1].strip())
 
@@ -106,13 +108,10 @@ class _TreeBuilder:
             self._pieces.append(" ")
         elif tag not in _NEVER_OPEN and not (tag == "svg" and attributes.endswith("/")):
             name, words, is_hidden = _describe(attributes)
-            is_landmark = tag in ("main", "article", "h1")
-            is_furniture = is_hidden or tag in _FURNITURE or not _COMMENT_WORDS.isdisjoint(words[: 1 if is_landmark else None])
-            is_header = (tag == "header" or "header" in words) and not self._open_count.get("article")
-            is_suspect = not is_landmark and (is_header or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words))
-            if block := self._enter(tag, name, tag in _BLOCKS or is_furniture or is_suspect):
-                if is_furniture or is_suspect:
-                    (self._furniture if is_furniture else self._suspects).append(block)
+            kept_in = self._list_for(tag, words, is_hidden)
+            block = self._enter(tag, name, is_block=tag in _BLOCKS or kept_in is not None)
+            if block and kept_in is not None:
+                kept_in.append(block)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -126,18 +125,27 @@ class _TreeBuilder:
                 self._blocks.pop()
 
     def finish(self) -> Block:
-        """Empty the furniture. A suspect that holds the headline and most of the text is the page's frame, and stays."""
+        """Empty the furniture, and the suspects that are not the page's frame. A header keeps its headline."""
         self._flush()
         for block in self._furniture:
             block.children = []
         total = self._root.size()
         for block in self._suspects:
             landmarks = [inner for inner in block.descendants() if inner.tag in ("h1", "main")]
-            is_frame = landmarks or block.tag == "form" and sum(inner.tag in _LAYOUT for inner in block.children) > 1
-            if not is_frame or 2 * block.size() < total:
-                block.children = landmarks if "header" in f"{block.tag} {block.name}" else []
+            if 2 * block.size() < total or not (landmarks or _may_be_frame(block)):
+                block.children = landmarks if "header" in f"{block.tag} {block.name}".lower() else []
         return self._root
 
+    def _list_for(self, tag: str, words: list[str], is_hidden: bool) -> list[Block] | None:
+        """Where to note an element that is certainly furniture, or is suspected of it."""
+        is_landmark = tag in ("main", "article", "h1")
+        if is_hidden or tag in _FURNITURE or not _COMMENT_WORDS.isdisjoint(words[:1] if is_landmark else words):
+            return self._furniture
+        is_header = (tag == "header" or "header" in words) and not self._open_count.get("article")
+        if not is_landmark and (is_header or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)):
+            return self._suspects
+        return None
+
     def _enter(self, tag: str, name: str, is_block: bool) -> Block | None:
         if tag == "a":
             self.end("a")
@@ -160,13 +168,24 @@ class _TreeBuilder:
             self._pieces, self._linked = [], 0
 
 
+def _may_be_frame(block: Block) -> bool:
+    """Some sites wrap the whole page in a form, or name its main column 'content-with-sidebar'."""
+    if block.tag == "form":
+        return sum(inner.tag in _LAYOUT for inner in block.descendants()) > 2
+    return not _CONTENT_WORDS.isdisjoint(_words_in(block.name))
+
+
+def _words_in(names: str) -> list[str]:
+    """Names such as 'has-sidebar' or 'tag-social' are skipped: they do not say what the element is."""
+    own = (name for name in names.split() if not name.startswith(("has-", "no-", "tag-", "category-")))
+    return [word.lower() for name in own for word in _NAME_WORD.findall(name)]
+
+
 def _describe(attributes: str) -> tuple[str, list[str], bool]:
     """An element's class or else its id, the words of those and of its role, and whether it is hidden."""
     if not attributes:
         return "", [], False
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = [values[key] for key in ("class", "id", "role") if values.get(key)]
-    # Names such as 'has-sidebar' or 'tag-social' describe the content; they do not say what the element is.
-    own = [part for name in names for part in name.split() if not part.startswith(("has-", "no-", "tag-", "category-"))]
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return names[0] if names else "", [word.lower() for part in own for word in _NAME_WORD.findall(part)], bool(is_hidden)
+    return names[0] if names else "", _words_in(" ".join(names)), bool(is_hidden)

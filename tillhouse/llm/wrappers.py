@@ -1,14 +1,14 @@
 """Wrapper induction: learning a site's template from several of its pages, and reading their articles out of it.
 
-Each page's tree is aligned with a growing tree of *slots* by simple tree matching (Yang, 1991), and what finds no partner
-is grafted on (Zhai and Liu, 2005). Text that stands in the same slot on most pages is template. Slots whose text varies
-are content, and the article is the part of the layout in which most of that content lies.
+Each page's tree is aligned with a growing tree of *slots* by simple tree matching (Yang, 1991), and what finds no
+partner is grafted on (Zhai and Liu, 2005). Text that stands in the same slot on most pages is template. Slots whose
+text varies are content, and the article is the part of the layout in which most of that content lies. Lists of links
+and threads of comments vary too, and are told by their shape.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from tillhouse.llm.html_blocks import FLOW, TEXT, Block
 
@@ -17,7 +17,8 @@ CONSTANT_SHARE = 0.7
 
 _NAME_BONUS = 4
 _MAX_ALIKE = 8
-_MAX_CHILDREN = 32
+_MAX_KINDS = 32
+_SIGNATURE_CHARS = 40
 
 
 @dataclass(eq=False, slots=True)
@@ -31,7 +32,7 @@ class Slot:
 
 
 def extract_articles(pages: Sequence[Block]) -> list[str]:
-    """The article text of each of some pages of one site. Pages of equal text count as one when finding the template."""
+    """The article text of each of some pages of one site. Pages of equal text count as one."""
     contents = [tuple((block.tag, block.text) for block in page.descendants()) for page in pages]
     distinct = dict(zip(contents, pages))
     wrapper = Wrapper(list(distinct.values()))
@@ -44,15 +45,19 @@ def fold(blocks: list[Block]) -> Slot:
 
     How many paragraphs or list items a page has says nothing about its template, so all of a kind share one slot, as
     do long series of like containers. Other containers keep a slot each, because their position is what matters.
+    Where names are too many to mean anything, only the tag counts, which bounds the cost of matching.
     """
     slot = Slot(blocks[0].tag, blocks[0].name, blocks)
     if children := [child for block in blocks for child in block.children]:
         kinds, groups = Counter((child.tag, child.name) for child in children), defaultdict(list)
-        crowded = len(kinds) + sum(child.tag not in FLOW and not child.text for child in children) > 2 * _MAX_CHILDREN
         for child in children:
             kind = child.tag, child.name
-            repeats = child.tag in FLOW or child.text or len(blocks) > 1 or kinds[kind] > _MAX_ALIKE
-            groups[child.tag if crowded else kind if repeats else child].append(child)
+            if len(kinds) > _MAX_KINDS:
+                groups[child.tag].append(child)
+            elif child.tag in FLOW or child.text or len(blocks) > 1 or kinds[kind] > _MAX_ALIKE:
+                groups[kind].append(child)
+            else:
+                groups[child].append(child)
         slot.children = [fold(group) for group in groups.values()]
     return slot
 
@@ -60,18 +65,21 @@ def fold(blocks: list[Block]) -> Slot:
 def match(one: Slot, other: Slot) -> tuple[int, tuple[tuple[Slot, Slot], ...]]:
     """Simple tree matching: the best pairing of slots that keeps ancestry and sibling order, and its score.
 
-    Partners must have the same tag, and count for more if their names agree too.
+    Partners must have the same tag, and count for more if their names agree too. A name that occurs on both sides is
+    paired only with itself, which keeps the work near linear on pages that name their parts.
     """
     if one.tag != other.tag or one.tag in FLOW and one.name != other.name:
         return 0, ()
+    on_both_sides = {child.name for child in one.children} & {child.name for child in other.children}
     row = [(0, ())] * (len(other.children) + 1)
     for child in one.children:
         above, row = row, row[:1]
         for place, candidate in enumerate(other.children):
             best = row[place] if row[place][0] >= above[place + 1][0] else above[place + 1]
-            score, pairs = match(child, candidate)
-            if above[place][0] + score > best[0]:
-                best = above[place][0] + score, above[place][1] + pairs
+            if child.name == candidate.name or on_both_sides.isdisjoint((child.name, candidate.name)):
+                score, pairs = match(child, candidate)
+                if above[place][0] + score > best[0]:
+                    best = above[place][0] + score, above[place][1] + pairs
             row.append(best)
     return row[-1][0] + 1 + _NAME_BONUS * (one.name == other.name), (*row[-1][1], (one, other))
 
@@ -86,7 +94,12 @@ class Wrapper:
             _graft(tree, self._root, dict(match(tree, self._root)[1]))
         slots = list(_slots_under(self._root))
         self._slot_of = {block: slot for slot in slots for block in slot.blocks}
-        self._weight, self._template = self._judge_texts(pages, [slot for slot in slots if slot.tag == TEXT])
+        self._weight, constants = self._judge_texts(pages, [slot for slot in slots if slot.tag == TEXT])
+        self._links = {block for slot in filter(_is_mostly_links, slots) for block in slot.blocks}
+        headlines = {text for slot in slots if slot.tag == "h1" for block in slot.blocks for text in block.children}
+        comments = self._comments(slots)
+        self._weight |= dict.fromkeys(comments, 0.0)
+        self._template = constants | comments | (self._links - headlines)
 
         self._density: dict[Block, float] = {}
         for page in pages:
@@ -105,29 +118,35 @@ class Wrapper:
         return " ".join(block.text for block in page.descendants() if block in wanted and self._is_content(block))
 
     def _judge_texts(self, pages: Sequence[Block], slots: list[Slot]) -> tuple[dict[Block, float], set[Block]]:
-        """How much each text weighs as evidence of an article, and which texts are template."""
+        """How much each text weighs as evidence of an article, and which texts are constant."""
+        texts = [[block for block in page.descendants() if block.text] for page in pages]
+        counts, constants = self._count_texts(texts)
+        weight = {block: (len(block.text) - block.linked) / (2 * count - 1) for block, count in counts.items()}
+        if constants:
+            # What the versions of one article have in common is not template, so they count as one page.
+            richest = set(max(slots, key=lambda slot: sum(map(weight.get, slot.blocks))).blocks)
+            constants = self._count_texts(_join_versions(texts, richest))[1]
+        return weight, constants
+
+    def _count_texts(self, pages: list[list[Block]]) -> tuple[dict[Block, int], set[Block]]:
+        """On how many of the pages each text stands in its slot, and for which texts that is most."""
         pages_with, pages_filling = Counter(), Counter()
         for page in pages:
-            fillings = {(self._slot_of[block], block.text) for block in page.descendants() if block.text}
-            pages_with.update(fillings)
-            pages_filling.update({slot for slot, _ in fillings})
-
-        weight, constants, link_lists = {}, set(), set()
-        for slot in slots:
-            if sum(2 * block.linked - len(block.text) for block in slot.blocks) > 0:
-                link_lists.update(slot.blocks)
-            for block in slot.blocks:
-                count = pages_with[slot, block.text]
-                weight[block] = (len(block.text) - block.linked) / (2 * count - 1)
-                if _is_constant(count, pages_filling[slot]):
-                    constants.add(block)
-
-        if constants:
-            richest = max(slots, key=lambda slot: sum(map(weight.get, slot.blocks)))
-            if _hardly_varies(richest, pages_filling[richest]):
-                # The pages are versions of one article, so what they have in common is not template.
-                constants.clear()
-        return weight, constants | link_lists
+            pages_with.update({(self._slot_of[block], block.text) for block in page})
+            pages_filling.update(set(map(self._slot_of.get, page)))
+        counts = {block: pages_with[self._slot_of[block], block.text] for page in pages for block in page}
+        needed = {slot: max(2, CONSTANT_SHARE * count) for slot, count in pages_filling.items()}
+        return counts, {block for block, count in counts.items() if count >= needed[self._slot_of[block]]}
+
+    def _comments(self, slots: list[Slot]) -> set[Block]:
+        """The texts of threads in which an entry weighs less than the rest of a page. In a forum it weighs more."""
+        comments, total = set(), sum(self._weight.values())
+        for slot in filter(_is_thread, slots):
+            texts = {block for thread in slot.blocks for block in thread.descendants() if block.text}
+            weight, entries = sum(map(self._weight.get, texts)), sum(len(thread.children) for thread in slot.blocks)
+            if weight / entries < (total - weight) / len(self._root.blocks):
+                comments |= texts
+        return comments
 
     def _measure(self, block: Block) -> float:
         """Note a container's density: the weight of its own text, plus half the density of each container in it."""
@@ -148,14 +167,29 @@ class Wrapper:
             parts = [max(headed, key=self._density.get)]
         else:
             siblings = next((block.children for block in containers if body in block.children), [body])
-            is_named = body.name or body.tag == "section"
-            parts = [one for one in siblings if (one.tag, one.name) == (body.tag, body.name)] if is_named else [body]
+            parts = self._with_siblings(body, siblings)
         if not any(map(self._headlines, parts)):
             order = list(containers[0].descendants())
             earlier = set(order[: order.index(parts[0])])
-            parts += [headline for headline in self._headlines(containers[0]) if headline in earlier][-1:]
+            # Apart from the article, a heading that is a link is more likely the site's name.
+            unlinked = [one for one in self._headlines(containers[0]) if self._links.isdisjoint(one.descendants())]
+            parts += [headline for headline in unlinked if headline in earlier][-1:]
         return parts
 
+    def _with_siblings(self, body: Block, siblings: list[Block]) -> list[Block]:
+        """Sections of its name go with the body. Under a common headline, so do paragraphs and unnamed sections."""
+        headline = next((place for place, one in enumerate(siblings) if one.tag == "h1" and self._headlines(one)), None)
+        kinds = {child.tag for child in body.children}
+
+        def belongs(place: int, sibling: Block) -> bool:
+            is_alike = (sibling.tag, sibling.name) == (body.tag, body.name)
+            if sibling is body or is_alike and (body.name or body.tag == "section"):
+                return True
+            is_prose = sibling.tag in FLOW or is_alike and all(child.tag in kinds for child in sibling.children)
+            return is_prose and headline is not None and place >= headline
+
+        return [sibling for place, sibling in enumerate(siblings) if belongs(place, sibling)]
+
     def _headlines(self, container: Block) -> list[Block]:
         headings = (block for block in container.descendants() if block.tag == "h1")
         return [heading for heading in headings if any(map(self._is_content, heading.descendants()))]
@@ -164,14 +198,38 @@ class Wrapper:
         return bool(block.text) and block not in self._template
 
 
-def _is_constant(count: int, pages: int) -> bool:
-    return count >= max(2, CONSTANT_SHARE * pages)
+def _join_versions(pages: list[list[Block]], richest: set[Block]) -> list[list[Block]]:
+    """The texts of the pages, with those pages joined that share most of their phrases in the richest slot."""
+    articles: list[tuple[set, list[Block]]] = []
+    for page in pages:
+        words = " ".join(block.text for block in page if block in richest).split()
+        phrases = set(zip(words, [*words[1:], ""], [*words[2:], "", ""]))
+        for known, texts in articles:
+            if len(phrases & known) > CONSTANT_SHARE * max(len(phrases), len(known)):
+                texts += page
+                break
+        else:
+            articles.append((phrases, list(page)))
+    return [texts for _, texts in articles]
+
+
+def _is_thread(slot: Slot) -> bool:
+    """Whether a slot holds nothing but a series of like entries, each with a short signature and a longer text."""
+    entries = [child for block in slot.blocks for child in block.children if child.tag not in ("h2", "h3", "h4")]
+    if len(entries) < 2 or len({(entry.tag, entry.name) for entry in entries}) > 1:
+        return False
+
+    def is_signed(entry: Block) -> bool:
+        inside = list(entry.descendants())
+        sizes = [len(block.text) for block in inside if block.text]
+        has_heading = any(block.tag in ("h1", "h2", "h3") for block in inside)
+        return len(sizes) > 1 and not has_heading and sizes[0] <= _SIGNATURE_CHARS
+
+    return entries[0].tag in ("div", "li", "article") and all(map(is_signed, entries))
 
 
-def _hardly_varies(slot: Slot, pages: int) -> bool:
-    """Whether most pairs of neighbouring words in a slot are constant, even if its blocks differ by a few edits."""
-    pairs = Counter(pair for block in slot.blocks for pair in set(pairwise(["", *block.text.split()])))
-    return sum(count for count in pairs.values() if _is_constant(count, pages)) > CONSTANT_SHARE * pairs.total()
+def _is_mostly_links(slot: Slot) -> bool:
+    return sum(2 * block.linked - len(block.text) for block in slot.blocks) > 0
 
 
 def _graft(tree: Slot, slot: Slot, partners: dict[Slot, Slot]) -> None:
