@@ -26,8 +26,9 @@ def by_sliding_every_window(text, items):
     return bool(found), len(covered), min(found, default=None)
 
 
-@pytest.mark.parametrize("broadcast_seeds", [1_000_000, 150])
-def test_overlaps_match_brute_force_in_one_block_or_several(spark, broadcast_seeds):
+@pytest.mark.parametrize("broadcast_seeds, crowded_seed", [(1_000_000, 500), (150, 500), (1_000_000, 0)])
+def test_overlaps_match_brute_force_in_blocks_and_for_crowded_seeds(spark, monkeypatch, broadcast_seeds, crowded_seed):
+    monkeypatch.setattr("tillhouse.llm.decontamination.CROWDED_SEED", crowded_seed)
     chance = random.Random(0)
     items = [(length, " ".join(words(length, length))) for length in (0, 7, 8, 12, 13, 14, 30, 40)] + [(99, None)]
     texts = list(ODD_TEXTS)
@@ -35,7 +36,8 @@ def test_overlaps_match_brute_force_in_one_block_or_several(spark, broadcast_see
         passage = chance.choice(items[1:-1])[1].split()[chance.choice([0, 0, 1, 5]) :][: chance.choice([12, 15, 99])]
         passage = ["other" if chance.random() < number / 1000 else word for word in passage]
         texts.append(", ".join([*words(-number, number % 3), *passage, *words(-number, number % 4)]).title())
-    found = flag_contamination(frame(spark, enumerate(texts)), frame(spark, items * 2, ITEMS), Overlap(), broadcast_seeds)
+    docs, benchmark = frame(spark, enumerate(texts)), frame(spark, items * 2, ITEMS)
+    found = flag_contamination(docs, benchmark, Overlap(), broadcast_seeds)
     expected = [(doc_id, *by_sliding_every_window(text, items)) for doc_id, text in enumerate(texts)]
     assert tuples(found.drop("text")) == expected and 50 < sum(row[1] for row in expected) < 200
 
@@ -56,6 +58,15 @@ def test_rows_are_judged_by_their_own_whole_text(spark):
     assert drop_contaminated(frame(spark, rows[:6]), frame(spark, [], ITEMS)).count() == 6
 
 
+def test_an_opening_that_all_items_and_documents_share_is_no_leak(spark):
+    def texts(kind):
+        return [(key, " ".join(words("opening", 8) + [f"{kind}{key}x{at}" for at in range(6)])) for key in range(600)]
+
+    items = texts("item")
+    found = flag_contamination(frame(spark, [*texts("doc"), (-1, items[7][1])]), frame(spark, items, ITEMS))
+    assert tuples(found.filter("contaminated"), "doc_id", "n_overlap_tokens", "first_item_id") == [(-1, 14, 7)]
+
+
 def test_the_sample_has_just_its_verbatim_leaks_flagged(spark, sample):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", text.lower()))

@@ -2,7 +2,8 @@
 
 A *mask* such as ``1110010111`` hashes the tokens under its ones and ignores those under its zeros, so a changed word
 spoils only some of the hashes around it. The masks are chosen so that every overlap of the wanted kind leaves at least
-one hash intact (Kucherov, Noé and Roytberg, 2005). Equal hashes are joined, and the tokens around each hit are compared.
+one hash intact (Kucherov, Noé and Roytberg, 2005). Equal hashes are joined, and the tokens around each hit are
+compared.
 """
 
 from dataclasses import dataclass
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, keyed, unpack, with_findings
 from tillhouse.llm.expressions import indices, terms_of
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, semi_join, spread, union_all
 from tillhouse.storage.scratch import materialize
 
 BROADCAST_SEEDS = 4_000_000
 """About this many benchmark hashes, of eight bytes each, are broadcast at a time."""
 
+CROWDED_SEED = 500
+"""A seed that items have in more different surroundings is verified by hashing. The result is the same."""
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, digit in enumerate(mask) if digit == "1"]
@@ -90,11 +94,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, broadcast_se
     window = F.least("length", F.lit(overlap.window)).alias("window")
     items = materialize(
         items.filter(F.col("length") >= overlap.min_tokens)
-        .groupBy("seed", window, _surroundings(overlap).alias("in_item"))
+        .groupBy("seed", window, _surroundings(overlap).alias("around"))
         .agg(F.min("item_id").alias("item_id"))
     )
     hits = _hits(_seeds(keyed(docs, "text"), overlap), items.select("seed").distinct(), overlap, broadcast_seeds)
-    windows = _verified(lookup(hits, items, "seed", "inner"), overlap)
+    windows = _verified(hits, items, overlap)
 
     covered = F.transform(F.collect_set(F.struct("start", "end")), lambda span: F.sequence(span.start, span.end))
     tokens = F.size(F.array_distinct(F.flatten(covered)))
@@ -141,24 +145,58 @@ def _hits(seeds: DataFrame, wanted: DataFrame, overlap: Overlap, broadcast_seeds
     return union_all(
         materialize(
             seeds.join(F.broadcast(wanted.filter(F.pmod("seed", F.lit(blocks)) == block)), "seed", "left_semi").select(
-                *KEY, "seed", "position", _surroundings(overlap).alias("in_document")
+                *KEY, "seed", "position", _surroundings(overlap).alias("around")
             )
         )
         for block in range(blocks)
     )
 
 
-def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows around the hits that differ from the item in few enough tokens, as ``start`` and ``end``."""
+def _verified(hits: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows around the hits that differ from an item in few enough tokens, as ``start`` and ``end``.
+
+    A hit is compared with each of its seed's surroundings in the benchmark. But a phrase that opens thousands of items
+    may stand in a third of the documents too. For such a seed, both sides instead hash their windows with every choice
+    of tokens left out, and equal hashes are joined, which costs the same for each hit however many items there are.
+    """
+    crowded = materialize(items.groupBy("seed").count().filter(F.col("count") > CROWDED_SEED).select("seed"))
+    few = lookup(items, crowded, "seed", "left_anti").withColumnRenamed("around", "in_item")
+    found = [_compared(lookup(hits, few, "seed", "inner"), overlap)]
+    if not crowded.isEmpty():
+        many = semi_join(items, crowded)
+        variants = _variants(many, overlap).groupBy("variant").agg(F.min("item_id").alias("item_id"))
+        asking = lookup(hits, many.select("seed", "window").distinct(), "seed", "inner")
+        found.append(lookup(_variants(asking, overlap), variants, "variant", "inner"))
+    return union_all(found).selectExpr(*KEY, "item_id", "position - back AS start", "start + window - 1 AS end")
+
+
+def _compared(pairs: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows in which the tokens ``around`` a hit are close enough to those ``in_item``."""
     differences = " | ".join(
-        f"if(in_document.tokens[{place}] = in_item.tokens[{place}], 0L, {1 << place}L)"
+        f"if(around.tokens[{place}] = in_item.tokens[{place}], 0L, {1 << place}L)"
         for place in range(overlap.reach + overlap.window)
     )
     in_window = f"shiftright(differences, {overlap.reach} - back) & (shiftleft(1L, window) - 1)"
     return (
-        hits.withColumn("differences", F.expr(differences))
-        .withColumn("back", F.expr("explode(sequence(0, least(in_document.before, in_item.before)))"))
-        .filter("window - back <= least(in_document.onwards, in_item.onwards)")
+        _windows(pairs.withColumn("differences", F.expr(differences)))
+        .filter("back <= in_item.before AND window - back <= in_item.onwards")
         .filter(f"bit_count({in_window}) <= if(window = {overlap.window}, {overlap.substitutions}, 0)")
-        .selectExpr(*KEY, "item_id", "position - back AS start", "position - back + window - 1 AS end")
     )
+
+
+def _variants(seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """One hash for each window over a seed and each way of blanking as many of its tokens as may differ."""
+    choices = [sum(1 << place for place in at) for at in combinations(range(overlap.window), overlap.substitutions)]
+    blanks = F.when(F.col("window") == overlap.window, F.lit(choices)).otherwise(F.lit([0]))
+    tokens = ", ".join(
+        f"if({place} < window AND blanks & {1 << place}L = 0, around.tokens[{overlap.reach + place} - back], 0L)"
+        for place in range(overlap.window)
+    )
+    windows = _windows(spread(seeds)).withColumn("blanks", F.explode(blanks))
+    return windows.withColumn("variant", F.expr(f"xxhash64(window, {tokens})")).drop("around", "blanks", "seed")
+
+
+def _windows(seeds: DataFrame) -> DataFrame:
+    """A row for each distance ``back`` from the seed at which a whole window of its text starts."""
+    starts = seeds.withColumn("back", F.expr("explode(sequence(0, around.before))"))
+    return starts.filter("window - back <= around.onwards")
