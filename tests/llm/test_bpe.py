@@ -56,7 +56,7 @@ def test_any_texts_match_the_library(model, library, texts):
 
 def test_every_character_is_split_off_as_the_library_does(model, library):
     points = [*range(0xD800), *range(0xE000, 0x33500), *range(0xE0000, 0xE0200)]
-    texts = ["".join(f"{chr(point)}'s " for point in points[start : start + 256]) for start in range(0, len(points), 256)]
+    texts = ["".join(f"{chr(point)}'s " for point in points[at : at + 256]) for at in range(0, len(points), 256)]
     found = model.encode_batch(pa.array(texts, pa.binary())).to_pylist()
     assert [text[0] for text, ids, expected in zip(texts, found, ids_of(library, texts)) if ids != expected] == []
 

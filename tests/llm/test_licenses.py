@@ -11,7 +11,8 @@ from tillhouse.llm.license_notices import NOTICES, RESERVED
 from tillhouse.llm.licenses import scan_licenses
 
 FILES = "path string, text string"
-MIT, APACHE, GPL = (max((text for name, text in NOTICES if name == wanted), key=len) for wanted in ("MIT", "Apache-2.0", "GPL-3.0"))
+LONGEST_NOTICE = dict(sorted(NOTICES, key=lambda notice: len(notice[1])))
+MIT, APACHE, GPL = map(LONGEST_NOTICE.get, ("MIT", "Apache-2.0", "GPL-3.0"))
 
 
 def header(notice, sign):
@@ -47,7 +48,7 @@ def test_scores_match_dense_cosines_over_all_lines(spark):
     def terms(text):
         return re.findall(r"[^\W_]+", text.lower())
 
-    edited = [" ".join([*text.split()[cut % 3 :], *["extra"] * (cut % 4)]) for cut, (_, text) in enumerate(NOTICES[:-2])]
+    edited = [" ".join([*text.split()[n % 3 :], *["extra"] * (n % 4)]) for n, (_, text) in enumerate(NOTICES[:-2])]
     texts = [*edited, *(text for (text,) in sample_rows("documents", "text")[:200])]
     files_with = Counter(term for text in texts for term in set(terms(text)))
     known = {term for _, text in NOTICES for term in terms(text)}

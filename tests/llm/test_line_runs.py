@@ -25,7 +25,8 @@ def by_trying_every_run(rows, min_run=3, unit_chars=100):
 
 
 def test_the_sample_matches_brute_force(spark, sample):
-    assert tuples(line_dedup(spark, sample)) == in_order(by_trying_every_run(sample_rows("documents", "doc_id", "text")))
+    rows = sample_rows("documents", "doc_id", "text")
+    assert tuples(line_dedup(spark, sample)) == in_order(by_trying_every_run(rows))
 
 
 @pytest.mark.parametrize("min_run", [1, 3, 5])

@@ -30,7 +30,7 @@ def tiny():
 
 
 def test_the_sample_has_exact_base_scores_and_a_better_model_on_held_out_texts(spark, sample):
-    rows = [(doc_id, text, crc32(b"%d" % doc_id) % 7 == 2) for doc_id, text in sample_rows("documents", "doc_id", "text")]
+    rows = [(key, text, crc32(b"%d" % key) % 7 == 2) for key, text in sample_rows("documents", "doc_id", "text")]
     found = language_model_scores(spark, sample).collect()
     assert_same_rows((row[:-1] for row in found), unigram_scores(rows))
     held_out = [row for row in found if row.held_out]

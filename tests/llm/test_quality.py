@@ -27,6 +27,10 @@ def test_base_signals_match_their_sql(spark):
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, sample).collect()}
+    # About a third of the toxic samples have no English insult at all, so a word list cannot find more than the rest.
+    toxic = dict(sample_rows("labels", "doc_id", "toxic"))
+    flagged = [label for doc_id, label in toxic.items() if verdicts[doc_id].abusive]
+    assert all(flagged) and len(flagged) >= 0.6 * sum(toxic.values())
     labels = [(verdicts[doc_id], good) for doc_id, good in sample_rows("labels", "doc_id", "quality")]
     for label in (0, 1):
         agree = [row.kept == good for row, good in labels if good == label and not row.base_failed]
@@ -37,7 +41,8 @@ def test_one_objection_is_outvoted_and_several_are_not(spark):
     unfinished = prose("list", 8, 12).replace(".", "")
     junk = [" | ".join(words(seed, 80)) for seed in range(10)]
     docs = frame(spark, enumerate([unfinished, *junk, *(prose(seed, 3) for seed in range(60))]))
-    assert tuples(assess_quality(docs).rows.filter("doc_id = 0"), "objections", "kept") == [(["unfinished_lines"], True)]
+    judged = assess_quality(docs).rows
+    assert tuples(judged.filter("doc_id = 0"), "objections", "kept") == [(["unfinished_lines"], True)]
     assert tuples(drop_low_quality(docs), "doc_id") == [(0,), *((doc_id,) for doc_id in range(11, 71))]
 
 

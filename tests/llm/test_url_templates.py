@@ -43,7 +43,8 @@ def judged(spark):
     rows += [("https://site.org/news/special", True), ("https://other.org/tag/1", None)]
     rows += [("https://site.org/file/3f9a0c7e-55aa-4bde-9c01-7d2e8b6f1a90", None)]
     rows += [(f"https://site.com/tag/{number}", True) for number in range(40)]
-    return {row.url.removeprefix("https://"): row for row in judge_urls(frame(spark, rows, LABELLED), F.col("junk"), URL_RULES).collect()}
+    verdicts = judge_urls(frame(spark, rows, LABELLED), F.col("junk"), URL_RULES)
+    return {row.url.removeprefix("https://"): row for row in verdicts.collect()}
 
 
 @pytest.mark.parametrize(

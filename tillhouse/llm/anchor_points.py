@@ -6,7 +6,8 @@ lies within radius plus threshold of its home. So each fingerprint *visits* ever
 those at home there. An anchor is home to at most 64 different fingerprints, however large or repetitive the corpus.
 
 At a threshold of 2 a fingerprint visits about 680 anchors. They share most of their bits, so anchors are grouped into
-*districts* by their leading bits, and the shuffle carries one copy per district, which the task hands on to its anchors.
+*districts* by their leading bits, and the shuffle carries one copy per district, which the task hands on to its
+anchors.
 """
 
 import math
@@ -82,7 +83,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links (``a``, ``b``) that connect just those values of ``fingerprint`` which a chain of near pairs connects.
 
     The values must be distinct and cheap to read twice. A pair is near if it differs in ``max_distance`` bits or fewer.
-    Each task reduces the pairs that it finds to stars, so a crowd of similar fingerprints is never written pair by pair.
+    Each task reduces the pairs that it finds to stars, so a crowd of similar fingerprints is never written pair by
+    pair.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")

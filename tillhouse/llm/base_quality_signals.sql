@@ -1,11 +1,13 @@
 WITH split AS (
     SELECT doc_id, ifnull(text, '') AS text, regexp_extract_all(ifnull(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           [line FOR line IN string_split(ifnull(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(ifnull(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), phrases AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS phrase
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS phrase
     FROM numbered
 ), repeated AS (
     SELECT doc_id, place FROM phrases WHERE len(phrase) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1

@@ -32,7 +32,7 @@ _IDS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True, eq=False, repr=False)
 class BytePairModel:
-    """The tables of a byte-level BPE tokenizer. A pair's key is its left id in the upper 32 bits and its right below."""
+    """The tables of a byte-level BPE tokenizer. A pair's key has its left id in the upper 32 bits."""
 
     id_of_byte: np.ndarray
     pair_keys: np.ndarray

@@ -2,9 +2,10 @@
 
 The method is that of Nong, Zhang and Chan (2009), driven by priority queues as in Bingmann, Fischer and Osipov (2013).
 A suffix is *rising* if it is smaller than the next one, else *falling*, and a *valley* if it rises after a fall. Once
-the valleys are in order, one sweep puts the falling suffixes in order and a second the rising ones: when a suffix leaves
-the queue, the one before it in the text enters, and its common prefix is one more than the least since its symbol last
-entered. The valleys themselves are ordered by naming the stretches between them and sorting that shorter text.
+the valleys are in order, one sweep puts the falling suffixes in order and a second the rising ones: when a suffix
+leaves the queue, the one before it in the text enters, and its common prefix is one more than the least since its
+symbol last entered. The valleys themselves are ordered by naming the stretches between them and sorting that shorter
+text.
 
 The queue carries tuples of position, first symbol and common prefix, as the rows of a matrix. It spills to disk, arrays
 of the text's length are mapped from files when large, and all else works on blocks, so memory does not grow with the

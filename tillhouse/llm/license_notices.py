@@ -6,7 +6,10 @@ They are the usual one-line statements, and the opening sentences of the licence
 _STATEMENTS = ("Licensed under {}.", "This work is licensed under the {}.", "Released under the {}.")
 
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
-_CREATIVE_COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CREATIVE_COMMONS = {
+    kind: "-".join(map(_CREATIVE_COMMONS_TERMS.get, kind.split("-")))
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+}
 
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -25,11 +28,8 @@ _NAMES = [
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
     *((license_id, f"{name}, version {version}") for license_id, (name, version) in _GNU_LICENSES.items()),
     ("CC0-1.0", "CC0 1.0"),
-    *((f"CC-{kind}-4.0", f"CC {kind} 4.0") for kind in _CREATIVE_COMMONS_KINDS),
-    *(
-        (f"CC-{kind}-4.0", f"Creative Commons {'-'.join(map(_CREATIVE_COMMONS_TERMS.get, kind.split('-')))} 4.0 License")
-        for kind in _CREATIVE_COMMONS_KINDS
-    ),
+    *((f"CC-{kind}-4.0", f"CC {kind} 4.0") for kind in _CREATIVE_COMMONS),
+    *((f"CC-{kind}-4.0", f"Creative Commons {name} 4.0 License") for kind, name in _CREATIVE_COMMONS.items()),
 ]
 
 _GNU_NOTICE = (

@@ -15,7 +15,7 @@ from tillhouse.llm.license_notices import NOTICES, RESERVED
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-MAX_TEMPLATE_CHARS = 10_000_000
+MAX_TEMPLATE_CHARS = 5_000_000
 """The templates' vectors are broadcast, and this bounds them."""
 
 _KEY = ("path", "version")
@@ -24,7 +24,9 @@ _EVERY_FILE = ""
 """A term that no text has and that is counted for every file, which saves a scan to count them."""
 
 
-def scan_licenses(files: DataFrame, templates: Sequence[tuple[str, str]] = NOTICES, min_cosine: float = 0.7) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: Sequence[tuple[str, str]] = NOTICES, min_cosine: float = 0.7
+) -> DataFrame:
     """Every row of ``files`` (``path``, ``text``), with the licence that applies to it.
 
     ``templates`` are pairs of a licence's name and a text. The result adds ``declared_license``, that of the template
@@ -69,7 +71,8 @@ def _template_vectors(files: DataFrame, templates: Sequence[tuple[str, str]]) ->
         {"idf": _idf(F.coalesce("files", F.lit(0)), total), "foreign_idf": _idf(F.lit(1), total)}
     )
     weight = _weight(F.col("count"))
-    return materialize(weighed.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))).coalesce(1))
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
+    return materialize(weighed.withColumn("weight", weight / length).coalesce(1))
 
 
 def _idf(files_with_term: Column, total: int) -> Column:
@@ -89,7 +92,7 @@ def _telling_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
 
 
 def _passages(files: DataFrame, telling: list[str], vocabulary: list[str]) -> DataFrame:
-    """The passages that have a telling term: their terms that templates know, and how many ``foreign`` ones they have."""
+    """The passages with a telling term: their ``terms`` that templates know, and the count of ``foreign`` ones."""
 
     def is_telling(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(telling))

@@ -30,6 +30,7 @@ END_TOKEN = ""
 """How the token after a text's last word is spelled in the counts. No word is empty."""
 
 _TEXT_AT_ONCE = 16 << 20
+_READING = "tokens long, rare long, known long, network double, logs double, rare_logs double, tail array<string>"
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     head = docs.sparkSession.sparkContext.broadcast(model.head)
     read = partial(_read, network=model.network, weights=model.weights, head=head)
 
-    @F.arrow_udf("tokens long, rare long, known long, network double, logs double, rare_logs double, tail array<string>")
+    @F.arrow_udf(_READING)
     def reading(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(read, in_portions(batches, _TEXT_AT_ONCE))
 

@@ -24,6 +24,12 @@ STOP_WORDS = (
     "el los las y en del por con no"
 ).split()
 
+# Common English terms of abuse.
+INSULTS = (
+    "asshole bastard bitch clown cretin dimwit disgusting dumb dumbass idiot idiots imbecile jerk loser losers moron "
+    "morons pathetic scum scumbag stupid trash vermin worthless"
+).split()
+
 REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -66,6 +72,7 @@ RULES: Mapping[str, Rule] = {
     "unfinished_lines": share_rule("n_unfinished_lines", "n_lines", 0.1, 0.7),
     "repeated_lines": share_rule("n_dup_lines", "n_lines", 0.1, 0.3),
     "repeated_phrases": share_rule("n_repeat_words", "n_words", 0.1, 0.2),
+    "insults": lambda signals: vote(signals.n_insults > 0, signals.n_insults == 0),
 }
 
 
@@ -91,7 +98,8 @@ def assess_quality(
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, see ``text_signals``;
     - ``base_failed``: under ten words, or over a fifth of them in repeated phrases;
     - ``kept``: not ``base_failed``, and good with at least ``min_probability``;
-    - ``quality``: that probability; and ``objections``: the names of the rules that voted against.
+    - ``quality``: that probability; and ``objections``: the names of the rules that voted against;
+    - ``abusive``: the text has one of the ``INSULTS``. That is only one vote, so fluent abuse is flagged but kept.
 
     A null text is read as empty, and so fails. Every row is judged and counted by itself, whatever its id and however
     often it is repeated. An empty table gives an empty result and the model's prior.
@@ -124,6 +132,7 @@ def text_signals(text: Column | str) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_stop_words": F.size(F.array_intersect(words, F.lit(STOP_WORDS))),
+            "n_insults": F.size(F.filter(words, _is_insult)),
             "n_repeat_words": _words_in_repeated_phrases(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -154,10 +163,17 @@ def _assess(
         "kept": ~base_failed & (model.posterior(votes) >= min_probability),
         "quality": model.posterior(votes),
         "objections": F.filter(F.lit(list(rules)), lambda _, rule: votes[rule] == BAD),
+        "abusive": signals.n_insults > 0,
     }
     return measured, model, results
 
 
+def _is_insult(word: Column) -> Column:
+    """All spellings are listed, because one lookup costs less than lowering and trimming every word."""
+    cases = (str.lower, str.title, str.upper)
+    return word.isin([case(insult) + mark for insult in INSULTS for case in cases for mark in ("", *".,!?")])
+
+
 def _is_unfinished(line: Column) -> Column:
     return ~F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(1)).isin(*".!?:\"')”»。")
 

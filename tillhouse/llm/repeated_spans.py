@@ -46,7 +46,8 @@ def remove_repeated_spans(
 
     Texts are UTF-8 bytes. A byte goes if it lies in a string of that length which also starts anywhere else in the
     input, be it in the same document or overlapping; all occurrences go. The result adds ``spans``, the maximal removed
-    runs as ``start`` and exclusive ``end``, and ``kept``, the remaining bytes, which may begin or end inside a character.
+    runs as ``start`` and exclusive ``end``, and ``kept``, the remaining bytes, which may begin or end inside a
+    character.
 
     A null text is empty. Every row is an occurrence, so a repeated row removes itself like any other copy. Ids may be
     null or repeated. Pieces are taken as equal if two 64-bit hashes agree.

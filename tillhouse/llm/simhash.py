@@ -79,7 +79,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint; and per distinct fingerprint its ``component``, with that one's ``first`` and ``rows``."""
+    """Every row's fingerprint; and each distinct one's ``component``, with that one's ``first`` and ``rows``."""
     fingerprints = materialize(keyed(docs, simhash(F.col("text"), shingle_words).alias("fingerprint")))
     nulls_last = F.struct(F.isnull("doc_id").alias("has_no_id"), *KEY)
     distinct = materialize(

@@ -63,7 +63,7 @@ class SpillingQueue:
             self._spill()
 
     def drain(self, priority: int) -> Iterator[np.ndarray]:
-        """Take out the tuples of a priority, oldest first and about a block at a time, including any pushed meanwhile."""
+        """Take out the tuples of a priority, oldest first and a block at a time, with any pushed meanwhile."""
         while self._on_disk[priority] or self._in_memory[priority]:
             if self._on_disk[priority]:
                 self._file.seek(self._on_disk[priority].popleft())

@@ -64,8 +64,8 @@ def judge_urls(
 ) -> DataFrame:
     """Every row of ``pages``, with a ``verdict`` on its ``url``. ``is_bad`` labels some rows and is null on the others.
 
-    It adds ``host`` and ``path``; ``rule``, the longest that fits, the earlier among equals; ``verdict``, that rule's or
-    else the template's; and the ``template`` with its smoothed ``bad_share``.
+    It adds ``host`` and ``path``; ``rule``, the longest that fits, the earlier among equals; ``verdict``, that rule's
+    or else the template's; and the ``template`` with its smoothed ``bad_share``.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows count as often as they occur. Without
     labels, everything that no rule blocks is allowed.
