@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate lines and documents, decontaminate, tokenise.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage before
-it kept. All but the last return the columns that they were given. Every stage takes an empty table, and treats nulls
-and repeated rows as its operator documents.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
+before it kept. All but the last return the columns that they were given. Every stage takes an empty table, and treats
+nulls and repeated rows as its operator documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from tillhouse.llm.line_runs import remove_repeated_lines
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import load_tokenizer, read_table
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.storage.scratch import materialize, release
+from tillhouse.storage.scratch import materialize, release, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to scratch space and read back."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet to scratch space and read back.
+
+    A stage's input and working files are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            earlier, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         release(earlier)
     return docs
