@@ -42,7 +42,7 @@ def small_files(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def files_read(monkeypatch) -> Iterator[dict[Path, set[Path]]]:
-    """For each folder that is stored in five or more key ranges, the files that the block's writes are computed from."""
+    """For each folder of five or more key ranges, the files that the block's writes are computed from."""
     write, read = DataFrameWriter.parquet, defaultdict(set)
 
     def watched(writer, *arguments, **options):

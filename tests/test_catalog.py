@@ -6,7 +6,7 @@ import pytest
 
 from tests.columns import COLUMNS
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, deliver, tuples
+from tests.support import assert_matches_sql, assert_same_rows, deliver
 from tillhouse.dates import TODAY
 from tillhouse.marts.conventions import CORRECTED
 from tillhouse.marts.definitions import MARTS, mart_rows
@@ -70,7 +70,8 @@ def test_checks_publish_an_input_once_and_then_test_what_is_stored(spark, unpubl
     assert overall_status(dq_report(spark, sources)) == "pass"
     deliver(sources, gd_hr_joins=[{"employee_id": 1}])
     report = dq_report(spark, sources)
-    assert overall_status(report) == "pass" and all(f"{tmp_path}/home/analytics/" in file for file in report.inputFiles())
+    assert overall_status(report) == "pass"
+    assert all(f"{tmp_path}/home/analytics/" in file for file in report.inputFiles())
     dim_employee(spark, sources)
     assert overall_status(dq_report(spark, sources)) == "fail"
 

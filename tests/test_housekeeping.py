@@ -19,7 +19,10 @@ OLD, CUT_OFF = "2024-06-30 23:59:59", "2024-07-01"
 def sources(tmp_path):
     visits = [(1, "gone", OLD), (2, "visits", OLD), (3, "visits", CUT_OFF), (4, "buys", OLD), (5, None, CUT_OFF)]
     visits += [(6, "gone", "unknown"), (6, "buys", OLD), (None, "buys", OLD)]
-    sessions = [{"session_id": key, "client_id": who, "session_at": at, "ip": "192.0.2.1", SYNCED: OLD} for key, who, at in visits]
+    sessions = [
+        {"session_id": key, "client_id": client, "session_at": at, "ip": "192.0.2.1", SYNCED: OLD}
+        for key, client, at in visits
+    ]
     sessions.append({"session_id": 7, "client_id": "gone", "ip": "192.0.2.1", SYNCED: CUT_OFF})
     orders = [
         {"session_id": key, "order_at": at, "client_name": "Ann Lee", "state": "North", SYNCED: OLD}

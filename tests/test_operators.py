@@ -155,5 +155,6 @@ def test_a_set_is_a_candidate_only_if_all_its_subsets_are_frequent(spark):
 def test_communities_take_as_many_passes_as_they_need(spark):
     """Each node of the chain leans towards the one before, so the first one's label travels one node per pass."""
     chain = [(node, node + 1, 2 ** (8 - node)) for node in range(7)] + [(100, 101, 10**6)]
-    edges = spark.createDataFrame(chain + [(b, a, weight) for a, b, weight in chain], "source long, target long, weight long")
+    both_ways = chain + [(b, a, weight) for a, b, weight in chain]
+    edges = spark.createDataFrame(both_ways, "source long, target long, weight long")
     assert tuples(communities(edges)) == [*((node, 0) for node in range(8)), (100, 100), (101, 100)]

@@ -24,6 +24,10 @@ def views(session_id, *times, **values):
     return [{"session_id": session_id, "item_view_at": at, **values} for at in times]
 
 
+def orders_of(session_id, times):
+    return [{"session_id": session_id, "order_id": key, "order_at": at} for key, at in times.items()]
+
+
 def sales(*rows):
     """Orders of one unit each, given as client, day, item and price."""
     return {
@@ -39,34 +43,32 @@ def sales(*rows):
 def test_a_pause_of_exactly_thirty_minutes_continues_a_visit(run):
     pause = timedelta(minutes=30)
     rows = run(item_view_visits, web_item_views=views(1, NOON, NOON, NOON + pause, NOON + 2 * pause + INSTANT, None))
-    assert tuples(rows, "visit_number", "ended_at", "item_views") == [(1, NOON + pause, 3), (2, NOON + 2 * pause + INSTANT, 1)]
+    found = tuples(rows, "visit_number", "ended_at", "item_views")
+    assert found == [(1, NOON + pause, 3), (2, NOON + 2 * pause + INSTANT, 1)]
 
 
 def test_a_minute_excludes_its_end_and_a_day_must_be_exceeded_by_a_whole_second(run):
     start, minute, day = NOON + timedelta(seconds=45), timedelta(seconds=60), timedelta(days=1, seconds=1)
     seen = views(1, *[start] * 29, start + minute) + views(2, *[start] * 29, start + minute - INSTANT)
     seen += views(3, NOON, NOON + day - INSTANT) + views(4, NOON, NOON + day)
-    found = tuples(run(crawler_sessions, web_item_views=seen), "session_id", "peak_minute_views", "span_seconds", "too_fast")
+    rows = run(crawler_sessions, web_item_views=seen)
+    found = tuples(rows, "session_id", "peak_minute_views", "span_seconds", "too_fast")
     assert found == [("2", 30, 59, True), ("4", 1, 86_401, False)]
 
 
 def test_tied_buyers_share_the_lower_score(run):
     last_moment = "2025-06-30 23:59:59"
     bought = [("a", "2025-06-20", "x", 1), ("b", "2025-06-29", "x", 2), ("c", "2025-06-29", "x", 2)]
-    bought += [("d", last_moment, "x", 2), ("e", last_moment, "x", 2), ("e", "2025-01-01", "x", 1), ("f", "2025-07-01", "x", 9)]
-    found = tuples(run(client_rfm_scores, **sales(*bought)), "client_id", "recency_score", "frequency_score", "money_score")
+    bought += [("d", last_moment, "x", 2), ("e", last_moment, "x", 2), ("e", "2025-01-01", "x", 1)]
+    rows = run(client_rfm_scores, **sales(*bought, ("f", "2025-07-01", "x", 9)))
+    found = tuples(rows, "client_id", "recency_score", "frequency_score", "money_score")
     assert found == [("a", 1, 1, 1), ("b", 2, 1, 2), ("c", 2, 1, 2), ("d", 4, 1, 2), ("e", 4, 5, 5)]
 
 
 def test_a_class_ends_when_the_items_before_reach_exactly_its_limit(run):
     prices = {"a": 79.99, "b": 0, "c": 5.01, "d": 5, "e": 5, "f": 5}
-    assert tuples(run(sku_abc_classes, **sales(*(("x", NOON, *sale) for sale in prices.items()))), "item_name", "abc_class") == [
-        ("a", "A"),
-        ("c", "A"),
-        ("d", "B"),
-        ("e", "B"),
-        ("f", "C"),
-    ]
+    rows = run(sku_abc_classes, **sales(*(("x", NOON, *sale) for sale in prices.items())))
+    assert tuples(rows, "item_name", "abc_class") == [("a", "A"), ("c", "A"), ("d", "B"), ("e", "B"), ("f", "C")]
 
 
 def test_exactly_eighty_percent_before_an_item_make_it_class_b(run):
@@ -75,9 +77,11 @@ def test_exactly_eighty_percent_before_an_item_make_it_class_b(run):
 
 
 def test_a_quit_on_the_day_of_a_rehire_ends_the_new_spell(run):
-    hires = [{"employee_id": 1, "hire_date": day} for day in ("2020-01-01", "from 2020-01-01", "2021-01-01", "2026-01-01")]
+    hire_dates = ("2020-01-01", "from 2020-01-01", "2021-01-01", "2026-01-01")
+    hires = [{"employee_id": 1, "hire_date": day} for day in hire_dates]
     quits = [{"employee_id": 1, "quit_date": day} for day in ("2019-12-31", "2021-01-01", "2021-06-01")]
-    assert tuples(run(employee_spells, gd_hr_joins=hires, gd_hr_quits=quits), "spell_number", "end_date", "has_quit") == [
+    rows = run(employee_spells, gd_hr_joins=hires, gd_hr_quits=quits)
+    assert tuples(rows, "spell_number", "end_date", "has_quit") == [
         (1, date(2020, 12, 31), False),
         (2, date(2021, 1, 1), True),
         (3, None, False),
@@ -102,22 +106,25 @@ def test_bands_interpolate_and_count_who_leaves_today(run):
 
 def test_a_cart_row_goes_to_the_order_of_the_same_moment_with_the_smallest_id_as_text(run):
     later = NOON + timedelta(hours=2)
-    orders = [{"session_id": 1, "order_id": key, "order_at": at} for key, at in {9: NOON, 10: NOON, 11: later, 12: None}.items()]
+    orders = orders_of(1, {9: NOON, 10: NOON, 11: later, 12: None})
     added = views(1, NOON, NOON + INSTANT, later, later + INSTANT, None, add_to_cart_quantity=1, price_per_unit=2)
     rows = run(order_revenue_allocation, web_orders=orders, web_item_views=added)
-    assert tuples(rows, "order_id", "allocated_units", "excess_revenue") == [("10", 1, 8), ("11", 2, 6), ("12", 0, 10), ("9", 0, 10)]
+    found = tuples(rows, "order_id", "allocated_units", "excess_revenue")
+    assert found == [("10", 1, 8), ("11", 2, 6), ("12", 0, 10), ("9", 0, 10)]
 
 
 def test_return_lags_include_their_limits_and_skip_returns_before_the_order(run):
     orders = [{"order_id": key, "order_at": NOON} for key in range(6)]
     lags = [(0, -1), (0, 7), (1, 8), (2, 30), (3, 31), (4, -1)]
     returns = [{"order_id": str(key), "returned_at": NOON.date() + timedelta(days=lag)} for key, lag in lags]
-    assert tuples(run(return_lag_monthly, web_orders=orders, gd_returns=returns)) == [(NOON.date(), 6, 5, 5 / 6, 1, 3, 19)]
+    rows = run(return_lag_monthly, web_orders=orders, gd_returns=returns)
+    assert tuples(rows) == [(NOON.date(), 6, 5, 5 / 6, 1, 3, 19)]
 
 
 def test_padding_defeats_both_refund_rules_but_not_the_lenient_one(run):
     returns = [{"order_id": key, "is_refunded": word} for key, word in [("1", "YES"), ("2", " true"), ("3 ", "yes")]]
-    assert tuples(run(order_refund_status, web_orders=[{"order_id": key} for key in (1, 2, 3)], gd_returns=returns)) == [
+    rows = run(order_refund_status, web_orders=[{"order_id": key} for key in (1, 2, 3)], gd_returns=returns)
+    assert tuples(rows) == [
         ("1", 1, True, False, True, True),
         ("2", 1, False, False, False, True),
         ("3", 0, False, False, False, False),
@@ -125,8 +132,8 @@ def test_padding_defeats_both_refund_rules_but_not_the_lenient_one(run):
 
 
 def test_a_session_at_the_moment_of_two_orders_leads_up_to_the_first_only(run):
-    sessions = [{"session_id": key, "client_id": "a", "session_at": str(at)} for key, at in enumerate([NOON, NOON + INSTANT])]
-    orders = [{"session_id": 0, "order_id": key, "order_at": at} for key, at in {9: NOON, 10: NOON, 5: "2024-06-02"}.items()]
+    sessions = [{"session_id": key, "client_id": "a", "session_at": str(NOON + key * INSTANT)} for key in (0, 1)]
+    orders = orders_of(0, {9: NOON, 10: NOON, 5: "2024-06-02"})
     rows = run(client_order_sequence, web_sessions=sessions, web_orders=orders)
     found = tuples(rows, "order_number", "order_id", "days_since_previous", "sessions_before")
     assert found == [(1, "10", None, 1), (2, "9", 0, 0), (3, "5", 1, 1)]

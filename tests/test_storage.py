@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import files_under, in_order, tuples
 from tillhouse.storage.folders import Folder, Journal
 from tillhouse.storage.ranges import FILE_BYTES
-from tillhouse.storage.scratch import materialize, release, shared_root
+from tillhouse.storage.scratch import materialize, release, scratch_scope, shared_root
 from tillhouse.storage.tables import MAX_PARTS, MonthlyTable, Table
 
 
@@ -84,7 +84,8 @@ def test_keys_are_found_in_just_the_files_of_their_ranges(spark, tmp_path, key):
     assert tuples(found, "id", "value") == [(-1, "old"), (0, "new"), (12_345, "old"), (19_999, "old")]
     bulk = [file for file in table.read().inputFiles() if table.version().parts[0] in file]
     assert len(bulk) > 15 and len(set(bulk) & set(found.inputFiles())) <= 4
-    assert table.rows_of(frame("").select("key")).count() == 20_000 and table.rows_of(found.select("key").limit(0)).isEmpty()
+    assert table.rows_of(frame("").select("key")).count() == 20_000
+    assert table.rows_of(found.select("key").limit(0)).isEmpty()
     assert {folder.name for folder in tmp_path.iterdir()} == {"_journal", *table.version().parts}
 
 
@@ -139,6 +140,13 @@ def test_releasing_frees_scratch_files_and_no_others(spark, tmp_path):
     assert not any(Folder(spark, file).exists() for file in scratch.inputFiles()) and stored.count() == 3
 
 
+def test_a_scope_frees_all_but_what_it_keeps(spark):
+    with scratch_scope() as keep:
+        step = materialize(spark.range(3))
+        result = keep(materialize(step))
+    assert not any(Folder(spark, file).exists() for file in step.inputFiles()) and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

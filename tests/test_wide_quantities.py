@@ -13,8 +13,8 @@ from tillhouse.plans.publishing import fact_order, fact_session
 from tillhouse.sketches.order_values import approx_order_value_quantiles
 
 READERS_OF_QUANTITIES = """
-    warehouse_build intermediate_layer_views fact_order_month_backfill finance_restatement schema_drift convention_impact
-    fact_order_merge fact_session_merge dim_sku_merge order_joined order_is_refunded sku_item_orders
+    warehouse_build intermediate_layer_views fact_order_month_backfill finance_restatement schema_drift
+    convention_impact fact_order_merge fact_session_merge dim_sku_merge order_joined order_is_refunded sku_item_orders
     sku_item_orders_returns sku_sales_counted_once top_skus_monthly order_revenue_allocation stream_abandoned_carts
     sku_demand_forecast session_conversion_model order_return_model order_anomaly_scores
 """.split()

@@ -34,7 +34,9 @@ class OrderMerge(MergedTable):
     def digest(self, batch: Shop) -> dict[str, DataFrame]:
         return {**_sales_digest(batch, "order_id", "session_id"), "clients": session_clients(batch.sessions)}
 
-    def merge(self, number: int, orders: Digest, places: Digest, clients: Digest, carts: Digest, returns: Digest) -> None:
+    def merge(
+        self, number: int, orders: Digest, places: Digest, clients: Digest, carts: Digest, returns: Digest
+    ) -> None:
         if not self.table.exists():
             return self.upsert_changed(order_facts(orders.new, clients.new, carts.new, returns.new), number)
         in_touched_sessions = places.old_of(keys_in("session_id", clients.new, carts.new))

@@ -16,7 +16,7 @@ from tillhouse.session import concurrently
 from tillhouse.staging.load_errors import report_load_errors
 from tillhouse.staging.shop import Shop
 from tillhouse.storage.folders import Folder, Journal
-from tillhouse.storage.scratch import materialize, target_or_scratch
+from tillhouse.storage.scratch import materialize, scratch_scope, target_or_scratch
 from tillhouse.storage.tables import Table, Version
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,8 @@ class MergedTable(ABC):
         report_load_errors(batch, self.sources)
         rows = self.digest(batch)
         digests = concurrently(self.spark, [partial(self._remember, *named, number, applied) for named in rows.items()])
-        self.merge(number, **dict(zip(rows, digests)))
+        with scratch_scope():
+            self.merge(number, **dict(zip(rows, digests)))
         log.info("merged batch %d into %s", number, self.name)
 
     def batches(self, source_dir: str, cuts: Sequence[datetime] = ()) -> dict[int, Shop]:
@@ -106,7 +107,7 @@ class MergedTable(ABC):
         return self.read()
 
     def upsert_changed(self, rows: DataFrame, number: int, stored: DataFrame | None = None) -> None:
-        """Write the recomputed rows that differ from their ``stored`` ones. ``changed_in`` moves if readers can tell."""
+        """Write the rows that differ from their ``stored`` ones. ``changed_in`` moves if readers can tell."""
         if stored is None:
             return self.table.add(rows.withColumn("changed_in", F.lit(number)), batch=number)
 

@@ -117,8 +117,8 @@ def warn_if_full(finance: DataFrame, today: date) -> None:
     """Warn if the stored finance table ends before today only because it has as many days as it may."""
     first, last = finance.coalesce(1).agg(F.min("finance_date"), F.max("finance_date")).first()
     if first and (last - first).days + 1 == MAX_CALENDAR_DAYS and last < today:
-        advice = "so later days are left out; finance_source_dates shows what starts it so early"
-        warnings.warn(f"the finance calendar from {first} is full on {last}, {advice}", CalendarFullWarning, stacklevel=2)
+        problem = f"the finance calendar from {first} is full on {last}, so later days are left out"
+        warnings.warn(f"{problem}; finance_source_dates shows what starts it", CalendarFullWarning, stacklevel=2)
 
 
 def finance_table(shop: Shop, today: date, orders: DataFrame | None = None, clean_hr: bool = False) -> DataFrame:

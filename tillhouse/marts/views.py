@@ -76,7 +76,8 @@ def _orders(refund_words: Sequence[str]) -> str:
         ), carts AS (
             SELECT session_id, {_listed(carts.CART)} FROM ({_CART_LINES}) GROUP BY session_id
         ), refunds AS (
-            SELECT order_id, min(returned_date) AS returned_date, int(any({_is_refund(refund_words)})) AS is_refunded_flag
+            SELECT order_id, min(returned_date) AS returned_date,
+                   int(any({_is_refund(refund_words)})) AS is_refunded_flag
             FROM base.base_returns GROUP BY order_id
         )
         SELECT order_id, session_id, client_id, order_at_ts, {_listed(orders.TYPED_IN)}, {_listed(orders.FIGURES)}
@@ -151,7 +152,8 @@ def _finance(today: str, clean_hr: bool) -> str:
 
     return f"""
         WITH staff AS (
-            SELECT employee_id, annual_salary, {rules.HIRE_DATE if clean_hr else parsing.read_date("hire_date")} AS hired,
+            SELECT employee_id, annual_salary,
+                   {rules.HIRE_DATE if clean_hr else parsing.read_date("hire_date")} AS hired,
                    CASE WHEN {rules.QUIT_DATE} <= {today} THEN {rules.QUIT_DATE} END AS quit,
                    hired <= coalesce(quit, hired) AS is_ever_active
             FROM intermediate.int_employee

@@ -27,8 +27,8 @@ _LAST = "element_at(members, -1)"
 class Groups:
     """Distinct ``memberships``, prepared for counting what members have in common.
 
-    Each row has a ``group`` and a ``member``, with the ``total`` number of that member's groups and the ``least`` number
-    that a partner must share with it. Two members are never paired if one needs more groups than the other has.
+    Each row has a ``group`` and a ``member``, with the ``total`` number of that member's groups and the ``least``
+    number that a partner must share with it. Two members are never paired if one needs more groups than the other has.
     """
 
     def __init__(self, memberships: DataFrame, narrow_limit: int = NARROW_LIMIT):
@@ -90,7 +90,8 @@ class Groups:
         """
         able = lookup(self.wide, members.filter("wide >= least"), "member", "inner")
         spared = top_per_key(able, ["member"], [F.desc("size"), "group"], _SPARED).filter("place < least")
-        proposing = materialize(able.join(spared, ["group", "member"], "left_anti").selectExpr("group", f"{_WITH_NEEDS} AS a"))
+        proposing = able.join(spared, ["group", "member"], "left_anti")
+        proposing = materialize(proposing.selectExpr("group", f"{_WITH_NEEDS} AS a"))
         return _possible(salted_join(proposing, proposing.toDF("group", "b"), "group").filter("a.member < b.member"), 0)
 
     def _shared_wide(self, candidates: DataFrame) -> DataFrame:

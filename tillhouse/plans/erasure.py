@@ -34,7 +34,8 @@ class Retention:
         self.cut_off = moment(cut_off)
         held = held_sessions(shop.sessions)
         visitors = shop.sessions.filter(F.col("session_at_ts") >= self.cut_off)
-        buyers = semi_join(held, shop.orders.filter(F.col("order_at_ts") >= self.cut_off).select("session_id").distinct())
+        recent_orders = shop.orders.filter(F.col("order_at_ts") >= self.cut_off)
+        buyers = semi_join(held, recent_orders.select("session_id").distinct())
         clients = materialize(union_all(rows.select("client_id") for rows in (visitors, buyers)).distinct())
         # An order belongs to every client of its session, so one active client protects the session's orders.
         sessions = materialize(semi_join(held, clients).select("session_id").distinct())
@@ -64,7 +65,7 @@ def personal_data_erasure(
     sources = {table: Folder(spark, source_path(source_dir, table)).fingerprint() for table in PERSONAL_COLUMNS}
     request = {"cut_off": str(cut_off), "sources": sources}
     if copy.exists() and not ((copy / RECORD).exists() and copy.read_record(RECORD)["request"] == request):
-        raise FileExistsError(f"{copy.path} was made from another input or cut-off and may hold personal data; remove it")
+        raise FileExistsError(f"{copy.path} is from another input or cut-off and may hold personal data; remove it")
 
     retention = Retention(shop, cut_off)
     if not copy.exists():

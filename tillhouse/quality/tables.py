@@ -15,7 +15,6 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.consistency import consistency_tests
 from tillhouse.quality.keys import failing_keys, key_profile, key_tests
-from tillhouse.staging.shop import open_shop
 
 
 def column_drift(model: str, rows: DataFrame, documented: Iterable[str]) -> DataFrame:
@@ -52,8 +51,8 @@ def dq_consistency(spark: SparkSession, source_dir: str, target: str | None = No
     """Test that the published tables agree: none is held back, references resolve, and daily sales add up.
 
     Twelve rows. ``failures`` is 1 for a table that its latest refresh did not replace; or it counts the distinct
-    sessions or clients that the table they refer to lacks, or the days on which the finance table differs from the order
-    table. An order whose session was never loaded is no failure; ``source_orphan_audit`` reports those.
+    sessions or clients that the table they refer to lacks, or the days on which the finance table differs from the
+    order table. An order whose session was never loaded is no failure; ``source_orphan_audit`` reports those.
     """
     published = Warehouse(spark, target).published(source_dir, today)
     return consistency_tests(published.rows, published.held_back)

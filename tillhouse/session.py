@@ -27,8 +27,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-_switch_lock = Lock()
-_switch_holders: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,22 +38,22 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Hold a boolean setting at true for as long as any thread is inside such a block, unless the user has set it."""
-    switch = spark, setting
-    with _switch_lock:
-        if held := bool(_switch_holders[switch]) or spark.conf.get(setting, None) is None:
-            _switch_holders[switch] += 1
-            spark.conf.set(setting, "true")
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has left open, for as long as any thread is inside a block that names them."""
+    with _settings_lock:
+        held = [name for name in settings if (spark, name) in _holders or spark.conf.get(name, None) is None]
+        for name in held:
+            _holders[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        with _switch_lock:
-            _switch_holders[switch] -= held
-            if not _switch_holders[switch]:
-                del _switch_holders[switch]
-                if held:
-                    spark.conf.unset(setting)
+        with _settings_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
 
 
 @contextmanager

@@ -14,7 +14,7 @@ RANK_ERROR = 0.0005
 
 
 def value_quantiles(orders: DataFrame) -> DataFrame:
-    """The summary holds doubles, which lose cents beyond 15 digits, so each estimate is traced back to a stored value."""
+    """The summary holds doubles, which lose cents beyond 15 digits, so estimates are traced back to stored values."""
     placed = materialize(
         orders.filter("order_id IS NOT NULL AND order_at_ts IS NOT NULL").select(
             month_of("order_at_ts").alias("order_month"), F.col("gross_item_revenue").alias("value")

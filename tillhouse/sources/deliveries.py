@@ -17,9 +17,9 @@ class RewrittenFileError(RuntimeError):
 def new_files(spark: SparkSession, path: str, taken: Iterable[Mapping[str, int]]) -> Files:
     """The data files under a path that none of the earlier takes holds. Only their names are read."""
     folder = Folder(spark, path)
-    listing = spark.read.load(literal_glob(folder.path), "binaryFile", recursiveFileLookup=True).select("path", "length")
+    listing = spark.read.load(literal_glob(folder.path), "binaryFile", recursiveFileLookup=True)
     root = folder.uri()
-    present = {file.removeprefix(root): size for file, size in sorted(listing.collect())}
+    present = {file.removeprefix(root): size for file, size in sorted(listing.select("path", "length").collect())}
     for files in taken:
         for name, size in files.items():
             if present.pop(name, size) != size:

@@ -51,6 +51,8 @@ def _file_number(column: str, kind: str, smallest: list) -> Column:
     """A binary search for the last file that starts at or before the key. Nulls lie in the first file."""
     starts = F.from_json(F.lit(json.dumps(smallest)), f"array<{kind}>")
     steps = F.lit([1 << bit for bit in reversed(range(len(smallest).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda file, step: F.when(F.get(starts, file + step) <= F.col(column), file + step).otherwise(file)
-    )
+
+    def advance(file: Column, step: Column) -> Column:
+        return F.when(F.get(starts, file + step) <= F.col(column), file + step).otherwise(file)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -6,17 +6,21 @@ Everything here outlives a lost executor and is removed when the application end
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import switched_on
+from tillhouse.session import unless_set
 from tillhouse.storage.folders import Folder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_scope: ContextVar[list[Folder]] = ContextVar("scratch scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,11 +63,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark))
-    with switched_on(spark, _FREE_SHUFFLES):
+    with unless_set(spark, _FREE_SHUFFLES):
         # Without dictionaries the write is twice as fast, and the files' size stays a fair measure of the rows.
         rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _materialized[stored] = folder
+    _scope.get([]).append(folder)
     return stored
 
 
@@ -72,3 +77,21 @@ def release(*frames: DataFrame) -> None:
     for frame in frames:
         if folder := _materialized.pop(frame, None):
             folder.remove_temporary()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that a block materializes once it ends, except for what it passes to the given function."""
+    made: list[Folder] = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        made.remove(_materialized[frame])
+        return frame
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove_temporary()

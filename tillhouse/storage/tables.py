@@ -108,7 +108,7 @@ class Table(Versioned):
         return self._live(self._combine([self._read(part, version.schema) for part in version.parts]))
 
     def rows_of(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
-        """The rows whose ``found_by`` column is among the distinct ``keys``, in which null is a value like any other."""
+        """The rows whose ``found_by`` column is among the distinct ``keys``; null is a key like any other."""
         version = self._stored_version(version)
         paths = paths_holding(keys.select(self.found_by), [self.folder / part for part in version.parts])
         return self._live(self._combine([self._read_paths(files, version.schema) for files in paths], keys))
@@ -148,7 +148,8 @@ class Table(Versioned):
 
     def replace_with(self, draft: Draft, notes: Mapping[str, object] | None = None) -> None:
         """Commit a draft as the whole table."""
-        self._journal.append(lambda number: asdict(Version(number, [draft.part], draft.schema, notes=dict(notes or {}))))
+        version = Version(parts=[draft.part], schema=draft.schema, notes=dict(notes or {}))
+        self._journal.append(lambda number: asdict(replace(version, number=number)))
 
     def add_draft(self, draft: Draft, batch: int | None = None) -> None:
         """Commit a draft as an addition, unless its ``batch`` is already recorded."""
@@ -160,7 +161,7 @@ class Table(Versioned):
         self._commit(before, parts=parts, schema=draft.schema, batches=batches)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Ranges are chosen from a sample of the rows, so these are written as they come first, to compute them once."""
+        """Choosing ranges reads the rows twice, so they are first written as they come."""
         if not self.found_by:
             return super()._write(rows, partition_by)
         part, unordered = f"part-{uuid4().hex}", self.folder / f"unordered-{uuid4().hex}"
@@ -226,7 +227,8 @@ class MonthlyTable(Versioned):
         for part in later:
             held = [name for name, holder in version.notes.items() if holder == part]
             frames.append(self._read(part, version.schema).filter(self.month_name().isin(held)))
-        return union_all(rows.withColumn("file", F.col("_metadata.file_path")) if with_file else rows for rows in frames)
+        extra = {"file": F.col("_metadata.file_path")} if with_file else {}
+        return union_all(rows.withColumns(extra) for rows in frames)
 
     def replace(self, rows: DataFrame, inputs: Mapping[str, int] | None = None) -> None:
         """Make the rows the whole table."""

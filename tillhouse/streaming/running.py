@@ -1,13 +1,13 @@
 """Starting streams, and the tables that they keep."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillhouse.session import unless_set
 from tillhouse.sources.parquet import stream_source
 from tillhouse.staging.shop import Shop
 from tillhouse.storage.scratch import target_or_scratch
@@ -39,7 +39,8 @@ def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], pa
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     queries = []
     try:
-        with _unless_set(spark, STATE_SETTINGS):
+        # A stream copies the settings when it starts, so they need not stay.
+        with unless_set(spark, STATE_SETTINGS):
             for checkpoint, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
         unfinished = queries
@@ -92,16 +93,3 @@ class StreamJob:
         """Run the job, handing every batch and its number to ``store``, which must be harmless to repeat."""
         writer = rows.writeStream.outputMode("update").foreachBatch(store)
         run_streams(self.spark, {**self._writers, f"{self.path}/checkpoints/table": writer}, self.pace)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left open. A stream copies them when it starts, so they need not stay."""
-    open_settings = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in open_settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
