@@ -16,6 +16,8 @@ its pieces are cut again by longer seeds. The longest seed is the window itself,
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
+from os import SEEK_END
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ _WINDOWS_PER_PIECE = 256
 _TEXT_AT_ONCE = 4 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SEPARATOR, _FIRST_BYTE = 1, 2
+_SPAN = "start int, end int"
 
 
 def remove_repeated_spans(
@@ -72,16 +75,10 @@ def _search(
 
     ``texts`` are ``bytes`` that lie at offset ``base`` of a document.
     """
-    key_types = ", ".join(f"{name} {kind}" for name, kind in texts.select(*KEY).dtypes)
-    piece_types = f"{key_types}, base int, start int, end int, seed long, digest long, occurrences int"
-    all_pieces = materialize(texts.mapInArrow(partial(_list_pieces, window=window, seed_bytes=seed_bytes), piece_types))
-    shared = all_pieces.groupBy("seed").agg(F.sum("occurrences").alias("total")).filter("total > 1").select("seed")
-    pieces = materialize(semi_join(all_pieces.drop("occurrences"), shared))
-    release(all_pieces)
-
+    pieces = _shared_pieces(texts, window, seed_bytes)
     place = F.min(F.struct(*KEY, "base", "start", "end")).alias("place")
     distinct = materialize(pieces.groupBy("seed", "digest").agg(F.count("*").alias("copies"), place))
-    copied = semi_join(pieces, distinct.filter("copies > 1").select("seed", "digest")).select(*KEY, "start", "end")
+    copied = semi_join(pieces, distinct.filter("copies > 1").select("seed", "digest"))
 
     size = F.expr("place.end - place.start")
     is_hot = (F.sum(size) > shard_bytes) & F.lit(seed_bytes < window)
@@ -90,20 +87,36 @@ def _search(
     volume = dict(wanted.groupBy("is_hot").agg(F.sum(size)).collect())
     fetched = materialize(_fetch(texts, wanted.select("seed", "is_hot", "place.*")))
 
-    shards = volume.get(False, 0) // shard_bytes + 1
-    sorted_out = (
-        fetched.filter("NOT is_hot")
-        .select(*KEY, "base", "bytes", F.pmod(F.xxhash64("seed"), F.lit(shards)).cast("int").alias("shard"))
-        .repartitionById(min(shards, 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_sort_shards, window=window, space=space), f"{key_types}, start int, end int")
-    )
-    spans = materialize(union_all([copied, sorted_out]))
+    shards = _in_shards(fetched.filter("NOT is_hot"), volume.get(False, 0), shard_bytes)
+    sorted_out = shards.mapInArrow(partial(_sort_shards, window=window, space=space), _keyed_type(texts, _SPAN))
+    spans = union_all(materialize(found.select(*KEY, "start", "end")) for found in (copied, sorted_out))
     hot = materialize(fetched.filter("is_hot").select(*KEY, "base", "bytes")) if volume.get(True) else None
     release(pieces, distinct, wanted, fetched, texts)
     return spans, hot
 
 
+def _keyed_type(texts: DataFrame, columns: str) -> str:
+    return ", ".join([*(f"{name} {kind}" for name, kind in texts.select(*KEY).dtypes), columns])
+
+
+def _shared_pieces(texts: DataFrame, window: int, seed_bytes: int) -> DataFrame:
+    """The place, ``seed`` and ``digest`` of every piece whose seed occurs more than once."""
+    schema = _keyed_type(texts, f"base int, {_SPAN}, seed long, digest long, occurrences int")
+    all_pieces = materialize(texts.mapInArrow(partial(_list_pieces, window=window, seed_bytes=seed_bytes), schema))
+    shared = all_pieces.groupBy("seed").agg(F.sum("occurrences").alias("total")).filter("total > 1").select("seed")
+    pieces = materialize(semi_join(all_pieces.drop("occurrences"), shared))
+    release(all_pieces)
+    return pieces
+
+
+def _in_shards(pieces: DataFrame, volume: int, shard_bytes: int) -> DataFrame:
+    """The pieces in the order of their ``shard``. If there are too few for all tasks, shards are made smaller."""
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(volume // shard_bytes, min(tasks - 1, 8 * volume // shard_bytes)) + 1
+    dealt = pieces.select(*KEY, "base", "bytes", F.pmod(F.xxhash64("seed"), F.lit(shards)).cast("int").alias("shard"))
+    return dealt.repartitionById(min(shards, 4 * tasks), "shard").sortWithinPartitions("shard")
+
+
 def _list_pieces(batches: Iterable[pa.RecordBatch], window: int, seed_bytes: int) -> Iterator[pa.RecordBatch]:
     cutter = _Cutter(window, seed_bytes)
     for batch in (batch[part] for batch in batches for part in portions(batch["bytes"], _TEXT_AT_ONCE)):
@@ -181,7 +194,7 @@ def _sort_shards(batches: Iterable[pa.RecordBatch], window: int, space: Workspac
                 yield _spans(part, repeats[offsets[0] : offsets[-1]], offsets - offsets[0], window)
 
 
-def _store(parts: Iterable[pa.RecordBatch], file) -> int:
+def _store(parts: Iterable[pa.RecordBatch], file: BinaryIO) -> int:
     """Write a shard's pieces to the file, and return their length with a separator after each."""
     length = 0
     for part in parts:
@@ -191,9 +204,9 @@ def _store(parts: Iterable[pa.RecordBatch], file) -> int:
     return length
 
 
-def _stored(file) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _stored(file: BinaryIO) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The batches in the file, with the offsets of their pieces in the shard's text."""
-    size, offset = file.seek(0, 2), file.seek(0)
+    size, offset = file.seek(0, SEEK_END), file.seek(0)
     while file.tell() < size:
         for part in pa.ipc.open_stream(file):
             offsets = offset + offsets_of(lengths_of(part["bytes"]) + 1)
