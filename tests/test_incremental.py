@@ -51,6 +51,13 @@ def test_a_later_file_is_merged_whatever_its_stamps_and_reads_one_file_per_key(s
     assert_matches_sql(table.catch_up(sources).drop("changed_in"), kind.name, sources)
 
 
+def test_a_session_delivered_in_two_batches_credits_a_later_order_once(spark, tmp_path):
+    clients, session = ClientMerge(spark, tmp_path / "out"), {"web_sessions": [{"session_id": 1, "client_id": "a"}]}
+    for delivery in (session, session, {"web_orders": [{"order_id": 1, "session_id": 1}]}):
+        rows = clients.catch_up(deliver(tmp_path / "in", **delivery))
+    assert tuples(rows, "total_sessions", "total_orders", "changed_in") == [(1, 1, 3)]
+
+
 def test_a_file_that_changes_after_it_was_taken_stops_the_merge(spark, tmp_path):
     sources, orders = deliver(tmp_path / "in", web_orders=[{"order_id": 1}]), LatestOrders(spark, tmp_path / "out")
     orders.catch_up(sources)

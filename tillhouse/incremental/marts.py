@@ -98,7 +98,7 @@ class ClientMerge(MergedTable):
         old_rows = materialize(by_session.old_of(touched))
         elsewhere = by_order.old_of(keys_in("order_id", old_rows, by_session.new))
         old_orders = materialize(union_all([old_rows, elsewhere]))
-        old_held = materialize(held.old_of(keys_in("session_id", touched, old_orders)))
+        old_held = materialize(held.old_of(keys_in("session_id", touched, old_orders)).distinct())
         newly_held = materialize(held.new.subtract(old_held))
 
         now = client_order_histories(old_held.union(newly_held), union_all([old_orders, by_session.new]))
