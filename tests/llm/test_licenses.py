@@ -41,7 +41,7 @@ def test_files_declare_or_inherit_from_the_nearest_directory(spark):
         *((None, text, None, None) for text in ODD_TEXTS),
     ]
     found = scan_licenses(frame(spark, (row[:2] for row in expected), FILES))
-    assert tuples(found, "path", "text", "license", "license_path") == in_order(expected)
+    assert tuples(found, "path", "license", "license_path") == in_order((path, *rest) for path, _, *rest in expected)
 
 
 def test_scores_match_dense_cosines_over_all_lines(spark):

@@ -21,14 +21,17 @@ def keyed(rows: DataFrame, *columns: Column | str, key: Sequence[str] = KEY) ->
 
 
 def whole_row(emptied: str | None = None) -> Column:
-    """All columns as one struct named ``row``. A long column that travels apart can be ``emptied`` in it."""
+    """All columns as one struct named ``row``.
+
+    Spark does not reliably prune the fields of a struct, so a long column that is not handed back is ``emptied``.
+    """
     row = F.struct("*")
     return (row.withField(emptied, F.lit("")) if emptied else row).alias("row")
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left", key: Sequence[str] = KEY) -> DataFrame:
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each input row, packed as ``row``, joined to the one row of ``findings`` that has its key."""
-    return lookup(keyed(rows, whole_row(), key=key), findings, key, how, nulls_match=True)
+    return lookup(keyed(rows, whole_row()), findings, KEY, how, nulls_match=True)
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import keyed, unpack, with_findings
+from tillhouse.llm.documents import keyed, unpack, whole_row
 from tillhouse.llm.expressions import indices, let, terms_of
 from tillhouse.llm.license_notices import NOTICES, RESERVED
 from tillhouse.operators.joins import lookup
@@ -27,7 +27,7 @@ _EVERY_FILE = ""
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = NOTICES, min_cosine: float = 0.7
 ) -> DataFrame:
-    """Every row of ``files`` (``path``, ``text``), with the licence that applies to it.
+    """Every row of ``files`` (``path``, ``text``), with its text replaced by the licence that applies to it.
 
     ``templates`` are pairs of a licence's name and a text. The result adds ``declared_license``, that of the template
     closest to any passage of the file, if their ``license_score`` reaches ``min_cosine``; ``license``, which is the
@@ -40,15 +40,16 @@ def scan_licenses(
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARS} characters at most")
     declared = _declared(files, _template_vectors(files, templates), min_cosine)
-    rows = with_findings(files, declared, key=_KEY).withColumn("directory", _directory(F.col("path")))
-    rows = lookup(rows, _inherited(files, declared), "directory")
+    rows = materialize(keyed(files, whole_row(emptied="text"), _directory(F.col("path")).alias("directory"), key=_KEY))
+    inherited = _inherited(rows.select("directory").dropna().distinct(), declared)
+    rows = lookup(lookup(rows, declared, _KEY, nulls_match=True), inherited, "directory")
     return unpack(
         rows,
         declared_license=F.col("license"),
         license_score=F.col("cosine"),
         license=F.coalesce("license", "nearest.license"),
         license_path=F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("nearest.path")),
-    )
+    ).drop("text")
 
 
 def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -140,17 +141,12 @@ def _directory(path: Column) -> Column:
     return let(F.split(path, "/"), lambda names: F.array_remove(F.slice(names, 1, F.size(names) - 1), ""))
 
 
-def _inherited(files: DataFrame, declared: DataFrame) -> DataFrame:
+def _inherited(directories: DataFrame, declared: DataFrame) -> DataFrame:
     """For each ``directory`` under a licence file, the ``nearest`` one's licence and path."""
     directory = _directory(F.col("path"))
     grant = F.struct((-F.col("cosine")).alias("lack"), "license", "path")
     granting = declared.filter(F.col("path").rlike(_LICENSE_FILE)).groupBy(directory.alias("ancestor"))
-    ancestors = (
-        files.filter("path IS NOT NULL")
-        .select(directory.alias("directory"))
-        .distinct()
-        .withColumn("depth", F.explode(indices(F.size("directory") + 1)))
-        .withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
-    )
+    ancestors = directories.withColumn("depth", F.explode(indices(F.size("directory") + 1)))
+    ancestors = ancestors.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     found = lookup(ancestors, granting.agg(F.min(grant).alias("grant")), "ancestor", "inner")
     return found.groupBy("directory").agg(F.max_by("grant", "depth").alias("nearest"))

@@ -22,6 +22,7 @@ from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls
 from tillhouse.sources.parquet import source_path
+from tillhouse.storage.scratch import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -59,13 +60,13 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     visible = F.regexp_replace("html", _MARKUP, "")
     is_junk = let(visible, lambda text: F.try_divide(F.regexp_count(text, F.lit("[!#*$%&|]")), F.length(text)) > 0.03)
-    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
-    return judge_urls(pages, is_junk, URL_RULES).drop("url", "html")
+    labelled = materialize(read_table(spark, source_dir, "pages").select("page_id", "url", is_junk.alias("is_junk")))
+    return judge_urls(labelled, F.col("is_junk"), URL_RULES).drop("url", "is_junk")
 
 
 def file_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence of every file in ``files.parquet`` (path, text): its own, or that of the nearest directory above."""
-    return scan_licenses(read_table(spark, source_dir, "files")).drop("text")
+    return scan_licenses(read_table(spark, source_dir, "files"))
 
 
 def repeated_spans(spark: SparkSession, source_dir: str) -> DataFrame:
