@@ -39,7 +39,7 @@ def test_the_sample_has_exact_base_scores_and_a_better_model_on_held_out_texts(s
 
 @pytest.mark.parametrize("broadcast_words", [0, 20])
 def test_counts_are_exact_for_words_beyond_the_broadcast(spark, broadcast_words):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *(text for (text,) in sample_rows("documents", "text")[:30])]
+    texts = [*ODD_TEXTS * 2, *["long" * 99] * 90, *(text for (text,) in sample_rows("documents", "text")[:30])]
     rows = [(doc_id, text, doc_id % 3 == 0) for doc_id, text in enumerate(texts)]
     docs = frame(spark, rows, FOLDED)
     model = fit_language_model(docs.filter("NOT held_out"), Settings(rounds=1, broadcast_words=broadcast_words))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, run
 from tests.llm.support import ODD_TEXTS, frame, prose, table, words
 from tests.support import tuples
+from tillhouse.cli import main
+from tillhouse.jobs import jobs_in
+from tillhouse.llm import queries
 from tillhouse.llm.queries import read_table
 from tillhouse.storage.scratch import materialize
 
@@ -63,3 +66,8 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus, name, kept):
         result = dict(STAGES)[name](spark, docs, corpus)
         assert result.dtypes[: len(docs.columns)] == docs.dtypes
         assert [row[5:9] for row in result.collect()] == [("theirs",) * 4] * count
+
+
+def test_an_operator_runs_from_the_command_line(spark, corpus, tmp_path):
+    assert main(["benchmark_leaks", corpus, "--output", str(tmp_path / "out")], jobs_in(queries)) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "out")).filter("contaminated"), "doc_id") == [(6,)]

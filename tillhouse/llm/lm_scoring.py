@@ -29,6 +29,9 @@ from tillhouse.storage.scratch import materialize
 END_TOKEN = ""
 """How the token after a text's last word is spelled in the counts. No word is empty."""
 
+MAX_BROADCAST_WORD_BYTES = 64
+"""Longer words are always joined, so that the broadcast is bounded in bytes as well as in words."""
+
 _TEXT_AT_ONCE = 16 << 20
 _READING = "tokens long, rare long, known long, network double, logs double, rare_logs double, tail array<string>"
 
@@ -155,7 +158,8 @@ def _commonest(counts: DataFrame, settings: Settings) -> tuple[pa.Table, int, in
         words, tokens = words + size, tokens + total
         least = smallest if words <= settings.broadcast_words else least
 
-    head = counts.filter((F.col("count") >= least) | (F.col("word") == END_TOKEN)).toArrow()
+    is_common = (F.col("count") >= least) & (F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES)
+    head = counts.filter(is_common | (F.col("word") == END_TOKEN)).toArrow()
     is_end = pc.equal(head["word"], END_TOKEN)
     end = pa.table([[END_TOKEN], [sum(head.filter(is_end)["count"].to_pylist())]], schema=head.schema)
     others = head.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("word", "ascending")])
