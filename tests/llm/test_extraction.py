@@ -27,6 +27,8 @@ LAYOUTS = {
         <div><div>{body}</div><div>{notice}</div></div>""",
     "table": "<table><tr><td colspan=3>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}<td>{advert}</table>",
     "bare sections": "<div>{links}</div><div><h1><a href=.>{title}</a></h1>{sections}<div>{comments}</div></div>",
+    "no layout": "<p><a href=a>Home</a> <a href=b>{advert}</a> <a href=c>Help</a><h1>{title}</h1>{body}<p>© {advert}",
+    "titled": "<div>{links}</div><div><h2>{title}</h2><div>{body}</div></div><div>{advert}</div>",
     "one form": "<form><div>{links}</div><div><h1>{title}</h1>{body}</div><div>{notice}</div></form>",
 }
 
@@ -57,7 +59,7 @@ def test_the_article_is_told_from_the_template(layout, count):
     assert articles(*pages) == list(expected)
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named", "table", "one form"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "table", "no layout", "titled", "one form"])
 def test_a_page_alone_or_among_copies_keeps_its_article(layout):
     html, text = page(layout, 3)
     last_word = text.split()[-1]

@@ -46,6 +46,7 @@ _MARKUP = re.compile(
         | (/?) ([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+) >? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -54,13 +55,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """An element, or a run of text if its tag is ``TEXT``. ``linked`` counts its characters inside links."""
+    """An element, or a run of text if its tag is ``TEXT``, of which ``linked`` characters lie in its ``links``."""
 
     tag: str
     name: str = ""
     children: list["Block"] = field(default_factory=list)
     text: str = ""
     linked: int = 0
+    links: int = 0
 
     def descendants(self) -> Iterator["Block"]:
         """The block and all below it, in page order."""
@@ -84,7 +86,23 @@ def parse(html: str) -> Block:
             builder.start(tag.lower(), attributes)
         if text:
             builder.add_text(text)
-    return builder.finish()
+    page = builder.finish()
+    if title := _TITLE.search(html):
+        _mark_headline(page, " ".join(_decoded(title[1]).split()))
+    return page
+
+
+def _mark_headline(page: Block, title: str) -> None:
+    """The first heading or box whose text makes up most of the page's title is its headline, whatever its tag."""
+    for block in page.descendants():
+        text = block.children[0].text if block.tag in ("h1", "h2", "h3", "div") and len(block.children) == 1 else ""
+        if 2 * len(text) > len(title) and text in title:
+            block.tag = "h1"
+            return
+
+
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:
@@ -94,14 +112,14 @@ class _TreeBuilder:
         self._open: list[tuple[str, bool]] = []
         self._open_count: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._links: list[int] = []
         self._furniture: list[Block] = []
         self._suspects: list[Block] = []
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+        self._pieces.append(_decoded(text))
         if self._open_count.get("a"):
-            self._linked += len(self._pieces[-1].strip())
+            self._links.append(len(self._pieces[-1].strip()))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
@@ -164,8 +182,9 @@ class _TreeBuilder:
     def _flush(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._blocks[-1].children.append(Block(TEXT, text=text, linked=min(self._linked, len(text))))
-            self._pieces, self._linked = [], 0
+                linked = min(sum(self._links), len(text))
+                self._blocks[-1].children.append(Block(TEXT, text=text, linked=linked, links=len(self._links)))
+            self._pieces, self._links = [], []
 
 
 def _may_be_frame(block: Block) -> bool:

@@ -9,6 +9,7 @@ and threads of comments vary too, and are told by their shape.
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from statistics import fmean
 
 from tillhouse.llm.html_blocks import FLOW, TEXT, Block
 
@@ -16,6 +17,7 @@ CONSTANT_SHARE = 0.7
 """A text is constant if this share of the distinct pages that fill its slot have it there, and at least two."""
 
 _NAME_BONUS = 4
+_HEADLINE_BONUS = 3
 _MAX_ALIKE = 8
 _MAX_KINDS = 32
 _SIGNATURE_CHARS = 40
@@ -95,7 +97,7 @@ class Wrapper:
         slots = list(_slots_under(self._root))
         self._slot_of = {block: slot for slot in slots for block in slot.blocks}
         self._weight, constants = self._judge_texts(pages, [slot for slot in slots if slot.tag == TEXT])
-        self._links = {block for slot in filter(_is_mostly_links, slots) for block in slot.blocks}
+        self._links = {block for slot in slots for block in _link_lists(slot)}
         headlines = {text for slot in slots if slot.tag == "h1" for block in slot.blocks for text in block.children}
         comments = self._comments(slots)
         self._weight |= dict.fromkeys(comments, 0.0)
@@ -104,18 +106,26 @@ class Wrapper:
         self._density: dict[Block, float] = {}
         for page in pages:
             self._measure(page)
-        self._mean_density = {
-            slot: sum(map(self._density.get, slot.blocks)) / len(slot.blocks)
-            for slot in slots
-            if slot.blocks[0] in self._density
-        }
+        containers = (slot for slot in slots if slot.blocks[0] in self._density)
+        self._mean_density = {slot: fmean(map(self._density.get, slot.blocks)) for slot in containers}
 
     def article(self, page: Block) -> str:
         """The content of the page's article, headline included, in page order."""
         containers = [block for block in page.descendants() if block in self._density]
-        body = max(containers, key=lambda block: (self._mean_density[self._slot_of[block]], self._density[block]))
-        wanted = {block for part in self._whole_article(containers, body) for block in part.descendants()}
-        return " ".join(block.text for block in page.descendants() if block in wanted and self._is_content(block))
+        parts = self._whole_article(containers, max(containers, key=self._promise))
+        wanted = {block for part in parts for block in part.descendants()}
+        texts = [block.text for block in page.descendants() if block in wanted and self._is_content(block)]
+        # On a page without any layout, only its wording gives the footer away.
+        has_footer = parts[0] is page and len(texts) > 1 and texts[-1].startswith(("©", "Copyright ©"))
+        return " ".join(texts[:-1] if has_footer else texts)
+
+    def _promise(self, container: Block) -> float:
+        """How likely a container is the article's body: by its slot, by itself, and by paragraphs beside a headline."""
+        promise = self._mean_density[self._slot_of[container]] + self._density[container]
+        if any(child.tag == "h1" and self._headlines(child) for child in container.children):
+            own = (text for child in container.children if child.tag == "p" for text in child.children if text.text)
+            promise += _HEADLINE_BONUS * sum(map(self._weight.get, own))
+        return promise
 
     def _judge_texts(self, pages: Sequence[Block], slots: list[Slot]) -> tuple[dict[Block, float], set[Block]]:
         """How much each text weighs as evidence of an article, and which texts are constant."""
@@ -228,8 +238,11 @@ def _is_thread(slot: Slot) -> bool:
     return entries[0].tag in ("div", "li", "article") and all(map(is_signed, entries))
 
 
-def _is_mostly_links(slot: Slot) -> bool:
-    return sum(2 * block.linked - len(block.text) for block in slot.blocks) > 0
+def _link_lists(slot: Slot) -> list[Block]:
+    """All texts of a slot that is mostly links; in any other, those that are little but a row of links."""
+    if sum(2 * block.linked - len(block.text) for block in slot.blocks) > 0:
+        return slot.blocks
+    return [block for block in slot.blocks if block.links > 2 and 3 * block.linked > 2 * len(block.text)]
 
 
 def _graft(tree: Slot, slot: Slot, partners: dict[Slot, Slot]) -> None:
