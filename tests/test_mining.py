@@ -125,6 +125,16 @@ def test_a_match_does_not_depend_on_a_smaller_account_in_the_same_block(spark, t
     assert tuples(found, "client_id", "matched_client_id", "person_id") == [("c", "b", "b"), ("d", "c", "b")]
 
 
+def test_a_crowd_of_different_streets_is_split_and_its_true_matches_are_found(spark, tmp_path):
+    draw = random.Random(1)
+    roads = {f"{key:04}": "".join(draw.choices("bcdfghjklmnpqrstvw", k=12)) for key in range(3000)}
+    roads |= {"a": "Maple", "b": "Mapel", "c": ""}
+    addresses = {key: f"12 {road} Long Road" for key, road in roads.items()}
+    orders = [(key, {"client_name": "Ann Lee", "shipping_address": address}) for key, address in addresses.items()]
+    found = client_fuzzy_match(spark, shop_of(tmp_path, orders))
+    assert tuples(found, "client_id", "matched_client_id") == [("b", "a"), ("c", "a"), ("c", "b")]
+
+
 def test_a_crowd_of_equal_accounts_gives_one_match_each(spark, tmp_path):
     orders = [(f"{key:04}", {"client_name": "Test Buyer", "shipping_address": "1 Test Street"}) for key in range(3000)]
     assert tuples(client_fuzzy_match(spark, shop_of(tmp_path, orders)), "matched_client_id") == [("0000",)] * 2999

@@ -55,19 +55,19 @@ def test_a_small_batch_reads_one_file_per_key(spark, tmp_path, monkeypatch, name
     assert_matches_sql(rows, name, sources)
 
 
-def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(feed, monkeypatch):
+@pytest.mark.parametrize("name", ["stream_item_demand_hourly", "stream_order_client_lookup"])
+def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(feed, monkeypatch, tmp_path, name):
     add = Table.add
 
     def add_then_stop(*arguments):
         add(*arguments)
         raise OSError("power cut")
 
-    view = {"item_name": "a", "item_view_at": "2024-06-01"}
-    feed(stream_item_demand_hourly, web_item_views=[view])
+    feed(STREAMS[name], **visit(1, "2024-06-01"))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
         patched.setattr(Table, "add", add_then_stop)
-        feed(stream_item_demand_hourly, web_item_views=[view])
-    assert tuples(feed(stream_item_demand_hourly), "item_views") == [(2,)]
+        feed(STREAMS[name], **visit(1, "2024-06-01"))
+    assert_matches_sql(feed(STREAMS[name]), name, tmp_path / "in")
 
 
 def test_rows_that_cannot_be_counted_are_set_aside(spark, tmp_path, feed):

@@ -11,6 +11,7 @@ from tillhouse.functions import parsing
 from tillhouse.functions.amounts import MONEY
 from tillhouse.marts import carts, clients, employees, finance, orders, sessions, skus
 from tillhouse.marts.conventions import Conventions
+from tillhouse.operators.joins import SALTS
 from tillhouse.staging import rules
 from tillhouse.storage.catalog import quoted
 
@@ -24,15 +25,14 @@ _ITEM_VIEWS = """
 _CART_LINES = f"SELECT {', '.join(carts.LINE)} FROM ({_ITEM_VIEWS}) WHERE is_cart_row"
 
 
-def view_statements(raw: Mapping[str, str], today: date | None, conventions: Conventions) -> dict[str, str]:
+def view_statements(raw: Mapping[str, str], today: date | None, conventions: Conventions, tasks: int) -> dict[str, str]:
     """The query of each view, in an order in which they can be created.
 
     ``raw`` gives the relations of the two staff sheets. Without ``today``, finance follows the day on which it is read.
+    Staff lines are multiplied in so many ``tasks``.
     """
     return {
-        "int_employee": f"""
-            SELECT {_listed(employees.COLUMNS)}
-            FROM {raw["gd_hr_joins"]} LEFT JOIN {raw["gd_hr_quits"]} USING (employee_id)""",
+        "int_employee": _employees(raw["gd_hr_joins"], raw["gd_hr_quits"], tasks),
         "int_session": _sessions(),
         "int_order": _orders(conventions.order_refund_words),
         "int_client": _clients(conventions.untimed_sessions_win),
@@ -49,6 +49,30 @@ def _is_refund(words: Sequence[str]) -> str:
     return f"coalesce(array_contains(array({_listed(map(quoted, words))})::array<string>, lower(is_refunded)), false)"
 
 
+def _lookup(rows: str, table: str, key: str, how: str = "LEFT") -> str:
+    """The join of ``operators.joins.lookup``, in which Spark can split a hot key, as a relation."""
+    left, right = (f"(SELECT *, hash({key}) AS _key FROM {side})" for side in (rows, table))
+    return f"(SELECT * EXCEPT (_key) FROM {left} {how} JOIN {right} USING (_key, {key}))"
+
+
+def _employees(hires: str, quits: str, tasks: int) -> str:
+    line = _listed(name for name in employees.COLUMNS if name != "quit_date")
+    return f"""
+        WITH hires AS (
+            SELECT {line}, count(*) AS hires, xxhash64({line}) & {SALTS - 1} AS salt FROM {hires} GROUP BY {line}
+        ), quits AS (
+            SELECT employee_id, quit_date, count(*) AS quits FROM {quits} GROUP BY employee_id, quit_date
+        ), paired AS (
+            SELECT *, hires * coalesce(quits, 1) AS times
+            FROM (SELECT /*+ REPARTITION({tasks}, employee_id, salt) */ * FROM hires)
+            LEFT JOIN {_lookup("quits", "(SELECT DISTINCT employee_id, salt FROM hires)", "employee_id", "INNER")}
+            USING (employee_id, salt)
+        ), lots AS (
+            SELECT /*+ REPARTITION({tasks}) */ *, explode(sequence(1, least(times, {SALTS}))) AS lot FROM paired
+        )
+        SELECT {_listed(employees.COLUMNS)} FROM (SELECT *, explode(sequence(lot, times, {SALTS})) FROM lots)"""
+
+
 def _sessions() -> str:
     return f"""
         WITH details AS (
@@ -72,7 +96,7 @@ def _orders(refund_words: Sequence[str]) -> str:
             SELECT session_id, min(client_id) AS client_id FROM base.base_sessions GROUP BY session_id
         ), versions AS (
             SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {precedence}) AS place
-            FROM base.base_orders LEFT JOIN owners USING (session_id)
+            FROM {_lookup("base.base_orders", "owners", "session_id")}
         ), carts AS (
             SELECT session_id, {_listed(carts.CART)} FROM ({_CART_LINES}) GROUP BY session_id
         ), refunds AS (
@@ -81,7 +105,7 @@ def _orders(refund_words: Sequence[str]) -> str:
             FROM base.base_returns GROUP BY order_id
         )
         SELECT order_id, session_id, client_id, order_at_ts, {_listed(orders.TYPED_IN)}, {_listed(orders.FIGURES)}
-        FROM versions LEFT JOIN refunds USING (order_id) LEFT JOIN carts USING (session_id)
+        FROM {_lookup("versions LEFT JOIN refunds USING (order_id)", "carts", "session_id")}
         WHERE place = 1"""
 
 
@@ -99,14 +123,16 @@ def _clients(untimed_sessions_win: bool) -> str:
             FROM base.base_orders GROUP BY session_id
         ), places AS (
             SELECT DISTINCT order_id, session_id FROM base.base_orders WHERE session_id IS NOT NULL
+        ), moved_ids AS (
+            SELECT order_id FROM places GROUP BY order_id HAVING count(*) > 1
         ), moved AS (
-            SELECT * FROM places WHERE order_id IN (SELECT order_id FROM places GROUP BY order_id HAVING count(*) > 1)
+            SELECT * FROM {_lookup("places", "moved_ids", "order_id", "INNER")}
         ), entries AS (
             SELECT client_id, total_orders, client_name, first_order_at, last_order_at
-            FROM held JOIN summaries USING (session_id)
+            FROM {_lookup("held", "summaries", "session_id", "INNER")}
             UNION ALL
             SELECT client_id, count(DISTINCT order_id) - count(*), NULL, NULL, NULL
-            FROM held JOIN moved USING (session_id) GROUP BY client_id
+            FROM {_lookup("held", "moved", "session_id", "INNER")} GROUP BY client_id
         ), histories AS (
             SELECT client_id, {_listed(clients.FOLDED_ORDERS)} FROM entries GROUP BY client_id
         )
@@ -120,10 +146,10 @@ def _skus(refund_words: Sequence[str]) -> str:
             FROM base.base_returns GROUP BY order_id
         ), weights AS (
             SELECT session_id, sum(coalesce(times, 1)) AS times, sum(zeroifnull(times_refunded)) AS times_refunded
-            FROM base.base_orders LEFT JOIN parcels USING (order_id) GROUP BY session_id
+            FROM {_lookup("base.base_orders", "parcels", "order_id")} GROUP BY session_id
         ), totals AS (
             SELECT item_name, {_listed(f"sum({amount}) AS {name}" for name, amount in skus.SALES.items())}
-            FROM ({_CART_LINES}) JOIN weights USING (session_id) GROUP BY item_name
+            FROM {_lookup(f"({_CART_LINES})", "weights", "session_id", "INNER")} GROUP BY item_name
         )
         SELECT item_name, {_listed(skus.FIGURES)} FROM totals"""
 

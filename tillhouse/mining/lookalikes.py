@@ -19,6 +19,7 @@ from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import materialize
 
 MIN_SCORE = 0.8
+CROWDED_BLOCK = 200
 
 _PROFILE = "struct(client_id, name, address)"
 
@@ -32,10 +33,14 @@ _PLAIN_LETTERS = {
 _ADDRESS_HASH = "aggregate(address_words, 0L, (hash, word) -> hash ^ xxhash64(word))"
 _ADDRESS_SPELLINGS = """array_append(
     transform(filter(address_words, word -> size(address_words) > 2 AND word NOT RLIKE '[0-9]'),
-              word -> address_hash ^ xxhash64(word)),
-    address_hash)"""
-_NAME_SPELLINGS = """array_distinct(
-    transform(sequence(0, length(name)), i -> xxhash64(left(name, i) || substr(name, i + 2))))"""
+              word -> struct(address_hash ^ xxhash64(word) AS place, word AS left_out)),
+    struct(address_hash AS place, '' AS left_out))"""
+
+
+def _spellings(text: str) -> str:
+    """SQL for the hashes of a text as it is and without each of its letters."""
+    without_a_letter = f"i -> xxhash64(left({text}, i) || substr({text}, i + 2))"
+    return f"array_distinct(transform(sequence(0, length({text})), {without_a_letter}))"
 
 
 def plain_words(text: str) -> Column:
@@ -58,18 +63,26 @@ def profiles(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 def near_profiles(distinct: DataFrame) -> DataFrame:
     """Each of some different profiles with every ``other`` of a smaller account that shares a spelling with it.
 
-    Names are respelled only where an address is shared. A spelling that many profiles share is split over the tasks.
+    Names are respelled only where an address is shared. A crowded block, such as one name at number 1 of ever new
+    streets, is split by a finer key: there the words in which two addresses differ must be within a typo of each other,
+    or one address must lack the word.
     """
     addressed = materialize(
         distinct.selectExpr("*", "split(address, ' ') AS address_words", f"{_ADDRESS_HASH} AS address_hash").selectExpr(
-            *distinct.columns, f"explode({_ADDRESS_SPELLINGS}) AS place"
+            *distinct.columns, f"inline({_ADDRESS_SPELLINGS})"
         )
     )
-    spelled = _shared(addressed, "place").selectExpr("*", f"explode({_NAME_SPELLINGS}) AS spelling")
-    spelled = materialize(_shared(spelled, "place", "spelling"))
-    others = spelled.selectExpr("place", "spelling", f"{_PROFILE} AS other")
-    met = salted_join(spelled, others, ["place", "spelling"]).filter("client_id > other.client_id")
-    return met.drop("place", "spelling").distinct()
+    block = ["place", "spelling"]
+    spelled = _shared(addressed, "place").selectExpr("*", f"explode({_spellings('name')}) AS spelling")
+    sizes = spelled.groupBy(*block).count().filter("count > 1")
+    spelled = materialize(lookup(spelled, sizes, block, "inner"))
+
+    finer = f"if(count > {CROWDED_BLOCK} AND left_out <> '', {_spellings('left_out')}, array(0L))"
+    asking = spelled.selectExpr(*block, f"{_PROFILE} AS one", f"explode(array_union({finer}, array(0L))) AS part")
+    others = spelled.selectExpr(*block, f"{_PROFILE} AS another", f"explode({finer}) AS part")
+    met = salted_join(asking, others, [*block, "part"]).filter("one.client_id <> another.client_id")
+    in_order = met.selectExpr("greatest(one, another) AS larger", "least(one, another) AS other").distinct()
+    return in_order.select("larger.*", "other")
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:

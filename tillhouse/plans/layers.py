@@ -33,7 +33,8 @@ def expose_layers(spark: SparkSession, source_dir: str, today: date | None, conv
     open_shop(spark, source_dir).require(SOURCE_COLUMNS)
     register_base_views(spark, source_dir)
     sheets = {sheet: parquet_relation(spark, source_path(source_dir, sheet)) for sheet in MARTS["dim_employee"].sources}
-    register_views(spark, "intermediate", view_statements(sheets, today, conventions))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    register_views(spark, "intermediate", view_statements(sheets, today, conventions, tasks))
 
 
 def intermediate_layer_views(

@@ -3,9 +3,9 @@
 Each table is replaced on its own, and a load error can hold one back while the others move on.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.finance import sales_by_day
@@ -22,13 +22,21 @@ REFERENCES = (
 DAILY_SUMS = ("gross_revenue", "net_revenue", "shipping_cost")
 
 
-def consistency_tests(tables: Mapping[str, DataFrame], held_back: Collection[str] = ()) -> DataFrame:
-    """One row per reference, table and daily sum, with the number of keys, loads or days ``checked`` and failed."""
+def consistency_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per reference and per daily sum, with the number of keys or days ``checked`` and of ``failures``."""
     outcomes = [_reference_test(tables, *reference) for reference in REFERENCES]
-    loads = ", ".join(f"('{name}', '*', 'latest refresh', 1L, {int(name in held_back)}L)" for name in tables)
-    outcomes.append(outcomes[0].sparkSession.sql(f"VALUES {loads}").toDF(*outcomes[0].columns))
     outcomes.append(_daily_sum_tests(tables["dim_finance"], tables["fact_order"]))
-    return union_all(outcomes).withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
+    return _with_status(union_all(outcomes))
+
+
+def load_tests(spark: SparkSession, names: Iterable[str], held_back: Collection[str]) -> DataFrame:
+    """One such row per table, which fails if its latest refresh left it at an earlier load."""
+    rows = ", ".join(f"('{name}', '*', 'latest refresh', 1L, {int(name in held_back)}L)" for name in names)
+    return _with_status(spark.sql(f"VALUES {rows} AS loads(model, column_name, against, checked, failures)"))
+
+
+def _with_status(outcomes: DataFrame) -> DataFrame:
+    return outcomes.withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
 
 
 def _reference_test(tables: Mapping[str, DataFrame], model: str, column: str, parent: str) -> DataFrame:

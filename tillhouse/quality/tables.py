@@ -13,7 +13,7 @@ from tillhouse.dates import TODAY
 from tillhouse.marts.documentation import DOCUMENTED_COLUMNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality.consistency import consistency_tests
+from tillhouse.quality.consistency import consistency_tests, load_tests
 from tillhouse.quality.keys import failing_keys, key_profile, key_tests
 
 
@@ -55,7 +55,7 @@ def dq_consistency(spark: SparkSession, source_dir: str, target: str | None = No
     order table. An order whose session was never loaded is no failure; ``source_orphan_audit`` reports those.
     """
     published = Warehouse(spark, target).published(source_dir, today)
-    return consistency_tests(published.rows, published.held_back)
+    return union_all([load_tests(spark, published.rows, published.held_back), consistency_tests(published.rows)])
 
 
 def schema_drift(spark: SparkSession, source_dir: str, target: str | None = None, today: date = TODAY) -> DataFrame:

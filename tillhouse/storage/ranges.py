@@ -27,7 +27,8 @@ def write_in_ranges(rows: DataFrame, column: str, files: int, folder: Folder) ->
     ordered = rows.repartitionByRange(files, column).sortWithinPartitions(column)
     ordered.write.option("maxRecordsPerFile", 0).parquet(folder.path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    folder.add_record(_INDEX, dict(sorted(written.groupBy("_metadata.file_name").agg(F.min(column)).collect())))
+    smallest = written.groupBy("_metadata.file_name").agg(F.min(column)).collect()
+    folder.add_record(_INDEX, dict(sorted(smallest, key=lambda file: (file[1] is not None, file[1]))))
 
 
 def paths_holding(keys: DataFrame, folders: Sequence[Folder]) -> list[list[str]]:

@@ -95,12 +95,21 @@ class Table(Versioned):
     """A table that is replaced in full or added to. With a ``key``, added rows replace the rows of their keys.
 
     With ``found_by``, large parts are stored in ranges of that column, and ``rows_of`` reads only the files it needs.
+    A table that ``is_streamed`` remembers only its latest batch number, since a stream repeats no other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), found_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        found_by: str | None = None,
+        is_streamed: bool = False,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.found_by = found_by
+        self.is_streamed = is_streamed
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they are now, or were in a version. Later writes do not change what the returned frame reads."""
@@ -158,7 +167,7 @@ class Table(Versioned):
             return
         parts = self._compacted([*before.parts, draft.part], draft.schema)
         batches = before.batches if batch is None else [*before.batches, batch]
-        self._commit(before, parts=parts, schema=draft.schema, batches=batches)
+        self._commit(before, parts=parts, schema=draft.schema, batches=batches[-1:] if self.is_streamed else batches)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """Choosing ranges reads the rows twice, so they are first written as they come."""

@@ -63,7 +63,7 @@ class StreamJob:
 
     def table(self, name: str, key: Sequence[str] = (), found_by: str | None = None) -> Table:
         """A stored table of this job."""
-        return Table(self.spark, f"{self.path}/{name}", key, found_by)
+        return Table(self.spark, f"{self.path}/{name}", key, found_by, is_streamed=True)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Also append these rows, exactly once each, to a Parquet folder when the job runs."""
