@@ -5,11 +5,33 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import deliver, tuples
-from tillhouse.reports.browsing import crawler_sessions, item_view_visits
-from tillhouse.reports.clients import client_order_sequence, client_rfm_scores
-from tillhouse.reports.items import sku_abc_classes, sku_price_history, top_skus_monthly
-from tillhouse.reports.orders import order_refund_status, order_revenue_allocation, return_lag_monthly
-from tillhouse.reports.staff import employee_spells, headcount_monthly, salary_bands
+from tillhouse.reports.browsing import conversion_funnel_daily, crawler_sessions, item_view_visits, page_conversion
+from tillhouse.reports.clients import client_cohort_retention, client_order_sequence, client_rfm_scores
+from tillhouse.reports.finance import expenses_by_type_monthly, pnl_monthly, revenue_trend_daily
+from tillhouse.reports.items import (
+    sku_abc_classes,
+    sku_cart_funnel,
+    sku_price_history,
+    sku_price_response,
+    sku_sales_counted_once,
+    top_skus_monthly,
+)
+from tillhouse.reports.orders import (
+    order_refund_status,
+    order_revenue_allocation,
+    order_version_conflicts,
+    return_lag_monthly,
+    revenue_reconciliation,
+    sales_by_state_and_payment,
+)
+from tillhouse.reports.staff import (
+    employee_spells,
+    employee_survival,
+    headcount_monthly,
+    payroll_daily_by_city,
+    payroll_daily_clean_hr,
+    salary_bands,
+)
 
 NOON = datetime(2024, 6, 1, 12)
 INSTANT = timedelta(microseconds=1)
@@ -151,3 +173,113 @@ def test_the_previous_place_may_lie_beyond_the_top_ten_but_not_beyond_last_month
     rows = run(top_skus_monthly, **sales(*may, ("x", "2024-06-01", "l", 1), ("x", "2024-08-01", "l", 1)))
     found = tuples(rows, "order_month", "place", "item_name", "previous_place")
     assert [row[2:] for row in found] == [*((item, None) for item in "abcdefghij"), ("l", 12), ("l", None)]
+
+
+def test_half_a_unit_makes_a_cart_and_an_order_without_one_does_not_convert(run):
+    sessions = [{"session_id": key, "session_at": "2024-06-01", "os": " iOS"} for key in (1, 2, 3, 4)]
+    seen = [{"session_id": key, "add_to_cart_quantity": quantity} for key, quantity in {1: 0.5, 2: 0.49, 3: 1}.items()]
+    orders = [{"session_id": 1}, {"session_id": 2}]
+    rows = run(conversion_funnel_daily, web_sessions=sessions, web_item_views=seen, web_orders=orders)
+    assert tuples(rows) == [(NOON.date(), "ios", 4, 3, 2, 1, 1, 0.25)]
+
+
+def test_two_spellings_of_a_page_are_its_sessions_only_page(run):
+    shown = [(1, "Home"), (1, " home"), (2, "home"), (2, ""), (None, "home")]
+    pages = [{"session_id": key, "page_name": name} for key, name in shown]
+    rows = run(page_conversion, web_page_views=pages, web_orders=[{"session_id": 2}, {"session_id": 404}])
+    assert tuples(rows) == [("home", 3, 2, 1, 1, 0.5, 1), ("unknown", 1, 1, 0, 1, 1, 2)]
+
+
+def test_a_cohort_keeps_its_silent_months_and_ends_today(run):
+    bought = [("a", "2025-04-30", "x", 4), ("b", "2025-04-01", "x", 2), ("a", "2025-06-30 23:59:59", "x", 2)]
+    found = tuples(run(client_cohort_retention, **sales(*bought, ("b", "2025-07-01", "x", 9))))
+    assert [row[1:] for row in found] == [(0, 2, 2, 1, 6, 3), (1, 2, 0, 0, 0, 3), (2, 2, 1, 0.5, 2, 4)]
+
+
+def test_the_year_to_date_restarts_in_january_and_growth_needs_revenue_a_year_ago(run):
+    bought = [("a", "2023-12-31", "x", 2), ("a", "2024-12-31", "x", 3), ("a", "2025-01-01", "x", 5)]
+    rows = run(pnl_monthly, **sales(*bought))
+    found = [row[1:] for row in tuples(rows, "finance_month", "day_count", "profit_year_to_date", "revenue_ratio")]
+    assert len(found) == 14 and found[:2] + found[-2:] == [(1, 2, None), (31, 0, None), (31, 3, 1.5), (1, 5, None)]
+
+
+def test_exactly_twice_or_half_the_usual_revenue_is_normal(run):
+    revenues = [10] * 56 + [20, 20.01, 5, 4.99]
+    bought = [("a", NOON + timedelta(days=day), "x", revenue) for day, revenue in enumerate(revenues)]
+    found = [row[-2:] for row in tuples(run(revenue_trend_daily, **sales(*bought)))]
+    assert found[55:] == [(None, "normal"), (10, "normal"), (10, "spike"), (10, "normal"), (10, "slump")]
+
+
+def test_bills_without_a_date_after_today_or_of_a_tabbed_type_are_left_out(run):
+    lines = [(None, "hr", "1"), ("2025-06-30", " HR", "2"), ("2025-06-30", "hr\t", "-2"), ("2025-07-01", "hr", "4")]
+    bills = [{"expense_date": day, "expense_type": kind, "expense_amount": amount} for day, kind, amount in lines]
+    found = [row[1:] for row in tuples(run(expenses_by_type_monthly, gd_expenses=bills))]
+    assert found == [("hr", 1, 1, 1, 1), ("hr", 1, 2, 0, None), ("hr\t", 1, -2, -2, None), ("hr", 1, 4, 4, 1)]
+
+
+def test_an_unknown_state_is_no_subtotal_and_a_client_counts_once_in_the_total(run):
+    tables = sales(("a", NOON, "x", 10), ("a", NOON, "x", 30))
+    tables["web_orders"][0] |= {"state": " North", "tax_rate": ".25"}
+    rows = run(sales_by_state_and_payment, **tables).filter("payment_method IS NULL")
+    found = tuples(rows, "state", "order_count", "client_count", "sales_tax")
+    assert found == [(None, 2, 1, 2.5), ("north", 1, 1, 2.5), ("unknown", 1, 1, 0)]
+
+
+def test_an_abandoned_cart_counts_its_repeats_and_ignores_removals(run):
+    added = {"item_name": "a", "add_to_cart_quantity": 1.5, "remove_from_cart_quantity": 2, "price_per_unit": 3}
+    seen = views(1, NOON, **added) + views(2, NOON, NOON, **added) + views(3, NOON, item_name="b")
+    rows = run(sku_cart_funnel, web_item_views=seen, web_orders=[{"session_id": 1}])
+    assert tuples(rows) == [("a", 2, 2, 1, 12, 1, 0.5), ("b", 1, 0, 0, 0, 0, None)]
+
+
+def test_a_cart_that_was_emptied_again_is_no_sale_and_the_highest_price_counts(run):
+    changes = [(1, 2, 0, 3), (1, 1, 1, 5), (1, -4, -4, 9), (2, 1, 1, 5), (3, 2, 0, 5)]
+    names = ("session_id", "add_to_cart_quantity", "remove_from_cart_quantity", "price_per_unit")
+    seen = [dict(zip(names, change), item_name="a") for change in changes]
+    orders = [{"session_id": key, "order_id": key} for key in (1, 1, 2, 3)]
+    refund = {"order_id": "3", "is_refunded": " True "}
+    rows = run(sku_sales_counted_once, web_item_views=seen, web_orders=orders, gd_returns=[refund, refund])
+    assert tuples(rows) == [("a", 2, 4, 2, 0.5, 10)]
+
+
+def test_a_price_response_needs_thirty_views_and_five_percent_of_range(run):
+    prices = {"enough": [100] * 29 + [105], "too few": [100] * 28 + [105, 0], "too narrow": [100] * 29 + [104.99]}
+    seen = [{"item_name": item, "price_per_unit": price} for item, shown in prices.items() for price in shown]
+    assert tuples(run(sku_price_response, web_item_views=seen)) == [("enough", 30, 0, 0, 0, None)]
+
+
+def test_a_respelled_cost_is_no_conflict_but_a_missing_value_is(run):
+    versions = [(1, NOON, "7.5"), (1, NOON, "7.499"), (2, NOON, "7.5"), (2, None, "free")]
+    versions += [(3, "2024-06-01 23:59:59", None), (3, "2024-06-02", None)]
+    orders = [{"order_id": key, "order_at": at, "shipping_cost": cost} for key, at, cost in versions]
+    rows = run(order_version_conflicts, web_orders=orders)
+    assert tuples(rows) == [("2", 2, "order_at_ts,shipping_cost", 0, False), ("3", 2, "order_at_ts", None, True)]
+
+
+def test_one_unrefunded_return_line_reconciles_and_two_do_not(run):
+    lines = [("0", "no"), ("1", "no"), ("1", "no"), ("2", "yes"), ("3", "true")]
+    returns = [{"order_id": key, "is_refunded": word} for key, word in lines]
+    rows = run(revenue_reconciliation, **sales(*[("a", NOON, "x", 5)] * 4), gd_returns=returns)
+    assert tuples(rows) == [("1", 5, 10, 5, 1, 2, 0, 0), ("2", 0, 5, 5, 1, 1, 1, 0), ("3", 5, 0, -5, 1, 1, 0, 1)]
+
+
+def test_a_city_has_rows_just_while_somebody_works_there(run):
+    lines = [(1, "2025-06-26", "Aby"), (1, "2025-06-26", "Aby"), (2, "2025-06-30", "Aby"), (None, "2025-06-30", None)]
+    hires = [{"employee_id": key, "hire_date": day, "city": city, "annual_salary": "365"} for key, day, city in lines]
+    rows = run(payroll_daily_by_city, gd_hr_joins=hires, gd_hr_quits=[{"employee_id": 1, "quit_date": "2025-06-26"}])
+    assert [(day.day, *rest) for day, *rest in tuples(rows)] == [(26, "Aby", 1, 2), (30, None, 0, 1), (30, "Aby", 1, 1)]
+
+
+def test_clean_payroll_reads_dates_inside_text_and_ends_a_salary_at_the_raise(run):
+    lines = [(1, "from 2025-06-28", "365"), (2, "2025-06-29", "730"), (2, "2025-06-30", "1460")]
+    hires = [{"employee_id": key, "hire_date": day, "annual_salary": pay} for key, day, pay in lines]
+    found = [row[1:] for row in tuples(run(payroll_daily_clean_hr, gd_hr_joins=hires))]
+    assert found == [(1, 1, 0, 0), (2, 3, 1, 2), (2, 5, 1, 6)]
+
+
+def test_who_has_served_just_as_long_is_still_at_risk_and_a_future_quit_is_no_departure(run):
+    hires = [{"employee_id": key, "hire_date": "2025-06-20"} for key in range(4)]
+    days = ["2025-06-20", "2025-06-30", "2025-07-01"]
+    quits = [{"employee_id": key, "quit_date": day} for key, day in enumerate(days)]
+    found = [row[1:] for row in tuples(run(employee_survival, gd_hr_joins=hires, gd_hr_quits=quits))]
+    assert found == [(0, 4, 1, pytest.approx(0.75)), (10, 3, 1, pytest.approx(0.5))]
