@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-MAX_RULES = 12
-"""Bounds the table of vote patterns at 3 ** 12 rows, however large the corpus."""
+MAX_PATTERNS = 3**12
+"""All that twelve rules can give, however large the corpus. More rules are refused if their votes vary beyond it."""
 
 _TOLERANCE = 1e-7
 
@@ -54,9 +54,10 @@ def fit_label_model(rows: DataFrame, votes: Column, rule_count: int, prior_share
     a good one but sees only some of the bad. That belief weighs as much as 20 documents plus ``prior_share`` of the
     corpus. It names the two classes, and keeps a corpus without bad documents from being split in two anyway.
     """
-    if rule_count > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules can vote")
-    patterns = dict(sorted((tuple(pattern), count) for pattern, count in rows.groupBy(votes).count().collect()))
+    counted = rows.groupBy(votes).count().take(MAX_PATTERNS + 1)
+    if len(counted) > MAX_PATTERNS:
+        raise ValueError(f"the rules vote in more than {MAX_PATTERNS} different ways")
+    patterns = dict(sorted((tuple(pattern), count) for pattern, count in counted))
     belief = model = LabelModel(0.8, (0.98,) * rule_count, (0.3,) * rule_count)
     weight = 20 + prior_share * sum(patterns.values())
     while True:
