@@ -44,6 +44,29 @@ def test_files_declare_or_inherit_from_the_nearest_directory(spark):
     assert tuples(found, "path", "license", "license_path") == in_order((path, *rest) for path, _, *rest in expected)
 
 
+def test_a_licence_file_is_known_in_any_layout_and_by_its_first_licence(spark):
+    def license_file(*paragraphs, between="\n\n"):
+        """Made up around the licences' standard wording."""
+        return "Copyright (c) 2020 Nobody.\nAll rights reserved.\n\n" + between.join(map(textwrap.fill, paragraphs))
+
+    bsd = re.split(r"(?<=[.:]) ", LONGEST_NOTICE["BSD-3-Clause"].replace("the copyright holder", "Nobody Ltd"))
+    numbered = [bsd[0], *(f"{number}. {clause}" for number, clause in enumerate(bsd[1:], start=1))]
+    expected = [
+        (license_file(*bsd), "BSD-3-Clause", []),
+        (license_file(*bsd[:3]), "BSD-2-Clause", []),
+        (license_file(*numbered, between="\n"), "BSD-3-Clause", []),
+        (license_file(*numbered[:3], between="\n"), "BSD-2-Clause", []),
+        (license_file(*numbered, GPL, MIT, GPL), "BSD-3-Clause", ["GPL-3.0", "MIT"]),
+        (license_file(MIT, *bsd), "MIT", ["BSD-3-Clause"]),
+        (license_file("See also the GNU Lesser General Public License.", GPL), "GPL-3.0", []),
+        (f"Apache License\nVersion 2.0, January 2004\n\n{prose(1, 9)}", "Apache-2.0", []),
+        (prose(2), None, []),
+    ]
+    files = frame(spark, ((f"{number}/LICENSE", text) for number, (text, *_) in enumerate(expected)), FILES)
+    found = scan_licenses(files).sort("path").collect()
+    assert [(row.license, row.other_licenses) for row in found] == [row[1:] for row in expected]
+
+
 def test_scores_match_dense_cosines_over_all_lines(spark):
     def terms(text):
         return re.findall(r"[^\W_]+", text.lower())

@@ -4,6 +4,7 @@
 not stand at the top, so every line and every paragraph is a passage, and for a licence file its whole text too.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import keyed, unpack, whole_row
 from tillhouse.llm.expressions import indices, let, terms_of
-from tillhouse.llm.license_notices import NOTICES, RESERVED
+from tillhouse.llm.license_notices import EXTENDED_BY, NOTICES, RESERVED
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 MAX_TEMPLATE_CHARS = 5_000_000
 """The templates' vectors are broadcast, and this bounds them."""
 
+CLEAR_COSINE = 0.9
+"""From here on a passage is a template's own text, and no mere mention of its licence."""
+
 _KEY = ("path", "version")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]es?|copying|copyright)([-._][^/]*)?$"
 _EVERY_FILE = ""
@@ -34,6 +38,9 @@ def scan_licenses(
     declared one or else that of the licence file (LICENSE, COPYING and the like) in the nearest directory at or above
     the file; and ``license_path``, the file that states it. Ties go to the licence, then the path, that sorts first.
 
+    A licence file often goes on with the licences of bundled code, so there the first clear match counts, not the
+    closest. Any further licences that a file clearly states are listed in ``other_licenses``.
+
     A null or empty text declares nothing but still inherits. A null path neither inherits nor hands down. Repeated rows
     are all returned, and each counts towards the document frequencies.
     """
@@ -49,6 +56,7 @@ def scan_licenses(
         license_score=F.col("cosine"),
         license=F.coalesce("license", "nearest.license"),
         license_path=F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("nearest.path")),
+        other_licenses=F.coalesce("others", F.array()),
     ).drop("text")
 
 
@@ -93,26 +101,33 @@ def _telling_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
 
 
 def _passages(files: DataFrame, telling: list[str], vocabulary: list[str]) -> DataFrame:
-    """The passages with a telling term: their ``terms`` that templates know, and the count of ``foreign`` ones."""
+    """The passages with a telling term: their ``terms`` that templates know, and the count of ``foreign`` ones.
+
+    ``place`` numbers them in the order of their file, and is null for a licence file's whole text.
+    """
 
     def is_telling(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(telling))
 
-    def split(terms: Column) -> Column:
-        known = F.filter(terms, lambda term: term.isin(vocabulary))
-        return let(known, lambda kept: F.struct(kept.alias("terms"), (F.size(terms) - F.size(kept)).alias("foreign")))
+    def split(terms: Column, place: Column) -> Column:
+        def described(known: Column) -> Column:
+            foreign = F.size(terms) - F.size(known)
+            return F.struct(known.alias("terms"), foreign.alias("foreign"), place.alias("place"))
+
+        return let(F.filter(terms, lambda term: term.isin(vocabulary)), described)
 
     # A line without letters or digits, such as a bare comment sign, parts paragraphs.
-    lines, paragraphs = F.split("text", "\n"), F.split("text", r"\n[^\p{L}\p{N}\n]*+\n")
-    whole = F.array(F.when(F.col("path").rlike(_LICENSE_FILE), F.col("text")))
-    passages = F.transform(F.array_distinct(F.concat(lines, paragraphs, whole)), lambda passage: terms_of(passage))
-    found = F.when(is_telling(terms_of("text")), F.transform(F.filter(passages, is_telling), split))
+    paragraphs = F.split("text", r"\n[^\p{L}\p{N}\n]*+\n")
+    parts = F.flatten(F.transform(paragraphs, lambda paragraph: F.array_prepend(F.split(paragraph, "\n"), paragraph)))
+    passages = F.filter(F.transform(F.array_distinct(parts), lambda passage: terms_of(passage)), is_telling)
+    whole = F.when(F.col("path").rlike(_LICENSE_FILE), let(terms_of("text"), lambda terms: split(terms, F.lit(None))))
+    found = F.when(is_telling(terms_of("text")), F.concat(F.transform(passages, split), F.array(whole)))
     rows = keyed(files, "text", key=_KEY).select(*_KEY, F.inline_outer(found)).filter("terms IS NOT NULL")
     return materialize(rows.withColumn("passage", F.xxhash64("terms", "foreign")))
 
 
 def _declared(files: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """The key of each file that states a licence, with that ``license`` and its ``cosine``."""
+    """The key of each file that states a licence, with that ``license``, its ``cosine`` and the ``others``."""
     rarity = vectors.select("term", "idf", "foreign_idf").distinct()
     passages = _passages(files, _telling_terms(vectors, min_cosine), [row.term for row in rarity.collect()])
 
@@ -132,8 +147,26 @@ def _declared(files: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFr
 
     rank = F.struct((F.col("license") == RESERVED).alias("grants_nothing"), (-F.col("cosine")).alias("lack"), "license")
     matches = cosines.groupBy("passage").agg(F.min(rank).alias("best"))
-    best = lookup(passages, matches, "passage", "inner").groupBy(*_KEY).agg(F.min("best").alias("best"))
-    return materialize(best.selectExpr(*_KEY, "best.license", "-best.lack AS cosine"))
+    return materialize(_choose(lookup(passages, matches, "passage", "inner").select(*_KEY, "place", "best.*")))
+
+
+def _choose(matches: DataFrame) -> DataFrame:
+    """One row per file, from the closest licence of each of its passages. A file gathers one entry per licence."""
+    # A whole text pools words that stand far apart, so it never counts as a clear statement.
+    is_clear = (-F.col("lack") >= CLEAR_COSINE) & F.col("place").isNotNull()
+    turn = F.when(is_clear & F.col("path").rlike(_LICENSE_FILE), F.col("place")).otherwise(math.inf)
+    rank = F.struct("grants_nothing", turn.alias("turn"), "lack", "license", is_clear.alias("is_clear"))
+    by_license = matches.groupBy(*_KEY, "license").agg(F.min(rank).alias("match"))
+    by_file = by_license.groupBy(*_KEY).agg(F.sort_array(F.collect_list("match")).alias("found"))
+
+    def in_full(name: Column) -> Column:
+        longer = F.map_from_arrays(F.lit(list(EXTENDED_BY)), F.lit(list(EXTENDED_BY.values())))[name]
+        return F.when(F.array_contains("found.license", longer), longer).otherwise(name)
+
+    first = F.col("found")[0]
+    stated = F.transform(F.filter("found", lambda match: match.is_clear & ~match.grants_nothing).license, in_full)
+    chosen = by_file.withColumns({"license": in_full(first.license), "cosine": -first.lack})
+    return chosen.select(*_KEY, "license", "cosine", F.array_except(stated, F.array("license")).alias("others"))
 
 
 def _directory(path: Column) -> Column:
