@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import frame, sample_rows, words
 from tests.support import in_order, tuples
 from tillhouse.llm.queries import URL_RULES, url_verdicts
-from tillhouse.llm.url_templates import judge_urls
+from tillhouse.llm.url_templates import TreeSettings, judge_urls
 
 LABELLED = "url string, junk boolean"
 
@@ -66,6 +66,13 @@ def test_templates_carry_labels_to_other_pages_of_their_host(judged, url, templa
     assert (judged[url].template, judged[url].verdict) == (template, verdict)
 
 
+def test_paths_that_differ_only_beyond_the_depth_of_the_tree_are_told_apart(spark):
+    ends = {"text": False, "share/mail": True}
+    rows = [(f"https://site.org/a/b/{number}/{end}", junk) for number in range(30) for end, junk in ends.items()]
+    verdicts = judge_urls(frame(spark, rows, LABELLED), F.col("junk"), settings=TreeSettings(max_depth=1))
+    assert dict(tuples(verdicts, "template", "verdict")) == {"/a/b/{n}/text": "allow", "/a/b/{n}/share/mail": "block"}
+
+
 def test_the_sample_is_judged_whole_and_mostly_allowed(spark, sample):
     rows = url_verdicts(spark, sample).collect()
     assert sorted(row.page_id for row in rows) == sorted(page_id for (page_id,) in sample_rows("pages", "page_id"))

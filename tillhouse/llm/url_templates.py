@@ -45,9 +45,10 @@ class TreeSettings:
     """How the tree is grown and judged.
 
     Segments with under ``min_urls`` URLs are a variable if a node has ``min_values`` of them. A branch is compared with
-    its siblings once it has ``min_labels`` labels, and differs beyond ``max_z`` standard errors. Segments past
-    ``max_depth`` count as one wildcard. A template's share of bad pages is drawn towards its host's, and that towards
-    the whole crawl's, with the weight of ``smoothing`` labels; from ``block_at`` on it is blocked.
+    its siblings once it has ``min_labels`` labels, and differs beyond ``max_z`` standard errors. All that follows
+    ``max_depth`` segments is one more branch, so an endless path costs no more passes than a short one. A template's
+    share of bad pages is drawn towards its host's, and that towards the whole crawl's, with the weight of ``smoothing``
+    labels; from ``block_at`` on it is blocked.
     """
 
     min_urls: int = 4
@@ -71,7 +72,7 @@ def judge_urls(
     labels, everything that no rule blocks is allowed.
     """
     urls = pages.select(whole_row(), host_of("url").alias("host"), path_of("url").alias("path"), is_bad.alias("is_bad"))
-    urls = urls.withColumn("shape", _shape(F.col("path"), settings.max_depth))
+    urls = urls.withColumn("shape", _shape(F.col("path")))
     rows = lookup(urls, learn_templates(urls, settings), ["host", "shape"]).withColumn("fit", _longest_fit(rules))
     by_template = F.when(F.col("bad_share") >= settings.block_at, BLOCK).otherwise(ALLOW)
     return unpack(
@@ -88,7 +89,9 @@ def judge_urls(
 def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """For each ``host`` and ``shape`` among the URLs, its ``template`` and that one's ``bad_share``."""
     counts = F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
-    shapes = materialize(urls.groupBy("host", "shape").agg(*counts).withColumn("segments", F.split("shape", "/")))
+    # The first segment is the empty one before the leading slash, and the last is all the rest.
+    segments = F.split("shape", "/", settings.max_depth + 2)
+    shapes = materialize(urls.groupBy("host", "shape").agg(*counts).withColumn("segments", segments))
     depth, overall = shapes.selectExpr("max(size(segments))", "sum(bad) / (sum(labelled) + 1)").first()
     for level in range(1, depth or 0):
         earlier, shapes = shapes, _generalise(shapes, level, settings)
@@ -106,8 +109,7 @@ def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     return materialize(lookup(shapes.select("host", "shape", "template"), templates, ["host", "template"]))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
-    path = F.regexp_replace(path, f"(?s)^((?:/[^/]*+){{{max_depth}}})/.+", "$1/**")
+def _shape(path: Column) -> Column:
     path = F.regexp_replace(path, r"(?<![\w-])(?=[a-fA-F-]*+\d)(?=[\d-]*+[a-fA-F])[\da-fA-F-]{12,}+(?!\w)", "{id}")
     return F.regexp_replace(path, r"\d+", "{n}")
 
