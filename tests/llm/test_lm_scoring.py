@@ -48,6 +48,14 @@ def test_counts_are_exact_for_words_beyond_the_broadcast(spark, broadcast_words)
     assert_same_rows(found.collect(), unigram_scores(rows))
 
 
+def test_words_that_are_not_utf8_are_counted_like_any_other(spark):
+    # Deliberately corrupted text, made up for the test.
+    rows = [(0, b"caf\xc3 caf\xc3 \xff"), (1, b"caf\xc3 caf\xc4")]
+    docs = frame(spark, rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    model = fit_language_model(docs.filter("doc_id = 0"), Settings(rounds=1))
+    assert tuples(score_documents(docs, model), "doc_id", "n_tokens", "n_known") == [(0, 4, 4), (1, 3, 2)]
+
+
 def test_word_order_is_learned_which_counts_cannot_see(spark):
     ordered = [f"w{number % 12}" for number in range(120)]
     shuffled = random.Random(0).sample(ordered, len(ordered))

@@ -80,7 +80,8 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     """Learn from the whole ``text`` of every row.
 
     A to Z are lowered, words are split at ASCII white space, and each text closes with one end token. A null text is
-    empty, and repeated rows count as often as they occur. Without rows the model knows only the end token.
+    empty, and repeated rows count as often as they occur. Without rows the model knows only the end token. Words are
+    compared as bytes, so they need not be valid UTF-8.
     """
     texts = docs.select(or_empty("text").alias("text"))
     partial_counts = texts.mapInArrow(_count_tokens, "word string, count long")
@@ -90,7 +91,9 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     listed = head["count"].to_numpy()[: settings.shortlist] + 1
     smoothed = np.append(listed, token_count + distinct_tokens + 1 + (not token_count) - listed.sum())
     network = Network(_frequency_classes(listed, settings.classes), settings.hidden)
-    weights, shortlist = network.initial_weights(smoothed), pa.array(head["word"][: len(listed)].to_pylist())
+    weights = network.initial_weights(smoothed)
+    # A slice would carry the bytes of all other words to the tasks.
+    shortlist = head["word"].take(np.arange(len(listed))).combine_chunks()
     for number in range(settings.rounds):
         share = texts.filter(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
         trainer = partial(Trainer, network, weights, settings.window, settings.rate * (1 - number / settings.rounds))
