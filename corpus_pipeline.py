@@ -5,9 +5,12 @@ before it kept. All but the last return the columns that they were given. Every
 nulls and repeated rows as its operator documents.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cli import main
 from tillhouse.llm.bpe import decode, encode
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.documents import unpack, whole_row
@@ -16,8 +19,12 @@ from tillhouse.llm.line_runs import remove_repeated_lines
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import load_tokenizer, read_table
 from tillhouse.llm.simhash import drop_near_duplicates
+from tillhouse.sources.parquet import source_path
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import materialize, release, scratch_scope
 
+RECORD = "_stage.json"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are probably junk, which includes null and empty ones."""
@@ -77,3 +84,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         release(earlier)
     return docs
+
+
+def prepare_corpus(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Apply the stages and keep each result, so that a run which was stopped goes on after its last whole stage.
+
+    A result lies in ``<target>/<number>_<stage>/documents.parquet`` and appears whole or not at all. A target with
+    results from another input is refused. Returns one row per stage, with the documents and text bytes that it left.
+    """
+    home, docs, report = Folder(spark, target), read_table(spark, source_dir, "documents"), []
+    inputs = [Folder(spark, source_path(source_dir, table)).fingerprint() for table in ("documents", "benchmark")]
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        result = home / f"{number}_{name}"
+        if not result.exists():
+            with scratch_scope(), (home / f"_writing-{uuid4().hex}").becoming(result) as draft:
+                draft.add_record(RECORD, {"inputs": inputs, **_write(stage(spark, docs, source_dir), draft)})
+        record = result.read_record(RECORD)
+        if record["inputs"] != inputs:
+            raise FileExistsError(f"{result.path} was made from another input")
+        report.append((number, name, record["documents"], record["text_bytes"]))
+        docs = read_table(spark, result.path, "documents")
+    return spark.createDataFrame(report, "number int, stage string, documents long, text_bytes long")
+
+
+def _write(docs: DataFrame, folder: Folder) -> dict[str, int]:
+    """Write a stage's result, and return its size."""
+    tally = Observation()
+    size = F.expr("count(*) AS documents"), F.expr("zeroifnull(sum(octet_length(text))) AS text_bytes")
+    docs.observe(tally, *size).write.parquet(source_path(folder.path, "documents"))
+    return tally.get
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"prepare_corpus": prepare_corpus}))
