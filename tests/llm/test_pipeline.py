@@ -1,8 +1,10 @@
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, prepare_corpus, run
 from tests.llm.support import ODD_TEXTS, frame, prose, table, words
 from tests.support import tuples
 from tillhouse.cli import main
@@ -57,6 +59,25 @@ def test_a_run_ends_in_token_ids_of_the_cleaned_texts(spark, corpus):
     assert all(row.n_chars == len(row.text) for row in rows.values())
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, corpus, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stopping, target = [(name, stop) for name, _ in STAGES], tmp_path / "out"
+    monkeypatch.setattr("corpus_pipeline.STAGES", STAGES[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        prepare_corpus(spark, corpus, str(target))
+    assert sorted(path.name for path in target.iterdir()) == ["1_quality_rules", "2_line_dedup"]
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", stopping[:2] + STAGES[2:])
+    report = prepare_corpus(spark, corpus, str(target)).collect()
+    texts = pq.read_table(target / "5_bpe_encoding/documents.parquet")["text"].to_pylist()
+    assert [row.documents for row in report] == [28, 27, 26, 25, len(texts)] and len(texts) == 25
+    assert report[-1].text_bytes == len("".join(texts).encode())
+    with pytest.raises(FileExistsError, match="another input"):
+        prepare_corpus(spark, str(shutil.copytree(corpus, tmp_path / "other")), str(target))
+
+
 @pytest.mark.parametrize("name, kept", list(zip(dict(STAGES), [4, 12, 9, 12, 12])))
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus, name, kept):
     odd = [*enumerate(ODD_TEXTS), (None, prose(1, 2)), (20, prose(2, 2)), (20, prose(2, 2)), (21, prose(3, 2000))]
