@@ -3,14 +3,15 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, frame, sample_rows, table
+from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, table
 from tests.support import assert_same_rows, tuples
 from tillhouse.llm.gru import END, Network
 from tillhouse.llm.lm_scoring import Settings, fit_language_model, score_documents
-from tillhouse.llm.queries import language_model_scores
+from tillhouse.llm.queries import language_model_scores, perplexities, read_table, train_language_model
 from tillhouse.plain_sql import plain_sql
 
 FOLDED = "doc_id long, text string, held_out boolean"
@@ -56,6 +57,18 @@ def test_words_that_are_not_utf8_are_counted_like_any_other(spark):
     assert tuples(score_documents(docs, model), "doc_id", "n_tokens", "n_known") == [(0, 4, 4), (1, 3, 2)]
 
 
+def test_a_stored_model_scores_like_the_fitted_one_and_is_never_overwritten(spark, tmp_path):
+    rows = enumerate([*ODD_TEXTS, *(prose(seed % 7, 3) for seed in range(20))])
+    pq.write_table(table(rows, "doc_id long, text string"), tmp_path / "documents.parquet")
+    corpus, model = str(tmp_path), str(tmp_path / "model")
+    train_language_model(spark, corpus, model)
+    with pytest.raises(FileExistsError):
+        train_language_model(spark, corpus, model)
+    docs = read_table(spark, corpus, "documents")
+    expected = tuples(score_documents(docs, fit_language_model(docs)), "doc_id", "score")
+    assert tuples(perplexities(spark, corpus, model), "doc_id", "score") == expected
+
+
 def test_word_order_is_learned_which_counts_cannot_see(spark):
     ordered = [f"w{number % 12}" for number in range(120)]
     shuffled = random.Random(0).sample(ordered, len(ordered))

@@ -9,14 +9,15 @@ weights are then averaged (McDonald, Hall and Mann, 2010). No text is shuffled,
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_portions, offsets_of, run_starts
@@ -24,6 +25,7 @@ from tillhouse.llm.documents import unpack, whole_row
 from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.gru import END, Network, Trainer
 from tillhouse.operators.joins import lookup
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import materialize
 
 END_TOKEN = ""
@@ -58,6 +60,7 @@ class Settings:
 class LanguageModel:
     """A fitted model. ``counts`` has the ``count`` of every training ``word``, and ``head`` those of the commonest."""
 
+    settings: Settings
     network: Network
     weights: np.ndarray
     counts: DataFrame
@@ -100,7 +103,27 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
         learned = share.mapInArrow(partial(_learn, trainer=trainer, shortlist=shortlist), "sums binary")
         sums = learned.rdd.map(lambda row: np.frombuffer(row.sums)).treeAggregate(0.0, np.add, np.add, depth=3)
         weights = (sums[:-1] / sums[-1]).astype(weights.dtype) if np.ndim(sums) else weights
-    return LanguageModel(network, weights, counts, head, token_count, distinct_tokens)
+    return LanguageModel(settings, network, weights, counts, head, token_count, distinct_tokens)
+
+
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Store a model in a new folder, which appears whole or not at all. Unsaved, it ends with the application."""
+    spark = model.counts.sparkSession
+    folder = Folder(spark, path)
+    network = {"class_of": model.network.class_of.tolist(), "weights": model.weights.tolist()}
+    with Folder(spark, f"{folder.path}.{uuid4().hex}").becoming(folder) as draft:
+        model.counts.write.parquet((draft / "counts").path)
+        draft.add_record("network.json", {"settings": asdict(model.settings), **network})
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A stored model, which scores exactly as it did before it was saved."""
+    folder = Folder(spark, path)
+    record, counts = folder.read_record("network.json"), spark.read.parquet((folder / "counts").path)
+    settings = Settings(**record["settings"])
+    network = Network(np.array(record["class_of"], np.int16), settings.hidden)
+    weights = np.array(record["weights"], np.float32)
+    return LanguageModel(settings, network, weights, counts, *_commonest(counts, settings))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:

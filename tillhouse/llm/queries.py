@@ -16,12 +16,13 @@ from tillhouse.llm.expressions import let, or_empty
 from tillhouse.llm.extraction import extract_main_text
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_runs import remove_repeated_lines
-from tillhouse.llm.lm_scoring import fit_language_model, score_documents
+from tillhouse.llm.lm_scoring import fit_language_model, load_language_model, save_language_model, score_documents
 from tillhouse.llm.quality import assess_quality
 from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls
 from tillhouse.sources.parquet import source_path
+from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -91,6 +92,20 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def train_language_model(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Train a language model on all documents, store it in the new folder ``target``, and return its word counts."""
+    if Folder(spark, target).exists():
+        raise FileExistsError(target)
+    save_language_model(fit_language_model(_texts(spark, source_dir)), target)
+    return load_language_model(spark, target).counts
+
+
+def perplexities(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
+    """Every document's log10 probability and perplexity per token under a stored language model."""
+    scored = score_documents(_texts(spark, source_dir), load_language_model(spark, model))
+    return scored.selectExpr("doc_id", "n_tokens", "score", "pow(10, -score / n_tokens) AS perplexity")
+
+
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one already has."""
     return remove_repeated_lines(_texts(spark, source_dir))
