@@ -135,6 +135,15 @@ def test_a_crowd_of_different_streets_is_split_and_its_true_matches_are_found(sp
     assert tuples(found, "client_id", "matched_client_id") == [("b", "a"), ("c", "a"), ("c", "b")]
 
 
+def test_an_abbreviation_is_matched_inside_a_crowd(spark, tmp_path):
+    draw = random.Random(1)
+    kinds = {f"{key:04}": "".join(draw.choices("bcdfghjklmnpqrstvw", k=12)) for key in range(300)}
+    kinds |= dict(zip("abcdef", ["Road", "Rd.", "Ave", "Avenue", "Boulevard", "Blvd"]))
+    orders = [(key, {"client_name": "Ann Lee", "shipping_address": f"12 Maple {kind}"}) for key, kind in kinds.items()]
+    found = client_fuzzy_match(spark, shop_of(tmp_path, orders))
+    assert tuples(found, "client_id", "matched_client_id") == [("b", "a"), ("d", "c"), ("f", "e")]
+
+
 def test_a_crowd_of_equal_accounts_gives_one_match_each(spark, tmp_path):
     orders = [(f"{key:04}", {"client_name": "Test Buyer", "shipping_address": "1 Test Street"}) for key in range(3000)]
     assert tuples(client_fuzzy_match(spark, shop_of(tmp_path, orders)), "matched_client_id") == [("0000",)] * 2999

@@ -43,6 +43,13 @@ def _spellings(text: str) -> str:
     return f"array_distinct(transform(sequence(0, length({text})), {without_a_letter}))"
 
 
+def _abbreviations(word: str) -> str:
+    """SQL for the hashes of a word's likely short forms: its start ('ave'), ends ('rd') or consonants ('blvd')."""
+    starts = ", ".join(f"xxhash64(left({word}, {letters}))" for letters in (2, 3, 4))
+    consonants = f"left({word}, 1) || translate(substr({word}, 2), 'aeiou', '')"
+    return f"array_union(array({starts}, xxhash64(left({word}, 1) || right({word}, 1))), {_spellings(consonants)})"
+
+
 def plain_words(text: str) -> Column:
     """The distinct words of a text in their order, in lower case and without accents."""
     plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS) + "'’", "".join(_PLAIN_LETTERS.values()))
@@ -65,7 +72,7 @@ def near_profiles(distinct: DataFrame) -> DataFrame:
 
     Names are respelled only where an address is shared. A crowded block, such as one name at number 1 of ever new
     streets, is split by a finer key: there the words in which two addresses differ must be within a typo of each other,
-    or one address must lack the word.
+    or one address must abbreviate or lack the word.
     """
     addressed = materialize(
         distinct.selectExpr("*", "split(address, ' ') AS address_words", f"{_ADDRESS_HASH} AS address_hash").selectExpr(
@@ -77,9 +84,12 @@ def near_profiles(distinct: DataFrame) -> DataFrame:
     sizes = spelled.groupBy(*block).count().filter("count > 1")
     spelled = materialize(lookup(spelled, sizes, block, "inner"))
 
-    finer = f"if(count > {CROWDED_BLOCK} AND left_out <> '', {_spellings('left_out')}, array(0L))"
-    asking = spelled.selectExpr(*block, f"{_PROFILE} AS one", f"explode(array_union({finer}, array(0L))) AS part")
-    others = spelled.selectExpr(*block, f"{_PROFILE} AS another", f"explode({finer}) AS part")
+    # A short form meets only the word that is spelled so, not all that share it. Its hash is inverted to keep it apart.
+    is_split, typos = f"count > {CROWDED_BLOCK} AND left_out <> ''", _spellings("left_out")
+    asked = f"if({is_split}, concat({typos}, transform({_abbreviations('left_out')}, hash -> ~hash)), array())"
+    offered = f"if({is_split}, array_append({typos}, ~xxhash64(left_out)), array(0L))"
+    asking = spelled.selectExpr(*block, f"{_PROFILE} AS one", f"explode(array_append({asked}, 0L)) AS part")
+    others = spelled.selectExpr(*block, f"{_PROFILE} AS another", f"explode({offered}) AS part")
     met = salted_join(asking, others, [*block, "part"]).filter("one.client_id <> another.client_id")
     in_order = met.selectExpr("greatest(one, another) AS larger", "least(one, another) AS other").distinct()
     return in_order.select("larger.*", "other")
