@@ -16,7 +16,7 @@ READERS_OF_QUANTITIES = """
     warehouse_build intermediate_layer_views fact_order_month_backfill finance_restatement schema_drift
     convention_impact fact_order_merge fact_session_merge dim_sku_merge order_joined order_is_refunded sku_item_orders
     sku_item_orders_returns sku_sales_counted_once top_skus_monthly order_revenue_allocation stream_abandoned_carts
-    sku_demand_forecast session_conversion_model order_return_model order_anomaly_scores
+    revenue_reconciliation sku_demand_forecast session_conversion_model order_return_model order_anomaly_scores
 """.split()
 
 
@@ -28,7 +28,8 @@ def cart(session_id, *quantities, price=1.0):
 @pytest.mark.parametrize("name", READERS_OF_QUANTITIES)
 def test_a_huge_quantity_that_reaches_no_result_changes_nothing(spark, tmp_path, name):
     usual, with_stray = (deliver(tmp_path / folder, **visit(1, "2024-06-01")) for folder in ("usual", "stray"))
-    rows = all_jobs()[name](spark, deliver(with_stray, web_item_views=cart(404, 1e19)))
+    strays = cart(404, 1e19) + cart(404, 9e37, 9e37, price=5.0)
+    rows = all_jobs()[name](spark, deliver(with_stray, web_item_views=strays))
     if name in SQL_FILES:
         assert_matches_sql(rows, name, usual)
     else:
@@ -51,6 +52,21 @@ def test_a_returned_sum_that_does_not_fit_stops_the_run_and_keeps_the_table(spar
     assert tuples(spark.table("analytics.fact_order"), "total_units_ordered") == [(0,)]
 
 
+@pytest.mark.parametrize(
+    "name, is_ordered",
+    [("sku_cart_funnel", False), ("stream_abandoned_carts", False), ("top_skus_monthly", True)],
+)
+def test_a_cart_that_is_worth_too_much_stops_just_the_reports_that_return_it(spark, tmp_path, name, is_ordered):
+    def report(folder, ordered):
+        views = [row | {"item_view_at": "2024-06-01"} for row in cart(1, 1e21, price=9e15)]
+        orders = [{"session_id": 1, "order_at": "2024-06-01"}] * ordered
+        return all_jobs()[name](spark, deliver(tmp_path / folder, web_item_views=views, web_orders=orders))
+
+    assert all(row.abandoned_value == 0 for row in report("harmless", not is_ordered).collect())
+    with pytest.raises(PySparkException, match="exceeds 38 digits"):
+        report("returned", is_ordered).drop("units").collect()
+
+
 def test_a_quantile_of_many_digits_is_a_value_that_occurs(spark, tmp_path):
     views = [row for key in (1, 2, 3) for row in cart(key, key * 1e15) + cart(key, 1, price=0.01)]
     orders = [{"order_id": key, "session_id": key, "order_at": "2024-06-01"} for key in (1, 2, 3)]

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import sum_or_null
 
+VALUE = "try_multiply(units_added, zeroifnull(price)) AS cart_value"
+"""What a cart row is worth: 0 without a price, and null if it is too large."""
+
 LINE = (
     "session_id",
     "item_name",
     "units_added AS units",
-    "try_multiply(units_added, zeroifnull(price)) AS cart_value",
+    VALUE,
     "price AS price_sum",
     "if(price IS NULL, 0L, 1L) AS priced_rows",
 )

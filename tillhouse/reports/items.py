@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import money_sum, ratio
+from tillhouse.functions.amounts import money_sum, must_fit, ratio
 from tillhouse.functions.text import says
 from tillhouse.functions.times import month_of
+from tillhouse.marts.carts import cart_lines, fold_cart_lines
 from tillhouse.marts.conventions import ALL_REFUND_WORDS
 from tillhouse.marts.skus import sku_table
 from tillhouse.operators.joins import lookup
@@ -31,13 +32,14 @@ def sales_counted_once(shop: Shop) -> DataFrame:
         shop.item_views.filter("item_name IS NOT NULL AND (is_cart_row OR units_removed > 0)")
         .groupBy("session_id", "item_name")
         .agg(
-            F.expr("sum(greatest(units_added, 0) - greatest(units_removed, 0)) AS units"),
+            F.expr("try_sum(greatest(units_added, 0) - greatest(units_removed, 0)) AS units"),
             F.expr("max(price) FILTER (WHERE is_cart_row) AS price"),
         )
-        .filter("units > 0")
+        .filter("units > 0 OR units IS NULL")
     )
     return (
         lookup(kept, buying, "session_id", "inner")
+        .withColumn("units", F.expr(must_fit("units")))
         .groupBy("item_name")
         .agg(
             F.expr("count(*) AS buying_sessions"),
@@ -53,14 +55,14 @@ def cart_funnel(item_views: DataFrame, ordering_sessions: DataFrame) -> DataFram
     """Only cart rows, a small part of all views, are joined to the orders."""
     views = item_views.dropna(subset=["session_id", "item_name"])
     viewed = views.groupBy("item_name").agg(F.count_distinct("session_id").alias("viewing_sessions"))
-    carts = views.filter("is_cart_row").groupBy("session_id", "item_name").agg(F.sum("cart_value").alias("value"))
+    carts = fold_cart_lines(cart_lines(views.filter("is_cart_row")))
     carted = (
         lookup(carts, ordering_sessions.withColumn("ordered", F.lit(True)), "session_id")
         .groupBy("item_name")
         .agg(
             F.count("*").alias("carting_sessions"),
             F.count("ordered").alias("ordering_sessions"),
-            money_sum("if(ordered, 0, value)").alias("abandoned_value"),
+            money_sum(f"if(ordered, 0, {must_fit('cart_value')})").alias("abandoned_value"),
         )
     )
     return (
@@ -83,9 +85,9 @@ def monthly_sales(cart_rows: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(month_of(F.min("order_at_ts")).alias("order_month"))
     )
     return (
-        lookup(cart_rows.filter("item_name IS NOT NULL"), months, "session_id", "inner")
+        lookup(cart_lines(cart_rows).filter("item_name IS NOT NULL"), months, "session_id", "inner")
         .groupBy("order_month", "item_name")
-        .agg(F.sum("units_added").alias("units"), money_sum("cart_value").alias("revenue"))
+        .agg(F.sum("units").alias("units"), money_sum(must_fit("cart_value")).alias("revenue"))
     )
 
 

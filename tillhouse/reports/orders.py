@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import MONEY, money, money_sum, ratio
+from tillhouse.functions.amounts import MONEY, money, money_sum, ratio, sum_or_null
 from tillhouse.functions.text import label, says
 from tillhouse.functions.times import month_of
+from tillhouse.marts.carts import VALUE, cart_lines
 from tillhouse.marts.conventions import ALL_REFUND_WORDS, ORDER_REFUND_WORDS, SKU_REFUND_WORDS
 from tillhouse.marts.orders import order_revenues, order_table
-from tillhouse.marts.skus import version_weights
-from tillhouse.operators.joins import lookup
+from tillhouse.marts.skus import SALES, version_weights
+from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.operators.ordered import credit_to_next
 from tillhouse.operators.totals import totals_by
 from tillhouse.staging.shop import Shop, open_shop, with_text_ids
@@ -62,12 +63,13 @@ def refund_status(orders: DataFrame, returns: DataFrame) -> DataFrame:
 
 def revenue_differences(shop: Shop, orders: DataFrame) -> DataFrame:
     """Work out what each order adds to the item table, and hold that against the order table's ``orders``."""
-    carts = totals_by(shop.cart_rows.select("session_id", "cart_value"), "session_id")
+    carts = cart_lines(shop.cart_rows).groupBy("session_id").agg(F.expr(sum_or_null("cart_value")).alias("cart_value"))
+    weights = version_weights(shop.orders, shop.returns).filter("order_id IS NOT NULL")
     as_items = (
-        lookup(version_weights(shop.orders, shop.returns), carts, "session_id")
+        lookup(weights, carts.withColumn("has_cart", F.lit(True)), "session_id")
         .groupBy("order_id")
         .agg(
-            money_sum("cart_value * (times - times_refunded)").alias("sku_revenue"),
+            money_sum(f"if(has_cart, {SALES['kept_value']}, 0)").alias("sku_revenue"),
             F.expr("count(*) AS order_versions"),
         )
     )
@@ -94,7 +96,9 @@ def allocated_revenue(orders: DataFrame, cart_rows: DataFrame) -> DataFrame:
             "order_id", "session_id", "order_at_ts AS at", "gross_item_revenue AS session_revenue"
         )
     )
-    added = with_text_ids(cart_rows).selectExpr("session_id", "item_view_at AS at", "units_added", "cart_value")
+    # A value that is too large is null here. If its session has an order, that one's own revenue has stopped the job.
+    added = with_text_ids(cart_rows).selectExpr("session_id", "item_view_at AS at", "units_added", VALUE)
+    added = semi_join(added, placed.select("session_id").distinct())
     shares = credit_to_next(added, placed.drop("session_revenue"), "session_id", "at", "order_id")
     return placed.join(shares, "order_id", "left").select(
         "order_id",

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dates import TODAY
-from tillhouse.functions.amounts import money_sum
+from tillhouse.functions.amounts import money, must_fit, sum_or_null
 from tillhouse.functions.times import HOUR, moment, time_slot
+from tillhouse.marts.carts import VALUE
 from tillhouse.operators.joins import union_all
 from tillhouse.staging.shop import with_text_ids
 from tillhouse.streaming.running import Pace, StreamJob
@@ -21,9 +22,10 @@ def cart_activity(cart_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Per session: one row for its cart, with a null ``slot``, and one for each slot of time in which it ordered.
 
     A slot is as long as the grace period, and a cart is open for at least that long. So if any order of a slot falls
-    into the cart's span, the slot's first or last order does, and no other order times need to be kept.
+    into the cart's span, the slot's first or last order does, and no other order times need to be kept. A cart's units
+    or value are null if too large.
     """
-    added = cart_rows.selectExpr("session_id", "item_view_at AS at", "units_added", "cart_value")
+    added = cart_rows.selectExpr("session_id", "item_view_at AS at", "units_added", VALUE)
     placed = orders.selectExpr("session_id", "order_at_ts AS at").withColumn("slot", time_slot("at", GRACE_SECONDS))
     return (
         union_all([added, placed])
@@ -32,8 +34,8 @@ def cart_activity(cart_rows: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
-            F.sum("units_added").alias("units"),
-            money_sum("cart_value").alias("cart_value"),
+            F.try_sum("units_added").alias("units"),
+            F.expr(sum_or_null("cart_value", rows="units_added")).alias("cart_value"),
         )
     )
 
@@ -74,4 +76,5 @@ def stream_abandoned_carts(
 
     job.on_each_batch(cart_activity(job.shop.cart_rows, job.shop.orders), store)
     overdue = carts.read().filter(F.expr(f"last_added_at + {_GRACE}") < moment(today + timedelta(days=1)))
-    return with_text_ids(overdue).withColumn("units", F.col("units").cast("long"))
+    amounts = {"units": F.expr(must_fit("units")).cast("long"), "cart_value": money(must_fit("cart_value"))}
+    return with_text_ids(overdue).withColumns(amounts)
