@@ -2,6 +2,7 @@ import math
 import re
 import textwrap
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -67,30 +68,47 @@ def test_a_licence_file_is_known_in_any_layout_and_by_its_first_licence(spark):
     assert [(row.license, row.other_licenses) for row in found] == [row[1:] for row in expected]
 
 
-def test_scores_match_dense_cosines_over_all_lines(spark):
+def by_plain_tf_idf(texts):
+    """The score of each one-paragraph text, with every word weighed by the number of texts that have it."""
+
     def terms(text):
         return re.findall(r"[^\W_]+", text.lower())
 
-    edited = [" ".join([*text.split()[n % 3 :], *["extra"] * (n % 4)]) for n, (_, text) in enumerate(NOTICES[:-2])]
-    texts = [*edited, *(text for (text,) in sample_rows("documents", "text")[:200])]
     files_with = Counter(term for text in texts for term in set(terms(text)))
-    known = {term for _, text in NOTICES for term in terms(text)}
 
     def unit_vector(text):
         def idf(files):
             return 1 + math.log((len(texts) + 1) / (files + 1))
 
-        counts = Counter(term for term in terms(text) if term in known)
-        weights = {term: (1 + math.log(count)) * idf(files_with[term]) for term, count in counts.items()}
-        length = math.hypot(*weights.values(), *[idf(1)] * (len(terms(text)) - counts.total()))
+        weights = {term: (1 + math.log(count)) * idf(files_with[term]) for term, count in Counter(terms(text)).items()}
+        length = math.hypot(*weights.values())
         return {term: weight / length for term, weight in weights.items()}
 
     templates = [unit_vector(text) for _, text in NOTICES]
 
+    @cache
     def best(text):
         passages = map(unit_vector, {text, *text.split("\n")})
         cosine = max(sum(one[term] * other.get(term, 0) for term in one) for one in passages for other in templates)
         return pytest.approx(cosine) if cosine >= 0.7 else None
 
+    return list(map(best, texts))
+
+
+def test_scores_match_dense_cosines_over_all_lines(spark):
+    edited = [" ".join([*text.split()[n % 3 :], *["extra"] * (n % 4)]) for n, (_, text) in enumerate(NOTICES[:-2])]
+    texts = [*edited, *(text for (text,) in sample_rows("documents", "text")[:200])]
+    found = scan_licenses(frame(spark, ((f"{number:04}", text) for number, text in enumerate(texts)), FILES))
+    assert [score for _, score in tuples(found, "path", "license_score")] == by_plain_tf_idf(texts)
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_a_reworded_notice_keeps_its_licence_as_the_corpus_grows(spark, copies):
+    # Made up for the test. No template has the word 'project', but many of the files do.
+    texts = ["This project is licensed under the MIT License."]
+    texts += ["This work is licensed under the MIT License.", "This is the project.", "The work is under way."] * 6
+    texts *= copies
     found = scan_licenses(frame(spark, ((f"{number:04}", text) for number, text in enumerate(texts)), FILES))
-    assert [score for _, score in tuples(found, "path", "license_score")] == list(map(best, texts))
+    rows = tuples(found, "path", "license", "license_score")
+    assert rows[0][1] == "MIT"
+    assert [score for *_, score in rows] == by_plain_tf_idf(texts)

@@ -46,7 +46,8 @@ def scan_licenses(
     """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates may have {MAX_TEMPLATE_CHARS} characters at most")
-    declared = _declared(files, _template_vectors(files, templates), min_cosine)
+    rarity = _rarity(files)
+    declared = _declared(files, rarity, _template_vectors(rarity, templates), min_cosine)
     rows = materialize(keyed(files, whole_row(emptied="text"), _directory(F.col("path")).alias("directory"), key=_KEY))
     inherited = _inherited(rows.select("directory").dropna().distinct(), declared)
     rows = lookup(lookup(rows, declared, _KEY, nulls_match=True), inherited, "directory")
@@ -67,18 +68,24 @@ def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     return materialize(terms.groupBy("template", "license", "term").count().coalesce(1))
 
 
-def _template_vectors(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _rarity(files: DataFrame) -> DataFrame:
+    """A row per term of the files, with its ``idf`` and the number of ``files`` that have it. Too large to collect."""
+    present = F.array_append(F.array_distinct(terms_of("text")), _EVERY_FILE)
+    frequencies = files.select(F.explode_outer(present).alias("term")).groupBy("term")
+    frequencies = materialize(frequencies.agg(F.count("*").alias("files")))
+    return frequencies.withColumn("idf", _idf(F.col("files"), _file_count(frequencies)))
+
+
+def _file_count(frequencies: DataFrame) -> int:
+    return sum(row.files for row in frequencies.filter(F.col("term") == _EVERY_FILE).collect())
+
+
+def _template_vectors(rarity: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """A row per template and term, with the term's ``idf`` over all files and its ``weight`` in the unit vector."""
-    terms = _template_terms(files.sparkSession, templates)
-    vocabulary = [term for (term,) in terms.select("term").distinct().collect()]
-    present = F.array_distinct(F.filter(terms_of("text"), lambda term: term.isin(vocabulary)))
-    frequencies = files.select(F.explode_outer(F.array_append(present, _EVERY_FILE)).alias("term")).groupBy("term")
-    frequencies = materialize(frequencies.agg(F.count("*").alias("files")).coalesce(1))
-
-    total = sum(row.files for row in frequencies.filter(F.col("term") == _EVERY_FILE).collect())
-    weighed = terms.join(F.broadcast(frequencies), "term", "left").withColumns(
-        {"idf": _idf(F.coalesce("files", F.lit(0)), total), "foreign_idf": _idf(F.lit(1), total)}
-    )
+    terms = _template_terms(rarity.sparkSession, templates)
+    known = rarity.join(F.broadcast(terms), "term", "left_semi")
+    idf = F.coalesce("idf", _idf(F.lit(0), _file_count(rarity)))
+    weighed = terms.join(F.broadcast(known), "term", "left").withColumn("idf", idf)
     weight = _weight(F.col("count"))
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
     return materialize(weighed.withColumn("weight", weight / length).coalesce(1))
@@ -100,8 +107,8 @@ def _telling_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
     return [term for (term,) in telling.select("term").distinct().collect()]
 
 
-def _passages(files: DataFrame, telling: list[str], vocabulary: list[str]) -> DataFrame:
-    """The passages with a telling term: their ``terms`` that templates know, and the count of ``foreign`` ones.
+def _passages(files: DataFrame, telling: list[str]) -> DataFrame:
+    """The passages with a telling term, each with all its ``terms``.
 
     ``place`` numbers them in the order of their file, and is null for a licence file's whole text.
     """
@@ -109,34 +116,29 @@ def _passages(files: DataFrame, telling: list[str], vocabulary: list[str]) -> Da
     def is_telling(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(telling))
 
-    def split(terms: Column, place: Column) -> Column:
-        def described(known: Column) -> Column:
-            foreign = F.size(terms) - F.size(known)
-            return F.struct(known.alias("terms"), foreign.alias("foreign"), place.alias("place"))
-
-        return let(F.filter(terms, lambda term: term.isin(vocabulary)), described)
+    def placed(terms: Column, place: Column) -> Column:
+        return F.struct(terms.alias("terms"), place.alias("place"))
 
     # A line without letters or digits, such as a bare comment sign, parts paragraphs.
     paragraphs = F.split("text", r"\n[^\p{L}\p{N}\n]*+\n")
     parts = F.flatten(F.transform(paragraphs, lambda paragraph: F.array_prepend(F.split(paragraph, "\n"), paragraph)))
     passages = F.filter(F.transform(F.array_distinct(parts), lambda passage: terms_of(passage)), is_telling)
-    whole = F.when(F.col("path").rlike(_LICENSE_FILE), let(terms_of("text"), lambda terms: split(terms, F.lit(None))))
-    found = F.when(is_telling(terms_of("text")), F.concat(F.transform(passages, split), F.array(whole)))
+    whole = F.when(F.col("path").rlike(_LICENSE_FILE), placed(terms_of("text"), F.lit(None)))
+    found = F.when(is_telling(terms_of("text")), F.concat(F.transform(passages, placed), F.array(whole)))
     rows = keyed(files, "text", key=_KEY).select(*_KEY, F.inline_outer(found)).filter("terms IS NOT NULL")
-    return materialize(rows.withColumn("passage", F.xxhash64("terms", "foreign")))
+    return materialize(rows.withColumn("passage", F.xxhash64("terms")))
 
 
-def _declared(files: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+def _declared(files: DataFrame, rarity: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The key of each file that states a licence, with that ``license``, its ``cosine`` and the ``others``."""
-    rarity = vectors.select("term", "idf", "foreign_idf").distinct()
-    passages = _passages(files, _telling_terms(vectors, min_cosine), [row.term for row in rarity.collect()])
+    passages = _passages(files, _telling_terms(vectors, min_cosine))
 
     # A notice that a million files share is scored once.
-    terms = passages.select("passage", "foreign", "terms").distinct().withColumn("term", F.explode("terms"))
-    counted = terms.groupBy("passage", "foreign", "term").count().join(F.broadcast(rarity), "term")
-    # Words that no template has only lengthen the vector. Each is taken to be as rare as a word can be.
+    terms = passages.select("passage", "terms").distinct().withColumn("term", F.explode("terms"))
+    counted = lookup(terms.groupBy("passage", "term").count(), rarity.select("term", "idf"), "term", "inner")
+    # Words that no template has only lengthen the vector, each by its own weight.
     weight = _weight(F.col("count"))
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("passage")) + F.col("foreign") * F.col("foreign_idf") ** 2)
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("passage")))
     cosines = (
         counted.select("passage", "term", (weight / length).alias("share"))
         .join(F.broadcast(vectors.select("term", "template", "license", "weight")), "term")
