@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 
+import duckdb
 import pytest
 
 from tests.support import components_of, database, deliver, tuples, walk_shares
@@ -125,14 +126,37 @@ def test_a_match_does_not_depend_on_a_smaller_account_in_the_same_block(spark, t
     assert tuples(found, "client_id", "matched_client_id", "person_id") == [("c", "b", "b"), ("d", "c", "b")]
 
 
-def test_a_crowd_of_different_streets_is_split_and_its_true_matches_are_found(spark, tmp_path):
+def by_scoring_every_pair(orders):
+    """The matches among accounts of one name whose addresses all differ in the same word."""
+    addresses = [" ".join(re.findall(r"\w+", typed["shipping_address"].lower())) for _, typed in orders]
+    query = """WITH typed AS (SELECT unnest(?) AS client, unnest(?) AS address)
+               SELECT a.client, b.client FROM typed a JOIN typed b ON a.client > b.client
+               WHERE 5 * levenshtein(a.address, b.address) <= 2 * greatest(length(a.address), length(b.address))
+               ORDER BY ALL"""
+    return duckdb.execute(query, [[client for client, _ in orders], addresses]).fetchall()
+
+
+@pytest.mark.parametrize("crowd", [0, 250])
+def test_the_same_pairs_match_with_and_without_a_crowd(spark, tmp_path, crowd):
+    draw = random.Random(1)
+    roads = {f"x{key:03}": "".join(draw.choices("cfgjkqsvwxyz", k=30)) for key in range(crowd)}
+    roads |= {"a": "Northumberland", "b": "Nortumberlnd"}
+    orders = [(key, {"client_name": "Ann Lee", "shipping_address": f"12 {road} Road"}) for key, road in roads.items()]
+    found = tuples(client_fuzzy_match(spark, shop_of(tmp_path, orders)), "client_id", "matched_client_id", "person_id")
+    assert ("b", "a", "a") in found
+    assert [row[:2] for row in found] == by_scoring_every_pair(orders)
+
+
+def test_a_crowd_of_different_streets_gives_every_pair_that_reaches_the_score(spark, tmp_path):
     draw = random.Random(1)
     roads = {f"{key:04}": "".join(draw.choices("bcdfghjklmnpqrstvw", k=12)) for key in range(3000)}
     roads |= {"a": "Maple", "b": "Mapel", "c": ""}
     addresses = {key: f"12 {road} Long Road" for key, road in roads.items()}
     orders = [(key, {"client_name": "Ann Lee", "shipping_address": address}) for key, address in addresses.items()]
     found = client_fuzzy_match(spark, shop_of(tmp_path, orders))
-    assert tuples(found, "client_id", "matched_client_id") == [("b", "a"), ("c", "a"), ("c", "b")]
+    pairs = tuples(found, "client_id", "matched_client_id")
+    assert [pair for pair in pairs if pair[1].isalpha()] == [("b", "a"), ("c", "a"), ("c", "b")]
+    assert pairs == by_scoring_every_pair(orders)
 
 
 def test_an_abbreviation_is_matched_inside_a_crowd(spark, tmp_path):
@@ -141,7 +165,9 @@ def test_an_abbreviation_is_matched_inside_a_crowd(spark, tmp_path):
     kinds |= dict(zip("abcdef", ["Road", "Rd.", "Ave", "Avenue", "Boulevard", "Blvd"]))
     orders = [(key, {"client_name": "Ann Lee", "shipping_address": f"12 Maple {kind}"}) for key, kind in kinds.items()]
     found = client_fuzzy_match(spark, shop_of(tmp_path, orders))
-    assert tuples(found, "client_id", "matched_client_id") == [("b", "a"), ("d", "c"), ("f", "e")]
+    pairs = tuples(found, "client_id", "matched_client_id")
+    assert {("b", "a"), ("d", "c"), ("f", "e")} <= set(pairs)
+    assert pairs == by_scoring_every_pair(orders)
 
 
 def test_a_crowd_of_equal_accounts_gives_one_match_each(spark, tmp_path):

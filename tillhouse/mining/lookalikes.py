@@ -19,7 +19,6 @@ from tillhouse.staging.shop import open_shop
 from tillhouse.storage.scratch import materialize
 
 MIN_SCORE = 0.8
-CROWDED_BLOCK = 200
 
 _PROFILE = "struct(client_id, name, address)"
 
@@ -33,8 +32,8 @@ _PLAIN_LETTERS = {
 _ADDRESS_HASH = "aggregate(address_words, 0L, (hash, word) -> hash ^ xxhash64(word))"
 _ADDRESS_SPELLINGS = """array_append(
     transform(filter(address_words, word -> size(address_words) > 2 AND word NOT RLIKE '[0-9]'),
-              word -> struct(address_hash ^ xxhash64(word) AS place, word AS left_out)),
-    struct(address_hash AS place, '' AS left_out))"""
+              word -> address_hash ^ xxhash64(word)),
+    address_hash)"""
 
 
 def _spellings(text: str) -> str:
@@ -43,13 +42,6 @@ def _spellings(text: str) -> str:
     return f"array_distinct(transform(sequence(0, length({text})), {without_a_letter}))"
 
 
-def _abbreviations(word: str) -> str:
-    """SQL for the hashes of a word's likely short forms: its start ('ave'), ends ('rd') or consonants ('blvd')."""
-    starts = ", ".join(f"xxhash64(left({word}, {letters}))" for letters in (2, 3, 4))
-    consonants = f"left({word}, 1) || translate(substr({word}, 2), 'aeiou', '')"
-    return f"array_union(array({starts}, xxhash64(left({word}, 1) || right({word}, 1))), {_spellings(consonants)})"
-
-
 def plain_words(text: str) -> Column:
     """The distinct words of a text in their order, in lower case and without accents."""
     plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS) + "'’", "".join(_PLAIN_LETTERS.values()))
@@ -70,29 +62,25 @@ def profiles(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 def near_profiles(distinct: DataFrame) -> DataFrame:
     """Each of some different profiles with every ``other`` of a smaller account that shares a spelling with it.
 
-    Names are respelled only where an address is shared. A crowded block, such as one name at number 1 of ever new
-    streets, is split by a finer key: there the words in which two addresses differ must be within a typo of each other,
-    or one address must abbreviate or lack the word.
+    Names are respelled only where an address is shared. A pair that shares several spellings may come several times.
+
+    A block is paired in full however crowded it is, with the work dealt over many tasks. The score can allow as many
+    edits as the differing word has letters, so a finer key on that word would lose matches.
     """
     addressed = materialize(
         distinct.selectExpr("*", "split(address, ' ') AS address_words", f"{_ADDRESS_HASH} AS address_hash").selectExpr(
-            *distinct.columns, f"inline({_ADDRESS_SPELLINGS})"
+            *distinct.columns, f"explode({_ADDRESS_SPELLINGS}) AS place"
         )
     )
     block = ["place", "spelling"]
     spelled = _shared(addressed, "place").selectExpr("*", f"explode({_spellings('name')}) AS spelling")
-    sizes = spelled.groupBy(*block).count().filter("count > 1")
-    spelled = materialize(lookup(spelled, sizes, block, "inner"))
+    # Equal names meet under their full spelling, so a shorter one is needed only where it joins different names.
+    is_needed = "min(client_id) < max(client_id) AND (min(name) < max(name) OR spelling = xxhash64(min(name)))"
+    blocks = spelled.groupBy(*block).agg(F.expr(is_needed).alias("is_needed"))
+    spelled = materialize(semi_join(spelled, blocks.filter("is_needed").select(*block)))
 
-    # A short form meets only the word that is spelled so, not all that share it. Its hash is inverted to keep it apart.
-    is_split, typos = f"count > {CROWDED_BLOCK} AND left_out <> ''", _spellings("left_out")
-    asked = f"if({is_split}, concat({typos}, transform({_abbreviations('left_out')}, hash -> ~hash)), array())"
-    offered = f"if({is_split}, array_append({typos}, ~xxhash64(left_out)), array(0L))"
-    asking = spelled.selectExpr(*block, f"{_PROFILE} AS one", f"explode(array_append({asked}, 0L)) AS part")
-    others = spelled.selectExpr(*block, f"{_PROFILE} AS another", f"explode({offered}) AS part")
-    met = salted_join(asking, others, [*block, "part"]).filter("one.client_id <> another.client_id")
-    in_order = met.selectExpr("greatest(one, another) AS larger", "least(one, another) AS other").distinct()
-    return in_order.select("larger.*", "other")
+    met = salted_join(spelled, spelled.selectExpr(*block, f"{_PROFILE} AS other"), block)
+    return met.filter("client_id > other.client_id").select(*distinct.columns, "other")
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
@@ -123,7 +111,7 @@ def lookalike_pairs(accounts: DataFrame, min_score: float = MIN_SCORE) -> DataFr
         "(name_similarity + address_similarity) / 2 AS score",
     )
     order = [F.desc("score"), "name", "matched_name", "address", "matched_address"]
-    return first_per_key(scored, ["client_id", "matched_client_id"], order).filter(f"score >= {min_score}")
+    return first_per_key(scored.filter(f"score >= {min_score}"), ["client_id", "matched_client_id"], order)
 
 
 def client_fuzzy_match(spark: SparkSession, source_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
