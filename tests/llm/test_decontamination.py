@@ -20,7 +20,7 @@ def by_sliding_every_window(text, items):
         for start in range(len(tokens) - window + 1 if window >= 8 else 0):
             for offset in range(len(wanted) - window + 1):
                 changed = sum(a != b for a, b in zip(tokens[start : start + window], wanted[offset:]))
-                if changed <= (2 if window == 13 else 0):
+                if changed <= {13: 2, 12: 1, 11: 1}.get(window, 0):
                     covered.update(range(start, start + window))
                     found.add(item_id)
     return bool(found), len(covered), min(found, default=None)
@@ -49,6 +49,19 @@ def test_any_two_words_may_be_replaced_but_not_three(spark):
     assert [changes[doc_id] for (doc_id,) in tuples(kept, "doc_id")] == list(combinations(range(13), 3))
 
 
+@pytest.mark.parametrize("crowded_seed", [500, 0])
+def test_any_one_word_of_a_longer_short_item_may_be_replaced_but_not_two(spark, monkeypatch, crowded_seed):
+    monkeypatch.setattr("tillhouse.llm.decontamination.CROWDED_SEED", crowded_seed)
+    # Items and altered copies are made up for the test.
+    items = {length: words(length, length) for length in (10, 11, 12)}
+    cases = [(length, change) for length in items for n in range(3) for change in combinations(range(length), n)]
+    texts = [" ".join("other" if at in change else word for at, word in enumerate(items[n])) for n, change in cases]
+    benchmark = frame(spark, [(length, " ".join(item)) for length, item in items.items()], ITEMS)
+    found = flag_contamination(frame(spark, enumerate(texts)), benchmark).filter("contaminated")
+    expected = [(doc_id, n, n) for doc_id, (n, change) in enumerate(cases) if len(change) <= (n >= 11)]
+    assert tuples(found, "doc_id", "n_overlap_tokens", "first_item_id") == expected
+
+
 def test_rows_are_judged_by_their_own_whole_text(spark):
     leak = " ".join(words(1, 20))
     rows = [(1, "clean"), (1, leak), (None, "clean"), (None, leak), (2, "clean"), (2, "clean")]
@@ -80,3 +93,8 @@ def test_the_sample_has_just_its_verbatim_leaks_flagged(spark, sample):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         Overlap(masks=("1111111", "1110010111"))
+
+
+def test_masks_that_could_miss_a_changed_short_item_are_refused():
+    with pytest.raises(ValueError, match="would miss"):
+        Overlap(min_inexact_tokens=10)

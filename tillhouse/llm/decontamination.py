@@ -32,22 +32,33 @@ def _ones(mask: str) -> list[int]:
 class Overlap:
     """What counts as a leak: ``window`` consecutive tokens of an item, of which up to ``substitutions`` were replaced.
 
-    An item shorter than the window must occur whole and unchanged. One of fewer than ``min_tokens`` cannot be told from
-    chance and matches nothing. Masks that could miss such an overlap are refused.
+    An item shorter than the window must occur whole: from ``min_inexact_tokens`` on, one of its tokens may be replaced,
+    and below that none. One of fewer than ``min_tokens`` cannot be told from chance and matches nothing. Masks that
+    could miss such an overlap are refused.
     """
 
     window: int = 13
     substitutions: int = 2
     min_tokens: int = 8
     masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
+    min_inexact_tokens: int = 11
 
     def __post_init__(self) -> None:
         if not 0 < self.min_tokens <= self.window <= 32:
             raise ValueError("min_tokens and window must be in this order and between 1 and 32")
-        every_change = combinations(range(self.window), self.substitutions)
-        if not self._is_hit(self.min_tokens, ()) or not all(self._is_hit(self.window, at) for at in every_change):
+        if not all(self._is_hit(length, at) for length in self.allowed for at in self.changes(length)):
             raise ValueError("these masks would miss some overlaps")
 
+    @property
+    def allowed(self) -> dict[int, int]:
+        """For each length that an overlap can have, how many of its tokens may be replaced."""
+        short, one = range(self.min_tokens, self.window), min(1, self.substitutions)
+        return {n: one if n >= self.min_inexact_tokens else 0 for n in short} | {self.window: self.substitutions}
+
+    def changes(self, length: int) -> list[tuple[int, ...]]:
+        """Every choice of as many places as may be replaced in an overlap of this length."""
+        return list(combinations(range(length), self.allowed[length]))
+
     @property
     def reach(self) -> int:
         """How far before a hit its window can start."""
@@ -180,14 +191,13 @@ def _compared(pairs: DataFrame, overlap: Overlap) -> DataFrame:
     return (
         _windows(pairs.withColumn("differences", F.expr(differences)))
         .filter("back <= in_item.before AND window - back <= in_item.onwards")
-        .filter(f"bit_count({in_window}) <= if(window = {overlap.window}, {overlap.substitutions}, 0)")
+        .filter(F.expr(f"bit_count({in_window})") <= _by_window(overlap.allowed))
     )
 
 
 def _variants(seeds: DataFrame, overlap: Overlap) -> DataFrame:
     """One hash for each window over a seed and each way of blanking as many of its tokens as may differ."""
-    choices = [sum(1 << place for place in at) for at in combinations(range(overlap.window), overlap.substitutions)]
-    blanks = F.when(F.col("window") == overlap.window, F.lit(choices)).otherwise(F.lit([0]))
+    blanks = _by_window({n: [sum(1 << place for place in at) for at in overlap.changes(n)] for n in overlap.allowed})
     tokens = ", ".join(
         f"if({place} < window AND blanks & {1 << place}L = 0, around.tokens[{overlap.reach + place} - back], 0L)"
         for place in range(overlap.window)
@@ -196,6 +206,11 @@ def _variants(seeds: DataFrame, overlap: Overlap) -> DataFrame:
     return windows.withColumn("variant", F.expr(f"xxhash64(window, {tokens})")).drop("around", "blanks", "seed")
 
 
+def _by_window(values: dict) -> Column:
+    """The value for the length of a row's ``window``."""
+    return F.coalesce(*(F.when(F.col("window") == length, F.lit(value)) for length, value in values.items()))
+
+
 def _windows(seeds: DataFrame) -> DataFrame:
     """A row for each distance ``back`` from the seed at which a whole window of its text starts."""
     starts = seeds.withColumn("back", F.expr("explode(sequence(0, around.before))"))
