@@ -1,4 +1,6 @@
+import cProfile
 import os
+import pstats
 import random
 from hashlib import sha256
 from pathlib import Path
@@ -10,9 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, frame, sample_rows
+from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows
 from tests.support import tuples
-from tillhouse.llm.bpe import decode, encode, load_model
+from tillhouse.llm.bpe import BytePairModel, decode, encode, load_model
 from tillhouse.llm.queries import TOKENIZER_FILE, bpe_round_trip, load_tokenizer
 
 
@@ -61,6 +63,63 @@ def test_every_character_is_split_off_as_the_library_does(model, library):
     assert [text[0] for text, ids, expected in zip(texts, found, ids_of(library, texts)) if ids != expected] == []
 
 
+def test_a_round_trip_passes_through_python_once(spark, sample, capsys):
+    bpe_round_trip(spark, sample).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("encoded(") == plan.count("decoded(") == 1
+
+
+def test_digests_of_odd_texts_are_those_of_their_ids_and_decoded_text(spark, tmp_path, model, library):
+    texts = frame(spark, enumerate(ODD_TEXTS))
+    both = texts.select("doc_id", decode(encode(F.col("text"), model), model, keep_ids=True).alias("both"))
+    expected = [(row, ids, ODD_TEXTS[row] or "") for row, ids in enumerate(ids_of(library, ODD_TEXTS))]
+    assert tuples(both.select("doc_id", "both.*")) == expected
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(bpe_round_trip(spark, tmp_path)) == [
+        (row, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest())
+        for row, ids, text in expected
+    ]
+
+
+def test_python_does_no_work_per_text_or_word(model):
+    def calls(copies):
+        texts = pa.array([prose(1), "Où est l'été? It's 42°."] * copies, pa.binary())
+        with cProfile.Profile() as profile:
+            model.decode_batch(model.encode_batch(texts))
+        return pstats.Stats(profile).total_calls
+
+    calls(1)
+    assert calls(1000) < calls(1) + 100
+
+
+def test_words_of_an_earlier_batch_are_not_merged_again(model, library, monkeypatch):
+    merge, merged = BytePairModel._merge, []
+
+    def watched(self, symbols, is_last):
+        merged.append(len(symbols))
+        return merge(self, symbols, is_last)
+
+    monkeypatch.setattr(BytePairModel, "_merge", watched)
+    texts = ["one two two", "one two three"]
+    found = [ids[0].as_py() for ids in model.encode_batches(pa.array([text], pa.binary()) for text in texts)]
+    assert found == ids_of(library, texts) and merged == [len("one two"), len(" three")]
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_forgetting_words_changes_no_ids(model, library, monkeypatch, kind):
+    monkeypatch.setattr("tillhouse.llm.bpe._BYTES_REMEMBERED", 2000)
+    texts = [*(prose(seed % 7, 2) for seed in range(20)), *ODD_TEXTS, "<|endof", "text|> it'", "s <|endoftext|>'s"] * 2
+    batches = (pa.array(texts, kind)[at : at + 4] for at in range(0, len(texts), 4))
+    assert [ids for batch in model.encode_batches(batches) for ids in batch.to_pylist()] == ids_of(library, texts)
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(model, library):
+    # Corrupted text, made up for this test.
+    texts = [b"caf\xc3", b"\xa9 ok", b"\xed\xa0\x80 \xf4\x90\x80\x80\xff", b"fine"]
+    expected = ids_of(library, [text.decode(errors="replace") for text in texts])
+    assert model.encode_batch(pa.array(texts)).to_pylist() == expected
+
+
 def test_broken_id_lists_decode_as_the_library_does(spark, model, library):
     chance = random.Random(0)
     lists = [[], [60_000, 13], *([chance.randrange(300) for _ in range(20)] for _ in range(50))]

@@ -1,33 +1,32 @@
 """Byte-level BPE encoding and decoding, with merge rounds batched in NumPy.
 
-A task splits its texts into words and keeps the distinct ones. Their symbols lie in one flat array. In each round every
-word merges its lowest-ranked pair, the ranks of the new pairs are found by binary search over the sorted pair keys, and
-finished words leave the array. Nothing is shuffled.
+A task splits its texts into words and keeps the distinct ones that it has not encoded yet. Their symbols lie in one
+flat array. In each round every word merges its lowest-ranked pair, the ranks of the new pairs are looked up among the
+sorted pair keys, and finished words leave the array. Nothing is shuffled.
 """
 
 import json
-import sys
-import unicodedata
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import in_portions, lengths_of, offsets_of
-
-# The word pattern that byte-level tokenizer files imply.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillhouse.llm.byte_words import character_kinds, word_starts
 
 _NO_MERGE = np.iinfo(np.int32).max
 _BYTES_AT_ONCE = 4 << 20
 _IDS_AT_ONCE = 1 << 20
+_BYTES_REMEMBERED = 4 << 20
+_SLOT_BITS = 20
 
 
 @dataclass(frozen=True, eq=False, repr=False)
@@ -45,51 +44,54 @@ class BytePairModel:
     token_bytes: pa.BinaryArray
     """The bytes of each id, and last an empty entry for unknown ids."""
     added: Mapping[str, int]
-    too_new: frozenset[str]
+    kinds: np.ndarray
+    """The ``character_kinds`` by which texts are split into words."""
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the texts, which are given as UTF-8 bytes."""
-        split = self._splitter()
-        each_text = [pa.array(split((text.as_py() or b"").decode(errors="replace")), pa.string()) for text in texts]
-        words = pa.concat_arrays(each_text).dictionary_encode()
-        each_word = self._encode_words(words.dictionary).take(words.indices)
-        word_offsets = offsets_of(np.array([len(text) for text in each_text]))
-        return pa.ListArray.from_arrays(each_word.offsets.take(word_offsets), each_word.values)
+        return next(self.encode_batches([texts]))
+
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """``encode_batch`` for each batch. Words that recur from batch to batch are merged only once."""
+        known = _KnownWords(self._encode_words)
+        for texts in batches:
+            words, first_words = self._split(texts)
+            each_word = known.ids_of(words)
+            yield pa.ListArray.from_arrays(each_word.offsets.take(first_words), each_word.values)
 
     def decode_batch(self, id_lists: pa.Array) -> pa.StringArray:
         """The text of each list of ids."""
         unknown = len(self.token_bytes) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        tokens = self.token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(lengths_of(id_lists)), tokens), b"")
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
-
-    def _splitter(self) -> Callable[[str], list[str]]:
-        usual = regex.compile(WORD_PATTERN)
-        longest_first = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
-        around_added = regex.compile(f"({longest_first})").split
-
-        def split(text: str) -> list[str]:
-            words_in = usual.findall
-            if not text.isascii() and (too_new := "".join(self.too_new.intersection(text))):
-                words_in = regex.compile(_pattern_without(too_new)).findall
-            if not any(token in text for token in self.added):
-                return words_in(text)
-            parts = ([part] if part in self.added else words_in(part) for part in around_added(text))
-            return [word for part in parts for word in part]
-
-        return split
-
-    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        offsets = offsets_of(lengths_of(words))
-        data = np.frombuffer(words.buffers()[2] or b"", np.uint8, offsets[-1])
+        data, offsets = _laid_out(self.token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        return _as_text(_cut(data, offsets[offsets_of(lengths_of(id_lists))]))
+
+    def _split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The words of all texts, and the number of each text's first word followed by their total."""
+        data, bounds = _laid_out(_as_text(texts.fill_null(b"")))
+        added = self._added_spans(data.tobytes(), bounds)
+        starts = word_starts(data, np.append(bounds, np.array(added, bounds.dtype)), self.kinds)
+        for start, end in added:
+            starts[start + 1 : end] = False
+        offsets = np.flatnonzero(starts)
+        return _cut(data, offsets), np.searchsorted(offsets, bounds)
+
+    def _added_spans(self, data: bytes, bounds: np.ndarray) -> list[tuple[int, int]]:
+        present = [token for token in map(str.encode, self.added) if token in data]
+        if not present:
+            return []
+        longest_first = re.compile(b"|".join(map(re.escape, sorted(present, key=len, reverse=True))))
+        return [found.span() for ends in pairwise(bounds.tolist()) for found in longest_first.finditer(data, *ends)]
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        data, offsets = _laid_out(words)
         # No merge spans two bytes that never meet inside a token. Cutting there keeps a very long word to few rounds.
         is_last = ~self.ever_merged[data, np.roll(data, -1)]
         is_last[offsets[1:] - 1] = True
 
         ids = self._merge(self.id_of_byte[data], is_last)
         for token, number in self.added.items():
-            if (word := words.index(token).as_py()) >= 0:
+            if (word := words.index(token.encode()).as_py()) >= 0:
                 ids[offsets[word] : offsets[word + 1]] = -1
                 ids[offsets[word]] = number
         return pa.ListArray.from_arrays(offsets_of(ids >= 0)[offsets].astype(np.int32), ids[ids >= 0])
@@ -121,8 +123,38 @@ class BytePairModel:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)
+        found = self._key_in_slot.take(_slot(keys))
+        shared = np.flatnonzero(found < 0)
+        found[shared] = np.searchsorted(self.pair_keys, keys[shared])
+        return np.where(self.pair_keys.take(found) == keys, self.pair_ranks.take(found), _NO_MERGE)
+
+    @cached_property
+    def _key_in_slot(self) -> np.ndarray:
+        """For each hash slot, the place of the only pair key that can lie there; -1 if a binary search must tell."""
+        slots, first, counts = np.unique(_slot(self.pair_keys), return_index=True, return_counts=True)
+        places = np.full(1 << _SLOT_BITS, len(self.pair_keys) - 1, np.int32)
+        places[slots] = np.where(counts == 1, first, -1)
+        return places
+
+
+class _KnownWords:
+    """The ids of the words that a task has met. When they outgrow their allowance, only those in use again stay."""
+
+    def __init__(self, encode_words: Callable[[pa.BinaryArray], pa.ListArray]):
+        self._encode_words = encode_words
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
+        # A dictionary lists its values as they first occur, so the known words keep their numbers.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, numbers = numbered.dictionary, numbered.indices[known:]
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        each_word = self._ids.take(numbers)
+        if self._words.nbytes + self._ids.nbytes > _BYTES_REMEMBERED:
+            recurs = np.bincount(numbered.indices.to_numpy()) > 1
+            self._words, self._ids = self._words.filter(recurs), self._ids.filter(recurs)
+        return each_word
 
 
 def load_model(path: str | Path) -> BytePairModel:
@@ -150,7 +182,7 @@ def load_model(path: str | Path) -> BytePairModel:
         ever_merged=ever_merged,
         token_bytes=pa.array(token_bytes, pa.binary()),
         added=added,
-        too_new=_too_new_characters(),
+        kinds=character_kinds(),
     )
 
 
@@ -163,21 +195,24 @@ def encode(text: Column, model: BytePairModel) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(model.encode_batch, in_portions(batches, _BYTES_AT_ONCE))
+        yield from model.encode_batches(in_portions(batches, _BYTES_AT_ONCE))
 
     # The mark keeps the optimiser from copying the call into every expression that uses its result.
     return encoded.asNondeterministic()(text.cast("binary"))
 
 
-def decode(ids: Column, model: BytePairModel) -> Column:
+def decode(ids: Column, model: BytePairModel, keep_ids: bool = False) -> Column:
     """The text of an array of token ids, special tokens included. A null array gives the empty text.
 
-    Null and unknown ids are skipped, and bytes that do not form UTF-8 become U+FFFD.
+    Null and unknown ids are skipped, and bytes that do not form UTF-8 become U+FFFD. With ``keep_ids`` the result is a
+    struct of the ``ids`` and their ``text``. Called straight on ``encode``, both then run in one Python worker.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("ids array<int>, text string" if keep_ids else "string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(model.decode_batch, in_portions(batches, _IDS_AT_ONCE))
+        for id_lists in in_portions(batches, _IDS_AT_ONCE):
+            texts = model.decode_batch(id_lists)
+            yield pa.StructArray.from_arrays([id_lists, texts], ["ids", "text"]) if keep_ids else texts
 
     return decoded(ids)
 
@@ -188,16 +223,30 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
     return places[(places - run_start) & 1 == 0]
 
 
-def _too_new_characters() -> frozenset[str]:
-    """Letters and digits that joined Unicode so recently that the ``tokenizers`` library splits them off as symbols."""
-    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    return frozenset(one for one in known if unicodedata.category(one) == "Cn" and len(split(f"!{one}")) == 1)
+def _slot(keys: np.ndarray) -> np.ndarray:
+    """A multiplicative hash of pair keys."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _laid_out(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings without nulls, end to end, and where each starts followed by their total."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes between each offset and the next, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _pattern_without(characters: str) -> str:
-    """The word pattern, with some characters not counting as letters or digits."""
-    return "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{characters}]]", WORD_PATTERN)
+def _as_text(strings: pa.Array) -> pa.StringArray:
+    """Byte strings as text, with U+FFFD for what is not UTF-8."""
+    try:
+        return pc.cast(strings, pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([data.decode(errors="replace") for data in strings.to_pylist()], pa.string())
 
 
 def _byte_spelling() -> list[str]:

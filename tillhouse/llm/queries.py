@@ -5,9 +5,13 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 """
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import BytePairModel, decode, encode, load_model
@@ -119,14 +123,10 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text that they decode to."""
-    model, ids = load_tokenizer(tokenizer), F.col("ids")
-    encoded = _texts(spark, source_dir).select("doc_id", encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(ids, model), 256).alias("decoded_sha256"),
-    )
+    model = load_tokenizer(tokenizer)
+    round_trip = decode(encode(F.col("text"), model), model, keep_ids=True)
+    digests = _token_digests(round_trip, len(model.token_bytes)).alias("digests")
+    return _texts(spark, source_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,5 +139,25 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return flag_contamination(_texts(spark, source_dir), read_table(spark, source_dir, "benchmark")).drop("text")
 
 
+def _token_digests(round_trip: Column, id_count: int) -> Column:
+    """The count and digest of a struct's ``ids``, and the digest of its ``text``.
+
+    This runs in the worker that made them, because turning each id into a row value costs as much as finding it.
+    """
+
+    def digests_of(strings: pa.Array) -> pa.Array:
+        return pa.array([sha256(data).hexdigest() for data in strings.cast(pa.binary()).to_pylist()])
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digested(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decimals = pa.array(range(id_count)).cast(pa.string())
+        for ids, texts in (batch.flatten() for batch in batches):
+            spelled = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), decimals.take(ids.flatten()))
+            found = ids.value_lengths().cast(pa.int64()), digests_of(pc.binary_join(spelled, ",")), digests_of(texts)
+            yield pa.StructArray.from_arrays(found, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digested(round_trip)
+
+
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents").select("doc_id", "text")
