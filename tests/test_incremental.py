@@ -58,6 +58,22 @@ def test_a_session_delivered_in_two_batches_credits_a_later_order_once(spark, tm
     assert tuples(rows, "total_sessions", "total_orders", "changed_in") == [(1, 1, 3)]
 
 
+def test_names_count_once_across_batches_when_sessions_share_a_sieve_slot(spark, tmp_path, monkeypatch):
+    def visits(keys):
+        return {
+            "web_sessions": [{"session_id": key} for key in keys],
+            "web_page_views": [{"session_id": key, "page_name": name} for key in keys for name in ("a", "a", None)],
+            "web_item_views": [{"session_id": key, "item_name": name} for key in keys for name in ("a", "a", "b")],
+        }
+
+    monkeypatch.setattr("tillhouse.operators.joins.SIEVE_SLOTS", 16)
+    sessions = SessionMerge(spark, tmp_path / "out")
+    for keys in (range(3000), range(2995, 6000)):
+        sources = deliver(tmp_path / "in", **visits([*keys, None, *[7] * 500]))
+        rows = sessions.catch_up(sources)
+    assert_matches_sql(rows.drop("changed_in"), sessions.name, sources)
+
+
 def test_a_file_that_changes_after_it_was_taken_stops_the_merge(spark, tmp_path):
     sources, orders = deliver(tmp_path / "in", web_orders=[{"order_id": 1}]), LatestOrders(spark, tmp_path / "out")
     orders.catch_up(sources)

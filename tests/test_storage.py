@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -89,6 +90,35 @@ def test_keys_are_found_in_just_the_files_of_their_ranges(spark, tmp_path, key):
     assert {folder.name for folder in tmp_path.iterdir()} == {"_journal", *table.version().parts}
 
 
+@pytest.mark.parametrize("is_lookup", [False, True])
+def test_rows_that_no_key_touches_are_not_shuffled_however_many_keys_there_are(spark, tmp_path, capsys, is_lookup):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = Table(session, tmp_path, ["key"], found_by="key")
+    for start in (0, 1990):
+        table.add(session.range(start, start + 2000).selectExpr("id AS key", f"rpad('{start}', 1000) AS value"))
+    found = table.rows_of(session.range(3980, 8000).toDF("key")) if is_lookup else table.read()
+    expected = [(key, 0 if key < 1990 else 1990) for key in range(3980 if is_lookup else 0, 3990)]
+    assert sorted((key, int(value)) for key, value in found.collect()) == expected
+    found.explain("formatted")
+    units = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=\S+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
+
+
+@pytest.mark.parametrize("ranged_by, is_rewritten", [(["key"], False), (["key", "id"], True)])
+@pytest.mark.parametrize("common", ["NULL", "'6'"])
+def test_rows_in_ranges_are_written_once_unless_a_key_spans_files(spark, tmp_path, ranged_by, is_rewritten, common):
+    session = spark.newSession()
+    session.conf.set(FILE_BYTES, 20_000)
+    table = Table(session, tmp_path, found_by="key")
+    given = session.range(9000).selectExpr(f"if(id % 3 = 0, {common}, string(id)) AS key", "id")
+    table.add(given.repartitionByRange(12, *ranged_by))
+    assert (len(table.read().inputFiles()) < 9) == is_rewritten
+    found = table.rows_of(session.sql(f"SELECT * FROM VALUES ({common}), ('8999') AS wanted(key)"))
+    assert tuples(found, "id") == [(number,) for number in (*range(0, 9000, 3), 8999)]
+    assert len(found.inputFiles()) == 2
+
+
 def test_a_draft_stays_unseen_until_it_is_committed(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(spark.range(1))

@@ -3,7 +3,7 @@
 Their ``changed_in`` is the last batch after which a row was new or different.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,13 @@ from tillhouse.marts.carts import cart_lines, fold_cart_lines
 from tillhouse.marts.clients import client_order_histories, client_visits, held_sessions, session_counts
 from tillhouse.marts.definitions import MARTS
 from tillhouse.marts.orders import order_facts, session_clients
-from tillhouse.marts.sessions import folded_item_tallies, item_tallies, page_tallies, session_details, session_facts
+from tillhouse.marts.sessions import (
+    folded_item_tallies,
+    folded_session_facts,
+    item_tallies,
+    page_tallies,
+    session_details,
+)
 from tillhouse.marts.skus import SALES_CARRIED, sales_by_item, sales_lines, version_weights, with_sku_figures
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.totals import totals_by
@@ -24,6 +30,7 @@ from tillhouse.staging.shop import Shop, with_text_ids
 from tillhouse.storage.scratch import materialize
 
 _HAS_SESSION = "session_id IS NOT NULL"
+_BUSY_SHARE = 0.001
 
 
 class OrderMerge(MergedTable):
@@ -44,7 +51,7 @@ class OrderMerge(MergedTable):
         versions = materialize(orders.of(affected))
         sessions = keys_in("session_id", versions)
         rows = order_facts(versions, clients.of(sessions), carts.of(sessions), returns.of(affected))
-        self.upsert_changed(rows, number, self.table.rows_of(affected))
+        self.upsert_changed(rows, number, materialize(self.table.rows_of(affected)))
 
     def read(self) -> DataFrame:
         return super().read().withColumn("total_units_ordered", F.expr("bigint(total_units_ordered)"))
@@ -58,17 +65,21 @@ class SessionMerge(MergedTable):
     def digest(self, batch: Shop) -> dict[str, DataFrame]:
         pages, items = page_tallies(batch.page_views), item_tallies(batch.item_views)
         return {
-            "details": session_details(batch.sessions),
-            "pages": totals_by(pages.filter(_HAS_SESSION), "session_id", "page_name"),
-            "items": items.filter(_HAS_SESSION).groupBy("session_id", "item_name").agg(*folded_item_tallies()),
+            "details": _folded_in_ranges(batch.sessions, session_details),
+            "pages": _folded_in_ranges(pages.filter(_HAS_SESSION), _fold_pages),
+            "items": _folded_in_ranges(items.filter(_HAS_SESSION), _fold_items),
         }
 
     def merge(self, number: int, details: Digest, pages: Digest, items: Digest) -> None:
         if not self.table.exists():
-            return self.upsert_changed(session_facts(details.new, pages.new, items.new), number)
+            return self.upsert_changed(folded_session_facts(details.new, pages.new, items.new), number)
         affected = keys_in("session_id", details.new, pages.new, items.new)
-        rows = session_facts(details.of(affected), pages.of(affected), items.of(affected))
-        self.upsert_changed(rows, number, self.table.rows_of(with_text_ids(affected)))
+        rows = folded_session_facts(
+            details.old_of(affected).unionByName(details.new),
+            pages.folded_with_old(affected, _fold_pages),
+            items.folded_with_old(affected, _fold_items),
+        )
+        self.upsert_changed(rows, number, materialize(self.table.rows_of(with_text_ids(affected))))
 
 
 class ClientMerge(MergedTable):
@@ -104,7 +115,7 @@ class ClientMerge(MergedTable):
         now = client_order_histories(old_held.union(newly_held), union_all([old_orders, by_session.new]))
         before = client_order_histories(old_held, old_orders).selectExpr("client_id", "-total_orders AS total_orders")
         changes = materialize(union_all([visits.new, session_counts(newly_held), now, before]))
-        stored = self.table.rows_of(keys_in("client_id", changes))
+        stored = materialize(self.table.rows_of(keys_in("client_id", changes)))
         self.upsert_changed(_client_rows(union_all([stored, changes])), number, stored)
 
 
@@ -133,11 +144,30 @@ class SkuMerge(MergedTable):
         changes = totals_by(union_all([now, taken_back]), "item_name")
         # Lines are only ever added or become refunded, so if neither count moves, nothing has.
         changes = materialize(changes.filter("gross_units_sold <> 0 OR returned_units <> 0"))
-        stored = self.table.rows_of(changes.select("item_name"))
+        stored = materialize(self.table.rows_of(changes.select("item_name")))
         totals = totals_by(union_all([stored.select(*changes.columns), changes]), "item_name")
         self.upsert_changed(with_sku_figures(totals), number)
 
 
+def _fold_pages(tallies: DataFrame) -> DataFrame:
+    return totals_by(tallies, "session_id", "page_name")
+
+
+def _fold_items(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("session_id", "item_name").agg(*folded_item_tallies())
+
+
+def _folded_in_ranges(rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``fold(rows)`` in ranges of the session id, so that one shuffle serves both the fold and the stored layout.
+
+    Busy sessions are folded by themselves first, lest all their rows meet in one task.
+    """
+    (frequent,) = rows.filter(_HAS_SESSION).freqItems(["session_id"], _BUSY_SHARE).first()
+    is_listed = f"session_id IN ({', '.join(map(str, frequent))})" if frequent else "false"
+    is_busy = F.expr(f"session_id IS NULL OR {is_listed}")
+    return fold(rows.filter(~is_busy).unionByName(fold(rows.filter(is_busy))).repartitionByRange("session_id"))
+
+
 def _client_rows(tallies: DataFrame) -> DataFrame:
     """Fold stored rows and changes into one row per client."""
     visits = ("max(latest) AS latest", "sum(total_sessions) AS total_sessions")

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.batches import delivery_batches
-from tillhouse.operators.joins import lookup, semi_join, union_all
+from tillhouse.operators.joins import lookup, semi_join, sift, union_all
 from tillhouse.session import concurrently
 from tillhouse.staging.load_errors import report_load_errors
 from tillhouse.staging.shop import Shop
@@ -46,6 +46,15 @@ class Digest:
         """The earlier and the new rows of some keys."""
         return self.old_of(keys).unionByName(semi_join(self.new, keys, nulls_match=True))
 
+    def folded_with_old(self, keys: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All new rows folded together with the earlier rows of some keys, by the ``fold`` that made them.
+
+        New rows whose key has no earlier ones are folded already, and pass without a shuffle.
+        """
+        old = materialize(self.old_of(keys))
+        continued, fresh = sift(self.new, old.select(*keys.columns))
+        return fresh.unionByName(fold(old.unionByName(continued)))
+
 
 class MergedTable(ABC):
     """A keyed table under ``<target>/incremental/<name>`` into which batches of source rows are merged.
@@ -109,7 +118,7 @@ class MergedTable(ABC):
     def upsert_changed(self, rows: DataFrame, number: int, stored: DataFrame | None = None) -> None:
         """Write the rows that differ from their ``stored`` ones. ``changed_in`` moves if readers can tell."""
         if stored is None:
-            return self.table.add(rows.withColumn("changed_in", F.lit(number)), batch=number)
+            return self._add(rows.withColumn("changed_in", F.lit(number)), number)
 
         def is_same(columns: Iterable[str]) -> str:
             return " AND ".join(["stored IS NOT NULL", *(f"{name} <=> stored.{name}" for name in columns)])
@@ -117,7 +126,11 @@ class MergedTable(ABC):
         paired = lookup(rows, stored.select(*self.key, F.struct("*").alias("stored")), self.key, nulls_match=True)
         looks_same = is_same(name for name in rows.columns if name not in self.carried)
         changed_in = f"if({looks_same}, stored.changed_in, {number}) AS changed_in"
-        self.table.add(paired.filter(f"NOT ({is_same(rows.columns)})").selectExpr(*rows.columns, changed_in), number)
+        self._add(paired.filter(f"NOT ({is_same(rows.columns)})").selectExpr(*rows.columns, changed_in), number)
+
+    def _add(self, rows: DataFrame, number: int) -> None:
+        """Rows that reach the table in ranges of its key are written only once."""
+        self.table.add(rows.repartitionByRange(self.key[0]).sortWithinPartitions(self.key[0]), number)
 
     def _remember(self, name: str, rows: DataFrame, number: int, applied: Sequence[int]) -> Digest:
         kept = Table(self.spark, f"{self.folder.path}/{name}", found_by=rows.columns[0])

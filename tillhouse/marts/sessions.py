@@ -110,11 +110,20 @@ def session_facts(sessions: DataFrame, pages: DataFrame, items: DataFrame, quant
 
     All three sides are aggregated by session, so the joins need no further shuffle and meet no hot key.
     """
-    joined = (
-        session_details(sessions)
-        .join(page_activity(pages), "session_id", "left")
-        .join(item_activity(items), "session_id", "left")
+    return _with_activity(sessions, page_activity(pages), item_activity(items), quantity_type)
+
+
+def folded_session_facts(sessions: DataFrame, pages: DataFrame, items: DataFrame) -> DataFrame:
+    """``session_facts`` from tallies with one row per session and name. Names are then counted where they lie."""
+    page_counts = F.sum("total_page_views").alias("total_page_views"), F.count("page_name").alias("unique_pages_viewed")
+    item_counts = *folded_item_tallies(), F.count("item_name").alias("unique_items_viewed")
+    return _with_activity(
+        sessions, pages.groupBy("session_id").agg(*page_counts), items.groupBy("session_id").agg(*item_counts), "bigint"
     )
+
+
+def _with_activity(sessions: DataFrame, pages: DataFrame, items: DataFrame, quantity_type: str) -> DataFrame:
+    joined = session_details(sessions).join(pages, "session_id", "left").join(items, "session_id", "left")
     return with_text_ids(joined).selectExpr(*session_columns(quantity_type))
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup, semi_join, union_all
+from tillhouse.operators.joins import lookup, semi_join, sift, sparse_semi_join, union_all
 from tillhouse.storage.folders import Folder, Journal
-from tillhouse.storage.ranges import file_bytes, paths_holding, write_in_ranges
+from tillhouse.storage.ranges import adopt_ranges, file_bytes, paths_holding, write_in_ranges
 
 MAX_PARTS = 12
 
@@ -170,15 +170,16 @@ class Table(Versioned):
         self._commit(before, parts=parts, schema=draft.schema, batches=batches[-1:] if self.is_streamed else batches)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Choosing ranges reads the rows twice, so they are first written as they come."""
+        """Choosing ranges reads the rows twice, so they are first written as they come, which may be in ranges."""
         if not self.found_by:
             return super()._write(rows, partition_by)
         part, unordered = f"part-{uuid4().hex}", self.folder / f"unordered-{uuid4().hex}"
         unordered.create_temporary()
         try:
             rows.write.parquet((unordered / "rows").path)
-            if (files := -(-unordered.size() // file_bytes(self.spark))) > 1:
-                written = self._read_paths([(unordered / "rows").path], rows.schema.jsonValue())
+            files = -(-unordered.size() // file_bytes(self.spark))
+            written = self._read_paths([(unordered / "rows").path], rows.schema.jsonValue())
+            if files > 1 and not adopt_ranges(written, self.found_by, files, unordered / "rows"):
                 write_in_ranges(written, self.found_by, files, self.folder / part)
             else:
                 (unordered / "rows").rename(self.folder / part)
@@ -191,16 +192,22 @@ class Table(Versioned):
 
     def _combine(self, parts: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         """The rows of some parts, cut down to the keys if given, without those whose key a later part has written."""
-
-        def wanted(frames: list[DataFrame]) -> DataFrame:
-            return union_all(frames) if keys is None else semi_join(union_all(frames), keys, nulls_match=True)
-
         if not self.key or len(parts) == 1:
-            return wanted(parts)
+            return union_all(parts) if keys is None else sparse_semi_join(union_all(parts), keys)
         numbered = [frame.withColumn("_part", F.lit(place)) for place, frame in enumerate(parts)]
-        rewritten = wanted(numbered[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-        rows = lookup(wanted(numbered), rewritten, self.key, nulls_match=True)
-        return rows.filter("_part >= coalesce(_newest, 0)").select(*parts[0].columns)
+        rows, later = union_all(numbered), union_all(numbered[1:])
+        later = later if keys is None else semi_join(later, keys, nulls_match=True)
+        rewritten = later.groupBy(*self.key).agg(F.max("_part").alias("_newest"))
+
+        def newest(some: DataFrame) -> DataFrame:
+            return lookup(some, rewritten, self.key, nulls_match=True).filter("_part >= coalesce(_newest, 0)")
+
+        if keys is not None:
+            return newest(sparse_semi_join(rows, keys)).select(*parts[0].columns)
+        # Most keys are written only once. Their rows pass without a shuffle.
+        places = lookup(rows.select(*self.key, "_part"), rewritten, self.key, "inner", nulls_match=True)
+        contested, settled = sift(rows, places.filter("_part < _newest").select(*self.key))
+        return union_all(some.select(*parts[0].columns) for some in (settled, newest(contested)))
 
     def _compacted(self, parts: list[str], schema: dict) -> list[str]:
         """Once there are many parts, rewrite the latest as one. An older part joins when they reach half its size."""
