@@ -3,9 +3,10 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, words
+from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, table, words
 from tests.support import in_order, tuples
 from tillhouse.llm.queries import repeated_spans
 from tillhouse.llm.repeated_spans import remove_repeated_spans
@@ -24,17 +25,43 @@ def by_counting_every_window(rows, window):
         yield doc_id, [run.span() for run in re.finditer(b"x+", marks)], kept
 
 
+def by_counting_every_passage(rows, window):
+    texts = [(text or "").encode() for _, text in rows]
+
+    def passages(text):
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", text))
+        spelled = tuple(word[0] for word in found)
+        for at in range(len(found) - window + 1):
+            yield hash(spelled[at : at + window]), found[at].start(), found[at + window - 1].end()
+
+    seen = Counter(passage for text in texts for passage, _, _ in passages(text))
+    for text in texts:
+        marks = bytearray(len(text))
+        for passage, start, end in passages(text):
+            if seen[passage] > 1:
+                marks[start:end] = b"x" * (end - start)
+        yield [run.span() for run in re.finditer(b"x+", marks)]
+
+
 def assert_matches_brute_force(spark, rows, window, **options):
     found = remove_repeated_spans(frame(spark, rows), window, **options)
     assert tuples(found, "doc_id", "spans", "kept") == in_order(by_counting_every_window(rows, window))
 
 
+def assert_passages_match_brute_force(spark, rows, window, **options):
+    found = remove_repeated_spans(frame(spark, rows), passage_words=window, **options)
+    expected = zip(by_counting_every_window(rows, 400), by_counting_every_passage(rows, window))
+    assert tuples(found, "doc_id", "spans", "kept", "passages") == in_order((*cut, runs) for cut, runs in expected)
+
+
 def test_the_sample_matches_brute_force(spark, sample):
     rows = sorted(sample_rows("documents", "doc_id", "text"))
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(rows, by_counting_every_window(rows, 400))
     ]
+    covered = (sum(end - start for start, end in runs) for runs in by_counting_every_passage(rows, 50))
+    expected = [(*row, size, size > 0) for row, size in zip(expected, covered)]
     assert tuples(repeated_spans(spark, sample)) == expected
 
 
@@ -58,3 +85,32 @@ def test_a_passage_in_ever_new_surroundings_is_split_over_shards(spark):
     footer = "".join(words("footer", 12))
     rows = [(doc_id, footer[doc_id % 9 :].join(words(doc_id, 2))) for doc_id in range(300)]
     assert_matches_brute_force(spark, rows, 60, shard_bytes=400)
+
+
+def test_a_shared_passage_too_short_to_cut_is_reported_and_kept(spark, tmp_path):
+    passage, shorter = " ".join(words("shared", 51)), " ".join(words("shorter", 49))
+    texts = [f"{prose(n, 2)} {n} {part} {n}" for n, part in enumerate([passage, passage, shorter, shorter, ""])]
+    pq.write_table(table(enumerate(texts), "doc_id long, text string"), tmp_path / "documents.parquet")
+    expected = [
+        (doc_id, len(text), 0, 0, sha256(text.encode()).hexdigest(), size, size > 0)
+        for doc_id, (text, size) in enumerate(zip(texts, [356, 356, 0, 0, 0]))
+    ]
+    assert tuples(repeated_spans(spark, str(tmp_path))) == expected
+
+
+def test_edges_of_passages(spark):
+    short, exact, split = (["é\u00a0ß", "\0", *words(seed, count)] for seed, count in enumerate([47, 48, 48]))
+    long_text = words("long", 66_000)
+    parts = [["1", *short, "1"], ["2", *short, "2"], exact, split[:25], split[25:], split, ["z"] * 50, ["y"] * 51]
+    texts = [" ".join(part) for part in (*parts, long_text, long_text[65_500:65_600])]
+    texts.append(" \t\r\n\x0b\x0c".join(["", "3", *exact, ""]))
+    rows = [*enumerate([*ODD_TEXTS, *texts]), (None, prose(1, 3)), (None, prose(2, 3)), *[(99, prose(3, 3))] * 2]
+    assert_passages_match_brute_force(spark, rows, 50)
+
+
+def test_frequent_passages_are_split_over_shards_and_sorted_on_disk(spark):
+    chance, footer = random.Random(0), words("footer", 30)
+    parts = [[f"a{n}", *footer[n % 13 :], f"z{n}"] for n in range(200)]
+    parts += [chance.choices(["a", "b", "a b " * 9], [9, 9, 1], k=n) for n in range(70)]
+    rows = list(enumerate(" ".join(part) for part in parts))
+    assert_passages_match_brute_force(spark, rows, 20, shard_bytes=2000, space=Workspace(1024, 256))

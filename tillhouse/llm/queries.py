@@ -75,14 +75,20 @@ def file_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice or more, with a digest of the rest."""
+    """How much of each document lies in 400-byte strings that occur twice or more, with a digest of the rest.
+
+    The last two columns tell of repeated passages of 50 words or more, including those that are too short to be cut.
+    """
     size = F.octet_length(or_empty("text")).cast("long")
-    return remove_repeated_spans(_texts(spark, source_dir)).select(
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return remove_repeated_spans(_texts(spark, source_dir), passage_words=50).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

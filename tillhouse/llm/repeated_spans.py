@@ -11,6 +11,8 @@ fixed length. Neighbouring windows mostly share it, and form one *piece*. Then:
 
 A seed with more distinct pieces than a shard should hold, such as that of a footer in ever new surroundings, is split:
 its pieces are cut again by longer seeds. The longest seed is the window itself, which has only one piece.
+
+The same search finds repeated passages of words, with a word in the place of each byte.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,6 +31,7 @@ from tillhouse.llm.arrays import lengths_of, offsets_of, portions, run_starts, r
 from tillhouse.llm.documents import KEY, keyed, unpack, with_findings
 from tillhouse.llm.induced_sorting import sort_suffixes
 from tillhouse.llm.spilling import Workspace, spill_file
+from tillhouse.llm.text_units import Bytes, Units, Words
 from tillhouse.operators.joins import lookup, semi_join, union_all
 from tillhouse.storage.scratch import materialize, release
 
@@ -38,12 +41,16 @@ _WINDOWS_AT_ONCE = 1 << 16
 _WINDOWS_PER_PIECE = 256
 _TEXT_AT_ONCE = 4 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
-_SEPARATOR, _FIRST_BYTE = 1, 2
+_SEPARATOR, _FIRST_SYMBOL = 1, 2
 _SPAN = "start int, end int"
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES, space: Workspace = Workspace()
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = SHARD_BYTES,
+    space: Workspace = Workspace(),
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Every row, with what is left of its ``text`` when all repeated strings of ``min_bytes`` are cut out.
 
@@ -52,43 +59,61 @@ def remove_repeated_spans(
     runs as ``start`` and exclusive ``end``, and ``kept``, the remaining bytes, which may begin or end inside a
     character.
 
+    A passage of many short words can repeat and yet be too short to go. With ``passage_words``, a second search adds
+    ``passages``: the maximal runs of bytes in sequences of that many words which also start anywhere else, whatever the
+    white space between them. They are places in the input text, and have no bearing on what is cut.
+
     A null text is empty. Every row is an occurrence, so a repeated row removes itself like any other copy. Ids may be
     null or repeated. Pieces are taken as equal if two 64-bit hashes agree.
     """
     texts = keyed(docs, F.lit(0).alias("base"), F.col("text").cast("binary").alias("bytes"))
+    found = [_repeats(texts, Bytes, min_bytes, shard_bytes, space).withColumn("is_cut", F.lit(True))]
+    if passage_words:
+        found.append(_repeats(texts, Words, passage_words, shard_bytes, space).withColumn("is_cut", F.lit(False)))
+
+    def listed(wanted: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(wanted, F.struct("start", "end"))))
+
+    lists = listed(F.col("is_cut")).alias("spans"), listed(~F.col("is_cut")).alias("passages")
+    rows = with_findings(docs, union_all(found).groupBy(*KEY).agg(*lists))
+    rows = rows.withColumn("cut", _cut_out(F.col("row.text"), F.col("spans"), F.col("passages")))
+    results = ("spans", "kept", "passages") if passage_words else ("spans", "kept")
+    return unpack(rows, **{name: F.col("cut")[name] for name in results})
+
+
+def _repeats(texts: DataFrame, unit: type[Units], window: int, shard_bytes: int, space: Workspace) -> DataFrame:
+    """Spans of bytes, which may overlap, that together cover all repeated strings of ``window`` units."""
     found = []
-    for seed_bytes in sorted({min_bytes - min_bytes // 2, min_bytes - min_bytes // 20, min_bytes}):
-        spans, texts = _search(texts, min_bytes, seed_bytes, shard_bytes, space)
+    for seed_length in sorted({window - window // 2, window - window // 20, window}):
+        spans, texts = _search(texts, unit, window, seed_length, shard_bytes, space)
         found.append(spans)
         if texts is None:
             break
-
-    spans = union_all(found).groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    rows = with_findings(docs, spans).withColumn("cut", _cut_out(F.col("row.text"), F.col("spans")))
-    return unpack(rows, spans=F.col("cut.spans"), kept=F.col("cut.kept"))
+    return union_all(found)
 
 
 def _search(
-    texts: DataFrame, window: int, seed_bytes: int, shard_bytes: int, space: Workspace
+    texts: DataFrame, unit: type[Units], window: int, seed_length: int, shard_bytes: int, space: Workspace
 ) -> tuple[DataFrame, DataFrame | None]:
     """The repeated spans that seeds of this length decide, and the pieces of the seeds that must be split, if any.
 
     ``texts`` are ``bytes`` that lie at offset ``base`` of a document.
     """
-    pieces = _shared_pieces(texts, window, seed_bytes)
+    pieces = _shared_pieces(texts, unit, window, seed_length)
     place = F.min(F.struct(*KEY, "base", "start", "end")).alias("place")
     distinct = materialize(pieces.groupBy("seed", "digest").agg(F.count("*").alias("copies"), place))
     copied = semi_join(pieces, distinct.filter("copies > 1").select("seed", "digest"))
 
     size = F.expr("place.end - place.start")
-    is_hot = (F.sum(size) > shard_bytes) & F.lit(seed_bytes < window)
+    is_hot = (F.sum(size) > shard_bytes) & F.lit(seed_length < window)
     seeds = distinct.groupBy("seed").agg(F.min("copies").alias("fewest"), is_hot.alias("is_hot")).filter("fewest = 1")
     wanted = materialize(lookup(distinct, seeds, "seed", "inner").select("seed", "is_hot", "place"))
     volume = dict(wanted.groupBy("is_hot").agg(F.sum(size)).collect())
     fetched = materialize(_fetch(texts, wanted.select("seed", "is_hot", "place.*")))
 
     shards = _in_shards(fetched.filter("NOT is_hot"), volume.get(False, 0), shard_bytes)
-    sorted_out = shards.mapInArrow(partial(_sort_shards, window=window, space=space), _keyed_type(texts, _SPAN))
+    sort = partial(_sort_shards, unit=unit, window=window, space=space)
+    sorted_out = shards.mapInArrow(sort, _keyed_type(texts, _SPAN))
     spans = union_all(materialize(found.select(*KEY, "start", "end")) for found in (copied, sorted_out))
     hot = materialize(fetched.filter("is_hot").select(*KEY, "base", "bytes")) if volume.get(True) else None
     release(pieces, distinct, wanted, fetched, texts)
@@ -99,10 +124,11 @@ def _keyed_type(texts: DataFrame, columns: str) -> str:
     return ", ".join([*(f"{name} {kind}" for name, kind in texts.select(*KEY).dtypes), columns])
 
 
-def _shared_pieces(texts: DataFrame, window: int, seed_bytes: int) -> DataFrame:
+def _shared_pieces(texts: DataFrame, unit: type[Units], window: int, seed_length: int) -> DataFrame:
     """The place, ``seed`` and ``digest`` of every piece whose seed occurs more than once."""
     schema = _keyed_type(texts, f"base int, {_SPAN}, seed long, digest long, occurrences int")
-    all_pieces = materialize(texts.mapInArrow(partial(_list_pieces, window=window, seed_bytes=seed_bytes), schema))
+    list_pieces = partial(_list_pieces, unit=unit, window=window, seed_length=seed_length)
+    all_pieces = materialize(texts.mapInArrow(list_pieces, schema))
     shared = all_pieces.groupBy("seed").agg(F.sum("occurrences").alias("total")).filter("total > 1").select("seed")
     pieces = materialize(semi_join(all_pieces.drop("occurrences"), shared))
     release(all_pieces)
@@ -117,8 +143,10 @@ def _in_shards(pieces: DataFrame, volume: int, shard_bytes: int) -> DataFrame:
     return dealt.repartitionById(min(shards, 4 * tasks), "shard").sortWithinPartitions("shard")
 
 
-def _list_pieces(batches: Iterable[pa.RecordBatch], window: int, seed_bytes: int) -> Iterator[pa.RecordBatch]:
-    cutter = _Cutter(window, seed_bytes)
+def _list_pieces(
+    batches: Iterable[pa.RecordBatch], unit: type[Units], window: int, seed_length: int
+) -> Iterator[pa.RecordBatch]:
+    cutter = _Cutter(unit(), window, seed_length)
     for batch in (batch[part] for batch in batches for part in portions(batch["bytes"], _TEXT_AT_ONCE)):
         cuts = [(row, cut) for row, text in enumerate(batch["bytes"].to_pylist()) for cut in cutter.cut(text or b"")]
         if not cuts:
@@ -135,26 +163,27 @@ def _list_pieces(batches: Iterable[pa.RecordBatch], window: int, seed_bytes: int
 class _Cutter:
     """Cuts texts into overlapping pieces, such that every window lies in exactly one."""
 
-    def __init__(self, window: int, seed_bytes: int):
-        self._window, self._seed_bytes = window, seed_bytes
+    def __init__(self, units: Units, window: int, seed_length: int):
+        self._units, self._window, self._seed_length = units, window, seed_length
         bases = _HASH_BASE, pow(_HASH_BASE, -1, 1 << 64)
         self._powers, self._inverses = (np.full(_WINDOWS_AT_ONCE + window, base, np.uint64).cumprod() for base in bases)
         self._places = np.arange(_WINDOWS_AT_ONCE + window, dtype=np.uint64)
 
     def cut(self, text: bytes) -> Iterator[np.ndarray]:
         """Matrices of the pieces' starts, ends, seeds and digests, and of how often each holds its seed."""
-        for offset in range(0, len(text) - self._window + 1, _WINDOWS_AT_ONCE):
-            pieces = self._cut_section(text[offset : offset + _WINDOWS_AT_ONCE + self._window - 1])
-            pieces[:2] += offset
+        for start, end in self._units.sections(text, self._window, _WINDOWS_AT_ONCE):
+            pieces = self._cut_section(text[start:end])
+            pieces[:2] += start
             yield pieces
 
     def _cut_section(self, text: bytes) -> np.ndarray:
-        sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(np.frombuffer(text, np.uint8) * self._powers[1 : len(text) + 1], out=sums[1:])
-        hashes = sums[self._seed_bytes :] - sums[: -self._seed_bytes]
+        values = self._units.hashes(text)
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self._powers[1 : len(values) + 1], out=sums[1:])
+        hashes = sums[self._seed_length :] - sums[: -self._seed_length]
         hashes *= self._inverses[: len(hashes)]
 
-        least, span, width = hashes >> 32 << 32 | self._places[: len(hashes)], 1, self._window - self._seed_bytes + 1
+        least, span, width = hashes >> 32 << 32 | self._places[: len(hashes)], 1, self._window - self._seed_length + 1
         while step := min(span, width - span):
             least, span = np.minimum(least[:-step], least[step:]), span + step
         starts = np.flatnonzero(run_starts(least))
@@ -163,7 +192,8 @@ class _Cutter:
         # In periodic text the same seed recurs every few bytes. Such pieces are joined, up to a bounded length.
         firsts = np.flatnonzero(run_starts(seeds) | run_starts(starts // min(width, _WINDOWS_PER_PIECE)))
         occurrences = np.diff(firsts, append=len(starts))
-        starts, ends = starts[firsts], np.append(starts[firsts[1:]] + self._window - 1, len(text))
+        starts, ends = starts[firsts], np.append(starts[firsts[1:]] + self._window - 1, len(values))
+        starts, ends = self._units.in_bytes(text, starts, ends)
         digests = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         return np.array([starts, ends, seeds[firsts], np.array(digests, np.uint64).view(np.int64), occurrences])
 
@@ -179,29 +209,36 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _sort_shards(batches: Iterable[pa.RecordBatch], window: int, space: Workspace) -> Iterator[pa.RecordBatch]:
+def _sort_shards(
+    batches: Iterable[pa.RecordBatch], unit: type[Units], window: int, space: Workspace
+) -> Iterator[pa.RecordBatch]:
     parts = (batch[run] for batch in batches for run in runs(batch["shard"].to_numpy()))
     for _, shard in groupby(parts, key=lambda part: part["shard"][0].as_py()):
         with spill_file() as file:
-            length = _store(shard, file)
-            text = space.zeros(length + 1, np.uint16)
+            units = unit()
+            text = space.zeros(_store(shard, units, file) + 1, units.symbol_type)
             for part, offsets in _stored(file):
-                data = np.frombuffer(b"\0".join([*part["bytes"].to_pylist(), b""]), np.uint8)
-                text[offsets[0] : offsets[-1]] = data.astype(np.uint16) + _FIRST_BYTE
+                text[offsets[0] : offsets[-1]] = units.symbols(_joined(part, units)) + _FIRST_SYMBOL
                 text[offsets[1:] - 1] = _SEPARATOR
-            repeats = _repeating_suffixes(text, window, space)
+            repeats = _repeating_suffixes(text, _FIRST_SYMBOL + units.alphabet, window, space)
             for part, offsets in _stored(file):
-                yield _spans(part, repeats[offsets[0] : offsets[-1]], offsets - offsets[0], window)
+                yield _spans(part, units, repeats[offsets[0] : offsets[-1]], offsets - offsets[0], window)
+
+
+def _joined(pieces: pa.RecordBatch, units: Units) -> bytes:
+    return units.gap.join([*pieces["bytes"].to_pylist(), b""])
 
 
-def _store(parts: Iterable[pa.RecordBatch], file: BinaryIO) -> int:
-    """Write a shard's pieces to the file, and return their length with a separator after each."""
-    length = 0
+def _store(parts: Iterable[pa.RecordBatch], units: Units, file: BinaryIO) -> int:
+    """Write a shard's pieces to the file, each with its ``length`` in units and one separator, and return the total."""
+    total = 0
     for part in parts:
-        with pa.ipc.new_stream(file, part.schema) as stream:
-            stream.write(part)
-        length += int(lengths_of(part["bytes"]).sum()) + len(part)
-    return length
+        lengths = [units.length(piece) + 1 for piece in part["bytes"].to_pylist()]
+        measured = part.append_column("length", pa.array(lengths, pa.int32()))
+        with pa.ipc.new_stream(file, measured.schema) as stream:
+            stream.write(measured)
+        total += sum(lengths)
+    return total
 
 
 def _stored(file: BinaryIO) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -209,51 +246,59 @@ def _stored(file: BinaryIO) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     size, offset = file.seek(0, SEEK_END), file.seek(0)
     while file.tell() < size:
         for part in pa.ipc.open_stream(file):
-            offsets = offset + offsets_of(lengths_of(part["bytes"]) + 1)
+            offsets = offset + offsets_of(part["length"].to_numpy())
             offset = offsets[-1]
             yield part, offsets
 
 
-def _repeating_suffixes(text: np.ndarray, window: int, space: Workspace) -> np.ndarray:
+def _repeating_suffixes(text: np.ndarray, alphabet: int, window: int, space: Workspace) -> np.ndarray:
     """A mask of the suffixes that share a whole window with one of their neighbours in sorted order."""
     repeats, previous = space.zeros(len(text), bool), 0
-    for positions, common in sort_suffixes(text, _FIRST_BYTE + 256, window, space):
+    for positions, common in sort_suffixes(text, alphabet, window, space):
         equal = np.flatnonzero(common == window)
         repeats[positions[equal]] = repeats[np.append(previous, positions)[equal]] = True
         previous = positions[-1]
     return repeats
 
 
-def _spans(pieces: pa.RecordBatch, repeats: np.ndarray, offsets: np.ndarray, window: int) -> pa.RecordBatch:
+def _spans(
+    pieces: pa.RecordBatch, units: Units, repeats: np.ndarray, offsets: np.ndarray, window: int
+) -> pa.RecordBatch:
     """The runs of repeating windows, as spans of their documents. A window must end before its piece's separator."""
     fits = np.arange(len(repeats)) + window < np.repeat(offsets[1:], np.diff(offsets))
     edges = np.flatnonzero(np.diff(repeats & fits, prepend=False))
     rows = np.searchsorted(offsets, edges[::2], "right") - 1
-    shift = pieces["base"].to_numpy()[rows] - offsets[rows]
-    ends = (edges[::2] + shift).astype(np.int32), (edges[1::2] + shift + window - 1).astype(np.int32)
+    shift = pieces["base"].to_numpy()[rows] - offsets_of(lengths_of(pieces["bytes"]) + len(units.gap))[rows]
+    places = units.in_bytes(_joined(pieces, units), edges[::2], edges[1::2] + window - 1)
+    ends = ((place + shift).astype(np.int32) for place in places)
     return pa.record_batch([*pieces.select(KEY).take(rows).columns, *ends], [*KEY, "start", "end"])
 
 
-def _cut_out(text: Column, spans: Column) -> Column:
-    """A struct of the sorted spans merged into maximal ones, and of the bytes between them."""
+def _cut_out(text: Column, spans: Column, passages: Column) -> Column:
+    """A struct of the sorted spans and passages, each merged into maximal ones, and of the bytes between the spans."""
 
-    def cut(data: bytes, found: list[dict]) -> dict:
+    def maximal(found: list[dict] | None) -> list[dict]:
         merged = []
-        for span in found:
+        for span in found or []:
             if merged and span["start"] <= merged[-1]["end"]:
                 merged[-1]["end"] = max(merged[-1]["end"], span["end"])
             else:
                 merged.append(span)
-        gaps = zip([0, *(span["end"] for span in merged)], [*(span["start"] for span in merged), len(data)])
-        return {"spans": merged, "kept": b"".join(data[start:end] for start, end in gaps)}
+        return merged
 
-    @F.arrow_udf("spans array<struct<start: int, end: int>>, kept binary")
-    def cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        span_type = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        result_type = pa.struct([("spans", pa.list_(span_type)), ("kept", pa.binary())])
-        for texts, found in batches:
+    def cut(data: bytes, found: list[dict] | None, reported: list[dict] | None) -> dict:
+        merged = maximal(found)
+        gaps = zip([0, *(span["end"] for span in merged)], [*(span["start"] for span in merged), len(data)])
+        kept = b"".join(data[start:end] for start, end in gaps)
+        return {"spans": merged, "kept": kept, "passages": maximal(reported)}
+
+    @F.arrow_udf(f"spans array<struct<{_SPAN}>>, kept binary, passages array<struct<{_SPAN}>>")
+    def cut_all(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        result_type = pa.struct([("spans", spans_type), ("kept", pa.binary()), ("passages", spans_type)])
+        for texts, found, reported in batches:
             for part in portions(texts, _TEXT_AT_ONCE):
-                rows = zip(texts[part].to_pylist(), found[part].to_pylist())
-                yield pa.array([cut(data or b"", some or []) for data, some in rows], result_type)
+                rows = zip(texts[part].to_pylist(), found[part].to_pylist(), reported[part].to_pylist())
+                yield pa.array([cut(data or b"", *lists) for data, *lists in rows], result_type)
 
-    return cut_all(text.cast("binary"), spans)
+    return cut_all(text.cast("binary"), spans, passages)
